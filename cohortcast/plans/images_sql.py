@@ -1,6 +1,10 @@
 """Results of :mod:`cohortcast.plans.images` in DuckDB SQL. They use brute force and suit small tables only."""
 
-USABLE_IMAGES = "SELECT * FROM digit_images WHERE len(pixels) = 64 AND list_count(pixels) = 64"
+# The lists are rebuilt because DuckDB's distances refuse a column with a null even in a dropped row.
+USABLE_IMAGES = """
+SELECT * REPLACE ([coalesce(pixel, 0) FOR pixel IN pixels] AS pixels) FROM digit_images
+WHERE len(pixels) = 64 AND list_count(pixels) = 64
+"""
 
 _LABELLED = f"(SELECT * FROM ({USABLE_IMAGES}) WHERE label IS NOT NULL)"
 
