@@ -19,9 +19,12 @@ from cohortcast.operators.geometry.centres import assign_nearest, numbered
 from cohortcast.operators.geometry.matrices import (
     arrow_table,
     draw_points,
+    group_sums,
+    nearest,
     record_batch,
     row_chunks,
     squared_lengths,
+    sum_batches,
     to_matrix,
 )
 from cohortcast.runtime import materialize, task_count
@@ -29,6 +32,7 @@ from cohortcast.runtime import materialize, task_count
 MAX_CELLS = 32_768
 # A cell is split once it holds this many times the rows it was meant to.
 CROWDED = 4
+LEAST_CELLS_TO_CENTRE = 16
 LEAST_POINTS_PER_TASK = 1000
 SAFETY_MARGIN = 1e-9
 
@@ -57,13 +61,29 @@ def draw_pivots(points: DataFrame, count: int, cells: int, seed: int | str) -> n
     return np.unique(draw_points(points, min(max(cells, 1), MAX_CELLS), count, seed)[1], axis=0)
 
 
-def fit_cells(points: DataFrame, count: int, cell_rows: int = 256, seed: int | str = "pivots") -> Cells:
+def _centred(points: DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """The mean of each pivot's cell."""
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["features"])
+        return group_sums(nearest(vectors, pivots), np.column_stack([np.ones(len(vectors)), vectors]), len(pivots))
+
+    sums = sum_batches(points.select("features"), totals).reshape(len(pivots), -1)
+    return np.unique(sums[:, 1:] / sums[:, :1], axis=0)
+
+
+def fit_cells(
+    points: DataFrame, count: int, cell_rows: int = 256, seed: int | str = "pivots", centred: bool = False
+) -> Cells:
     """Draw pivots and measure their cells.
 
     Cells number at most a multiple of the root of the points, which balances the cost of finding
-    a point's cells against the cost of searching them.
+    a point's cells against the cost of searching them. ``centred`` spends a pass on moving the
+    pivots to their cells' means, which in many dimensions halves the cells that a point visits.
     """
     pivots = draw_pivots(points, count, min(count // cell_rows, 4 * math.isqrt(count)), seed)
+    if centred and len(pivots) >= LEAST_CELLS_TO_CENTRE:
+        pivots = _centred(points, pivots)
     placed = assign_nearest(points.select("features"), numbered(pivots))
     measured = placed.groupBy("cluster").agg(F.expr("count(*) AS n"), F.expr("max(sq_distance) AS far")).toArrow()
     sizes, radii = np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots))

@@ -1,5 +1,6 @@
 """Similarity joins under Euclidean distance: by radius and by number of neighbours."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from cohortcast.operators.geometry.matrices import (
     paired_squared_distances,
     record_batch,
     rounding_allowance,
+    row_chunks,
     squared_distances,
     squared_lengths,
     to_lists,
@@ -26,6 +28,19 @@ _CANDIDATE = np.dtype([("id", np.int64), ("neighbour", np.int64), ("squared", np
 _CANDIDATES_HELD = 1 << 20
 
 
+def _pairs_within(left: np.ndarray, right: np.ndarray, reach: np.ndarray, closest: int | None = None) -> np.ndarray:
+    """Rows and columns of the pairs that may be within each left vector's reach and among its ``closest``."""
+    allowance, pairs = 2 * rounding_allowance(left, right), []
+    for chunk in row_chunks(len(left), len(right)):
+        squared = squared_distances(left[chunk], right)
+        close = squared <= (reach[chunk] ** 2 + allowance)[:, None]
+        if closest and (crowded := np.count_nonzero(close, axis=1) > closest).any():
+            contenders = squared[crowded]
+            close[crowded] = contenders <= np.partition(contenders, closest - 1)[:, [closest - 1]] + allowance
+        pairs.append(np.flatnonzero(close) + chunk.start * len(right))
+    return np.array(np.divmod(np.concatenate(pairs), len(right)))
+
+
 def _within(left: DataFrame, right: DataFrame | None, radius: float) -> DataFrame:
     one_table = right is None
     everything = left if one_table else left.select("id", "features").union(right.select("id", "features"))
@@ -37,13 +52,11 @@ def _within(left: DataFrame, right: DataFrame | None, radius: float) -> DataFram
     residents = travellers if one_table else pack_blocks(right, cells)
 
     def close_pairs(visitors: Block, hosts: Block) -> pa.RecordBatch:
-        limit = radius * radius + rounding_allowance(visitors.vectors, hosts.vectors)
-        close = squared_distances(visitors.vectors, hosts.vectors) <= limit
-        if one_table and visitors.number == hosts.number:
-            close &= visitors.ids[:, None] < hosts.ids
-        rows, columns = np.nonzero(close)
+        rows, columns = _pairs_within(visitors.vectors, hosts.vectors, visitors.reach)
         distances = np.sqrt(paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns))
         kept = distances <= radius
+        if one_table and visitors.number == hosts.number:
+            kept &= visitors.ids[rows] < hosts.ids[columns]
         a, b = visitors.ids[rows[kept]], hosts.ids[columns[kept]]
         if one_table:
             a, b = np.minimum(a, b), np.maximum(a, b)
@@ -65,8 +78,9 @@ def radius_join(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
 def _distance_holding(block: Block, cells: Cells, k: int) -> np.ndarray:
     """For each point of a block, a distance that is sure to hold ``k`` other points."""
     if len(block.ids) > k:
-        kth = np.partition(squared_distances(block.vectors, block.vectors), k, axis=1)[:, k]
-        return np.sqrt(kth + rounding_allowance(block.vectors, block.vectors))
+        chunks = row_chunks(len(block.ids), len(block.ids))
+        kth = [np.partition(squared_distances(block.vectors[chunk], block.vectors), k)[:, k].copy() for chunk in chunks]
+        return np.sqrt(np.concatenate(kth) + rounding_allowance(block.vectors, block.vectors))
     anchor = block.vectors.mean(axis=0)
     far_sides = np.sqrt(squared_lengths(cells.pivots - anchor)) + cells.radii
     order = np.argsort(far_sides)
@@ -82,16 +96,13 @@ def _keep_nearest(candidates: np.ndarray, k: int) -> np.ndarray:
 
 
 def _search(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
-    cells = fit_cells(points, count, max(256, 5 * k))
+    # An exact search visits many cells, so it shuffles less with few large ones.
+    cell_rows = max(256, 5 * k, min(4 * math.isqrt(count), 2048) if slack == 1 else 0)
+    cells = fit_cells(points, count, cell_rows, centred=True)
     blocks = pack_blocks(points, cells)
 
     def candidates(visitors: Block, hosts: Block) -> pa.RecordBatch:
-        squared = squared_distances(visitors.vectors, hosts.vectors)
-        limits = visitors.reach**2
-        if len(hosts.ids) > k:
-            limits = np.minimum(limits, np.partition(squared, k, axis=1)[:, k])
-        limits = limits + 2 * rounding_allowance(visitors.vectors, hosts.vectors)
-        rows, columns = np.nonzero(squared <= limits[:, None])
+        rows, columns = _pairs_within(visitors.vectors, hosts.vectors, visitors.reach, k + 1)
         found = np.empty(len(rows), dtype=_CANDIDATE)
         found["id"], found["neighbour"] = visitors.ids[rows], hosts.ids[columns]
         found["squared"] = paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns)

@@ -12,6 +12,7 @@ from cohortcast.runtime import input_bytes
 SKEW_MATTERS_ABOVE_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.005
 HOT_KEY_PROBE = 0.01
+SALTS_PER_TASK = 4
 
 Keys = str | Sequence[str]
 
@@ -45,7 +46,7 @@ def attach(
     if not hot:
         return facts.join(lookup, keys, how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(*keys).isin(hot), tasks).otherwise(1)
+    ways = F.when(F.xxhash64(*keys).isin(hot), SALTS_PER_TASK * tasks).otherwise(1)
     dealt = facts.withColumn("_salt", F.spark_partition_id() % ways)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -268,3 +268,20 @@ def digits_clusterer_comparison(
         "gmm": lambda shapes: _by_mixtures(images, shapes).where("held_out"),
     }
     return compare_clusterers(workspace, clusterers, algorithms)
+
+
+JOBS = (
+    digits_kmeans,
+    digits_kmeans_regions,
+    kmeans_from_centres,
+    digits_affinity_propagation,
+    digits_mean_shift,
+    digits_spectral_clustering,
+    digits_agglomerative,
+    digits_dbscan,
+    dbscan_cluster_summary,
+    digits_gmm_classify,
+    gmm_parameters,
+    single_linkage_tree,
+    digits_clusterer_comparison,
+)

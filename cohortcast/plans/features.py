@@ -260,3 +260,15 @@ def build_feature_tables(spark: SparkSession, input_dir: str, output_dir: str |
     The job fails if the joins lose or multiply invitations.
     """
     return stage_topic_matrix(Workspace(spark, output_dir), input_dir).drop("dt")
+
+
+JOBS = (
+    member_features,
+    question_features,
+    pair_features,
+    category_dictionaries,
+    shared_id_codes,
+    count_model_matrix,
+    history_model_matrix,
+    build_feature_tables,
+)

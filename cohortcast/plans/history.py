@@ -146,3 +146,17 @@ def refresh_answer_history(
     for last_day in sorted(last_days):
         advance_answer_history(workspace, answers, last_day, window_days)
     return workspace.read(MEMBER_STATS)
+
+
+JOBS = (
+    time_window_extents,
+    invite_history_rates,
+    answer_delays,
+    answer_history_stats,
+    history_features,
+    history_rate_auc,
+    history_auc_approx,
+    history_rate_log_loss,
+    history_cutoff_backtest,
+    refresh_answer_history,
+)

@@ -142,7 +142,7 @@ def nearest_neighbours(spark: SparkSession, input_dir: str, k: int = 10) -> Data
     return neighbours.knn_join(read_image_points(spark, input_dir), k).withColumnRenamed("id", "image_id")
 
 
-def nearest_neighbours_approx(spark: SparkSession, input_dir: str, k: int = 10, slack: float = 4.0) -> DataFrame:
+def nearest_neighbours_approx(spark: SparkSession, input_dir: str, k: int = 10, slack: float = 2.5) -> DataFrame:
     """Nearly all nearest images of every image, searching only the cells whose wall is close."""
     return neighbours.knn_join(read_image_points(spark, input_dir), k, slack).withColumnRenamed("id", "image_id")
 
@@ -156,3 +156,24 @@ def estimate_bandwidth(
     rows = [(found.quantile_percent, len(ids), found.n_neighbours, found.value, ids) for found in bandwidths]
     schema = "quantile_percent int, n_sampled int, n_neighbours int, bandwidth double, sample_ids array<bigint>"
     return local_frame(spark, rows, schema)
+
+
+JOBS = (
+    image_dataset_summary,
+    standardize_images,
+    minmax_scale_images,
+    unit_length_images,
+    shift_augment_images,
+    class_centroids,
+    stratified_folds_ordered,
+    nearest_centroid_accuracy,
+    silhouette_by_class,
+    pca_components,
+    pca_projection,
+    spectral_embedding,
+    tsne_embedding,
+    radius_pairs,
+    nearest_neighbours,
+    nearest_neighbours_approx,
+    estimate_bandwidth,
+)

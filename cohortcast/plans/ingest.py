@@ -135,3 +135,15 @@ def upsert_members(spark: SparkSession, input_dir: str, output_dir: str | None =
     workspace.write("quarantine/member_lines", delivery.rejected_lines(checked))
     changes = latest_per_key(delivery.accepted_rows(checked, "members"), "uid", "line_id")
     return workspace.write("members", upsert(stored, changes, "uid", stamp="line_id"))
+
+
+JOBS = (
+    decode_source_files,
+    decode_invites,
+    decode_questions,
+    decode_answers,
+    decode_members,
+    decode_token_vectors,
+    validate_export_lines,
+    upsert_members,
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortcast.operators import boosting, metrics
 from cohortcast.operators.boosting import BoostingSettings, Training
 from cohortcast.operators.history import Timeline
+from cohortcast.operators.joins import unstack
 from cohortcast.operators.profiling import constant_columns
 from cohortcast.operators.ranking import stratified_folds, stratified_holdout
 from cohortcast.plans import features
@@ -70,7 +71,7 @@ def train_and_submit(
         workspace.report("model_quality", {"rows": rows, "best_round": training.best_round} | quality)
 
     steps = [
-        lambda: write_submission(workspace, scores.where("split = 'test'"), n_evaluation_rows),
+        lambda: write_submission(workspace, unstack(scores, "test"), n_evaluation_rows),
         lambda: save_model(workspace, "model", training.model),
         report_quality,
     ]
@@ -176,3 +177,14 @@ def boosting_learning_curve(
     rows = [(n_trees, *values, n_trees == best_round) for n_trees, values in enumerate(curves, start=1)]
     schema = "n_trees int, train_log_loss double, valid_log_loss double, valid_auc double, is_best boolean"
     return local_frame(spark, rows, schema)
+
+
+JOBS = (
+    stratified_folds_shuffled,
+    predict_history,
+    predict_history_holdout,
+    predict_history_overlap,
+    predict_history_plain,
+    predict_counts,
+    boosting_learning_curve,
+)

@@ -92,3 +92,14 @@ def partition_agreement_scores(spark: SparkSession, input_dir: str) -> DataFrame
     names = local_frame(spark, zip(MEMBER_CATEGORIES), "column_name string")
     complete = names.join(F.broadcast(scores), "column_name", "left")
     return complete.fillna(0, ["n_rows", "n_classes", "n_clusters"]).fillna(1.0)
+
+
+JOBS = (
+    profile_source_columns,
+    profile_distinct_approx,
+    label_crosstabs,
+    narrow_integer_columns,
+    drop_constant_columns,
+    join_integrity_check,
+    partition_agreement_scores,
+)

@@ -32,3 +32,9 @@ def assign_images(
         "image_id", "IF(usable, cluster, NULL) AS cluster", "IF(usable, sq_distance, NULL) AS sq_distance"
     )
     return append_to_table(workspace, "image_assignments", assigned)
+
+
+JOBS = (
+    store_class_centres,
+    assign_images,
+)

@@ -126,3 +126,11 @@ def score_invitations(
 
     for_each_batch(workspace, SCORES, read_arrivals(spark, arrivals_dir, "invites_eval", files_per_batch), append_scores)
     return workspace.read_appended(SCORES) if workspace.has(SCORES) else local_frame(spark, [], _SCORES_SCHEMA)
+
+
+JOBS = (
+    ingest_invitations,
+    keep_label_stats,
+    train_stream_model,
+    score_invitations,
+)

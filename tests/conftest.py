@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from cohortcast.operators import joins
 from cohortcast.runtime import SHARED_FOLDER_SETTING, build_session
 from tests import awkward_tables
 
@@ -37,3 +38,18 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write(small_dir, folder)
     return str(folder)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths of a large input: keys are salted, nothing is broadcast unasked, partitions stay apart."""
+    monkeypatch.setattr(joins, "SKEW_MATTERS_ABOVE_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_PROBE", 1.0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings["spark.sql.shuffle.partitions"] = "3"
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,5 +1,6 @@
 """The jobs on the site's tables agree with independent SQL, on tables full of awkward rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortcast.plans import features, features_sql, history, history_sql, ingest, ingest_sql, profiles, profiles_sql
@@ -47,3 +48,22 @@ def test_job_matches_sql(spark, awkward_dir, job):
 def test_approximate_auc_is_within_its_tolerance(spark, data_dir):
     found = history.history_auc_approx(spark, data_dir)
     assert_matches_sql(found, history_sql.DAILY_HISTORY_RATE_AUC, data_dir, tolerance=0.005)
+
+
+def test_distinct_estimates_are_within_five_percent(spark, awkward_dir):
+    found = profiles.profile_distinct_approx(spark, awkward_dir).collect()
+    assert len(found) == 53
+    for row in found:
+        column = pq.read_table(f"{awkward_dir}/{row.table_name}.parquet")[row.column_name]
+        assert (row.n_rows, row.n_null) == (len(column), column.null_count)
+        assert row.approx_distinct == pytest.approx(len(set(column.drop_null().to_pylist())), rel=0.05, abs=2)
+
+
+def test_history_is_the_same_with_salted_joins(spark, awkward_dir, as_if_large):
+    assert_matches_sql(history.history_features(spark, awkward_dir), history_sql.HISTORY_FEATURES, awkward_dir)
+
+
+def test_history_reads_no_texts_and_runs_no_python(spark, small_dir, capsys):
+    history.history_features(spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert not [word for word in ("ans_t1", "desc_t1", "Python", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
