@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions import coded
 from cohortcast.functions.arrays import array_stats
-from cohortcast.functions.members import followed_topics_among, interest_weights_among, top_interest
+from cohortcast.functions.members import followed_topics_among, interest_weights_among, interests_among, top_interest
 from cohortcast.operators.encoding import label_encode
 from cohortcast.operators.joins import attach_all
 from cohortcast.runtime import materialize
@@ -54,24 +54,39 @@ def describe_raw_questions(raw: DataFrame) -> DataFrame:
     return raw.select("qid", *counts, coded.hour_of("q_dt").alias("q_hour"))
 
 
-def with_topic_overlap(joined: DataFrame) -> DataFrame:
-    """Replace a question's and a member's decoded topic columns by the features of their overlap."""
-    shared = joined.withColumn("shared", interest_weights_among("inter_topic", "topic"))
-    return shared.select(
-        "*",
-        F.array_size(followed_topics_among("follow_topic", "topic")).alias("num_follow_shared"),
-        F.array_size("shared").alias("num_inter_shared"),
-        *array_stats("shared", "shared"),
-    ).drop("shared", "topic", "follow_topic", "inter_topic")
-
-
-def describe_pairs(invitations: DataFrame, members: DataFrame, questions: DataFrame) -> DataFrame:
-    """Topic overlap, once per distinct invited pair; null if the member or question is unknown."""
+def pairs_with_topics(invitations: DataFrame, members: DataFrame, questions: DataFrame) -> DataFrame:
+    """The distinct invited pairs with the decoded topics of both; null for one that is unknown."""
     # Questions come first so that the members' much longer lists are shuffled only once.
-    joined = attach_all(
+    return attach_all(
         invitations.select("uid", "qid").distinct(),
         (questions.select("qid", "topic"), "qid"),
         (members.select("uid", "follow_topic", "inter_topic"), "uid"),
         probe=invitations,
     )
-    return with_topic_overlap(joined).select("uid", "qid", F.concat("uid", "qid").alias("pair_key"), *PAIR_FEATURES)
+
+
+def with_shared_topics(joined: DataFrame) -> DataFrame:
+    """Replace a question's and a member's topic columns by lists of what they have in common."""
+    shared = {
+        "shared_followed": followed_topics_among("follow_topic", "topic"),
+        "shared_interests": interests_among("inter_topic", "topic"),
+        "shared_weights": interest_weights_among("inter_topic", "topic"),
+    }
+    return joined.withColumns(shared).drop("topic", "follow_topic", "inter_topic")
+
+
+def with_topic_overlap(joined: DataFrame) -> DataFrame:
+    """Replace a question's and a member's topic columns by the six pair features."""
+    described = with_shared_topics(joined).select(
+        "*",
+        F.array_size("shared_followed").alias("num_follow_shared"),
+        F.array_size("shared_weights").alias("num_inter_shared"),
+        *array_stats("shared_weights", "shared"),
+    )
+    return described.drop("shared_followed", "shared_interests", "shared_weights")
+
+
+def describe_pairs(invitations: DataFrame, members: DataFrame, questions: DataFrame) -> DataFrame:
+    """Topic overlap, once per distinct invited pair."""
+    described = with_topic_overlap(pairs_with_topics(invitations, members, questions))
+    return described.select("uid", "qid", F.concat("uid", "qid").alias("pair_key"), *PAIR_FEATURES)

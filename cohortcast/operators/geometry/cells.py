@@ -20,6 +20,7 @@ from cohortcast.operators.geometry.matrices import (
     arrow_table,
     draw_points,
     group_sums,
+    map_vectors,
     nearest,
     record_batch,
     row_chunks,
@@ -30,22 +31,38 @@ from cohortcast.operators.geometry.matrices import (
 from cohortcast.runtime import materialize, task_count
 
 MAX_CELLS = 32_768
-# A cell is split once it holds this many times the rows it was meant to.
-CROWDED = 4
 LEAST_CELLS_TO_CENTRE = 16
 LEAST_POINTS_PER_TASK = 1000
 SAFETY_MARGIN = 1e-9
 
+# A cell is split once it holds this many times the rows it was meant to.
+CROWDED = 4
+
 
 @dataclass(frozen=True)
 class Cells:
-    """The directory of at most ``MAX_CELLS`` cells, which every task gets."""
+    """The directory of at most ``MAX_CELLS`` cells of one table, which every task gets."""
 
     pivots: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
     first_block: np.ndarray
 
+    def holding(self, block: int) -> int:
+        """The cell that a block is part of."""
+        return int(np.searchsorted(self.first_block, block, side="right")) - 1
+
+    def blocks_of(self, cell: int) -> range:
+        return range(self.first_block[cell], self.first_block[cell + 1])
+
+
+@dataclass(frozen=True)
+class PackedPoints:
+    """A stored table with one row per block, and the cells that number its blocks."""
+
+    blocks: DataFrame
+    cells: Cells
+
 
 class Block(NamedTuple):
     """Points of one block, or those of them that visit another, with how far each must look."""
@@ -61,9 +78,7 @@ def draw_pivots(points: DataFrame, count: int, cells: int, seed: int | str) -> n
     return np.unique(draw_points(points, min(max(cells, 1), MAX_CELLS), count, seed)[1], axis=0)
 
 
-def _centred(points: DataFrame, pivots: np.ndarray) -> np.ndarray:
-    """The mean of each pivot's cell."""
-
+def _cell_means(points: DataFrame, pivots: np.ndarray) -> np.ndarray:
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["features"])
         return group_sums(nearest(vectors, pivots), np.column_stack([np.ones(len(vectors)), vectors]), len(pivots))
@@ -72,10 +87,22 @@ def _centred(points: DataFrame, pivots: np.ndarray) -> np.ndarray:
     return np.unique(sums[:, 1:] / sums[:, :1], axis=0)
 
 
+def measure_cells(points: DataFrame, pivots: np.ndarray, cell_rows: int) -> Cells:
+    """Count the points in each pivot's cell, and find how far from the pivot they reach."""
+    placed = assign_nearest(points.select("features"), numbered(pivots))
+    measured = placed.groupBy("cluster").agg(F.expr("count(*) AS n"), F.expr("max(sq_distance) AS far")).toArrow()
+    sizes, radii = np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots))
+    occupied = measured["cluster"].to_numpy()
+    sizes[occupied] = measured["n"].to_numpy()
+    radii[occupied] = np.sqrt(measured["far"].to_numpy())
+    pieces = np.ceil(sizes / (CROWDED * cell_rows)).astype(np.int64)
+    return Cells(pivots, sizes, radii, np.append(0, np.cumsum(pieces)))
+
+
 def fit_cells(
-    points: DataFrame, count: int, cell_rows: int = 256, seed: int | str = "pivots", centred: bool = False
+    points: DataFrame, count: int, cell_rows: int, seed: int | str = "pivots", centred: bool = False
 ) -> Cells:
-    """Draw pivots and measure their cells.
+    """Draw pivots for cells of about ``cell_rows`` of the ``count`` points, and measure the cells.
 
     Cells number at most a multiple of the root of the points, which balances the cost of finding
     a point's cells against the cost of searching them. ``centred`` spends a pass on moving the
@@ -83,14 +110,8 @@ def fit_cells(
     """
     pivots = draw_pivots(points, count, min(count // cell_rows, 4 * math.isqrt(count)), seed)
     if centred and len(pivots) >= LEAST_CELLS_TO_CENTRE:
-        pivots = _centred(points, pivots)
-    placed = assign_nearest(points.select("features"), numbered(pivots))
-    measured = placed.groupBy("cluster").agg(F.expr("count(*) AS n"), F.expr("max(sq_distance) AS far")).toArrow()
-    sizes, radii = np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots))
-    occupied = measured["cluster"].to_numpy()
-    sizes[occupied], radii[occupied] = measured["n"].to_numpy(), np.sqrt(measured["far"].to_numpy())
-    pieces = np.maximum(-(-sizes // (CROWDED * cell_rows)), 1)
-    return Cells(pivots, sizes, radii, np.append(0, np.cumsum(pieces)))
+        pivots = _cell_means(points, pivots)
+    return measure_cells(points, pivots, cell_rows)
 
 
 def tasks_for(df: DataFrame, cells: Cells) -> int:
@@ -98,55 +119,55 @@ def tasks_for(df: DataFrame, cells: Cells) -> int:
 
 
 def by_block(points: DataFrame, cells: Cells) -> GroupedData:
-    """Group the points that the cells were fitted on, or some of them, by their ``block``."""
-    pivots = numbered(cells.pivots)
-    directory = arrow_table(cluster=pivots.labels, first=cells.first_block[:-1], pieces=np.diff(cells.first_block))
-    placed = assign_nearest(points, pivots).join(F.broadcast(points.sparkSession.createDataFrame(directory)), "cluster")
-    dealt = placed.selectExpr("first + pmod(xxhash64(id), pieces) AS block", *points.columns)
-    return dealt.repartition(tasks_for(points, cells), "block").groupBy("block")
+    """Group the points that the cells were measured on by their ``block``."""
+
+    def own_blocks(vectors: np.ndarray) -> dict:
+        cell = nearest(vectors, cells.pivots)
+        return {"first": cells.first_block[cell], "pieces": np.diff(cells.first_block)[cell]}
 
+    placed = points.withColumn("_blocks", map_vectors("features", own_blocks, "first bigint, pieces bigint"))
+    dealt = placed.selectExpr("int(_blocks.first + pmod(xxhash64(id), _blocks.pieces)) AS block", *points.columns)
+    return dealt.repartitionById(tasks_for(points, cells), "block").groupBy("block")
 
-def pack_blocks(points: DataFrame, cells: Cells) -> DataFrame:
-    """Store points as one row per block."""
 
+def pack_blocks(points: DataFrame, cells: Cells) -> PackedPoints:
     def pack(members: pa.Table) -> pa.Table:
         ids, vectors = members["id"].to_numpy(), to_matrix(members["features"])
         return arrow_table(block=members["block"].to_numpy()[:1], ids=[ids.tobytes()], vectors=[vectors.tobytes()])
 
     grouped = by_block(points.select("id", "features"), cells)
-    return materialize(grouped.applyInArrow(pack, "block bigint, ids binary, vectors binary"))
+    return PackedPoints(materialize(grouped.applyInArrow(pack, "block int, ids binary, vectors binary")), cells)
 
 
-def cell_of(cells: Cells, block: int) -> int:
-    return int(np.searchsorted(cells.first_block, block, side="right")) - 1
+def _unpack(number: int, ids: bytes, vectors: bytes, reach: bytes | None = None) -> Block:
+    ids = np.frombuffer(ids, dtype=np.int64)
+    return Block(number, ids, np.frombuffer(vectors).reshape(len(ids), -1), reach and np.frombuffer(reach))
 
 
 def clearances(cells: Cells, block: int, vectors: np.ndarray) -> np.ndarray:
     """For points of a block, a distance within which no point of any other block lies."""
-    home = cell_of(cells, block)
-    if cells.first_block[home + 1] - cells.first_block[home] > 1:
+    home = cells.holding(block)
+    if len(cells.blocks_of(home)) > 1:
         return np.zeros(len(vectors))
-    offsets, directions = vectors - cells.pivots[home], np.delete(cells.pivots, home, axis=0) - cells.pivots[home]
+    offsets = vectors - cells.pivots[home]
+    directions = np.delete(cells.pivots, home, axis=0) - cells.pivots[home]
     gaps = np.sqrt(squared_lengths(directions))
     to_walls = (gaps / 2 - offsets[chunk] @ directions.T / gaps for chunk in row_chunks(len(offsets), len(gaps)))
     return np.maximum(np.concatenate([walls.min(axis=1, initial=np.inf) for walls in to_walls]), 0)
 
 
-def _unpack(number: int, ids: bytes, vectors: bytes, reach: bytes | None = None) -> Block:
-    ids = np.frombuffer(ids, dtype=np.int64)
-    return Block(number, ids, np.frombuffer(vectors).reshape(len(ids), -1), reach and np.frombuffer(reach))
-
-
-def _trips(cells: Cells, block: Block, point_reach: np.ndarray, cell_reach: np.ndarray) -> Iterator[tuple]:
-    """The cells that may hold something within reach of the block, and for which of its points."""
-    home = cell_of(cells, block.number)
-    offsets, directions = block.vectors - cells.pivots[home], cells.pivots - cells.pivots[home]
+def _trips(
+    vectors: np.ndarray, home: int, cells: Cells, point_reach: np.ndarray, cell_reach: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The cells that may hold something within reach of vectors from one cell, and for which of them."""
+    offsets, directions = vectors - cells.pivots[home], cells.pivots - cells.pivots[home]
     lengths, gaps = squared_lengths(offsets), np.sqrt(squared_lengths(directions))
     radius = math.sqrt(lengths.max())
     margins = SAFETY_MARGIN * (gaps + radius)
     closest = np.maximum(gaps / 2, gaps - cells.radii) - radius - margins
     for target in np.flatnonzero(closest <= np.maximum(cell_reach, point_reach.max())):
-        gap, reach = gaps[target], np.maximum(point_reach, cell_reach[target]) + margins[target]
+        gap = gaps[target]
+        reach = np.maximum(point_reach, cell_reach[target]) + margins[target]
         along = offsets @ directions[target]
         near_wall = gap * gap / 2 - along <= reach * gap
         near_ball = lengths - 2 * along + gap * gap <= (reach + cells.radii[target]) ** 2 + gap * margins[target]
@@ -155,37 +176,42 @@ def _trips(cells: Cells, block: Block, point_reach: np.ndarray, cell_reach: np.n
 
 
 def meet(
-    travellers: DataFrame,
-    residents: DataFrame,
-    cells: Cells,
+    travellers: PackedPoints,
+    residents: PackedPoints,
     reach: Callable[[Block], tuple[np.ndarray | float, np.ndarray | float]],
     compare: Callable[[Block, Block], pa.RecordBatch],
     schema: str,
     unordered: bool = False,
     shortfall: float = 1.0,
 ) -> DataFrame:
-    """Send packed points to every block within their reach and ``compare(visitors, hosts)`` there.
+    """Send points to every block within their reach, and ``compare(visitors, hosts)`` there.
 
-    ``reach`` gives a distance per point of a block and one per cell; the greater applies. With
-    ``unordered``, points only visit their own and later blocks, so each pair meets once. A
-    ``shortfall`` above 1 divides the distance travelled, which makes a search approximate.
+    Both sides must have the same pivots. ``reach`` gives a distance per point of a block and one
+    per cell; the greater applies. With ``unordered``, points of one table only visit their own and
+    later blocks, so each pair meets once. A ``shortfall`` above 1 divides the distance travelled,
+    which makes a search approximate.
     """
+    origins, destinations = travellers.cells, residents.cells
+
+    def parcels_from(block: Block) -> Iterator[pa.RecordBatch]:
+        per_point, per_cell = reach(block)
+        per_point = np.full(len(block.ids), per_point, float)
+        per_cell = np.full(len(destinations.pivots), per_cell, float)
+        home = origins.holding(block.number)
+        for cell, going in _trips(block.vectors, home, destinations, per_point / shortfall, per_cell / shortfall):
+            parcel = {
+                "home": np.int32([block.number]),
+                "visitor_ids": [block.ids[going].tobytes()],
+                "visitor_vectors": [block.vectors[going].tobytes()],
+                "reach": [per_point[going].tobytes()],
+            }
+            for number in destinations.blocks_of(cell):
+                if not unordered or number >= block.number:
+                    yield record_batch(block=np.int32([number]), **parcel)
 
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            block = _unpack(row["block"], row["ids"], row["vectors"])
-            per_point, per_cell = reach(block)
-            per_point, per_cell = np.full(len(block.ids), per_point, float), np.full(len(cells.pivots), per_cell, float)
-            for target, going in _trips(cells, block, per_point / shortfall, per_cell / shortfall):
-                parcel = {
-                    "home": [block.number],
-                    "visitor_ids": [block.ids[going].tobytes()],
-                    "visitor_vectors": [block.vectors[going].tobytes()],
-                    "reach": [per_point[going].tobytes()],
-                }
-                first = max(cells.first_block[target], block.number if unordered else 0)
-                for number in range(first, cells.first_block[target + 1]):
-                    yield record_batch(block=[number], **parcel)
+            yield from parcels_from(_unpack(row["block"], row["ids"], row["vectors"]))
 
     def arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -194,7 +220,8 @@ def meet(
             if found.num_rows:
                 yield found
 
-    tasks = tasks_for(travellers, cells)
-    parcel_schema = "block bigint, home bigint, visitor_ids binary, visitor_vectors binary, reach binary"
-    parcels = travellers.mapInArrow(depart, parcel_schema).repartition(tasks, "block")
-    return parcels.join(residents.repartition(tasks, "block").hint("merge"), "block").mapInArrow(arrive, schema)
+    tasks = max(tasks_for(side.blocks, side.cells) for side in (travellers, residents))
+    parcel_schema = "block int, home int, visitor_ids binary, visitor_vectors binary, reach binary"
+    parcels = travellers.blocks.mapInArrow(depart, parcel_schema).repartitionById(tasks, "block")
+    hosts = residents.blocks.repartitionById(tasks, "block").hint("merge")
+    return parcels.join(hosts, "block").mapInArrow(arrive, schema)

@@ -110,7 +110,8 @@ def silhouettes(points: DataFrame, width: int, label: str = "label") -> DataFram
 
     label_first = F.concat(F.array(F.col(label).cast("double")), "features")
     score = map_vectors(label_first, silhouette, "double") if len(labels) > 1 else F.lit(None).cast("double")
-    per_class = labelled.withColumn("score", score).groupBy(label).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    scored = labelled.withColumn("score", score)
+    per_class = scored.groupBy(label).agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     all_classes = Window.partitionBy(F.lit(0))
     overall = F.sum("total").over(all_classes) / F.sum("n").over(all_classes)
     return per_class.select(label, "n", (F.col("total") / F.col("n")).alias("silhouette"), overall.alias("overall"))

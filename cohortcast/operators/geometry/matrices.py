@@ -185,9 +185,14 @@ class PointBlocks:
         self.count, self.width = shape_of(points)
         if not self.count:
             raise ValueError("there are no points to fit a model to")
-        self.partitions = task_count(points.sparkSession, self.count * (self.width + 16), LEAST_VALUES_PER_TASK)
-        dealt = points.repartition(self.partitions, "id").sortWithinPartitions("id").select("features")
-        self._packed = dealt.mapInArrow(pack, "vectors binary").persist()
+        spark = points.sparkSession
+        self.partitions = task_count(spark, self.count * (self.width + 16), LEAST_VALUES_PER_TASK)
+        if self.partitions <= spark.sparkContext.defaultParallelism:
+            points = points.repartition(self.partitions, "id").sortWithinPartitions("id")
+        else:
+            # A large table already comes in enough pieces, and is not worth a shuffle.
+            self.partitions = points.rdd.getNumPartitions()
+        self._packed = points.select("features").mapInArrow(pack, "vectors binary").persist()
 
     def total(self, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: the flattened sum of ``statistic`` over all blocks."""

@@ -8,8 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.geometry.cells import SAFETY_MARGIN, Block, Cells, fit_cells, meet, pack_blocks, tasks_for
+from cohortcast.operators.geometry.cells import (
+    SAFETY_MARGIN,
+    Block,
+    Cells,
+    PackedPoints,
+    fit_cells,
+    measure_cells,
+    meet,
+    pack_blocks,
+    tasks_for,
+)
+from cohortcast.operators.geometry.centres import Centres, assign_nearest
 from cohortcast.operators.geometry.matrices import (
+    nearest,
     paired_squared_distances,
     record_batch,
     rounding_allowance,
@@ -17,13 +29,17 @@ from cohortcast.operators.geometry.matrices import (
     squared_distances,
     squared_lengths,
     to_lists,
+    to_matrix,
 )
 from cohortcast.operators.joins import attach
-from cohortcast.runtime import local_frame, materialize
+from cohortcast.runtime import collect_if_small, local_frame, materialize
 
 EDGE_SCHEMA = "left_id bigint, right_id bigint, distance double"
 LIST_SCHEMA = "id bigint, neighbours array<bigint>, distances array<double>"
 
+CELL_ROWS = 256
+BROADCAST_TARGETS = 20_000
+
 _CANDIDATE = np.dtype([("id", np.int64), ("neighbour", np.int64), ("squared", np.float64)])
 _CANDIDATES_HELD = 1 << 20
 
@@ -41,38 +57,67 @@ def _pairs_within(left: np.ndarray, right: np.ndarray, reach: np.ndarray, closes
     return np.array(np.divmod(np.concatenate(pairs), len(right)))
 
 
-def _within(left: DataFrame, right: DataFrame | None, radius: float) -> DataFrame:
-    one_table = right is None
-    everything = left if one_table else left.select("id", "features").union(right.select("id", "features"))
-    count = everything.count()
+def _pack_alike(left: DataFrame, right: DataFrame, right_count: int) -> tuple[PackedPoints, PackedPoints]:
+    """Pack two tables around pivots that are drawn from the right one."""
+    residents = pack_blocks(right, fit_cells(right, right_count, CELL_ROWS))
+    if left is right:
+        return residents, residents
+    return pack_blocks(left, measure_cells(left, residents.cells.pivots, CELL_ROWS)), residents
+
+
+def _within(left: DataFrame, right: DataFrame, radius: float, unordered: bool) -> DataFrame:
+    count = right.count()
     if not count:
         return local_frame(left.sparkSession, [], EDGE_SCHEMA)
-    cells = fit_cells(everything, count)
-    travellers = pack_blocks(left, cells)
-    residents = travellers if one_table else pack_blocks(right, cells)
 
     def close_pairs(visitors: Block, hosts: Block) -> pa.RecordBatch:
         rows, columns = _pairs_within(visitors.vectors, hosts.vectors, visitors.reach)
         distances = np.sqrt(paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns))
         kept = distances <= radius
-        if one_table and visitors.number == hosts.number:
+        if unordered and visitors.number == hosts.number:
             kept &= visitors.ids[rows] < hosts.ids[columns]
         a, b = visitors.ids[rows[kept]], hosts.ids[columns[kept]]
-        if one_table:
+        if unordered:
             a, b = np.minimum(a, b), np.maximum(a, b)
         return record_batch(left_id=a, right_id=b, distance=distances[kept])
 
-    return meet(travellers, residents, cells, lambda _: (radius, 0.0), close_pairs, EDGE_SCHEMA, unordered=one_table)
+    return meet(*_pack_alike(left, right, count), lambda _: (radius, 0.0), close_pairs, EDGE_SCHEMA, unordered)
 
 
 def radius_pairs(points: DataFrame, radius: float) -> DataFrame:
     """Every pair of different points at most ``radius`` apart, once, with the lower id on the left."""
-    return _within(points, None, radius)
+    return _within(points, points, radius, unordered=True)
 
 
 def radius_join(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """Every left point with every right point at most ``radius`` away."""
-    return _within(left, right, radius)
+    return _within(left, right, radius, unordered=False)
+
+
+def nearest_join(points: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the id of each point's nearest target as ``cluster``, the lower on ties, and ``sq_distance``.
+
+    Few targets travel with the tasks; many are met cell by cell.
+    """
+    few = collect_if_small(targets.select("id", "features"), BROADCAST_TARGETS)
+    if few is not None:
+        few = few.sort_by("id")
+        return assign_nearest(points, Centres(few["id"].to_numpy(), to_matrix(few["features"])))
+    travellers, residents = _pack_alike(points, targets, targets.count())
+    cells = travellers.cells
+
+    def up_to_own_pivot(block: Block) -> tuple[np.ndarray, float]:
+        return np.sqrt(squared_lengths(block.vectors - cells.pivots[cells.holding(block.number)])), 0.0
+
+    def best_host(visitors: Block, hosts: Block) -> pa.RecordBatch:
+        by_id = np.argsort(hosts.ids)
+        best = by_id[nearest(visitors.vectors, hosts.vectors[by_id])]
+        squared = squared_lengths(visitors.vectors - hosts.vectors[best])
+        return record_batch(id=visitors.ids, sq_distance=squared, cluster=hosts.ids[best])
+
+    offers = meet(travellers, residents, up_to_own_pivot, best_host, "id bigint, sq_distance double, cluster bigint")
+    best = offers.groupBy("id").agg(F.min(F.struct("sq_distance", "cluster")).alias("_best"))
+    return points.join(best, "id").select(*points.columns, "_best.cluster", "_best.sq_distance")
 
 
 def _distance_holding(block: Block, cells: Cells, k: int) -> np.ndarray:
@@ -97,7 +142,7 @@ def _keep_nearest(candidates: np.ndarray, k: int) -> np.ndarray:
 
 def _search(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
     # An exact search visits many cells, so it shuffles less with few large ones.
-    cell_rows = max(256, 5 * k, min(4 * math.isqrt(count), 2048) if slack == 1 else 0)
+    cell_rows = max(CELL_ROWS, 5 * k, min(4 * math.isqrt(count), 2048) if slack == 1 else 0)
     cells = fit_cells(points, count, cell_rows, centred=True)
     blocks = pack_blocks(points, cells)
 
@@ -106,7 +151,8 @@ def _search(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
         found = np.empty(len(rows), dtype=_CANDIDATE)
         found["id"], found["neighbour"] = visitors.ids[rows], hosts.ids[columns]
         found["squared"] = paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns)
-        return record_batch(home=[visitors.number], found=[found[found["id"] != found["neighbour"]].tobytes()])
+        others = found[found["id"] != found["neighbour"]]
+        return record_batch(home=np.int32([visitors.number]), found=[others.tobytes()])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, added = [], 0
@@ -124,8 +170,8 @@ def _search(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
         # A block that cannot fill its own lists must not cut its trips short.
         return _distance_holding(block, cells, k) * (1.0 if len(block.ids) > k else slack), 0.0
 
-    found = meet(blocks, blocks, cells, reach, candidates, "home bigint, found binary", shortfall=slack)
-    return found.repartition(tasks_for(points, cells), "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
+    found = meet(blocks, blocks, reach, candidates, "home int, found binary", shortfall=slack)
+    return found.repartitionById(tasks_for(points, cells), "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
 
 
 def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
@@ -138,7 +184,8 @@ def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     searched, and the other copies are given the first ``k`` of them.
     """
     points = points.select("id", "features")
-    copy_number = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+    # Leading with a hash spares the sort from comparing whole vectors.
+    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("id"))
     searched = materialize(points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1))
     count, most_copies = searched.selectExpr("count(*)", "max(copy)").first()
     if not count:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import attach, attach_all, stack
+from cohortcast.operators.joins import attach, attach_all, stack, unstack
 from cohortcast.operators.profiling import day_extent
+from cohortcast.runtime import materialize
 from cohortcast.sources.schemas import ANSWER_COUNTS, ANSWER_FLAGS, ANSWER_LISTS
 
 ANSWER_MEASURES = (*ANSWER_FLAGS, *ANSWER_COUNTS, "diff_qa_days")
@@ -63,7 +64,9 @@ def on_days(days: DayRange, column: str = "day") -> Column:
 def _once_per_split(df: DataFrame, ranges: Mapping[str, DayRange], day: str) -> DataFrame:
     """Repeat each row for every split whose range holds it, so one scan serves all splits."""
     splits = F.array(*[F.when(on_days(days, day), split) for split, days in ranges.items()])
-    return df.withColumn("split", F.explode(splits)).where("split IS NOT NULL")
+    firsts, lasts = zip(*ranges.values())
+    in_any_range = df.where(on_days((min(firsts), max(lasts)), day))
+    return in_any_range.withColumn("split", F.explode(splits)).where("split IS NOT NULL")
 
 
 def once_per_side(df: DataFrame, sides: Mapping[str, str] = SIDES, column: str = "side") -> DataFrame:
@@ -152,7 +155,9 @@ def answer_subtotals(answers: DataFrame, keys: Sequence[str], measures: Sequence
     return _aggregate(answers, keys, "count(*) AS ans_count", parts, measures)
 
 
-def combine_subtotals(subtotals: DataFrame, keys: Sequence[str], measures: Sequence[str] = ANSWER_MEASURES) -> DataFrame:
+def combine_subtotals(
+    subtotals: DataFrame, keys: Sequence[str], measures: Sequence[str] = ANSWER_MEASURES
+) -> DataFrame:
     """:func:`answer_stats` from rows of :func:`answer_subtotals`."""
     stats = [
         "coalesce(sum({m}_sum), 0) AS {m}_sum",
@@ -167,15 +172,22 @@ def history_feature_names(measures: Sequence[str] = ANSWER_MEASURES) -> list[str
     return [prefix + stat for prefix in FEATURE_PREFIXES.values() for stat in stats]
 
 
-def entity_history(
-    invites: DataFrame, answers: DataFrame, key: str, timeline: Timeline, measures: Sequence[str] = ANSWER_MEASURES
-) -> DataFrame:
-    """One row per split and question or member, with all that its history says about it."""
-    keys = ["split", key]
-    accepted = label_stats(_once_per_split(invites, timeline.invite_history, "day"), keys)
-    answered = answer_stats(_once_per_split(answers, timeline.answer_history, "a_day"), keys, measures)
-    both = accepted.join(answered, keys, "full")
-    return both.toDF(*keys, *[FEATURE_PREFIXES[key] + name for name in both.columns[len(keys) :]])
+def entity_histories(
+    invites: DataFrame, answers: DataFrame, timeline: Timeline, measures: Sequence[str] = ANSWER_MEASURES
+) -> dict[str, DataFrame]:
+    """For ``qid`` and for ``uid``, a table with all that history says, unique on ``split`` and that key.
+
+    Each log is scanned and aggregated once for both splits and both keys.
+    """
+    keys = ["split", "side", "entity_id"]
+    past_invites = once_per_side(_once_per_split(invites, timeline.invite_history, "day"))
+    past_answers = once_per_side(_once_per_split(answers, timeline.answer_history, "a_day"))
+    both = materialize(label_stats(past_invites, keys).join(answer_stats(past_answers, keys, measures), keys, "full"))
+    stats = both.columns[len(keys) :]
+    return {
+        key: unstack(both, side, "side").toDF("split", key, *[FEATURE_PREFIXES[key] + name for name in stats])
+        for side, key in SIDES.items()
+    }
 
 
 def with_history(
@@ -186,8 +198,8 @@ def with_history(
     measures: Sequence[str] = ANSWER_MEASURES,
 ) -> DataFrame:
     """Add the history of each target's question and member in two joins. No history gives nulls."""
-    sides = [(entity_history(invites, answers, key, timeline, measures), ["split", key]) for key in FEATURE_PREFIXES]
-    return attach_all(targets, *sides)
+    histories = entity_histories(invites, answers, timeline, measures)
+    return attach_all(targets, *[(table, ["split", key]) for key, table in histories.items()])
 
 
 def past_rate_tallies(

@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 from cohortcast.runtime import broadcast_if_small, materialize
 
 
+def _join_up_runs(df: DataFrame, run: Column, within: str | None, name: str, start: int, size_name: str | None):
+    """Number rows that tasks already hold in order, each ``run`` of them within a single task.
+
+    The rows are stored with a serial number first, so both uses below see the same numbers. Only
+    the length of each run is exchanged.
+    """
+    group = [within] if within else []
+    numbered = materialize(df.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
+    runs = numbered.groupBy(*group, "_run").agg(F.min("_serial").alias("_first"), F.count("*").alias("_length"))
+    whole_group = Window.partitionBy(within or F.lit(0))
+    rows_before = F.sum("_length").over(whole_group.orderBy("_run")) - F.col("_length")
+    key = F.struct(*group, "_run").alias("_key")
+    offsets = runs.select(
+        key,
+        (rows_before - F.col("_first") + start).alias("_offset"),
+        F.sum("_length").over(whole_group).alias("_size"),
+    )
+    added = [f"_serial + _offset AS {name}", *([f"_size AS {size_name}"] if size_name else [])]
+    joined = numbered.select("*", key).join(broadcast_if_small(offsets), "_key")
+    return joined.selectExpr(*[f"`{column}`" for column in df.columns], *added)
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -18,27 +40,18 @@ def with_position(
 ) -> DataFrame:
     """Number the rows by ``order``, over the table or ``within`` each value of a column.
 
-    The rows are range-partitioned, so a large group spans many tasks; each task numbers its own
-    rows, and only the length of each task's run is exchanged. ``size_name`` adds the group's size.
+    The rows are range-partitioned, so a large group spans many tasks. ``size_name`` adds the
+    group's size.
     """
-    group = [within] if within else []
-    numbered = materialize(
-        df.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    runs = numbered.groupBy(*group, "_range").agg(F.min("_serial").alias("_first"), F.count("*").alias("_length"))
-    whole_group = Window.partitionBy(within or F.lit(0))
-    rows_before = F.sum("_length").over(whole_group.orderBy("_range")) - F.col("_length")
-    run = F.struct(*group, "_range").alias("_run")
-    offsets = runs.select(
-        run,
-        (rows_before - F.col("_first") + start).alias("_offset"),
-        F.sum("_length").over(whole_group).alias("_size"),
-    )
-    added = [f"_serial + _offset AS {name}", *([f"_size AS {size_name}"] if size_name else [])]
-    joined = numbered.select("*", run).join(broadcast_if_small(offsets), "_run")
-    return joined.selectExpr(*[f"`{column}`" for column in df.columns], *added)
+    keys = [within, *order] if within else order
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return _join_up_runs(ranged, F.spark_partition_id(), within, name, start, size_name)
+
+
+def with_file_position(scan: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number the rows of a file scan as they are stored, with files in name order, without a shuffle."""
+    file_split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return _join_up_runs(scan, file_split, None, name, start, None)
 
 
 def stratified_folds(df: DataFrame, key: str, folds: int, seed: int | None = None, label: str = "label") -> DataFrame:

@@ -10,9 +10,9 @@ from cohortcast.operators import metrics
 from cohortcast.operators.clustering.affinity import elect_exemplars
 from cohortcast.operators.clustering.agglomerative import LINKAGES
 from cohortcast.operators.clustering.mixtures import SHAPES
-from cohortcast.operators.geometry.centres import assign_nearest, numbered
+from cohortcast.operators.geometry.neighbours import nearest_join
 from cohortcast.operators.joins import union_all
-from cohortcast.runtime import in_parallel, local_frame, materialize
+from cohortcast.runtime import in_parallel, materialize
 from cohortcast.sources.workspace import Workspace
 
 # The algorithms by family. A family's members share their preparation and are fitted together.
@@ -29,13 +29,15 @@ ALGORITHMS = tuple(algorithm for members in FAMILIES.values() for algorithm in m
 QUALITY = ("homogeneity", "completeness", "nmi")
 
 
-def store_and_score(workspace: Workspace, assigned: DataFrame, by: Sequence[str] = (), judged: str = "true") -> DataFrame:
+def store_and_score(
+    workspace: Workspace, assigned: DataFrame, by: Sequence[str] = (), judged: str = "true"
+) -> DataFrame:
     """Store the assignments, and report their clusters and how the ``judged`` rows agree with the labels."""
     stored = workspace.write("assignments", assigned)
     cells = metrics.contingency(stored.where(judged), by)
     reports = {
         "clusters": metrics.cluster_counts(stored, by),
-        "quality": metrics.agreement_scores(cells, by).select(*by, "n_rows", *QUALITY),
+        "quality": metrics.agreement_scores(cells, by).select(*by, "n_rows", *QUALITY, "adjusted_rand"),
     }
     in_parallel(workspace.spark, lambda name: workspace.report(name, reports[name]), reports)
     return stored
@@ -44,10 +46,8 @@ def store_and_score(workspace: Workspace, assigned: DataFrame, by: Sequence[str]
 def around_exemplars(workspace: Workspace, points: DataFrame, preference: float) -> DataFrame:
     """Add each point's ``cluster``, ``exemplar_id`` and ``sq_distance``, and report how the election went."""
     election = elect_exemplars(points, preference)
-    ids, exemplars = election.exemplars.labels, numbered(election.exemplars.vectors)
-    workspace.report("election", {"n_clusters": len(ids), "converged": election.converged})
-    names = local_frame(workspace.spark, enumerate(ids), "cluster int, exemplar_id bigint")
-    return assign_nearest(points, exemplars).join(F.broadcast(names), "cluster")
+    workspace.report("election", {"n_clusters": election.exemplars.count(), "converged": election.converged})
+    return nearest_join(points, election.exemplars).withColumn("exemplar_id", F.col("cluster"))
 
 
 def compare_clusterers(
@@ -71,7 +71,8 @@ def compare_clusterers(
 
     families = [family for family in FAMILIES if wanted[family]]
     stored, seconds = zip(*in_parallel(workspace.spark, fit, families))
-    workspace.report("fitting_seconds", {name: took for family, took in zip(families, seconds) for name in wanted[family]})
+    timings = {name: took for family, took in zip(families, seconds) for name in wanted[family]}
+    workspace.report("fitting_seconds", timings)
 
     assignments = union_all(df.selectExpr("algorithm", "label", "bigint(cluster) AS cluster") for df in stored)
     cells = materialize(metrics.contingency(assignments, ["algorithm"]))

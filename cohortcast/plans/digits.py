@@ -71,8 +71,9 @@ def digits_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None =
         }
         fits = iter(kmeans.refine(blocks, [start for starts in seedings.values() for start in starts]))
     best = {seeding: kmeans.best_fit([next(fits) for _ in starts]) for seeding, starts in seedings.items()}
-    assigned = stack({seeding: assign_nearest(points, numbered(fit.centres)) for seeding, fit in best.items()}, "seeding")
-    return store_and_score(workspace, assigned.selectExpr("seeding", *IMAGE, "cluster", "sq_distance"), ["seeding"])
+    assigned = {seeding: assign_nearest(points, numbered(fit.centres)) for seeding, fit in best.items()}
+    result = stack(assigned, "seeding").selectExpr("seeding", *IMAGE, "cluster", "sq_distance")
+    return store_and_score(workspace, result, ["seeding"])
 
 
 def _grid_steps(low: float, high: float, step: float) -> int:
@@ -103,7 +104,8 @@ def kmeans_from_centres(spark: SparkSession, input_dir: str, output_dir: str | N
             (fit,) = kmeans.refine(blocks, [centres.vectors], tolerance=0.0)
         workspace.report("convergence", {"iterations": fit.iterations, "settled": fit.settled})
         centres = replace(centres, vectors=fit.centres)
-    assigned = workspace.write("assignments", assign_nearest(images, centres).selectExpr(*IMAGE, "cluster", "sq_distance"))
+    assigned = assign_nearest(images, centres).selectExpr(*IMAGE, "cluster", "sq_distance")
+    assigned = workspace.write("assignments", assigned)
     one_row_per_centre = assigned.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return assigned.join(F.broadcast(one_row_per_centre), "cluster", "left").select(*assigned.columns, "cluster_size")
 
@@ -238,8 +240,11 @@ def gmm_parameters(
         for mixture in fitted
         for label, weight, mean, covariance in zip(means.labels, mixture.weights, mixture.means, mixture.covariances)
     ]
-    numbers = ("weight", "mean_x", "mean_y", "var_x", "var_y", "cov_xy", "log_likelihood")
-    return local_frame(spark, rows, "covariance string, component int, " + ", ".join(f"{name} double" for name in numbers))
+    schema = (
+        "covariance string, component int, weight double, mean_x double, mean_y double, "
+        "var_x double, var_y double, cov_xy double, log_likelihood double"
+    )
+    return local_frame(spark, rows, schema)
 
 
 def single_linkage_tree(spark: SparkSession, input_dir: str) -> DataFrame:

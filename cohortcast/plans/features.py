@@ -10,10 +10,10 @@ from cohortcast.functions.coded import week_phase
 from cohortcast.operators import decoding, encoding, features, history
 from cohortcast.operators.history import Timeline
 from cohortcast.operators.joins import attach_all, stack
-from cohortcast.operators.profiling import IntegrityError
+from cohortcast.operators.profiling import IntegrityError, cast_32bit
 from cohortcast.plans.history import read_answers
 from cohortcast.plans.ingest import read_decoded, stage_decoded
-from cohortcast.runtime import in_parallel, materialize
+from cohortcast.runtime import in_parallel, materialize, together
 from cohortcast.sources.schemas import MEMBER_TRAITS
 from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
@@ -93,6 +93,13 @@ def pair_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return features.describe_pairs(_all_invitations(spark, input_dir), members, questions)
 
 
+def pair_shared_topics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The topics behind the pair features: those followed, those of interest, and the latter's weights."""
+    members, questions = (read_decoded(spark, input_dir, table) for table in ("members", "questions"))
+    pairs = features.pairs_with_topics(_all_invitations(spark, input_dir), members, questions)
+    return features.with_shared_topics(pairs)
+
+
 def category_dictionaries(spark: SparkSession, input_dir: str) -> DataFrame:
     """The values of the members' text categories with code, frequency and code after pooling."""
     dictionary = encoding.fit_dictionary(read_table(spark, input_dir, "members"), features.MEMBER_TEXT_ATTRIBUTES)
@@ -150,7 +157,7 @@ def _count_encoded_entities(
     def encode(entity: tuple[DataFrame, dict[str, str]]) -> DataFrame:
         table, targets = entity
         encoded = encoding.count_encode(materialize(table), targets, weight="n_invites").drop("n_invites")
-        return encoded.selectExpr(*[f"int({name}) AS {name}" if name in attributes else name for name in encoded.columns])
+        return encoded.withColumns({name: F.expr(f"int({name})") for name in attributes if name in targets})
 
     return in_parallel(invitations.sparkSession, encode, entities)
 
@@ -171,26 +178,35 @@ def count_model_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_count_matrix(spark, input_dir).drop("qid", "uid", "dt")
 
 
+def compact_count_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The input of the count model with every feature in 32 bits, for learners outside Spark."""
+    return cast_32bit(count_model_matrix(spark, input_dir), COUNT_MODEL_FEATURES)
+
+
 def build_history_matrix(spark: SparkSession, input_dir: str, recipe: HistoryRecipe, timeline: Timeline) -> DataFrame:
     """The last labelled week and the evaluation file with the features of a recipe."""
     invites, evaluation = (read_decoded(spark, input_dir, table) for table in ("invites", recipe.evaluation_table))
-    targets = materialize(history.target_invitations(invites, evaluation, timeline).withColumn("wk", week_phase("day")))
+    targets = history.target_invitations(invites, evaluation, timeline)
+    targets = materialize(targets.withColumn("wk", week_phase("day")))
     members = read_decoded(spark, input_dir, "members")
     attributes = members.select("uid", *recipe.counted_attributes, *recipe.plain_attributes)
-    per_question, per_member = _count_encoded_entities(
-        targets, attributes, recipe.counted_attributes, code_all_members=True
+    (per_question, per_member), histories, topics = together(
+        spark,
+        lambda: _count_encoded_entities(targets, attributes, recipe.counted_attributes, code_all_members=True),
+        lambda: history.entity_histories(invites, read_answers(spark, input_dir), timeline, recipe.measures),
+        lambda: features.describe_members(members, attributes=()) if recipe.member_topics else None,
     )
     if recipe.member_topics:
-        topics = features.describe_members(members, attributes=()).select("uid", *features.MEMBER_TOPIC_FEATURES)
-        per_member = per_member.join(topics, "uid")
+        per_member = per_member.join(topics.select("uid", *features.MEMBER_TOPIC_FEATURES), "uid")
 
-    answers = read_answers(spark, input_dir)
-    lookups = [(per_question, ["qid"]), (per_member, ["uid"])]
+    # All that is known about an entity is gathered first, so the targets are joined once per key.
+    lookups = []
+    for key, entities in {"qid": per_question, "uid": per_member}.items():
+        per_split = entities.withColumn("split", F.explode(F.lit(list(timeline.cutoffs))))
+        lookups.append((per_split.join(histories[key], ["split", key], "full"), ["split", key]))
     if recipe.topic_overlap:
         pairs = features.describe_pairs(targets, members, read_decoded(spark, input_dir, "questions"))
-        lookups.insert(0, (pairs.drop("pair_key"), ["uid", "qid"]))
-    for key in history.FEATURE_PREFIXES:
-        lookups.append((history.entity_history(invites, answers, key, timeline, recipe.measures), ["split", key]))
+        lookups.insert(0, (pairs, ["uid", "qid"]))
     stored = in_parallel(spark, lambda lookup: (materialize(lookup[0]), lookup[1]), lookups)
     return attach_all(targets, *stored).selectExpr(*INVITATION_COLUMNS, *recipe.features)
 
@@ -245,8 +261,11 @@ def stage_topic_matrix(workspace: Workspace, input_dir: str) -> DataFrame:
     def describe_pairs() -> DataFrame:
         return features.describe_pairs(invitations, decoded["members"], decoded["questions"])
 
-    steps = [lambda: EntityTables.stage(workspace, input_dir), lambda: workspace.ensure("features/pairs", describe_pairs)]
-    entities, pairs = in_parallel(workspace.spark, lambda step: step(), steps)
+    entities, pairs = together(
+        workspace.spark,
+        lambda: EntityTables.stage(workspace, input_dir),
+        lambda: workspace.ensure("features/pairs", describe_pairs),
+    )
     matrix = attach_all(
         invitations, (pairs, ["uid", "qid"]), (entities.question_features, "qid"), (entities.member_features, "uid")
     )
@@ -266,9 +285,11 @@ JOBS = (
     member_features,
     question_features,
     pair_features,
+    pair_shared_topics,
     category_dictionaries,
     shared_id_codes,
     count_model_matrix,
+    compact_count_matrix,
     history_model_matrix,
     build_feature_tables,
 )

@@ -32,19 +32,20 @@ QUESTION_FEATURE_TABLE = f"""
 SELECT qid, {", ".join(f"len({name})::INT AS num_{name}" for name in QUESTION_LISTS)}, q_hour FROM ({DECODED_QUESTIONS})
 """
 
+SHARED_TOPICS = f"""
+SELECT uid, qid,
+  CASE WHEN follow_topic IS NOT NULL THEN [t FOR t IN topics IF list_contains(follow_topic, t)] END AS shared_followed,
+  CASE WHEN inter_topics IS NOT NULL THEN [t FOR t IN topics IF list_contains(inter_topics, t)] END AS shared_interests,
+  [inter_weights[list_position(inter_topics, t)] FOR t IN shared_interests] AS shared_weights
+FROM (SELECT uid, qid FROM invites UNION SELECT uid, qid FROM invites_eval)
+LEFT JOIN ({DECODED_MEMBERS}) USING (uid)
+LEFT JOIN (SELECT qid, list_sort(list_distinct(topic)) AS topics FROM ({DECODED_QUESTIONS})) USING (qid)
+"""
+
 PAIR_FEATURE_TABLE = f"""
-WITH shared AS (
-  SELECT uid, qid,
-    CASE WHEN follow_topic IS NOT NULL
-      THEN [t FOR t IN list_distinct(topic) IF list_contains(follow_topic, t)] END AS followed,
-    CASE WHEN inter_topics IS NOT NULL
-      THEN [inter_weights[list_position(inter_topics, t)] FOR t IN list_distinct(topic) IF list_contains(inter_topics, t)]
-      END AS weights
-  FROM (SELECT uid, qid FROM invites UNION SELECT uid, qid FROM invites_eval)
-  LEFT JOIN ({DECODED_MEMBERS}) USING (uid) LEFT JOIN ({DECODED_QUESTIONS}) USING (qid))
-SELECT uid, qid, uid || qid AS pair_key, len(followed)::INT AS num_follow_shared,
-  len(weights)::INT AS num_inter_shared, {_list_stats("weights", "shared")}
-FROM shared
+SELECT uid, qid, uid || qid AS pair_key, len(shared_followed)::INT AS num_follow_shared,
+  len(shared_interests)::INT AS num_inter_shared, {_list_stats("shared_weights", "shared")}
+FROM ({SHARED_TOPICS})
 """
 
 TOPIC_MODEL_MATRIX = f"""
@@ -80,7 +81,8 @@ def _count_encoded(coded_rows: str) -> str:
         f"({n} - min({n}) OVER ()) / nullif(max({n}) OVER () - min({n}) OVER (), 0) AS {n}"
         for n in (f"{name}_count" for name in _COUNTED)
     )
-    return f"SELECT * REPLACE ({scaled}) FROM (SELECT *, {counted} FROM (SELECT * REPLACE ({pooled}) FROM ({coded_rows})))"
+    pooled_rows = f"SELECT * REPLACE ({pooled}) FROM ({coded_rows})"
+    return f"SELECT * REPLACE ({scaled}) FROM (SELECT *, {counted} FROM ({pooled_rows}))"
 
 
 _ATTRIBUTE_CODES = ", ".join(
@@ -93,6 +95,12 @@ SELECT split, row_id, label, day, hour, q_day, q_hour, score,
 FROM {_INVITATIONS} LEFT JOIN members USING (uid) LEFT JOIN ({DECODED_QUESTIONS}) USING (qid)
 """)
 
+COMPACT_COUNT_MATRIX = f"""
+SELECT * REPLACE (score::FLOAT AS score, uid_enc::INT AS uid_enc, qid_enc::INT AS qid_enc,
+  {", ".join(f"{name}_count::FLOAT AS {name}_count" for name in _COUNTED)})
+FROM ({COUNT_MODEL_MATRIX})
+"""
+
 _ENCODED_TARGETS = _count_encoded(f"""
 SELECT split, row_id, hour, wk, {_code("qid")} AS qid_enc, m.* EXCLUDE (uid)
 FROM ({TARGET_INVITATIONS})
@@ -102,5 +110,6 @@ LEFT JOIN (SELECT uid, {_code("uid")} AS uid_enc, {_ATTRIBUTE_CODES} FROM member
 HISTORY_MODEL_MATRIX = f"""
 SELECT split, row_id, label, {", ".join(MAIN_RECIPE.features)}
 FROM ({HISTORY_FEATURES}) JOIN ({_ENCODED_TARGETS}) USING (split, row_id)
-LEFT JOIN (SELECT uid, score, num_follow_topic, num_inter_topic, top_topic_code FROM ({MEMBER_FEATURE_TABLE})) USING (uid)
+LEFT JOIN (SELECT uid, score, num_follow_topic, num_inter_topic, top_topic_code FROM ({MEMBER_FEATURE_TABLE}))
+  USING (uid)
 """

@@ -61,7 +61,8 @@ LATEST_MEMBER_ANSWER_STATS = _answer_stats("uid", 3867)
 
 
 def _per_split(stats, key: str) -> str:
-    return f"(SELECT 'train' AS split, * FROM ({stats(key, 3860)}) UNION ALL SELECT 'test', * FROM ({stats(key, 3867)}))"
+    return f"""(
+    SELECT 'train' AS split, * FROM ({stats(key, 3860)}) UNION ALL SELECT 'test', * FROM ({stats(key, 3867)}))"""
 
 
 HISTORY_FEATURES = f"""

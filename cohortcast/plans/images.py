@@ -102,7 +102,8 @@ def pca_components(spark: SparkSession, input_dir: str, dimensions: int = 10) ->
         (component, variance, variance / total if total else None, axis)
         for component, (variance, axis) in enumerate(zip(model.variances, model.axes[:dimensions]))
     ]
-    return local_frame(spark, rows, "component int, explained_variance double, explained_share double, axis array<double>")
+    schema = "component int, explained_variance double, explained_share double, axis array<double>"
+    return local_frame(spark, rows, schema)
 
 
 def pca_projection(spark: SparkSession, input_dir: str, dimensions: int = 10) -> DataFrame:

@@ -114,12 +114,12 @@ def validate_export_lines(spark: SparkSession, input_dir: str, output_dir: str |
     """Load a delivery's good lines into one typed table per file and quarantine the rest."""
     workspace = Workspace(spark, output_dir)
     lines = read_table(spark, input_dir, "export_lines")
-    checked = materialize(delivery.check_lines(lines))
+    checked = workspace.write("checked_lines", delivery.check_lines(lines), partition_by="file_name")
     outputs = {f"loaded/{file}": delivery.accepted_rows(checked, file) for file in delivery.DELIVERED_FILES}
     outputs["quarantine/lines"] = delivery.rejected_lines(checked)
     stored = in_parallel(spark, lambda name: workspace.write(name, outputs[name]).select("line_id"), outputs)
     require_row_count(union_all(stored), lines.count(), "the loaded and quarantined delivery")
-    return checked.drop("line")
+    return checked.select("line_id", "file_name", "status", "n_fields", "field_values")
 
 
 def upsert_members(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

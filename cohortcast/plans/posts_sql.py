@@ -26,6 +26,7 @@ FROM (
 """
 
 TERM_WEIGHTS = f"""
-SELECT post_id, term, label, n::INT AS term_count, n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY post_id)) AS weight
+SELECT post_id, term, label, n::INT AS term_count,
+  n * idf / sqrt(sum((n * idf) ** 2) OVER (PARTITION BY post_id)) AS weight
 FROM {_TERM_COUNTS} JOIN ({VOCABULARY}) USING (term)
 """

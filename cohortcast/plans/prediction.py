@@ -1,6 +1,7 @@
 """Jobs that train one response model and write a probability for every evaluation invitation."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from cohortcast.operators.joins import unstack
 from cohortcast.operators.profiling import constant_columns
 from cohortcast.operators.ranking import stratified_folds, stratified_holdout
 from cohortcast.plans import features
-from cohortcast.plans.features import INVITATION_COLUMNS, HistoryRecipe
+from cohortcast.plans.features import COUNT_MODEL_FEATURES, INVITATION_COLUMNS, HistoryRecipe
 from cohortcast.plans.history import time_window_extents
-from cohortcast.runtime import in_parallel, local_frame, materialize
+from cohortcast.runtime import local_frame, materialize, together
 from cohortcast.sources.models import save_model
 from cohortcast.sources.submission import write_submission
 from cohortcast.sources.tables import count_source_rows, read_table
@@ -24,12 +25,16 @@ FOLDS = 5
 FOLD_SEED = 42
 
 # The defaults make a short run. The README lists the tree limits of a full one.
-SLOW_LEARNER = BoostingSettings(max_trees=12, learning_rate=0.01, max_depth=5, patience=50, row_share=0.8)
-COUNT_LEARNER = BoostingSettings(max_trees=12, learning_rate=0.01, max_depth=5, patience=10, row_share=0.8)
+SLOW_LEARNER = BoostingSettings(
+    max_trees=12, learning_rate=0.01, max_depth=5, patience=50, min_rows_per_leaf=10, row_share=0.8
+)
+COUNT_LEARNER = replace(SLOW_LEARNER, patience=10)
 FAST_LEARNER = BoostingSettings(max_trees=12, learning_rate=0.1, max_depth=4, patience=50)
 
 
-def stratified_folds_shuffled(spark: SparkSession, input_dir: str, folds: int = FOLDS, seed: int = FOLD_SEED) -> DataFrame:
+def stratified_folds_shuffled(
+    spark: SparkSession, input_dir: str, folds: int = FOLDS, seed: int = FOLD_SEED
+) -> DataFrame:
     """Deal the labelled invitations at random into folds with the same label balance."""
     return stratified_folds(read_table(spark, input_dir, "invites").select("row_id", "label"), "row_id", folds, seed)
 
@@ -64,23 +69,30 @@ def train_and_submit(
 
     def report_quality() -> None:
         watched = scores.where("held_out" if holdout else "split = 'train'")
-        quality = {"log_loss": training.best_value, "auc": metrics.roc_auc(watched, "probability").first().auc}
-        if settings.metric != "log_loss":
-            quality["log_loss"] = metrics.log_loss(watched, "probability").first().log_loss
-        rows = "held_out" if holdout else "training"
-        workspace.report("model_quality", {"rows": rows, "best_round": training.best_round} | quality)
-
-    steps = [
+        quality = {
+            "rows": "held_out" if holdout else "training",
+            "best_round": training.best_round,
+            "log_loss": metrics.log_loss(watched, "probability").first().log_loss,
+            "auc": metrics.roc_auc(watched, "probability").first().auc,
+        }
+        workspace.report("model_quality", quality)
+
+    together(
+        workspace.spark,
         lambda: write_submission(workspace, unstack(scores, "test"), n_evaluation_rows),
         lambda: save_model(workspace, "model", training.model),
         report_quality,
-    ]
-    in_parallel(workspace.spark, lambda step: step(), steps)
+    )
     return scores
 
 
 def _predict_from_history(
-    workspace: Workspace, input_dir: str, recipe: HistoryRecipe, settings: BoostingSettings, timeline: Timeline, holdout: bool
+    workspace: Workspace,
+    input_dir: str,
+    recipe: HistoryRecipe,
+    settings: BoostingSettings,
+    timeline: Timeline,
+    holdout: bool,
 ) -> DataFrame:
     matrix = features.build_history_matrix(workspace.spark, input_dir, recipe, timeline)
     n_evaluation_rows = count_source_rows(workspace.spark, input_dir, recipe.evaluation_table)
@@ -153,7 +165,7 @@ def predict_counts(
     matrix = features.build_count_matrix(spark, input_dir)
     n_evaluation_rows = count_source_rows(spark, input_dir, "invites_eval")
     workspace = Workspace(spark, output_dir)
-    return train_and_submit(workspace, matrix, features.COUNT_MODEL_FEATURES, settings, n_evaluation_rows, holdout=False)
+    return train_and_submit(workspace, matrix, COUNT_MODEL_FEATURES, settings, n_evaluation_rows, holdout=False)
 
 
 def boosting_learning_curve(
@@ -168,13 +180,14 @@ def boosting_learning_curve(
     labelled = stratified_holdout(matrix, "row_id", FOLDS, FOLD_SEED)
     training = _fit(labelled, features.MAIN_RECIPE.features, settings)
     grown, held_out, best_round = training.grown, labelled.where("held_out"), training.best_round
-    save_model(Workspace(spark, output_dir), "model", training.model)
-    curves = zip(
-        grown.log_loss_by_round(labelled.where("NOT held_out")),
-        grown.log_loss_by_round(held_out),
-        grown.auc_by_round(held_out),
+    *curves, _ = together(
+        spark,
+        lambda: grown.log_loss_by_round(labelled.where("NOT held_out")),
+        lambda: grown.log_loss_by_round(held_out),
+        lambda: grown.auc_by_round(held_out),
+        lambda: save_model(Workspace(spark, output_dir), "model", training.model),
     )
-    rows = [(n_trees, *values, n_trees == best_round) for n_trees, values in enumerate(curves, start=1)]
+    rows = [(n_trees, *values, n_trees == best_round) for n_trees, values in enumerate(zip(*curves), start=1)]
     schema = "n_trees int, train_log_loss double, valid_log_loss double, valid_auc double, is_best boolean"
     return local_frame(spark, rows, schema)
 

@@ -133,3 +133,8 @@ def in_parallel(spark: SparkSession, action: Callable, items: Iterable, threads:
     with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -1,6 +1,15 @@
 """Declared schemas of the input tables."""
 
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Column groups of the site's files, in file order.
 ANSWER_FLAGS = ("is_good", "is_rec", "is_dest", "has_img", "has_video")

@@ -30,8 +30,9 @@ def count_source_rows(spark: SparkSession, input_dir: str, table: str) -> int:
 
 
 def is_usable_image(width: int = IMAGE_WIDTH) -> Column:
-    """Whether ``pixels`` has exactly ``width`` elements and none is null; never null itself."""
-    complete = (F.array_size("pixels") == width) & ~F.exists("pixels", lambda pixel: pixel.isNull())
+    """Whether ``pixels`` holds exactly ``width`` numbers; never null itself."""
+    # The search is true for a NaN, and null where it meets a null.
+    complete = (F.array_size("pixels") == width) & ~F.array_contains("pixels", float("nan"))
     return F.coalesce(complete, F.lit(False))
 
 

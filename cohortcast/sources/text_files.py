@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortcast.operators.ranking import with_position
+from cohortcast.operators.ranking import with_file_position
 
 
 def typed_fields(fields: str, schema: StructType) -> list[Column]:
@@ -23,13 +23,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType, line_number: st
     lines = spark.read.text(path)
     numbering = []
     if line_number:
-        placed = lines.select(
-            "value",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("arrival"),
-        )
-        lines = with_position(placed, ["file_path", "file_block_start", "arrival"], name=line_number, start=1)
+        lines = with_file_position(lines, line_number, start=1)
         numbering = [line_number]
     fields = F.split("value", "\t")
     complaint = F.concat(F.lit(f"expected {len(schema)} fields in {path}, found: "), "value")

@@ -24,7 +24,9 @@ def _catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
 
 
-def append_to_table(workspace: Workspace, name: str, stream: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def append_to_table(
+    workspace: Workspace, name: str, stream: DataFrame, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Append what has arrived to a table, whose commit log hides half-written batches, and read it."""
     folder = f"{workspace.folder}/{name}"
     _catch_up(workspace, name, stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by))

@@ -90,7 +90,8 @@ def keep_label_stats(
         fold_in(rewrite_every)
 
     arriving = read_arrivals(spark, arrivals_dir, "invites", files_per_batch)
-    for_each_batch(workspace, STATS, history.label_totals(history.once_per_side(arriving), _ENTITY), upsert_changed, "update")
+    running_totals = history.label_totals(history.once_per_side(arriving), _ENTITY)
+    for_each_batch(workspace, STATS, running_totals, upsert_changed, "update")
     fold_in(1)
     return workspace.read(STATS) if workspace.has(STATS) else current_label_stats(workspace)
 
@@ -124,7 +125,8 @@ def score_invitations(
             scored = model.score(entities.describe(decoding.invitations(invitations)))
             workspace.write(SCORES, scored.select(*invitations.columns, "probability"), version=batch)
 
-    for_each_batch(workspace, SCORES, read_arrivals(spark, arrivals_dir, "invites_eval", files_per_batch), append_scores)
+    arriving = read_arrivals(spark, arrivals_dir, "invites_eval", files_per_batch)
+    for_each_batch(workspace, SCORES, arriving, append_scores)
     return workspace.read_appended(SCORES) if workspace.has(SCORES) else local_frame(spark, [], _SCORES_SCHEMA)
 
 

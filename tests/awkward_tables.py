@@ -36,7 +36,7 @@ def _extra_rows(table: str, rows: list[dict]) -> list[dict]:
     if table == "members":
         scores = [-5.5, -0.0, 0.5, 1, 10, 100, 300, 350, 400, 600, 601, None]
         followed = ["-1", "T1,T1,T9", *BAD_LISTS]
-        names = ["", "B10", "B2", "b2", "B2 ", "é", "é", "￮", "\U0001f600", "a=b", None, "it's"]
+        names = ["", "B10", "B2", "b2", "B2 ", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "a=b", None, "it's"]
         return [
             first
             | {"uid": f"M0{n}", "score": score, "follow_topic": followed[n], "inter_topic": WEIGHT_LISTS[n % 8]}
@@ -44,14 +44,17 @@ def _extra_rows(table: str, rows: list[dict]) -> list[dict]:
             for n, score in enumerate(scores)
         ]
     if table == "token_vectors":
-        ones = ["1"] * 64
-        vectors = ["  " + "  ".join(ones) + " ", " ".join(ones[1:]), " ".join([*ones, "1"]), " ".join(["nan", *ones[1:]])]
+        vectors = ["  1" * 64 + " ", "1 " * 63, "1 " * 65, "nan" + " 1" * 63]
         return [{"id": token, "embed": text} for token, text in zip(["sw1", "T", "W01", "S1"], vectors)]
     if table == "export_lines":
         member = "\t".join(["M00", "", "-1", "1e5", "", "0", "-3", " new", *"01010", *"abcde", "-7.5", "T1,", '"'])
-        lines = [("invites", text) for text in ("", "\r", "\r\r", "\t\t\t", "Q1\tM1\t\t\r", "Q1\tM1\tx\t+1", "﻿Q1\tM1\t\t")]
-        lines += [("members", text) for text in (member, member.replace("new", "old") + "\r", member.replace("1e5", "1e"))]
-        lines += [("answers", "A1\tQ1" + "\t" * 18), ("answers", "\tQ1" + "\t" * 18), ("invites_eval", "Q1\n\tM1\t")]
+        texts = {
+            "invites": ["", "\r", "\r\r", "\t\t\t", "Q1\tM1\t\t\r", "Q1\tM1\tx\t+1", "\ufeffQ1\tM1\t\t"],
+            "invites_eval": ["Q1\n\tM1\t"],
+            "members": [member, member.replace("new", "old") + "\r", member.replace("1e5", "1e")],
+            "answers": ["A1\tQ1" + "\t" * 18, "\tQ1" + "\t" * 18],
+        }
+        lines = [(file, line) for file in texts for line in texts[file]]
         return [{"line_id": 10**6 + n, "file_name": file, "line": line} for n, (file, line) in enumerate(lines)]
     if table == "digit_images":
         usable = next(row for row in rows if row["pixels"] and len(row["pixels"]) == 64 and None not in row["pixels"])

@@ -20,7 +20,8 @@ def usable_images(folder: str) -> pd.DataFrame:
 
 def latent_posts(folder: str) -> np.ndarray:
     corpus = run_sql(f"SELECT post_id FROM forum_posts WHERE portion = 'train' AND category IN {BOARDS}", folder)
-    weights = run_sql(posts_sql.TERM_WEIGHTS, folder).to_pandas().pivot(index="post_id", columns="term", values="weight")
+    entries = run_sql(posts_sql.TERM_WEIGHTS, folder).to_pandas()
+    weights = entries.pivot(index="post_id", columns="term", values="weight")
     dense = weights.reindex(sorted(corpus["post_id"].to_pylist())).fillna(0).to_numpy()
     axes = np.linalg.eigh(dense @ dense.T)[1][:, :-5:-1].T @ dense
     projected = dense @ exact.signed(axes / np.linalg.norm(axes, axis=1, keepdims=True)).T

@@ -37,8 +37,8 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, tolerance: float = 1e-
     ]
     assert found.num_rows == expected.num_rows
     for ours, theirs in zip(sorted(found.to_pylist(), key=_sort_key), sorted(expected.to_pylist(), key=_sort_key)):
-        differing = {name: (ours[name], theirs[name]) for name in ours if not _close(ours[name], theirs[name], tolerance)}
-        assert not differing, f"{differing} in {_sort_key(ours)}"
+        for name in ours:
+            assert _close(ours[name], theirs[name], tolerance), f"{name}: {ours} differs from {theirs}"
 
 
 def assert_matches_sql(df, sql: str, folder: str, tolerance: float = 1e-9) -> None:

@@ -32,7 +32,8 @@ def nmi(a, b) -> float:
 
 
 def auc(labels, scores) -> float:
-    positive, negative = np.asarray(scores)[np.asarray(labels) == 1], np.sort(np.asarray(scores)[np.asarray(labels) == 0])
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    positive, negative = scores[labels == 1], np.sort(scores[labels == 0])
     beaten = np.searchsorted(negative, positive, "left") + np.searchsorted(negative, positive, "right")
     return beaten.sum() / 2 / len(positive) / len(negative)
 

@@ -19,5 +19,6 @@ def test_every_job_explains_itself(name, capsys):
 
 
 def test_a_job_runs_and_writes_its_result(spark, small_dir, tmp_path):
-    cli.main(["estimate_bandwidth", "--input-dir", small_dir, "--quantile-percents", "5", "50", "--result", f"{tmp_path}/r"])
+    options = ["--input-dir", small_dir, "--quantile-percents", "5", "50", "--result", f"{tmp_path}/r"]
+    cli.main(["estimate_bandwidth", *options])
     assert sorted(pq.read_table(tmp_path / "r")["quantile_percent"].to_pylist()) == [5, 50]

@@ -5,6 +5,7 @@ import pytest
 
 from cohortcast.operators.clustering import agglomerative, mean_shift
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
+from cohortcast.operators.embedding import spectral, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
 from cohortcast.operators.geometry import graphs, matrices, neighbours
 from cohortcast.runtime import local_frame, materialize
@@ -53,10 +54,41 @@ def test_radius_pairs_include_the_boundary(points, vectors):
 
 def test_radius_join_of_two_tables(spark, points, vectors):
     probes = vectors[:40] + 0.25
-    found = neighbours.radius_join(as_points(spark, probes), points, 1.0).toPandas().sort_values(["left_id", "right_id"])
+    pairs = neighbours.radius_join(as_points(spark, probes), points, 1.0)
+    found = pairs.toPandas().sort_values(["left_id", "right_id"])
     np.testing.assert_array_equal(found[["left_id", "right_id"]], np.argwhere(exact.squared(probes, vectors) <= 1))
 
 
+def test_nearest_of_too_many_targets_to_broadcast(spark, points, vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "BROADCAST_TARGETS", 0)
+    probes = vectors[:400] + 0.5
+    found = neighbours.nearest_join(as_points(spark, probes), points).toPandas().sort_values("id")
+    assert found.cluster.tolist() == exact.squared(probes, vectors).argmin(axis=1).tolist()
+
+
+@pytest.fixture(scope="module")
+def blobs_and_copies():
+    """Three touching blobs in six dimensions, and one point repeated a third of the time."""
+    rng = np.random.default_rng(0)
+    blobs = np.repeat(4 * np.eye(3, 6), 140, axis=0) + rng.standard_normal((420, 6))
+    return np.vstack([blobs, np.tile(blobs[0], (210, 1))])
+
+
+def test_eigenmap_by_salted_joins(spark, blobs_and_copies, as_if_large, monkeypatch):
+    monkeypatch.setattr(spectral, "BROADCAST_AXES_BYTES", 0)
+    found = spectral.spectral_embedding(as_points(spark, blobs_and_copies), 3).toPandas().sort_values("id")
+    clusterings.check_eigenmap(clusterings.matrix(found.features), blobs_and_copies)
+
+
+def test_map_with_hubs_split_over_tiles(spark, blobs_and_copies, monkeypatch):
+    monkeypatch.setattr(tsne, "HUB_EDGES", 200)
+    monkeypatch.setattr(tsne, "MAX_TILE_POINTS", 220)
+    found = tsne.tsne(as_points(spark, blobs_and_copies)).toPandas().sort_values("id")
+    places = clusterings.matrix(found.features)
+    assert found.id.tolist() == list(range(630)) and np.isfinite(places).all()
+    assert exact.trustworthiness(blobs_and_copies[:420], places[:420]) >= 0.93
+
+
 def test_components_by_contraction(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(graphs, "FINISH_EDGES", 40)
     path = np.random.default_rng(0).permutation(np.arange(-50, 250)).tolist()
@@ -122,6 +154,6 @@ def test_nearest_centre_prefers_the_first_of_equals():
 def test_leading_eigenvectors_of_crowded_tied_and_short_spectra(values):
     rotation = np.linalg.qr(np.random.default_rng(1).standard_normal((len(values), len(values))))[0]
     symmetric = rotation * values @ rotation.T
-    found = leading_eigenvectors(lambda directions: symmetric @ directions, len(values), 4)
+    found = leading_eigenvectors(lambda directions: directions @ symmetric, len(values), 4).T
     np.testing.assert_allclose(symmetric @ found, found * values[:4], atol=1e-8)
     np.testing.assert_allclose(found.T @ found, np.eye(min(4, len(values))), atol=1e-8)

@@ -54,7 +54,8 @@ def test_shifted_copies_follow_the_spline(spark, data_dir):
     np.testing.assert_array_equal(matrix(originals.pixels), matrix(clusterings.usable_images(data_dir).pixels))
     for original, copy in zip(originals.pixels, copies.itertuples(), strict=True):
         lowered = np.apply_along_axis(exact.shifted_line, 0, np.reshape(original, (8, 8)), copy.dy)
-        np.testing.assert_allclose(copy.pixels, np.apply_along_axis(exact.shifted_line, 1, lowered, copy.dx).ravel(), atol=1e-9)
+        moved = np.apply_along_axis(exact.shifted_line, 1, lowered, copy.dx)
+        np.testing.assert_allclose(copy.pixels, moved.ravel(), atol=1e-9)
     np.testing.assert_allclose(copies[["dy", "dx"]].mean(), 0, atol=0.05)
     np.testing.assert_allclose(copies[["dy", "dx"]].std(), 0.3, atol=0.04)
     assert abs(copies.dy.corr(copies.dx)) < 0.1
@@ -82,12 +83,14 @@ def test_bandwidth_is_exact_for_its_sample(spark, data_dir):
     for row in images.estimate_bandwidth(spark, data_dir).collect():
         sample = vectors[usable.image_id.isin(row.sample_ids)]
         assert (len(sample), row.n_sampled, row.n_neighbours) == (500, 500, 5 * row.quantile_percent)
-        assert row.bandwidth == pytest.approx(np.sqrt(np.sort(exact.squared(sample, sample))[:, row.n_neighbours - 1]).mean())
+        distances = np.sqrt(np.sort(exact.squared(sample, sample)))
+        assert row.bandwidth == pytest.approx(distances[:, row.n_neighbours - 1].mean())
 
 
 def test_kmeans_from_class_means(spark, awkward_dir, usable, tmp_path):
     pixels, labels = matrix(usable.pixels), np.unique(usable.label.dropna())
-    clusters, distances = exact.lloyd(pixels, np.array([pixels[usable.label == label].mean(axis=0) for label in labels]))
+    class_means = np.array([pixels[usable.label == label].mean(axis=0) for label in labels])
+    clusters, distances = exact.lloyd(pixels, class_means)
     found = digits.kmeans_from_centres(spark, awkward_dir, tmp_path).toPandas().sort_values("image_id")
     assert found.cluster.tolist() == labels[clusters].tolist()
     assert found.cluster_size.tolist() == np.bincount(clusters)[clusters].tolist()

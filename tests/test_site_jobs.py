@@ -32,6 +32,8 @@ JOBS_AND_SQL = {
     features.member_features: features_sql.MEMBER_FEATURE_TABLE,
     features.question_features: features_sql.QUESTION_FEATURE_TABLE,
     features.pair_features: features_sql.PAIR_FEATURE_TABLE,
+    features.pair_shared_topics: features_sql.SHARED_TOPICS,
+    features.compact_count_matrix: features_sql.COMPACT_COUNT_MATRIX,
     features.category_dictionaries: features_sql.CATEGORY_DICTIONARIES,
     features.shared_id_codes: features_sql.SHARED_ID_CODES,
     features.count_model_matrix: features_sql.COUNT_MODEL_MATRIX,
@@ -64,6 +66,7 @@ def test_history_is_the_same_with_salted_joins(spark, awkward_dir, as_if_large):
 
 
 def test_history_reads_no_texts_and_runs_no_python(spark, small_dir, capsys):
-    history.history_features(spark, small_dir).explain("formatted")
+    history.answer_history_stats(spark, small_dir).explain("formatted")
     plan = capsys.readouterr().out
-    assert not [word for word in ("ans_t1", "desc_t1", "Python", "Cartesian", "NestedLoop", "SinglePartition") if word in plan]
+    for unwanted in ("ans_t1", "desc_t1", "Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert unwanted not in plan

@@ -26,7 +26,8 @@ def test_text_files_are_numbered_in_name_order_and_left_untrimmed(spark, tmp_pat
     (folder / "a.txt").write_text('"Q1\t M1 \t\t1\n')
     (folder / "b.txt").write_text("Q2\\\t#M2\tD1-H2\t\r\n" * 2)
     repeated = ("Q2\\", "#M2", "D1-H2", None)
-    assert sorted(read_table(spark, str(tmp_path), "invites").collect()) == [(1, '"Q1', " M1 ", None, 1), (2, *repeated), (3, *repeated)]
+    rows = read_table(spark, str(tmp_path), "invites").collect()
+    assert sorted(rows) == [(1, '"Q1', " M1 ", None, 1), (2, *repeated), (3, *repeated)]
 
 
 def test_a_line_that_does_not_fit_fails_and_leaves_no_table(spark, tmp_path):
@@ -58,7 +59,7 @@ def test_submission_is_ordered_across_files_and_replaced_whole(spark, as_if_larg
     assert read_submission(workspace).count() == 1
 
 
-@pytest.mark.parametrize("ids_and_scores", [[(1, 0.5), (2, None)], [(1, 0.5), (1, 0.5)], [(1, 0.5), (1, 0.5), (2, 0.5)]])
+@pytest.mark.parametrize("ids_and_scores", [[(1, 0.5), (2, None)], [(1, 0.5)] * 2, [(1, 0.5)] * 2 + [(2, 0.5)]])
 def test_submission_needs_exactly_one_score_per_invitation(spark, ids_and_scores):
     workspace = Workspace(spark)
     scored = local_frame(spark, [(row_id, "Q1", "M1", None, score) for row_id, score in ids_and_scores], SCORES)

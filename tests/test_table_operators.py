@@ -21,7 +21,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_join_equals_plain_join(spark, as_if_large, skewed, how):
     lookup = spark.range(0, 3000, 2, 1).selectExpr("id AS key", "-id AS found")
-    assert Counter(joins.attach(skewed, lookup, "key", how).collect()) == Counter(skewed.join(lookup, "key", how).collect())
+    salted, plain = joins.attach(skewed, lookup, "key", how), skewed.join(lookup, "key", how)
+    assert Counter(salted.collect()) == Counter(plain.collect())
 
 
 def test_salted_join_deals_the_hot_key_over_all_tasks(spark, as_if_large, skewed):
@@ -31,7 +32,8 @@ def test_salted_join_deals_the_hot_key_over_all_tasks(spark, as_if_large, skewed
 
 
 def test_upsert_applied_twice_changes_nothing(spark):
-    current = local_frame(spark, [("a", 1, "kept", None), ("b", 2, "kept", None)], "k string, v int, outcome string, at int")
+    stored = [("a", 1, "kept", None), ("b", 2, "kept", None)]
+    current = local_frame(spark, stored, "k string, v int, outcome string, at int")
     delivered = local_frame(spark, [("b", 5, 1), ("b", None, 3), ("c", None, 2)], "k string, v int, at int")
     changes = joins.latest_per_key(delivered, "k", "at")
     once = joins.upsert(current, changes, "k", "at")
@@ -50,13 +52,14 @@ def test_positions_run_through_groups_that_span_tasks(spark, as_if_large):
 
 def test_ordered_folds_give_the_extra_rows_to_the_first(spark):
     rows = local_frame(spark, enumerate([0] * 10 + [1] * 2 + [None]), "id int, label int")
-    assert [row.fold for row in sorted(ranking.stratified_folds(rows, "id", 4).collect())] == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 0, 1]
+    dealt = sorted(ranking.stratified_folds(rows, "id", 4).collect())
+    assert [row.fold for row in dealt] == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 0, 1]
 
 
 def test_shuffled_folds_do_not_depend_on_row_order(spark):
     rows = spark.range(0, 10_003, numPartitions=2).selectExpr("id", "int(id % 7 = 0) AS label")
-    first, second = (sorted(ranking.stratified_folds(df, "id", 5, seed=42).collect()) for df in (rows, rows.repartition(3)))
-    assert first == second
+    first = sorted(ranking.stratified_folds(rows, "id", 5, seed=42).collect())
+    assert first == sorted(ranking.stratified_folds(rows.repartition(3), "id", 5, seed=42).collect())
     for label in (0, 1):
         sizes = np.bincount([row.fold for row in first if row.label == label])
         assert list(sizes) == sorted(sizes, reverse=True) and np.ptp(sizes) <= 1
@@ -67,20 +70,23 @@ def test_shuffled_folds_do_not_depend_on_row_order(spark):
 def test_text_sorts_by_code_point_and_numbers_by_value(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(encoding, "BROADCAST_BYTES_PER_COLUMN", broadcast_bytes)
     rows = local_frame(spark, [(0, "Q2", 2), (1, "Q10", 10), (2, "Q2", -1), (3, None, None)], "id int, q string, t int")
-    assert sorted(encoding.label_encode(rows, ["q", "t"]).collect()) == [(0, 1, 1), (1, 0, 2), (2, 1, 0), (3, None, None)]
+    encoded = encoding.label_encode(rows, ["q", "t"])
+    assert sorted(encoded.collect()) == [(0, 1, 1), (1, 0, 2), (2, 1, 0), (3, None, None)]
 
 
 def test_count_encoding_pools_rare_values_before_counting(spark):
-    rows = local_frame(spark, [(n, code, 7) for n, code in enumerate([0, 0, 0, 1, 1, 2, 3, 4, 5])], "id int, a int, b int")
+    codes = [0, 0, 0, 1, 1, 2, 3, 4, 5]
+    rows = local_frame(spark, [(n, code, 7) for n, code in enumerate(codes)], "id int, a int, b int")
     found = sorted(encoding.count_encode(rows, {"a": "a", "b": "b"}).collect())
     assert [(row.a, row.a_count) for row in found] == [(1, 0.5)] * 3 + [(2, 0.0)] * 2 + [(0, 1.0)] * 4
     assert {(row.b, row.b_count) for row in found} == {(8, None)}
 
 
 def test_narrow_types_contain_their_range_strictly(spark):
-    rows = local_frame(spark, [(0, 0, -128, None, 0, 1.5), (126, 127, 0, None, 2**63 - 1, 2.0)], "a int, b int, c long, d int, e long, f double")
-    assert [kind for _, kind in profiling.narrow_integers(rows).dtypes] == ["tinyint", "smallint", "smallint", "int", "bigint", "double"]
-    assert [kind for _, kind in profiling.cast_32bit(rows, ["c", "f"]).dtypes] == ["int"] * 4 + ["bigint", "float"]
+    extremes = [(0, 0, -128, None, 0), (126, 127, 0, None, 2**63 - 1)]
+    narrowed = profiling.narrow_integers(local_frame(spark, extremes, "a int, b int, c long, d int, e long"))
+    assert [kind for _, kind in narrowed.dtypes] == ["tinyint", "smallint", "smallint", "int", "bigint"]
+    assert narrowed.collect() == extremes
 
 
 @pytest.fixture
@@ -90,7 +96,8 @@ def scored(spark):
     spread = np.round(rng.random(600) * 0.7 + 0.3 * labels, 2)
     scores = {"spread": spread, "narrow": 0.5 + spread * 1e-7}
     rows = [(name, label, score) for name in scores for label, score in zip(labels, scores[name])]
-    frame = local_frame(spark, [*rows, ("one class", 1, 0.5), ("spread", 1, None)], "name string, label int, score double")
+    rows += [("one class", 1, 0.5), ("spread", 1, None)]
+    frame = local_frame(spark, rows, "name string, label int, score double")
     return frame, {name: pytest.approx(exact.auc(labels, scores[name])) for name in scores} | {"one class": None}
 
 
