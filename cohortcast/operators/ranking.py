@@ -58,13 +58,17 @@ def stratified_folds(df: DataFrame, key: str, folds: int, seed: int | None = Non
     """Give each labelled row a ``fold``, keeping every label's share the same in all folds.
 
     A label's rows are cut into consecutive runs, the earlier ones taking the extra rows. They are
-    ordered by the unique ``key``, or with a ``seed`` by its hash.
+    ordered by the unique ``key``, or with a ``seed`` by its hash. Only keys are sorted, to find
+    where the folds begin; the rows themselves stay where they are.
     """
-    order = [key] if seed is None else [F.xxhash64(F.lit(seed), key), key]
-    placed = with_position(df.where(F.col(label).isNotNull()), order, label, "_place", size_name="_rows")
-    short, extra = f"(_rows DIV {folds})", f"(_rows % {folds})"
-    fold = f"IF(_place < {extra} * ({short} + 1), _place DIV ({short} + 1), (_place - {extra}) DIV {short})"
-    return placed.withColumn("fold", F.expr(fold).cast("int")).drop("_place", "_rows")
+    turn = {"_lot": F.lit(0) if seed is None else F.xxhash64(F.lit(seed), key), "_id": F.col(key)}
+    labelled = df.where(F.col(label).isNotNull()).withColumns(turn)
+    placed = with_position(labelled.select(label, *turn), list(turn), label, "_place", size_name="_rows")
+    first_places = ", ".join(f"{fold} * (_rows DIV {folds}) + least({fold}, _rows % {folds})" for fold in range(folds))
+    openers = placed.where(f"_place IN ({first_places})").groupBy(label)
+    starts = broadcast_if_small(openers.agg(F.collect_list(F.struct(*turn)).alias("_starts")))
+    begun = F.filter("_starts", lambda start: start <= F.struct(*turn))
+    return labelled.join(starts, label).withColumn("fold", F.size(begun) - 1).selectExpr(*df.columns, "fold")
 
 
 def stratified_holdout(df: DataFrame, key: str, folds: int, seed: int | None = None, label: str = "label") -> DataFrame:

@@ -205,7 +205,8 @@ def dbscan_cluster_summary(
 
 
 def _by_mixtures(images: DataFrame, shapes: Sequence[str]) -> DataFrame:
-    dealt = stratified_holdout(principal_coordinates(images, 2, standardized=False), "id", IMAGE_FOLDS)
+    plane = materialize(principal_coordinates(images, 2, standardized=False))
+    dealt = stratified_holdout(plane, "id", IMAGE_FOLDS)
     training = dealt.where("NOT held_out")
     means = collect_centres(class_centroids(training, 2))
     with PointBlocks(training) as blocks:
