@@ -22,7 +22,7 @@ class PrincipalAxes:
 def principal_axes(moments: Moments, standardized: bool = True) -> PrincipalAxes:
     """The axes of the centred points, or of the standardised ones; neither needs another pass."""
     if not moments.count:
-        raise ValueError("there are no points to find principal axes of")
+        return PrincipalAxes(np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     scale = moments.scale if standardized else np.ones_like(moments.mean)
     sample_covariance = moments.covariance / np.outer(scale, scale) * moments.count / max(moments.count - 1, 1)
     variances, vectors = np.linalg.eigh(sample_covariance)

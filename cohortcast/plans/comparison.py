@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,35 +51,44 @@ def around_exemplars(workspace: Workspace, points: DataFrame, preference: float)
     return nearest_join(points, election.exemplars).withColumn("exemplar_id", F.col("cluster"))
 
 
+class Clusterer(NamedTuple):
+    """How a family gets its stored points, and how it clusters them given the wanted linkages or shapes."""
+
+    prepare: Callable[[], DataFrame]
+    fit: Callable[[DataFrame, list[str]], DataFrame]
+
+
+def _quality_table(assignments: DataFrame) -> DataFrame:
+    cells = materialize(metrics.contingency(assignments, ["algorithm"]))
+    listed = cells.groupBy("algorithm").agg(
+        F.expr(f"count(DISTINCT nullif(cluster, {metrics.NOISE})) AS n_clusters"),
+        F.expr("sort_array(collect_list(struct(label, cluster, n))) AS cells"),
+    )
+    scores = metrics.agreement_scores(cells, ["algorithm"]).drop("n_clusters")
+    return scores.join(listed, "algorithm").select("algorithm", "n_rows", "n_clusters", "cells", *QUALITY)
+
+
 def compare_clusterers(
-    workspace: Workspace, clusterers: Mapping[str, Callable[[list[str]], DataFrame]], algorithms: Sequence[str]
+    workspace: Workspace, clusterers: Mapping[str, Clusterer], algorithms: Sequence[str]
 ) -> DataFrame:
     """Run the ``algorithms`` side by side, store their assignments and score them against the labels.
 
-    ``clusterers`` has a function per family that takes the wanted linkages or covariance shapes.
-    Fitting times are reported; members of a family share theirs.
+    The reported fitting times leave out the preparation. Members of a family share theirs.
     """
     if not algorithms or not set(algorithms) <= set(ALGORITHMS):
         raise ValueError(f"algorithms must be among {ALGORITHMS}")
     wanted = {family: [name for name in members if name in algorithms] for family, members in FAMILIES.items()}
     names = {"agglomerative": "linkage", "gmm": "concat('gmm_', covariance)"}
 
-    def fit(family: str) -> tuple[DataFrame, float]:
+    def run(family: str) -> tuple[DataFrame, float]:
+        points = clusterers[family].prepare()
         started = time.monotonic()
-        assigned = clusterers[family]([name.removeprefix("gmm_") for name in wanted[family]])
+        assigned = clusterers[family].fit(points, [name.removeprefix("gmm_") for name in wanted[family]])
         named = assigned.withColumn("algorithm", F.expr(names.get(family, f"'{family}'")))
         return workspace.write(f"assignments/{family}", named), time.monotonic() - started
 
     families = [family for family in FAMILIES if wanted[family]]
-    stored, seconds = zip(*in_parallel(workspace.spark, fit, families))
+    stored, seconds = zip(*in_parallel(workspace.spark, run, families))
     timings = {name: took for family, took in zip(families, seconds) for name in wanted[family]}
     workspace.report("fitting_seconds", timings)
-
-    assignments = union_all(df.selectExpr("algorithm", "label", "bigint(cluster) AS cluster") for df in stored)
-    cells = materialize(metrics.contingency(assignments, ["algorithm"]))
-    listed = cells.groupBy("algorithm").agg(
-        F.expr(f"count(DISTINCT nullif(cluster, {metrics.NOISE})) AS n_clusters"),
-        F.expr("sort_array(collect_list(struct(label, cluster, n))) AS cells"),
-    )
-    scores = metrics.agreement_scores(cells, ["algorithm"]).drop("n_clusters")
-    return scores.join(listed, "algorithm").select("algorithm", "n_rows", "n_clusters", "cells", *QUALITY)
+    return _quality_table(union_all(df.selectExpr("algorithm", "label", "bigint(cluster) AS cluster") for df in stored))

@@ -27,7 +27,7 @@ from cohortcast.operators.geometry.centres import (
 from cohortcast.operators.geometry.matrices import PointBlocks
 from cohortcast.operators.joins import stack
 from cohortcast.operators.ranking import stratified_holdout, with_position
-from cohortcast.plans.comparison import ALGORITHMS, around_exemplars, compare_clusterers, store_and_score
+from cohortcast.plans.comparison import ALGORITHMS, Clusterer, around_exemplars, compare_clusterers, store_and_score
 from cohortcast.plans.images import (
     IMAGE,
     IMAGE_FOLDS,
@@ -58,6 +58,17 @@ def _open(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[
     return workspace, read_image_points(spark, input_dir)
 
 
+def _principal(images: DataFrame, dimensions: int, standardized: bool = True) -> DataFrame:
+    return materialize(principal_coordinates(images, dimensions, standardized))
+
+
+def _doubled_in_plane(images: DataFrame) -> DataFrame:
+    """The images and their shifted copies, each with an id of its own, in a two-dimensional eigenmap."""
+    doubled = add_shifted_copies(with_position(images, ["id"], name="rank"), IMAGE_SHAPE)
+    points = materialize(doubled.selectExpr("2 * rank + int(shifted) AS id", *IMAGE, "shifted", "features"))
+    return with_embedding(points, spectral_embedding(points, 2))
+
+
 def digits_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS) -> DataFrame:
     """k-means on the standardised images, seeded by distance, at random and from the principal axes."""
     workspace, images = _open(spark, input_dir, output_dir)
@@ -84,7 +95,7 @@ def _grid_steps(low: float, high: float, step: float) -> int:
 
 def digits_kmeans_regions(spark: SparkSession, input_dir: str, k: int = N_DIGITS, step: float = 0.02) -> DataFrame:
     """A fine grid over the two leading principal coordinates, labelled with the nearest k-means centre."""
-    plane = materialize(principal_coordinates(read_image_points(spark, input_dir), 2))
+    plane = _principal(read_image_points(spark, input_dir), 2)
     with PointBlocks(plane) as blocks:
         centres = numbered(kmeans.fit_kmeans(blocks, k, STARTS).centres)
     lowest, highest = scaling.value_ranges(plane)
@@ -110,9 +121,8 @@ def kmeans_from_centres(spark: SparkSession, input_dir: str, output_dir: str | N
     return assigned.join(F.broadcast(one_row_per_centre), "cluster", "left").select(*assigned.columns, "cluster_size")
 
 
-def _by_exemplars(workspace: Workspace, images: DataFrame, preference: float = PREFERENCE) -> DataFrame:
-    assigned = around_exemplars(workspace, materialize(principal_coordinates(images, 10)), preference)
-    return assigned.selectExpr(*IMAGE, "cluster", "exemplar_id", "sq_distance")
+def _by_exemplars(workspace: Workspace, points: DataFrame, preference: float = PREFERENCE) -> DataFrame:
+    return around_exemplars(workspace, points, preference).selectExpr(*IMAGE, "cluster", "exemplar_id", "sq_distance")
 
 
 def digits_affinity_propagation(
@@ -120,11 +130,10 @@ def digits_affinity_propagation(
 ) -> DataFrame:
     """Elect exemplar images on ten principal coordinates, without fixing their number."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_exemplars(workspace, images, preference)).drop("cluster")
+    return store_and_score(workspace, _by_exemplars(workspace, _principal(images, 10), preference)).drop("cluster")
 
 
-def _by_modes(images: DataFrame, quantile_percent: int = BANDWIDTH_PERCENT) -> DataFrame:
-    plane = materialize(map_to_plane(images))
+def _by_modes(plane: DataFrame, quantile_percent: int = BANDWIDTH_PERCENT) -> DataFrame:
     (bandwidth,), _ = estimate_bandwidths(plane, [quantile_percent])
     assigned = mean_shift(plane, bandwidth.value).withColumn("bandwidth", F.lit(bandwidth.value))
     return assigned.selectExpr(*IMAGE, *PLANE, "bandwidth", "cluster", "mode[0] AS mode_x", "mode[1] AS mode_y")
@@ -135,11 +144,10 @@ def digits_mean_shift(
 ) -> DataFrame:
     """Map the images to the plane with t-SNE and cluster them around its density modes."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_modes(images, quantile_percent))
+    return store_and_score(workspace, _by_modes(map_to_plane(images), quantile_percent))
 
 
-def _by_spectrum(images: DataFrame, k: int = N_DIGITS) -> DataFrame:
-    embedded = materialize(embed_by_neighbours(images, 10))
+def _by_spectrum(embedded: DataFrame, k: int = N_DIGITS) -> DataFrame:
     return spectral_clusters(embedded, k).selectExpr(*IMAGE, "features AS coords", "cluster")
 
 
@@ -148,14 +156,10 @@ def digits_spectral_clustering(
 ) -> DataFrame:
     """Embed the images through their neighbour graph, then cut them up by spectral clustering."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_spectrum(images, k))
+    return store_and_score(workspace, _by_spectrum(embed_by_neighbours(images, 10), k))
 
 
-def _by_merging(images: DataFrame, linkages: Sequence[str], k: int = N_DIGITS) -> DataFrame:
-    ranked = with_position(images, ["id"], name="rank")
-    doubled = add_shifted_copies(ranked, IMAGE_SHAPE)
-    points = materialize(doubled.selectExpr("2 * rank + int(shifted) AS id", *IMAGE, "shifted", "features"))
-    plane = materialize(with_embedding(points, spectral_embedding(points, 2)))
+def _by_merging(plane: DataFrame, linkages: Sequence[str], k: int = N_DIGITS) -> DataFrame:
     return agglomerate(plane, k, linkages).selectExpr("linkage", "image_id", "shifted", "label", *PLANE, "cluster")
 
 
@@ -168,11 +172,10 @@ def digits_agglomerative(
 ) -> DataFrame:
     """Double the images with shifted copies, embed them in the plane and merge them bottom-up."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_merging(images, linkages, k), ["linkage"])
+    return store_and_score(workspace, _by_merging(_doubled_in_plane(images), linkages, k), ["linkage"])
 
 
-def _by_density(images: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
-    plane = materialize(principal_coordinates(images, 2))
+def _by_density(plane: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
     return dbscan(plane, radius, min_points).selectExpr(*IMAGE, *PLANE, "cluster", "is_core")
 
 
@@ -185,7 +188,7 @@ def digits_dbscan(
 ) -> DataFrame:
     """Density-connected clusters, core points and noise on the two leading principal coordinates."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_density(images, radius, min_points).drop("x", "y"))
+    return store_and_score(workspace, _by_density(_principal(images, 2), radius, min_points).drop("x", "y"))
 
 
 def dbscan_cluster_summary(
@@ -200,12 +203,11 @@ def dbscan_cluster_summary(
         "avg(x) FILTER (WHERE is_core) AS core_x",
         "avg(y) FILTER (WHERE is_core) AS core_y",
     )
-    assigned = _by_density(read_image_points(spark, input_dir), radius, min_points)
+    assigned = _by_density(_principal(read_image_points(spark, input_dir), 2), radius, min_points)
     return assigned.groupBy("cluster").agg(*map(F.expr, summary))
 
 
-def _by_mixtures(images: DataFrame, shapes: Sequence[str]) -> DataFrame:
-    plane = materialize(principal_coordinates(images, 2, standardized=False))
+def _by_mixtures(plane: DataFrame, shapes: Sequence[str]) -> DataFrame:
     dealt = stratified_holdout(plane, "id", IMAGE_FOLDS)
     training = dealt.where("NOT held_out")
     means = collect_centres(class_centroids(training, 2))
@@ -222,7 +224,8 @@ def digits_gmm_classify(
 ) -> DataFrame:
     """Classify the images with mixtures that start at the class means, judged on a held-out quarter."""
     workspace, images = _open(spark, input_dir, output_dir)
-    stored = store_and_score(workspace, _by_mixtures(images, shapes), ["covariance"], judged="held_out")
+    classified = _by_mixtures(_principal(images, 2, standardized=False), shapes)
+    stored = store_and_score(workspace, classified, ["covariance"], judged="held_out")
     workspace.report("accuracy", metrics.accuracy(stored, "cluster", ["covariance", "held_out"]))
     return stored.withColumnRenamed("cluster", "predicted")
 
@@ -231,7 +234,7 @@ def gmm_parameters(
     spark: SparkSession, input_dir: str, shapes: Sequence[str] = mixtures.SHAPES, iterations: int = 20
 ) -> DataFrame:
     """Weights, means and covariances of mixtures in the principal plane, started at the class means."""
-    plane = materialize(principal_coordinates(read_image_points(spark, input_dir), 2))
+    plane = _principal(read_image_points(spark, input_dir), 2)
     means, fitted = collect_centres(class_centroids(plane, 2)), []
     if len(means.labels):
         with PointBlocks(plane) as blocks:
@@ -250,7 +253,7 @@ def gmm_parameters(
 
 def single_linkage_tree(spark: SparkSession, input_dir: str) -> DataFrame:
     """All single-linkage merges in the principal plane; leaving out the last k - 1 gives k clusters."""
-    plane = materialize(principal_coordinates(read_image_points(spark, input_dir), 2))
+    plane = _principal(read_image_points(spark, input_dir), 2)
     steps = with_position(single_linkage_edges(plane), ["distance", "left_id", "right_id"], name="step", start=1)
     return steps.select("step", "left_id", "right_id", "distance")
 
@@ -261,17 +264,20 @@ def digits_clusterer_comparison(
     """The quality of up to thirteen clusterers on the images, each with its own preparation."""
     workspace, images = _open(spark, input_dir, output_dir)
 
-    def by_kmeans(_) -> DataFrame:
-        return kmeans.kmeans(materialize(scaling.standardize(images)), N_DIGITS, STARTS).selectExpr(*IMAGE, "cluster")
+    def by_kmeans(points: DataFrame, _) -> DataFrame:
+        return kmeans.kmeans(points, N_DIGITS, STARTS).selectExpr(*IMAGE, "cluster")
+
+    def held_out_by_mixtures(plane: DataFrame, shapes: Sequence[str]) -> DataFrame:
+        return _by_mixtures(plane, shapes).where("held_out")
 
     clusterers = {
-        "kmeans": by_kmeans,
-        "affinity": lambda _: _by_exemplars(workspace, images),
-        "mean_shift": lambda _: _by_modes(images),
-        "spectral": lambda _: _by_spectrum(images),
-        "agglomerative": lambda linkages: _by_merging(images, linkages),
-        "dbscan": lambda _: _by_density(images),
-        "gmm": lambda shapes: _by_mixtures(images, shapes).where("held_out"),
+        "kmeans": Clusterer(lambda: materialize(scaling.standardize(images)), by_kmeans),
+        "affinity": Clusterer(lambda: _principal(images, 10), lambda points, _: _by_exemplars(workspace, points)),
+        "mean_shift": Clusterer(lambda: map_to_plane(images), lambda plane, _: _by_modes(plane)),
+        "spectral": Clusterer(lambda: embed_by_neighbours(images, 10), lambda points, _: _by_spectrum(points)),
+        "agglomerative": Clusterer(lambda: _doubled_in_plane(images), _by_merging),
+        "dbscan": Clusterer(lambda: _principal(images, 2), lambda plane, _: _by_density(plane)),
+        "gmm": Clusterer(lambda: _principal(images, 2, standardized=False), held_out_by_mixtures),
     }
     return compare_clusterers(workspace, clusterers, algorithms)
 

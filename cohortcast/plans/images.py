@@ -28,8 +28,8 @@ def principal_coordinates(images: DataFrame, dimensions: int, standardized: bool
 
 
 def with_embedding(points: DataFrame, embedding: DataFrame) -> DataFrame:
-    """The points with the ``features`` of an embedding in place of their own."""
-    return points.drop("features").join(embedding, "id")
+    """Store the points with the ``features`` of an embedding in place of their own."""
+    return materialize(points.drop("features").join(embedding, "id"))
 
 
 def image_dataset_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,6 +40,7 @@ def image_dataset_summary(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def summarise_images(images: DataFrame) -> DataFrame:
+    """One row that counts the usable and the rejected images, and the former's features and classes."""
     return images.withColumn("usable", is_usable_image()).selectExpr(
         "count(*) AS n_images",
         "count_if(usable) AS n_samples",
@@ -113,6 +114,7 @@ def pca_projection(spark: SparkSession, input_dir: str, dimensions: int = 10) ->
 
 
 def embed_by_neighbours(images: DataFrame, dimensions: int) -> DataFrame:
+    """The images in the Laplacian eigenmap of their standardised pixels."""
     standardized = materialize(scaling.standardize(images))
     return with_embedding(standardized, spectral.spectral_embedding(standardized, dimensions))
 
@@ -123,6 +125,7 @@ def spectral_embedding(spark: SparkSession, input_dir: str, dimensions: int = 10
 
 
 def map_to_plane(images: DataFrame, perplexity: float = 30.0) -> DataFrame:
+    """The images in the t-SNE map of their standardised pixels."""
     standardized = materialize(scaling.standardize(images))
     return with_embedding(standardized, tsne(standardized, perplexity))
 

@@ -150,6 +150,23 @@ def neighbour_graph(vectors: np.ndarray, others: int) -> np.ndarray:
     return links + links.T
 
 
+def tsne(vectors: np.ndarray, perplexity: float = 30.0) -> np.ndarray:
+    count = len(vectors)
+    others, joint = ~np.eye(count, dtype=bool), np.zeros((count, count))
+    for row, gaps, other in zip(joint, squared(vectors, vectors), others):
+        odds = np.exp(-np.outer(np.geomspace(1e-4, 10, 2000), gaps[other] - gaps[other].min())) + 1e-300
+        shares = odds / odds.sum(axis=1, keepdims=True)
+        row[other] = shares[np.abs((shares * np.log(shares)).sum(axis=1) + np.log(perplexity)).argmin()]
+    joint = (joint + joint.T) / (2 * count)
+    places, velocity = 0.01 * np.random.default_rng(0).standard_normal((count, 2)), 0
+    for exaggeration in [4] * 250 + [1] * 750:
+        closeness = others / (1 + squared(places, places))
+        pulls = (joint - closeness / closeness.sum() / exaggeration) * closeness
+        velocity = 0.8 * velocity + count / 2 * (pulls @ places - pulls.sum(axis=1, keepdims=True) * places)
+        places = places + velocity
+    return places
+
+
 def trustworthiness(vectors: np.ndarray, places: np.ndarray) -> float:
     count, excess = len(vectors), 0
     for index in range(count):
