@@ -1,12 +1,13 @@
-"""Voronoi partitioning: the join key that lets nearby points meet without pairing all of them.
+"""Nested Voronoi cells: a partition of points into small *blocks* of nearby ones.
 
-Each point belongs to the cell of its nearest *pivot*, a sampled point. A crowded cell is dealt by
-id hash into several *blocks*, so no block is large even when many points are equal. A point only
-travels to cells whose wall and bounding ball both lie within its reach (Lu et al., 2012).
+A *region*, at first the whole space, is divided into the cells of at most ``FAN_OUT`` sampled
+*pivots*. A crowded cell becomes a region in turn, so the number of levels grows only with the
+logarithm of the points. The top level is collected; the levels below stay tables.
+
+A cell that will not come apart, such as one of equal points, is dealt into several blocks by id
+hash. Blocks are named by their path, as in ``/12/7#0``.
 """
 
-import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,214 +15,174 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortcast.operators.geometry.centres import assign_nearest, numbered
 from cohortcast.operators.geometry.matrices import (
     arrow_table,
     draw_points,
     group_sums,
     map_vectors,
     nearest,
-    record_batch,
-    row_chunks,
     squared_lengths,
-    sum_batches,
     to_matrix,
 )
+from cohortcast.operators.joins import attach, union_all
 from cohortcast.runtime import materialize, task_count
 
-MAX_CELLS = 32_768
-LEAST_CELLS_TO_CENTRE = 16
+FAN_OUT = 1024
+SAMPLE_PER_CENTRED_PIVOT = 16
 LEAST_POINTS_PER_TASK = 1000
-SAFETY_MARGIN = 1e-9
 
-# A cell is split once it holds this many times the rows it was meant to.
+# A block holds at most about this many times the rows that a cell was meant to.
 CROWDED = 4
+# A region is worked on in pieces of about this many rows.
+REGION_PIECE_ROWS = 20_000
 
+_PLACE = "_cell bigint, _distance double, clearance double"
 
-@dataclass(frozen=True)
-class Cells:
-    """The directory of at most ``MAX_CELLS`` cells of one table, which every task gets."""
 
-    pivots: np.ndarray
+class Cells(NamedTuple):
+    """The occupied cells of one region. Each comes in ``pieces``: its blocks, unless it is ``divided``."""
+
+    region: str
+    numbers: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
-    first_block: np.ndarray
-
-    def holding(self, block: int) -> int:
-        """The cell that a block is part of."""
-        return int(np.searchsorted(self.first_block, block, side="right")) - 1
-
-    def blocks_of(self, cell: int) -> range:
-        return range(self.first_block[cell], self.first_block[cell + 1])
-
-
-@dataclass(frozen=True)
-class PackedPoints:
-    """A stored table with one row per block, and the cells that number its blocks."""
-
-    blocks: DataFrame
-    cells: Cells
-
-
-class Block(NamedTuple):
-    """Points of one block, or those of them that visit another, with how far each must look."""
+    divided: np.ndarray
+    pieces: np.ndarray
+    pivots: np.ndarray
 
-    number: int
-    ids: np.ndarray
-    vectors: np.ndarray
-    reach: np.ndarray | None = None
 
+_MEASURES = ("_cell", "_size", "_radius", "_divided", "_pieces")
 
-def draw_pivots(points: DataFrame, count: int, cells: int, seed: int | str) -> np.ndarray:
-    """Up to ``cells`` distinct vectors of the ``count`` points, denser where the points are."""
-    return np.unique(draw_points(points, min(max(cells, 1), MAX_CELLS), count, seed)[1], axis=0)
 
+def read_cells(region: str, pivots: np.ndarray, measures: pa.Table) -> Cells:
+    columns = [measures[name].to_numpy() for name in _MEASURES]
+    return Cells(region, *columns, pivots[columns[0]])
 
-def _cell_means(points: DataFrame, pivots: np.ndarray) -> np.ndarray:
-    def totals(batch: pa.RecordBatch) -> np.ndarray:
-        vectors = to_matrix(batch["features"])
-        return group_sums(nearest(vectors, pivots), np.column_stack([np.ones(len(vectors)), vectors]), len(pivots))
 
-    sums = sum_batches(points.select("features"), totals).reshape(len(pivots), -1)
-    return np.unique(sums[:, 1:] / sums[:, :1], axis=0)
+@dataclass(frozen=True)
+class Partition:
+    """The ``points`` with their ``block`` and ``clearance``, and the cells that lead to the blocks.
 
+    Each table ``below`` the top has, per piece of a region, that region's ``pivots`` and ``cells``.
+    """
 
-def measure_cells(points: DataFrame, pivots: np.ndarray, cell_rows: int) -> Cells:
-    """Count the points in each pivot's cell, and find how far from the pivot they reach."""
-    placed = assign_nearest(points.select("features"), numbered(pivots))
-    measured = placed.groupBy("cluster").agg(F.expr("count(*) AS n"), F.expr("max(sq_distance) AS far")).toArrow()
-    sizes, radii = np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots))
-    occupied = measured["cluster"].to_numpy()
-    sizes[occupied] = measured["n"].to_numpy()
-    radii[occupied] = np.sqrt(measured["far"].to_numpy())
-    pieces = np.ceil(sizes / (CROWDED * cell_rows)).astype(np.int64)
-    return Cells(pivots, sizes, radii, np.append(0, np.cumsum(pieces)))
+    points: DataFrame
+    top: Cells
+    below: list[DataFrame]
+    tasks: int
 
+    def by_block(self) -> GroupedData:
+        return self.points.repartition(self.tasks, "block").groupBy("block")
 
-def fit_cells(
-    points: DataFrame, count: int, cell_rows: int, seed: int | str = "pivots", centred: bool = False
-) -> Cells:
-    """Draw pivots for cells of about ``cell_rows`` of the ``count`` points, and measure the cells.
 
-    Cells number at most a multiple of the root of the points, which balances the cost of finding
-    a point's cells against the cost of searching them. ``centred`` spends a pass on moving the
-    pivots to their cells' means, which in many dimensions halves the cells that a point visits.
-    """
-    pivots = draw_pivots(points, count, min(count // cell_rows, 4 * math.isqrt(count)), seed)
-    if centred and len(pivots) >= LEAST_CELLS_TO_CENTRE:
-        pivots = _cell_means(points, pivots)
-    return measure_cells(points, pivots, cell_rows)
-
-
-def tasks_for(df: DataFrame, cells: Cells) -> int:
-    return task_count(df.sparkSession, int(cells.sizes.sum()), LEAST_POINTS_PER_TASK)
-
-
-def by_block(points: DataFrame, cells: Cells) -> GroupedData:
-    """Group the points that the cells were measured on by their ``block``."""
-
-    def own_blocks(vectors: np.ndarray) -> dict:
-        cell = nearest(vectors, cells.pivots)
-        return {"first": cells.first_block[cell], "pieces": np.diff(cells.first_block)[cell]}
-
-    placed = points.withColumn("_blocks", map_vectors("features", own_blocks, "first bigint, pieces bigint"))
-    dealt = placed.selectExpr("int(_blocks.first + pmod(xxhash64(id), _blocks.pieces)) AS block", *points.columns)
-    return dealt.repartitionById(tasks_for(points, cells), "block").groupBy("block")
-
-
-def pack_blocks(points: DataFrame, cells: Cells) -> PackedPoints:
-    def pack(members: pa.Table) -> pa.Table:
-        ids, vectors = members["id"].to_numpy(), to_matrix(members["features"])
-        return arrow_table(block=members["block"].to_numpy()[:1], ids=[ids.tobytes()], vectors=[vectors.tobytes()])
-
-    grouped = by_block(points.select("id", "features"), cells)
-    return PackedPoints(materialize(grouped.applyInArrow(pack, "block int, ids binary, vectors binary")), cells)
-
-
-def _unpack(number: int, ids: bytes, vectors: bytes, reach: bytes | None = None) -> Block:
-    ids = np.frombuffer(ids, dtype=np.int64)
-    return Block(number, ids, np.frombuffer(vectors).reshape(len(ids), -1), reach and np.frombuffer(reach))
-
-
-def clearances(cells: Cells, block: int, vectors: np.ndarray) -> np.ndarray:
-    """For points of a block, a distance within which no point of any other block lies."""
-    home = cells.holding(block)
-    if len(cells.blocks_of(home)) > 1:
-        return np.zeros(len(vectors))
-    offsets = vectors - cells.pivots[home]
-    directions = np.delete(cells.pivots, home, axis=0) - cells.pivots[home]
-    gaps = np.sqrt(squared_lengths(directions))
-    to_walls = (gaps / 2 - offsets[chunk] @ directions.T / gaps for chunk in row_chunks(len(offsets), len(gaps)))
-    return np.maximum(np.concatenate([walls.min(axis=1, initial=np.inf) for walls in to_walls]), 0)
-
-
-def _trips(
-    vectors: np.ndarray, home: int, cells: Cells, point_reach: np.ndarray, cell_reach: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The cells that may hold something within reach of vectors from one cell, and for which of them."""
-    offsets, directions = vectors - cells.pivots[home], cells.pivots - cells.pivots[home]
-    lengths, gaps = squared_lengths(offsets), np.sqrt(squared_lengths(directions))
-    radius = math.sqrt(lengths.max())
-    margins = SAFETY_MARGIN * (gaps + radius)
-    closest = np.maximum(gaps / 2, gaps - cells.radii) - radius - margins
-    for target in np.flatnonzero(closest <= np.maximum(cell_reach, point_reach.max())):
-        gap = gaps[target]
-        reach = np.maximum(point_reach, cell_reach[target]) + margins[target]
-        along = offsets @ directions[target]
-        near_wall = gap * gap / 2 - along <= reach * gap
-        near_ball = lengths - 2 * along + gap * gap <= (reach + cells.radii[target]) ** 2 + gap * margins[target]
-        if (going := near_wall & near_ball).any():
-            yield target, going
-
-
-def meet(
-    travellers: PackedPoints,
-    residents: PackedPoints,
-    reach: Callable[[Block], tuple[np.ndarray | float, np.ndarray | float]],
-    compare: Callable[[Block, Block], pa.RecordBatch],
-    schema: str,
-    unordered: bool = False,
-    shortfall: float = 1.0,
-) -> DataFrame:
-    """Send points to every block within their reach, and ``compare(visitors, hosts)`` there.
-
-    Both sides must have the same pivots. ``reach`` gives a distance per point of a block and one
-    per cell; the greater applies. With ``unordered``, points of one table only visit their own and
-    later blocks, so each pair meets once. A ``shortfall`` above 1 divides the distance travelled,
-    which makes a search approximate.
+@dataclass(frozen=True)
+class _Rules:
+    cell_rows: int
+    centred: bool
+    with_clearance: bool
+
+    def pivots_for(self, region_size: int) -> int:
+        return min(max(region_size // self.cell_rows, 1), FAN_OUT)
+
+    def sample_for(self, region_size: int) -> int:
+        return self.pivots_for(region_size) * (SAMPLE_PER_CENTRED_PIVOT if self.centred else 1)
+
+    def choose_pivots(self, shuffled: np.ndarray, region_size: int) -> np.ndarray:
+        sample = shuffled[: self.sample_for(region_size)]
+        pivots = np.unique(sample[: self.pivots_for(region_size)], axis=0)
+        for _ in range(2 if self.centred else 0):
+            _, cell, sizes = np.unique(nearest(sample, pivots), return_inverse=True, return_counts=True)
+            pivots = np.unique(group_sums(cell, sample, len(sizes)) / sizes[:, None], axis=0)
+        return pivots
+
+    def locate(self, vectors: np.ndarray, pivots: np.ndarray) -> dict[str, np.ndarray]:
+        """Each vector's cell, its distance from the pivot and, if wanted, from the nearest wall."""
+        cells = nearest(vectors, pivots)
+        offsets, clearance = vectors - pivots[cells], np.zeros(len(vectors))
+        for cell in np.unique(cells) if self.with_clearance else ():
+            inside = cells == cell
+            directions = np.delete(pivots, cell, axis=0) - pivots[cell]
+            gaps = np.sqrt(squared_lengths(directions))
+            clearance[inside] = (gaps / 2 - offsets[inside] @ directions.T / gaps).min(axis=1, initial=np.inf)
+        return {"_cell": cells, "_distance": np.sqrt(squared_lengths(offsets)), "clearance": np.maximum(clearance, 0)}
+
+
+def _measure(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """Each cell's size and radius, and whether it is to be divided or only dealt into blocks."""
+    block_rows = CROWDED * cell_rows
+    # Where there were pivots enough, a few cells that are crowded by chance are not worth a level.
+    limit = f"IF(_region_size > {2 * FAN_OUT * cell_rows}, {block_rows}, {CROWDED * block_rows})"
+    return (
+        placed.groupBy("_region", "_region_size", "_cell")
+        .agg(F.count("*").alias("_size"), F.max("_distance").alias("_radius"))
+        .withColumn("_divided", F.expr(f"_size > {limit} AND _size < 0.9 * _region_size"))
+        .withColumn("_pieces", F.expr(f"ceil(_size / IF(_divided, {REGION_PIECE_ROWS}, {block_rows}))"))
+        .drop("_region_size")
+    )
+
+
+def _divide_again(crowded: DataFrame, columns: list[str], rules: _Rules) -> tuple[DataFrame, DataFrame]:
+    """Treat crowded cells as regions. Gives their points' new places, and their pivots once per piece."""
+    rows = crowded.selectExpr("block", "_pieces", "_path AS _region", "_size AS _region_size", "clearance", *columns)
+
+    def choose(piece: pa.Table) -> pa.Table:
+        region, size, pieces = (piece[name][0].as_py() for name in ("_region", "_region_size", "_pieces"))
+        shuffled = np.random.default_rng(size).permutation(to_matrix(piece.sort_by("id")["features"]))
+        return arrow_table(_region=[region], pieces=[pieces], pivots=[rules.choose_pivots(shuffled, size).tobytes()])
+
+    # Pieces are dealt by hash, so the first is a fair sample of its region.
+    samples = rows.where("block = concat(_region, '#0')").groupBy("_region")
+    chosen = samples.applyInArrow(choose, "_region string, pieces bigint, pivots binary")
+    names = "explode(transform(sequence(0, pieces - 1), piece -> concat(_region, '#', piece))) AS block"
+    pivots = materialize(chosen.selectExpr(names, "_region", "pivots"))
+    kept = rows.select(*columns, "_region", "_region_size").schema
+
+    def place(piece: pa.Table, own_pivots: pa.Table) -> pa.Table:
+        vectors = to_matrix(piece["features"])
+        places = rules.locate(vectors, np.frombuffer(own_pivots["pivots"][0].as_py()).reshape(-1, vectors.shape[1]))
+        places["clearance"] = np.minimum(places["clearance"], piece["clearance"].to_numpy())
+        return pa.table({name: piece[name] for name in kept.names} | places)
+
+    paired = rows.groupBy("block").cogroup(pivots.groupBy("block"))
+    schema = StructType([*kept, *StructType.fromDDL(_PLACE)]).toNullable()
+    return materialize(paired.applyInArrow(place, schema)), pivots
+
+
+def partition_points(
+    points: DataFrame,
+    count: int,
+    cell_rows: int,
+    seed: int | str = "pivots",
+    centred: bool = False,
+    with_clearance: bool = False,
+) -> Partition:
+    """Cut ``count`` points, at least one, into blocks of about ``cell_rows``.
+
+    Pivots are points themselves, unless they are ``centred`` in their cells, which in many
+    dimensions halves the cells that a search visits. ``with_clearance`` measures for each point a
+    distance within which no other block has a point; otherwise that is given as 0.
     """
-    origins, destinations = travellers.cells, residents.cells
-
-    def parcels_from(block: Block) -> Iterator[pa.RecordBatch]:
-        per_point, per_cell = reach(block)
-        per_point = np.full(len(block.ids), per_point, float)
-        per_cell = np.full(len(destinations.pivots), per_cell, float)
-        home = origins.holding(block.number)
-        for cell, going in _trips(block.vectors, home, destinations, per_point / shortfall, per_cell / shortfall):
-            parcel = {
-                "home": np.int32([block.number]),
-                "visitor_ids": [block.ids[going].tobytes()],
-                "visitor_vectors": [block.vectors[going].tobytes()],
-                "reach": [per_point[going].tobytes()],
-            }
-            for number in destinations.blocks_of(cell):
-                if not unordered or number >= block.number:
-                    yield record_batch(block=np.int32([number]), **parcel)
-
-    def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            yield from parcels_from(_unpack(row["block"], row["ids"], row["vectors"]))
-
-    def arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            visitors = _unpack(row["home"], row["visitor_ids"], row["visitor_vectors"], row["reach"])
-            found = compare(visitors, _unpack(row["block"], row["ids"], row["vectors"]))
-            if found.num_rows:
-                yield found
-
-    tasks = max(tasks_for(side.blocks, side.cells) for side in (travellers, residents))
-    parcel_schema = "block int, home int, visitor_ids binary, visitor_vectors binary, reach binary"
-    parcels = travellers.blocks.mapInArrow(depart, parcel_schema).repartitionById(tasks, "block")
-    hosts = residents.blocks.repartitionById(tasks, "block").hint("merge")
-    return parcels.join(hosts, "block").mapInArrow(arrive, schema)
+    spark, rules = points.sparkSession, _Rules(cell_rows, centred, with_clearance)
+    pivots = rules.choose_pivots(draw_points(points, rules.sample_for(count), count, seed)[1], count)
+    located = points.withColumn("_place", map_vectors("features", lambda batch: rules.locate(batch, pivots), _PLACE))
+    placed = located.selectExpr(*points.columns, "'' AS _region", f"{count}L AS _region_size", "_place.*")
+    top_measures = _measure(placed, cell_rows).toArrow().sort_by("_cell")
+    top = read_cells("", pivots, top_measures)
+
+    measured = placed.join(F.broadcast(spark.createDataFrame(top_measures)), ["_region", "_cell"])
+    settled, below, deeper = [], [], top.divided.any()
+    while True:
+        named = measured.withColumn("_path", F.expr("concat(_region, '/', _cell)"))
+        named = named.withColumn("block", F.expr("concat(_path, '#', pmod(xxhash64(id), _pieces))"))
+        in_blocks = named.where("NOT _divided")
+        settled.append(in_blocks.selectExpr("block", "IF(_pieces > 1, 0, clearance) AS clearance", *points.columns))
+        if not deeper:
+            return Partition(union_all(settled), top, below, task_count(spark, count, LEAST_POINTS_PER_TASK))
+        placed, region_pivots = _divide_again(named.where("_divided"), points.columns, rules)
+        measures = materialize(_measure(placed, cell_rows))
+        listed = measures.groupBy("_region").agg(F.sort_array(F.collect_list(F.struct(*_MEASURES))).alias("cells"))
+        below.append(region_pivots.join(listed, "_region").withColumnRenamed("_region", "region"))
+        measured = attach(placed, measures, ["_region", "_cell"], "inner")
+        deeper = not measures.where("_divided").isEmpty()

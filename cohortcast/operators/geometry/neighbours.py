@@ -1,24 +1,14 @@
 """Similarity joins under Euclidean distance: by radius and by number of neighbours."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.geometry.cells import (
-    SAFETY_MARGIN,
-    Block,
-    Cells,
-    PackedPoints,
-    fit_cells,
-    measure_cells,
-    meet,
-    pack_blocks,
-    tasks_for,
-)
+from cohortcast.operators.geometry.cells import Cells
 from cohortcast.operators.geometry.centres import Centres, assign_nearest
 from cohortcast.operators.geometry.matrices import (
     nearest,
@@ -31,6 +21,7 @@ from cohortcast.operators.geometry.matrices import (
     to_lists,
     to_matrix,
 )
+from cohortcast.operators.geometry.visits import Block, Search, meet, pack_points
 from cohortcast.operators.joins import attach
 from cohortcast.runtime import collect_if_small, local_frame, materialize
 
@@ -46,6 +37,7 @@ _CANDIDATES_HELD = 1 << 20
 
 def _pairs_within(left: np.ndarray, right: np.ndarray, reach: np.ndarray, closest: int | None = None) -> np.ndarray:
     """Rows and columns of the pairs that may be within each left vector's reach and among its ``closest``."""
+    left, right = left - right[0], right - right[0]
     allowance, pairs = 2 * rounding_allowance(left, right), []
     for chunk in row_chunks(len(left), len(right)):
         squared = squared_distances(left[chunk], right)
@@ -57,41 +49,34 @@ def _pairs_within(left: np.ndarray, right: np.ndarray, reach: np.ndarray, closes
     return np.array(np.divmod(np.concatenate(pairs), len(right)))
 
 
-def _pack_alike(left: DataFrame, right: DataFrame, right_count: int) -> tuple[PackedPoints, PackedPoints]:
-    """Pack two tables around pivots that are drawn from the right one."""
-    residents = pack_blocks(right, fit_cells(right, right_count, CELL_ROWS))
-    if left is right:
-        return residents, residents
-    return pack_blocks(left, measure_cells(left, residents.cells.pivots, CELL_ROWS)), residents
-
-
-def _within(left: DataFrame, right: DataFrame, radius: float, unordered: bool) -> DataFrame:
-    count = right.count()
-    if not count:
-        return local_frame(left.sparkSession, [], EDGE_SCHEMA)
+def _within(sides: list[DataFrame], radius: float) -> DataFrame:
+    counts, unordered = [side.count() for side in sides], len(sides) == 1
+    if not all(counts):
+        return local_frame(sides[0].sparkSession, [], EDGE_SCHEMA)
 
     def close_pairs(visitors: Block, hosts: Block) -> pa.RecordBatch:
         rows, columns = _pairs_within(visitors.vectors, hosts.vectors, visitors.reach)
         distances = np.sqrt(paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns))
         kept = distances <= radius
-        if unordered and visitors.number == hosts.number:
+        if unordered and visitors.name == hosts.name:
             kept &= visitors.ids[rows] < hosts.ids[columns]
         a, b = visitors.ids[rows[kept]], hosts.ids[columns[kept]]
         if unordered:
             a, b = np.minimum(a, b), np.maximum(a, b)
         return record_batch(left_id=a, right_id=b, distance=distances[kept])
 
-    return meet(*_pack_alike(left, right, count), lambda _: (radius, 0.0), close_pairs, EDGE_SCHEMA, unordered)
+    packed = [pack_points(side, count, CELL_ROWS) for side, count in zip(sides, counts)]
+    return meet(packed[0], packed[-1], Search(lambda _: radius, unordered=unordered), close_pairs, EDGE_SCHEMA)
 
 
 def radius_pairs(points: DataFrame, radius: float) -> DataFrame:
     """Every pair of different points at most ``radius`` apart, once, with the lower id on the left."""
-    return _within(points, points, radius, unordered=True)
+    return _within([points], radius)
 
 
 def radius_join(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
     """Every left point with every right point at most ``radius`` away."""
-    return _within(left, right, radius, unordered=False)
+    return _within([left, right], radius)
 
 
 def nearest_join(points: DataFrame, targets: DataFrame) -> DataFrame:
@@ -103,11 +88,9 @@ def nearest_join(points: DataFrame, targets: DataFrame) -> DataFrame:
     if few is not None:
         few = few.sort_by("id")
         return assign_nearest(points, Centres(few["id"].to_numpy(), to_matrix(few["features"])))
-    travellers, residents = _pack_alike(points, targets, targets.count())
-    cells = travellers.cells
-
-    def up_to_own_pivot(block: Block) -> tuple[np.ndarray, float]:
-        return np.sqrt(squared_lengths(block.vectors - cells.pivots[cells.holding(block.number)])), 0.0
+    count = points.count()
+    if not count:
+        return nearest_join(points, targets.limit(0))
 
     def best_host(visitors: Block, hosts: Block) -> pa.RecordBatch:
         by_id = np.argsort(hosts.ids)
@@ -115,22 +98,30 @@ def nearest_join(points: DataFrame, targets: DataFrame) -> DataFrame:
         squared = squared_lengths(visitors.vectors - hosts.vectors[best])
         return record_batch(id=visitors.ids, sq_distance=squared, cluster=hosts.ids[best])
 
-    offers = meet(travellers, residents, up_to_own_pivot, best_host, "id bigint, sq_distance double, cluster bigint")
+    # Pivots are targets, so nothing beyond the nearest pivot can win.
+    search = Search(bound_in=lambda _: lambda to_pivots: to_pivots.min(axis=1, keepdims=True))
+    packed = pack_points(points, count, CELL_ROWS), pack_points(targets, targets.count(), CELL_ROWS)
+    offers = meet(*packed, search, best_host, "id bigint, sq_distance double, cluster bigint")
     best = offers.groupBy("id").agg(F.min(F.struct("sq_distance", "cluster")).alias("_best"))
     return points.join(best, "id").select(*points.columns, "_best.cluster", "_best.sq_distance")
 
 
-def _distance_holding(block: Block, cells: Cells, k: int) -> np.ndarray:
-    """For each point of a block, a distance that is sure to hold ``k`` other points."""
-    if len(block.ids) > k:
-        chunks = row_chunks(len(block.ids), len(block.ids))
-        kth = [np.partition(squared_distances(block.vectors[chunk], block.vectors), k)[:, k].copy() for chunk in chunks]
-        return np.sqrt(np.concatenate(kth) + rounding_allowance(block.vectors, block.vectors))
-    anchor = block.vectors.mean(axis=0)
-    far_sides = np.sqrt(squared_lengths(cells.pivots - anchor)) + cells.radii
-    order = np.argsort(far_sides)
-    enough = min(np.searchsorted(np.cumsum(cells.sizes[order]), k + 1), len(order) - 1)
-    return (np.sqrt(squared_lengths(block.vectors - anchor)) + far_sides[order[enough]]) * (1 + SAFETY_MARGIN)
+def _neighbour_search(k: int, slack: float) -> Search:
+    """Points look as far as their ``k``-th neighbour in their own block, or the far side of a cell with as many."""
+
+    def kth_at_home(block: Block) -> np.ndarray | float:
+        if len(block.ids) <= k:
+            return np.inf
+        offsets = block.vectors - block.vectors[0]
+        chunks = row_chunks(len(offsets), len(offsets))
+        kth = [np.partition(squared_distances(offsets[chunk], offsets), k)[:, k].copy() for chunk in chunks]
+        return np.sqrt(np.concatenate(kth) + rounding_allowance(offsets, offsets))
+
+    def far_side_of_a_full_cell(cells: Cells) -> Callable[[np.ndarray], np.ndarray]:
+        depths = np.where(cells.sizes > k, cells.radii, np.inf)
+        return lambda to_pivots: (to_pivots + depths).min(axis=1, keepdims=True)
+
+    return Search(kth_at_home, far_side_of_a_full_cell, shortfall=slack)
 
 
 def _keep_nearest(candidates: np.ndarray, k: int) -> np.ndarray:
@@ -140,19 +131,13 @@ def _keep_nearest(candidates: np.ndarray, k: int) -> np.ndarray:
     return ranked[among_first]
 
 
-def _search(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
-    # An exact search visits many cells, so it shuffles less with few large ones.
-    cell_rows = max(CELL_ROWS, 5 * k, min(4 * math.isqrt(count), 2048) if slack == 1 else 0)
-    cells = fit_cells(points, count, cell_rows, centred=True)
-    blocks = pack_blocks(points, cells)
-
+def _nearest_lists(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
     def candidates(visitors: Block, hosts: Block) -> pa.RecordBatch:
         rows, columns = _pairs_within(visitors.vectors, hosts.vectors, visitors.reach, k + 1)
         found = np.empty(len(rows), dtype=_CANDIDATE)
         found["id"], found["neighbour"] = visitors.ids[rows], hosts.ids[columns]
         found["squared"] = paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns)
-        others = found[found["id"] != found["neighbour"]]
-        return record_batch(home=np.int32([visitors.number]), found=[others.tobytes()])
+        return record_batch(home=[visitors.name], found=[found[found["id"] != found["neighbour"]].tobytes()])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, added = [], 0
@@ -166,12 +151,11 @@ def _search(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
         neighbours, distances = to_lists(best["neighbour"].copy(), lengths), to_lists(np.sqrt(best["squared"]), lengths)
         yield record_batch(id=ids, neighbours=neighbours, distances=distances)
 
-    def reach(block: Block) -> tuple[np.ndarray, float]:
-        # A block that cannot fill its own lists must not cut its trips short.
-        return _distance_holding(block, cells, k) * (1.0 if len(block.ids) > k else slack), 0.0
-
-    found = meet(blocks, blocks, reach, candidates, "home int, found binary", shortfall=slack)
-    return found.repartitionById(tasks_for(points, cells), "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
+    # An exact search visits many cells, so it shuffles less with few large ones.
+    cell_rows = max(CELL_ROWS, 5 * k, min(4 * math.isqrt(count), 8 * CELL_ROWS) if slack == 1 else 0)
+    packed = pack_points(points, count, cell_rows, centred=True)
+    found = meet(packed, packed, _neighbour_search(k, slack), candidates, "home string, found binary")
+    return found.repartition(packed.partition.tasks, "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
 
 
 def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
@@ -190,7 +174,7 @@ def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     count, most_copies = searched.selectExpr("count(*)", "max(copy)").first()
     if not count:
         return local_frame(points.sparkSession, [], LIST_SCHEMA)
-    lists = _search(searched, count, k, slack)
+    lists = _nearest_lists(searched, count, k, slack)
     if most_copies <= k:
         return lists
     crowds = searched.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(f"size(ids) > {k}")

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from cohortcast.operators.clustering import agglomerative, mean_shift
+from cohortcast.operators.clustering import agglomerative, mean_shift, single_linkage
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.embedding import spectral, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
-from cohortcast.operators.geometry import graphs, matrices, neighbours
+from cohortcast.operators.geometry import cells, graphs, matrices, neighbours
 from cohortcast.runtime import local_frame, materialize
 from tests import clusterings, exact
 
@@ -32,7 +32,28 @@ def points(spark, vectors):
     return as_points(spark, vectors)
 
 
-def test_nearest_neighbours_break_ties_by_id(points, vectors):
+@pytest.fixture
+def nested_cells(monkeypatch):
+    """So few pivots per region that the points need several levels of cells."""
+    for name, value in {"FAN_OUT": 6, "CROWDED": 2, "REGION_PIECE_ROWS": 200}.items():
+        monkeypatch.setattr(cells, name, value)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
+    monkeypatch.setattr(single_linkage, "CELL_ROWS", 48)
+
+
+def test_blocks_are_small_and_clear_of_each_other(points, vectors, nested_cells):
+    partition = cells.partition_points(points, len(vectors), 30, with_clearance=True)
+    found = partition.points.toPandas().sort_values("id")
+    assert len(partition.below) >= 2 and found.id.tolist() == list(range(len(vectors)))
+    assert found.block.value_counts().max() < 100
+    blocks = found.block.to_numpy()
+    to_outsiders = np.where(blocks[:, None] != blocks, exact.squared(vectors, vectors), np.inf)
+    assert (found.clearance**2 <= to_outsiders.min(axis=1)).all()
+    without_copy_outside = to_outsiders.min(axis=1) > 0
+    assert np.mean(found.clearance[without_copy_outside] > 0) > 0.5
+
+
+def test_nearest_neighbours_break_ties_by_id(points, vectors, nested_cells):
     squared = exact.squared(vectors, vectors)
     np.fill_diagonal(squared, np.inf)
     expected = np.argsort(squared, axis=1, kind="stable")[:, :7]
@@ -46,7 +67,7 @@ def test_few_points_get_all_others_as_neighbours(spark):
     assert sorted(found) == [(0, 1, 1, 3), (0, 2, 2, 3), (1, 1, 2, 0), (1, 2, 0, 3), (2, 1, 1, 0), (2, 2, 0, 3)]
 
 
-def test_radius_pairs_include_the_boundary(points, vectors):
+def test_radius_pairs_include_the_boundary(points, vectors, nested_cells):
     expected = np.argwhere(np.triu(exact.squared(vectors, vectors) <= 1, 1))
     found = neighbours.radius_pairs(points, 1.0).toPandas().sort_values(["left_id", "right_id"])
     np.testing.assert_array_equal(found[["left_id", "right_id"]], expected)
@@ -99,7 +120,7 @@ def test_components_by_contraction(spark, as_if_large, monkeypatch):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-def test_spanning_tree_by_contraction(points, vectors, monkeypatch):
+def test_spanning_tree_by_contraction(points, vectors, nested_cells, monkeypatch):
     monkeypatch.setattr(graphs, "FINISH_EDGES", 1000)
     found = agglomerative.single_linkage_edges(points).toPandas()
     np.testing.assert_allclose(np.sort(found.distance), exact.spanning_lengths(vectors))
