@@ -1,5 +1,7 @@
 """Features of members, questions and member-question pairs. None depends on a label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ PAIR_FEATURES = ("num_follow_shared", "num_inter_shared", "shared_min", "shared_
 TOPIC_MODEL_FEATURES = ("hour", *MEMBER_FEATURES, *QUESTION_FEATURES, *PAIR_FEATURES)
 
 
-def describe_members(members: DataFrame, attributes: tuple[str, ...] = MEMBER_ATTRIBUTES) -> DataFrame:
+def describe_members(
+    members: DataFrame, attributes: Sequence[str] = MEMBER_ATTRIBUTES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Codes of the ``attributes``, reputation and topic features for each decoded member."""
     described = members.select(
         "uid",
@@ -35,16 +39,17 @@ def describe_members(members: DataFrame, attributes: tuple[str, ...] = MEMBER_AT
         F.array_size(F.map_keys("inter_topic")).alias("num_inter_topic"),
         top_interest("inter_topic").alias("top_topic_code"),
         *array_stats(F.map_values("inter_topic"), "weight"),
+        *keep,
     )
     categorical = [*attributes, "top_topic_code"]
     encoded = label_encode(materialize(described), categorical)
     return encoded.withColumns({name: F.expr(f"int({name})") for name in categorical})
 
 
-def describe_questions(questions: DataFrame) -> DataFrame:
+def describe_questions(questions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """List lengths and creation hour for each decoded question."""
     return questions.selectExpr(
-        "qid", *[f"array_size({name}) AS num_{name}" for name in QUESTION_LISTS], "int(q_hour) AS q_hour"
+        "qid", *[f"array_size({name}) AS num_{name}" for name in QUESTION_LISTS], "int(q_hour) AS q_hour", *keep
     )
 
 

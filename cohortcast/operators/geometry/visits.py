@@ -8,6 +8,7 @@ it by name.
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,6 @@ from cohortcast.operators.geometry.cells import Cells, Partition, partition_poin
 from cohortcast.operators.geometry.matrices import (
     arrow_table,
     exact_squared_distances,
-    record_batch,
     squared_distances,
     squared_lengths,
     to_matrix,
@@ -27,6 +27,7 @@ from cohortcast.operators.joins import union_all
 from cohortcast.runtime import materialize
 
 ROUNDING = 1e-12
+PARCELS_PER_BATCH = 32
 
 _PARCEL = "block string, arrived boolean, home string, visitor_ids binary, visitor_vectors binary, reach binary"
 
@@ -104,26 +105,35 @@ def _distances_to_cells(vectors: np.ndarray, cells: Cells) -> tuple[np.ndarray,
     return np.sqrt(most), np.maximum(to_wall, np.sqrt(least) - cells.radii * (1 + ROUNDING))
 
 
-def _router(search: Search, cells: Cells) -> Callable[[Block], Iterator[pa.RecordBatch]]:
+def _addresses(cells: Cells, cell: int, sender: str, unordered: bool) -> list[str]:
+    """Where a parcel for a cell goes: to all its blocks, or to any one piece if it is a region."""
+    path = f"{cells.region}/{cells.numbers[cell]}"
+    if cells.divided[cell]:
+        return [f"{path}#{zlib.crc32(sender.encode()) % cells.pieces[cell]}"]
+    blocks = [f"{path}#{piece}" for piece in range(cells.pieces[cell])]
+    return [block for block in blocks if not unordered or block >= sender]
+
+
+def _router(search: Search, cells: Cells) -> Callable[[Block], Iterator[dict]]:
     """A function that splits visitors into parcels for the blocks and regions among ``cells``."""
     bound = search.bound_in(cells) if search.bound_in else lambda _: np.inf
 
-    def route(visitors: Block) -> Iterator[pa.RecordBatch]:
+    def route(visitors: Block) -> Iterator[dict]:
         to_pivots, to_points = _distances_to_cells(visitors.vectors, cells)
         going = to_points <= np.minimum(visitors.reach[:, None] / search.shortfall, bound(to_pivots)) * (1 + ROUNDING)
+        contents = {"visitor_ids": visitors.ids, "visitor_vectors": visitors.vectors, "reach": visitors.reach}
         for cell in np.flatnonzero(going.any(axis=0)):
-            arrived, pieces = not cells.divided[cell], range(cells.pieces[cell])
-            # Every block of a cell must be met, but any one piece of a region knows the way on.
-            wanted = pieces if arrived else [zlib.crc32(visitors.name.encode()) % len(pieces)]
-            parts = {"visitor_ids": visitors.ids, "visitor_vectors": visitors.vectors, "reach": visitors.reach}
-            parcel = {name: [values[going[:, cell]].tobytes()] for name, values in parts.items()}
-            for name in (f"{cells.region}/{cells.numbers[cell]}#{piece}" for piece in wanted):
-                if not (arrived and search.unordered and name < visitors.name):
-                    yield record_batch(block=[name], arrived=[arrived], home=[visitors.name], **parcel)
+            parcel = {name: values[going[:, cell]].tobytes() for name, values in contents.items()}
+            for address in _addresses(cells, cell, visitors.name, search.unordered):
+                yield {"block": address, "arrived": not cells.divided[cell], "home": visitors.name} | parcel
 
     return route
 
 
+def _in_batches(parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some)) for some in batched(parcels, PARCELS_PER_BATCH))
+
+
 def meet(
     travellers: PackedPoints,
     residents: PackedPoints,
@@ -138,7 +148,7 @@ def meet(
         route = _router(search, top)
         for block in map(_hosts, _rows(batches)):
             reach = np.full(len(block.ids), search.reach(block) if search.reach else np.inf, dtype=float)
-            yield from route(block._replace(reach=reach))
+            yield from _in_batches(route(block._replace(reach=reach)))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = route = None
@@ -146,7 +156,7 @@ def meet(
             if region != (region := row["region"].as_py()):
                 pivots = np.frombuffer(row["pivots"].as_py()).reshape(-1, top.pivots.shape[1])
                 route = _router(search, read_cells(region, pivots, pa.Table.from_struct_array(row["cells"].values)))
-            yield from route(_visitors(row))
+            yield from _in_batches(route(_visitors(row)))
 
     def arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(len, (compare(_visitors(row), _hosts(row)) for row in _rows(batches)))

@@ -61,7 +61,7 @@ def approximate_roc_auc(
 ) -> DataFrame:
     """:func:`roc_auc` of probabilities from a histogram, certain to be within ``tolerance``.
 
-    Only pairs inside a bin with different scores can be misjudged. Groups that have too many of
+    Only pairs inside a bin with different scores can be miscounted. Groups that have too many of
     them are measured exactly.
     """
     histogram = (

@@ -31,11 +31,11 @@ QUALITY = ("homogeneity", "completeness", "nmi")
 
 
 def store_and_score(
-    workspace: Workspace, assigned: DataFrame, by: Sequence[str] = (), judged: str = "true"
+    workspace: Workspace, assigned: DataFrame, by: Sequence[str] = (), scored_rows: str = "true"
 ) -> DataFrame:
-    """Store the assignments, and report their clusters and how the ``judged`` rows agree with the labels."""
+    """Store the assignments, and report their clusters and how the ``scored_rows`` agree with the labels."""
     stored = workspace.write("assignments", assigned)
-    cells = metrics.contingency(stored.where(judged), by)
+    cells = metrics.contingency(stored.where(scored_rows), by)
     reports = {
         "clusters": metrics.cluster_counts(stored, by),
         "quality": metrics.agreement_scores(cells, by).select(*by, "n_rows", *QUALITY, "adjusted_rand"),

@@ -222,10 +222,10 @@ def _by_mixtures(plane: DataFrame, shapes: Sequence[str]) -> DataFrame:
 def digits_gmm_classify(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, shapes: Sequence[str] = mixtures.SHAPES
 ) -> DataFrame:
-    """Classify the images with mixtures that start at the class means, judged on a held-out quarter."""
+    """Classify the images with mixtures that start at the class means, tested on a held-out quarter."""
     workspace, images = _open(spark, input_dir, output_dir)
     classified = _by_mixtures(_principal(images, 2, standardized=False), shapes)
-    stored = store_and_score(workspace, classified, ["covariance"], judged="held_out")
+    stored = store_and_score(workspace, classified, ["covariance"], scored_rows="held_out")
     workspace.report("accuracy", metrics.accuracy(stored, "cluster", ["covariance", "held_out"]))
     return stored.withColumnRenamed("cluster", "predicted")
 

@@ -218,34 +218,32 @@ def history_model_matrix(spark: SparkSession, input_dir: str, timeline: Timeline
 
 @dataclass(frozen=True)
 class EntityTables:
-    """The stored member and question tables that the topic model's features come from."""
+    """The stored member and question features, beside the topics that new pairs are compared by."""
 
     members: DataFrame
     questions: DataFrame
-    member_features: DataFrame
-    question_features: DataFrame
 
     @classmethod
     def read(cls, workspace: Workspace) -> "EntityTables":
-        names = ("decoded/members", "decoded/questions", "features/members", "features/questions")
-        return cls(*map(workspace.read, names))
+        return cls(workspace.read("features/members"), workspace.read("features/questions"))
 
     @classmethod
     def stage(cls, workspace: Workspace, input_dir: str) -> "EntityTables":
         """Read the tables, making the missing ones first."""
-        describers = {"members": features.describe_members, "questions": features.describe_questions}
-        decoded = stage_decoded(workspace, input_dir, list(describers))
+        decoded = stage_decoded(workspace, input_dir, ["members", "questions"])
+        builders = {
+            "members": lambda: features.describe_members(decoded["members"], keep=["follow_topic", "inter_topic"]),
+            "questions": lambda: features.describe_questions(decoded["questions"], keep=["topic"]),
+        }
 
-        def described(table: str) -> DataFrame:
-            return workspace.ensure(f"features/{table}", lambda: describers[table](decoded[table]))
+        def stored(table: str) -> DataFrame:
+            return workspace.ensure(f"features/{table}", builders[table])
 
-        return cls(*decoded.values(), *in_parallel(workspace.spark, described, describers))
+        return cls(*in_parallel(workspace.spark, stored, builders))
 
     def describe(self, invitations: DataFrame) -> DataFrame:
         """Add the topic model's features to decoded invitations whose pairs may be new."""
-        member_side = self.member_features.join(self.members.select("uid", "follow_topic", "inter_topic"), "uid")
-        question_side = self.question_features.join(self.questions.select("qid", "topic"), "qid")
-        return features.with_topic_overlap(attach_all(invitations, (question_side, "qid"), (member_side, "uid")))
+        return features.with_topic_overlap(attach_all(invitations, (self.questions, "qid"), (self.members, "uid")))
 
 
 def stage_topic_matrix(workspace: Workspace, input_dir: str) -> DataFrame:
@@ -266,9 +264,7 @@ def stage_topic_matrix(workspace: Workspace, input_dir: str) -> DataFrame:
         lambda: EntityTables.stage(workspace, input_dir),
         lambda: workspace.ensure("features/pairs", describe_pairs),
     )
-    matrix = attach_all(
-        invitations, (pairs, ["uid", "qid"]), (entities.question_features, "qid"), (entities.member_features, "uid")
-    )
+    matrix = attach_all(invitations, (pairs, ["uid", "qid"]), (entities.questions, "qid"), (entities.members, "uid"))
     columns = [*INVITATION_COLUMNS, *features.TOPIC_MODEL_FEATURES]
     return workspace.write(name, matrix.selectExpr(*columns), expected_rows=invitations.count())
 

@@ -84,14 +84,14 @@ CHECKED_LINES = f"""
 WITH rules(file_name, place, fault, form) AS (VALUES {_FIELD_RULES}),
 cut AS (
   SELECT line_id, file_name, string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS fields FROM export_lines),
-judged AS (
+classified AS (
   SELECT line_id, file_name, fields,
     CASE WHEN fields = [''] THEN 'blank' WHEN len(fields) <> count(*) THEN 'field_count'
       ELSE coalesce(min(fault) FILTER (NOT regexp_full_match(fields[place], form)), 'ok') END AS status
   FROM cut JOIN rules USING (file_name) GROUP BY line_id, file_name, fields)
 SELECT line_id, file_name, status, len(fields)::INT AS n_fields,
   CASE WHEN status = 'ok' THEN [nullif(field, '') FOR field IN fields] END AS field_values
-FROM judged
+FROM classified
 """
 
 _MEMBER_FIELDS = ", ".join(
