@@ -45,6 +45,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose options mirror the parameters of the jobs."""
     parser = argparse.ArgumentParser(prog="cohortcast", description="Response prediction and clustering on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -73,6 +74,7 @@ def job_arguments(job: Callable, options: dict) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, logging its reports, and store or show its result."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortcast").setLevel(logging.INFO)

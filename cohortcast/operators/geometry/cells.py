@@ -57,6 +57,7 @@ _MEASURES = ("_cell", "_size", "_radius", "_divided", "_pieces")
 
 
 def read_cells(region: str, pivots: np.ndarray, measures: pa.Table) -> Cells:
+    """A region's cells from all its pivots and one row of measures per occupied cell."""
     columns = [measures[name].to_numpy() for name in _MEASURES]
     return Cells(region, *columns, pivots[columns[0]])
 

@@ -36,6 +36,7 @@ def numbered(vectors: np.ndarray) -> Centres:
 
 
 def collect_centres(df: DataFrame, label: str = "label", vector: str = "centroid") -> Centres:
+    """Collect a table of at most ``MAX_CENTRES`` labelled vectors."""
     table = collect_model(df.select(label, vector), MAX_CENTRES, "centres").sort_by(label)
     return Centres(table[label].to_numpy(), to_matrix(table[vector]))
 

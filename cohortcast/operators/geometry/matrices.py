@@ -75,6 +75,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def rounding_allowance(left: np.ndarray, right: np.ndarray) -> float:
+    """A generous bound on the error of :func:`squared_distances`."""
     return 1e-13 * float(squared_lengths(left).max() + squared_lengths(right).max())
 
 

@@ -153,7 +153,8 @@ def meet(
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = route = None
         for row in _rows(batches):
-            if region != (region := row["region"].as_py()):
+            if row["region"].as_py() != region:
+                region = row["region"].as_py()
                 pivots = np.frombuffer(row["pivots"].as_py()).reshape(-1, top.pivots.shape[1])
                 route = _router(search, read_cells(region, pivots, pa.Table.from_struct_array(row["cells"].values)))
             yield from _in_batches(route(_visitors(row)))

@@ -135,6 +135,7 @@ def label_stats(invites: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def answer_stat_names(measures: Sequence[str] = ANSWER_MEASURES) -> list[str]:
+    """The columns that :func:`answer_stats` adds to its keys."""
     return ["ans_count", *(f"{measure}_{stat}" for measure in measures for stat in ("sum", "max", "mean"))]
 
 
@@ -168,6 +169,7 @@ def combine_subtotals(
 
 
 def history_feature_names(measures: Sequence[str] = ANSWER_MEASURES) -> list[str]:
+    """The columns that :func:`with_history` adds."""
     stats = (*LABEL_STATS, *answer_stat_names(measures))
     return [prefix + stat for prefix in FEATURE_PREFIXES.values() for stat in stats]
 

@@ -17,6 +17,8 @@ class IntegrityError(RuntimeError):
 
 
 class IntegerRange(NamedTuple):
+    """What an integer column holds, and the type that it can shrink to."""
+
     column_name: str
     min_value: int | None
     max_value: int | None
@@ -24,6 +26,7 @@ class IntegerRange(NamedTuple):
 
 
 def require_row_count(df: DataFrame, expected: int, what: str) -> None:
+    """Raise an :class:`IntegrityError` unless the table has the expected rows."""
     found = df.count()
     if found != expected:
         raise IntegrityError(f"{what} has {found} rows instead of {expected}")
