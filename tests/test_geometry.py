@@ -167,6 +167,15 @@ def test_partial_sums_merge_in_a_tree(points, vectors, monkeypatch):
     np.testing.assert_allclose(total, vectors.sum(axis=0))
 
 
+def test_passes_survive_the_loss_of_cached_blocks_and_shuffle_files(spark, points, vectors):
+    with matrices.PointBlocks(points) as blocks:
+        blocks.total(lambda block: block.sum(axis=0))
+        executor = spark._jvm.org.apache.spark.SparkEnv.get()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        assert sum(executor.blockManager().removeRdd(cached) for cached in spark._jsc.getPersistentRDDs()) > 0
+        np.testing.assert_allclose(blocks.total(lambda block: block.sum(axis=0)), vectors.sum(axis=0))
+
+
 def test_nearest_centre_prefers_the_first_of_equals():
     far = 1e6 + 0.1
     assert matrices.nearest(np.array([[far, 0.0], [far, 1e-4]]), np.array([[far, -1.0], [far, 1.0]])).tolist() == [0, 1]
