@@ -63,7 +63,9 @@ def weight_map(text: Column | str) -> Column:
             return F.element_at(entries["weights"], -from_end)
 
         topics = F.array_distinct(entries["topics"])
-        return F.map_from_arrays(topics, F.transform(topics, last_weight))
+        all_different = F.size(topics) == F.size(entries["topics"])
+        weights = F.when(all_different, entries["weights"]).otherwise(F.transform(topics, last_weight))
+        return F.map_from_arrays(topics, weights)
 
     entries = F.struct(
         F.split(F.regexp_replace(text, "T|:[^,]*", ""), ",").cast("array<int>").alias("topics"),

@@ -16,6 +16,7 @@ LABEL_STATS = ("inv_mean", "inv_sum", "inv_std", "inv_count")
 SIDES = {"question": "qid", "member": "uid"}
 FEATURE_PREFIXES = {"qid": "q_", "uid": "u_"}
 RATE_PREDICTORS = {"q_inv_mean": "qid", "u_inv_mean": "uid"}
+LISTED_DAYS = 400
 
 DayRange = tuple[int | None, int | None]
 
@@ -51,14 +52,20 @@ class Timeline:
 
 
 def on_days(days: DayRange, column: str = "day") -> Column:
-    """Whether a day lies in a range; either bound may be None."""
+    """Whether a day lies in a range; either bound may be None.
+
+    Spark pushes filters below the decoding, which then runs once per mention of the day. A short
+    range is therefore tested as a set, which mentions it once.
+    """
     first, last = days
-    inside = F.col(column).isNotNull()
-    if first is not None:
-        inside &= F.col(column) >= first
-    if last is not None:
-        inside &= F.col(column) <= last
-    return inside
+    day = F.col(column)
+    if first is None:
+        return day.isNotNull() if last is None else day <= last
+    if last is None:
+        return day >= first
+    if 0 <= last - first < LISTED_DAYS:
+        return F.expr(f"{column} IN ({', '.join(map(str, range(first, last + 1)))})")
+    return day.between(first, last)
 
 
 def _once_per_split(df: DataFrame, ranges: Mapping[str, DayRange], day: str) -> DataFrame:

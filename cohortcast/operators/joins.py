@@ -21,15 +21,19 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _probe(facts: DataFrame, key_sets: Sequence[Keys]) -> list[list[int]]:
+    if input_bytes(facts) <= SKEW_MATTERS_ABOVE_BYTES:
+        return [[] for _ in key_sets]
+    hashes = facts.select(*[F.xxhash64(*_names(on)).alias(f"key_{index}") for index, on in enumerate(key_sets)])
+    return list(hashes.sample(HOT_KEY_PROBE, seed=0).freqItems(hashes.columns, HOT_KEY_SHARE).first())
+
+
 def hot_keys(facts: DataFrame, on: Keys) -> list[int]:
     """Hashes of the keys worth salting: at most ``1 / HOT_KEY_SHARE``, found without a shuffle.
 
     They only steer where rows are joined; missing one or naming too many changes no result.
     """
-    if input_bytes(facts) <= SKEW_MATTERS_ABOVE_BYTES:
-        return []
-    probe = facts.select(F.xxhash64(*_names(on)).alias("key")).sample(HOT_KEY_PROBE, seed=0)
-    return probe.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return _probe(facts, [on])[0]
 
 
 def attach(
@@ -57,11 +61,11 @@ def attach_all(
 ) -> DataFrame:
     """:func:`attach` several lookups in turn.
 
-    Hot keys are sought in ``facts`` before any join, or in a ``probe`` that is cheaper to read.
+    One scan finds all hot keys: of ``facts`` before any join, or of a ``probe`` that is cheaper to read.
     """
-    joined = facts
-    for lookup, on in lookups:
-        joined = attach(joined, lookup, on, how, hot_keys(facts if probe is None else probe, on))
+    joined, hot_per_lookup = facts, _probe(facts if probe is None else probe, [on for _, on in lookups])
+    for (lookup, on), hot in zip(lookups, hot_per_lookup):
+        joined = attach(joined, lookup, on, how, hot)
     return joined
 
 

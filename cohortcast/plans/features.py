@@ -156,8 +156,9 @@ def _count_encoded_entities(
 
     def encode(entity: tuple[DataFrame, dict[str, str]]) -> DataFrame:
         table, targets = entity
-        encoded = encoding.count_encode(materialize(table), targets, weight="n_invites").drop("n_invites")
-        return encoded.withColumns({name: F.expr(f"int({name})") for name in attributes if name in targets})
+        encoded = encoding.count_encode(materialize(table), targets, weight="n_invites")
+        invited = encoded.where("n_invites > 0").drop("n_invites")
+        return invited.withColumns({name: F.expr(f"int({name})") for name in attributes if name in targets})
 
     return in_parallel(invitations.sparkSession, encode, entities)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions import coded, members
 from cohortcast.functions.arrays import array_stats
+from cohortcast.operators.history import on_days
 from cohortcast.runtime import local_frame
 from tests.awkward_tables import BAD_LISTS, BAD_TIMES
 
@@ -23,6 +24,13 @@ def test_times(evaluate):
     assert all(found == [None] * 3 for found in evaluate(parts, [*BAD_TIMES, "D1-H1\n"]))
 
 
+@pytest.mark.parametrize("days", [(2, 3), (3, 2), (None, 2), (3, None), (None, None), (2, 1000)])
+def test_day_ranges_include_their_bounds(evaluate, days):
+    first, last = days
+    expected = [(first or 0) <= day <= (last or 9) for day in (1, 2, 3, 4)]
+    assert list(map(bool, evaluate(on_days(days, "value"), [1, 2, 3, 4, None], "int"))) == [*expected, False]
+
+
 def test_id_lists(evaluate):
     assert evaluate(coded.id_list("value", "T"), ["T3,T3,T9", "-1"]) == [[3, 3, 9], [0]]
     assert evaluate(coded.id_list("value", "SW", placeholder=False), ["SW4", "-1"]) == [[4], []]

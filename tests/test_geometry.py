@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortcast.operators.clustering import agglomerative, mean_shift, single_linkage
+from cohortcast.operators.clustering import agglomerative, kmeans, mean_shift, single_linkage
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.embedding import spectral, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
@@ -151,6 +151,13 @@ def test_merging_with_sketched_clusters_stays_close_to_exact(points, vectors, mo
         assert exact.nmi(rows.cluster, exact.agglomerate(vectors, 14, linkage)) >= 0.9
 
 
+def test_rehearsed_kmeans_settles_on_all_points(points, vectors, monkeypatch):
+    monkeypatch.setattr(kmeans, "REHEARSAL_POINTS", 500)
+    found = kmeans.kmeans(points, 12).toPandas().sort_values("id")
+    clusterings.check_kmeans(found, vectors)
+    assert found.sq_distance.sum() <= 1.1 * exact.best_kmeans(vectors, 12)[1].sum()
+
+
 def test_mean_shift_by_joins(spark, monkeypatch):
     monkeypatch.setattr(mean_shift, "BROADCAST_CELLS", 0)
     rng = np.random.default_rng(0)
@@ -172,7 +179,11 @@ def test_passes_survive_the_loss_of_cached_blocks_and_shuffle_files(spark, point
         blocks.total(lambda block: block.sum(axis=0))
         executor = spark._jvm.org.apache.spark.SparkEnv.get()
         executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-        assert sum(executor.blockManager().removeRdd(cached) for cached in spark._jsc.getPersistentRDDs()) > 0
+        cached = max(spark._jsc.getPersistentRDDs())
+        first_block = spark._jvm.org.apache.spark.storage.RDDBlockId(cached, 0)
+        assert executor.blockManager().getStatus(first_block).isDefined()
+        executor.blockManager().removeRdd(cached)
+        assert executor.blockManager().getStatus(first_block).isEmpty()
         np.testing.assert_allclose(blocks.total(lambda block: block.sum(axis=0)), vectors.sum(axis=0))
 
 
