@@ -12,11 +12,11 @@ from cohortcast.operators.clustering.affinity import elect_exemplars
 from cohortcast.operators.clustering.agglomerative import LINKAGES
 from cohortcast.operators.clustering.mixtures import SHAPES
 from cohortcast.operators.geometry.neighbours import nearest_join
-from cohortcast.operators.joins import union_all
+from cohortcast.operators.joins import stack
 from cohortcast.runtime import in_parallel, materialize
 from cohortcast.sources.workspace import Workspace
 
-# The algorithms by family. A family's members share their preparation and are fitted together.
+# The algorithms by family. A family's members share their preparation.
 FAMILIES = {
     "kmeans": ("kmeans",),
     "affinity": ("affinity",),
@@ -58,6 +58,12 @@ class Clusterer(NamedTuple):
     fit: Callable[[DataFrame, list[str]], DataFrame]
 
 
+class _Run(NamedTuple):
+    algorithm: str
+    assignments: DataFrame
+    seconds: float
+
+
 def _quality_table(assignments: DataFrame) -> DataFrame:
     cells = materialize(metrics.contingency(assignments, ["algorithm"]))
     listed = cells.groupBy("algorithm").agg(
@@ -73,22 +79,24 @@ def compare_clusterers(
 ) -> DataFrame:
     """Run the ``algorithms`` side by side, store their assignments and score them against the labels.
 
-    The reported fitting times leave out the preparation. Members of a family share theirs.
+    Each is fitted and timed on its own, not counting the preparation of its points.
     """
     if not algorithms or not set(algorithms) <= set(ALGORITHMS):
         raise ValueError(f"algorithms must be among {ALGORITHMS}")
     wanted = {family: [name for name in members if name in algorithms] for family, members in FAMILIES.items()}
-    names = {"agglomerative": "linkage", "gmm": "concat('gmm_', covariance)"}
 
-    def run(family: str) -> tuple[DataFrame, float]:
+    def run_family(family: str) -> list[_Run]:
         points = clusterers[family].prepare()
-        started = time.monotonic()
-        assigned = clusterers[family].fit(points, [name.removeprefix("gmm_") for name in wanted[family]])
-        named = assigned.withColumn("algorithm", F.expr(names.get(family, f"'{family}'")))
-        return workspace.write(f"assignments/{family}", named), time.monotonic() - started
+
+        def run(algorithm: str) -> _Run:
+            started = time.monotonic()
+            assigned = clusterers[family].fit(points, [algorithm.removeprefix("gmm_")])
+            stored = workspace.write(f"assignments/{algorithm}", assigned)
+            return _Run(algorithm, stored.selectExpr("label", "bigint(cluster) AS cluster"), time.monotonic() - started)
+
+        return in_parallel(workspace.spark, run, wanted[family])
 
     families = [family for family in FAMILIES if wanted[family]]
-    stored, seconds = zip(*in_parallel(workspace.spark, run, families))
-    timings = {name: took for family, took in zip(families, seconds) for name in wanted[family]}
-    workspace.report("fitting_seconds", timings)
-    return _quality_table(union_all(df.selectExpr("algorithm", "label", "bigint(cluster) AS cluster") for df in stored))
+    runs = [run for family_runs in in_parallel(workspace.spark, run_family, families) for run in family_runs]
+    workspace.report("fitting_seconds", {run.algorithm: run.seconds for run in runs})
+    return _quality_table(stack({run.algorithm: run.assignments for run in runs}, "algorithm"))

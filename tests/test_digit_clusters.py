@@ -28,9 +28,9 @@ def table(spark, data_dir, workspace):
 
 @pytest.fixture(scope="module")
 def assignments(table, workspace):
-    stored = [workspace.read(f"assignments/{family}").toPandas() for family in FAMILIES]
-    ordered = [frame.sort_values(["image_id", *frame.columns.intersection(["shifted"])]) for frame in stored]
-    return {algorithm: rows for frame in ordered for algorithm, rows in frame.groupby("algorithm")}
+    stored = {name: workspace.read(f"assignments/{name}").toPandas() for name in ALGORITHMS}
+    keys = ["image_id", "shifted"]
+    return {name: frame.sort_values(list(frame.columns.intersection(keys))) for name, frame in stored.items()}
 
 
 def test_table_scores_the_stored_assignments(table, assignments, workspace):
