@@ -12,6 +12,7 @@ from cohortcast.runtime import input_bytes
 SKEW_MATTERS_ABOVE_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.005
 HOT_KEY_PROBE = 0.01
+HOT_GROUP_ROWS = 1000
 SALTS_PER_TASK = 4
 
 Keys = str | Sequence[str]
@@ -24,12 +25,17 @@ def _names(keys: Keys) -> list[str]:
 def _probe(facts: DataFrame, key_sets: Sequence[Keys]) -> list[list[int]]:
     if input_bytes(facts) <= SKEW_MATTERS_ABOVE_BYTES:
         return [[] for _ in key_sets]
-    hashes = facts.select(*[F.xxhash64(*_names(on)).alias(f"key_{index}") for index, on in enumerate(key_sets)])
-    return list(hashes.sample(HOT_KEY_PROBE, seed=0).freqItems(hashes.columns, HOT_KEY_SHARE).first())
+    hashes = F.array(*[F.xxhash64(*_names(on)) for on in key_sets])
+    drawn = facts.select(hashes.alias("hashes")).sample(HOT_KEY_PROBE, seed=0)
+    counts = drawn.select(F.posexplode("hashes").alias("key_set", "key")).groupBy("key_set", "key").count()
+    totals = counts.groupBy("key_set").agg(F.sum("count").alias("total"))
+    is_hot = (F.col("count") > 1) & (F.col("count") >= HOT_KEY_SHARE * F.col("total"))
+    hot = counts.join(F.broadcast(totals), "key_set").where(is_hot).collect()
+    return [[row.key for row in hot if row.key_set == index] for index in range(len(key_sets))]
 
 
 def hot_keys(facts: DataFrame, on: Keys) -> list[int]:
-    """Hashes of the keys worth salting: at most ``1 / HOT_KEY_SHARE``, found without a shuffle.
+    """Hashes of the keys worth salting: at most ``1 / HOT_KEY_SHARE``, counted in a sample.
 
     They only steer where rows are joined; missing one or naming too many changes no result.
     """
@@ -56,6 +62,12 @@ def attach(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def attach_groups(facts: DataFrame, groups: DataFrame, on: Keys, size: str, how: str = "inner") -> DataFrame:
+    """:func:`attach` a stored aggregate of ``facts``, whose ``size`` column tells which keys to salt."""
+    largest = groups.where(F.col(size) >= HOT_GROUP_ROWS).orderBy(F.desc(size)).limit(round(1 / HOT_KEY_SHARE))
+    return attach(facts, groups, on, how, [key for (key,) in largest.select(F.xxhash64(*_names(on))).collect()])
+
+
 def attach_all(
     facts: DataFrame, *lookups: tuple[DataFrame, Keys], how: str = "left", probe: DataFrame | None = None
 ) -> DataFrame:

@@ -4,8 +4,10 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+import weakref
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 100_000
 
 SESSION_DEFAULTS = {
@@ -31,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session with defaults that suit the jobs; any other session works too."""
@@ -74,14 +79,39 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder and read it back.
 
     The table outlives any executor, cuts the lineage, and gives the optimizer true sizes and
-    column pruning. Its newly made folder goes away when the application ends.
+    column pruning. Its newly made folder goes away on :func:`release`, or when the application ends.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.parquet(folder)
     file_system, located = hadoop_path(spark, folder)
     file_system.deleteOnExit(located)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _scratch_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and nothing will read again; any other is left alone."""
+    for table in tables:
+        if folder := _scratch_folders.pop(table, None):
+            file_system, located = hadoop_path(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(located)
+            file_system.delete(located, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection.
+
+    This suits steps that each end in a stored table, after which nothing needs their shuffles.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def input_bytes(df: DataFrame) -> int:
