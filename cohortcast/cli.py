@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from cohortcast.plans import cross_validation, digits, features, history, images, ingest, posts, prediction, profiles
 from cohortcast.runtime import build_session
@@ -44,11 +44,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation, default)
         parser.add_argument(flag, type=kind, nargs=count, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose options mirror the parameters of the jobs."""
-    parser = argparse.ArgumentParser(prog="cohortcast", description="Response prediction and clustering on Spark.")
+    parser = argparse.ArgumentParser(prog="cohortcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
@@ -73,12 +73,12 @@ def job_arguments(job: Callable, options: dict) -> dict:
     return {parameter.name: value(parameter) for parameter in _parameters(job)}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, logging its reports, and store or show its result."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortcast").setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     result = job(build_session(), **job_arguments(job, options))
     if options["result"]:
         result.write.parquet(options["result"])

@@ -19,7 +19,7 @@ FINISH_EDGES = 100_000
 EDGES_HELD = 1_000_000
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+def lowest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
     """For vertices numbered from 0, the lowest number in each one's component."""
     root = np.arange(count)
     while (apart := root[left] != root[right]).any():
@@ -39,7 +39,7 @@ def _numbered_ends(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def _stars(edges: pa.Table) -> pa.Table:
     """Edges with the same components: from each vertex ``a`` to the lowest vertex ``b`` it reaches."""
     vertices, a, b = _numbered_ends(edges)
-    return arrow_table(a=vertices, b=vertices[_lowest_reachable(a, b, len(vertices))])
+    return arrow_table(a=vertices, b=vertices[lowest_reachable(a, b, len(vertices))])
 
 
 def _forest(edges: pa.Table) -> pa.Table:
@@ -53,7 +53,7 @@ def _forest(edges: pa.Table) -> pa.Table:
         np.minimum.at(shortest, b[crossing], crossing)
         picked = shortest[shortest < len(edges)]
         chosen[picked] = True
-        root = _lowest_reachable(a[picked], b[picked], len(vertices))
+        root = lowest_reachable(a[picked], b[picked], len(vertices))
         a, b = root[a], root[b]
     return edges.filter(chosen)
 

@@ -4,7 +4,6 @@ import math
 import re
 import tempfile
 import uuid
-import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,8 +33,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
-
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session with defaults that suit the jobs; any other session works too."""
@@ -87,14 +84,14 @@ def materialize(df: DataFrame) -> DataFrame:
     file_system, located = hadoop_path(spark, folder)
     file_system.deleteOnExit(located)
     table = spark.read.schema(df.schema).parquet(folder)
-    _scratch_folders[table] = folder
+    table._scratch_folder = folder
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Free tables that :func:`materialize` returned and nothing will read again; any other is left alone."""
     for table in tables:
-        if folder := _scratch_folders.pop(table, None):
+        if folder := vars(table).pop("_scratch_folder", None):
             file_system, located = hadoop_path(table.sparkSession, folder)
             file_system.cancelDeleteOnExit(located)
             file_system.delete(located, True)
@@ -106,12 +103,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
     This suits steps that each end in a stored table, after which nothing needs their shuffles.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def input_bytes(df: DataFrame) -> int:

@@ -1,17 +1,16 @@
 """Comparing a job's result with DuckDB's."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from cohortcast.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 

@@ -23,14 +23,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +56,7 @@ def as_if_large(spark, monkeypatch):
     """Take the paths of a large input: keys are salted, nothing is broadcast unasked, partitions stay apart."""
     monkeypatch.setattr(joins, "SKEW_MATTERS_ABOVE_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_PROBE", 1.0)
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     settings["spark.sql.shuffle.partitions"] = "3"
     before = {name: spark.conf.get(name) for name in settings}
