@@ -1,5 +1,6 @@
 """Session set-up, lineage cuts and the size checks that guard every collect and broadcast."""
 
+import logging
 import math
 import re
 import tempfile
@@ -33,6 +34,13 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Where an operator leaves its findings, under a name; a job passes its workspace's ``report``.
+Report = Callable[[str, dict], None]
+
+
+def log_report(name: str, findings: dict) -> None:
+    logging.getLogger("cohortcast").info("%s: %s", name, findings)
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or reuse a session with defaults that suit the jobs; any other session works too."""
@@ -72,6 +80,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A newly made folder in the shared folder, which goes away when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, located = hadoop_path(spark, folder)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder and read it back.
 

@@ -16,7 +16,7 @@ log = logging.getLogger("cohortcast")
 
 _FINISHED = "_FINISHED"
 _NOTES = "_notes.json"
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"/(v(\d+)-[0-9a-f]+)(?=[,}])")
 _REPORT_ROWS = 20_000
 
 
@@ -31,16 +31,21 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+        self._seen_finished: set[str] = set()
 
     def versions(self, name: str) -> dict[int, str]:
         """The folders of an output's finished versions, oldest first."""
         file_system, parent = hadoop_path(self.spark, f"{self.folder}/{name}")
-        finished = {}
-        for entry in file_system.listStatus(parent) if file_system.exists(parent) else ():
-            child = entry.getPath()
-            found = _VERSION_FOLDER.fullmatch(child.getName())
-            if found and file_system.exists(child.suffix(f"/{_FINISHED}")):
-                finished[int(found[1])] = f"{self.folder}/{name}/{found[0]}"
+        if not file_system.exists(parent):
+            return {}
+        # One listing, read in one call; a marker that was seen once is not looked for again.
+        apache, finished = self.spark._jvm.org.apache, {}
+        children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(parent))
+        for child, number in _VERSION_FOLDER.findall(apache.commons.lang3.ArrayUtils.toString(children)):
+            folder = f"{self.folder}/{name}/{child}"
+            if folder in self._seen_finished or file_system.exists(parent.suffix(f"/{child}/{_FINISHED}")):
+                self._seen_finished.add(folder)
+                finished[int(number)] = folder
         return dict(sorted(finished.items()))
 
     def has(self, name: str) -> bool:
@@ -89,6 +94,7 @@ class Workspace:
         expected_rows: int | None = None,
         partition_by: str | None = None,
         version: int | None = None,
+        **notes,
     ) -> DataFrame:
         """Store a table and return it as stored. With a wrong row count nothing is published."""
 
@@ -97,7 +103,7 @@ class Workspace:
             if expected_rows is not None:
                 require_row_count(self.spark.read.schema(df.schema).parquet(folder), expected_rows, name)
 
-        folder = self.publish(name, save, {"schema": df.schema.jsonValue()}, version)
+        folder = self.publish(name, save, {"schema": df.schema.jsonValue(), **notes}, version)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def read(self, name: str) -> DataFrame:
