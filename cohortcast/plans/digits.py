@@ -1,18 +1,20 @@
 """Jobs that cluster the digit images and score the clusters against the known digits."""
 
 import math
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortcast.operators import metrics, scaling
 from cohortcast.operators.augmentation import add_shifted_copies
 from cohortcast.operators.clustering import kmeans, mixtures
 from cohortcast.operators.clustering.agglomerative import LINKAGES, agglomerate, single_linkage_edges
-from cohortcast.operators.clustering.dbscan import dbscan
+from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.clustering.mean_shift import estimate_bandwidths, mean_shift
 from cohortcast.operators.clustering.spectral import spectral_clusters
 from cohortcast.operators.embedding import pca
@@ -25,9 +27,15 @@ from cohortcast.operators.geometry.centres import (
     numbered,
 )
 from cohortcast.operators.geometry.matrices import PointBlocks
-from cohortcast.operators.joins import stack
 from cohortcast.operators.ranking import stratified_holdout, with_position
-from cohortcast.plans.comparison import ALGORITHMS, Clusterer, around_exemplars, compare_clusterers, store_and_score
+from cohortcast.plans.comparison import (
+    ALGORITHMS,
+    QUALITY,
+    Clusterer,
+    around_exemplars,
+    compare_clusterers,
+    store_and_score,
+)
 from cohortcast.plans.images import (
     IMAGE,
     IMAGE_FOLDS,
@@ -49,6 +57,8 @@ PREFERENCE = -1900.0
 BANDWIDTH_PERCENT = 7
 RADIUS = 0.4
 MIN_POINTS = 4
+DENSITY_CLUSTERS = "density_clusters"
+ROLES = ("core", "border", "noise")
 
 
 def _open(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[Workspace, DataFrame]:
@@ -62,11 +72,19 @@ def _principal(images: DataFrame, dimensions: int, standardized: bool = True) ->
     return materialize(principal_coordinates(images, dimensions, standardized))
 
 
-def _doubled_in_plane(images: DataFrame) -> DataFrame:
+def _doubled_in_plane(workspace: Workspace, images: DataFrame) -> DataFrame:
     """The images and their shifted copies, each with an id of its own, in a two-dimensional eigenmap."""
     doubled = add_shifted_copies(with_position(images, ["id"], name="rank"), IMAGE_SHAPE)
     points = materialize(doubled.selectExpr("2 * rank + int(shifted) AS id", *IMAGE, "shifted", "features"))
-    return with_embedding(points, spectral_embedding(points, 2))
+    return with_embedding(points, spectral_embedding(points, 2, report=workspace.report))
+
+
+def _seedings(blocks: PointBlocks, moments: scaling.Moments, k: int) -> dict[str, Callable[[], list[np.ndarray]]]:
+    return {
+        "plusplus": lambda: kmeans.distance_weighted_starts(blocks, k, STARTS),
+        "random": lambda: kmeans.random_starts(blocks, k, STARTS),
+        "pca": lambda: [pca.principal_axes(moments).axes[:k]],
+    }
 
 
 def digits_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS) -> DataFrame:
@@ -75,16 +93,45 @@ def digits_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None =
     moments = scaling.measure_moments(images)
     points = materialize(scaling.standardize(images, moments))
     with PointBlocks(points) as blocks:
-        seedings = {
-            "plusplus": kmeans.distance_weighted_starts(blocks, k, STARTS),
-            "random": kmeans.random_starts(blocks, k, STARTS),
-            "pca": [pca.principal_axes(moments).axes[:k]],
-        }
+        seedings = {seeding: draw() for seeding, draw in _seedings(blocks, moments, k).items()}
         fits = iter(kmeans.refine(blocks, [start for starts in seedings.values() for start in starts]))
     best = {seeding: kmeans.best_fit([next(fits) for _ in starts]) for seeding, starts in seedings.items()}
-    assigned = {seeding: assign_nearest(points, numbered(fit.centres)) for seeding, fit in best.items()}
-    result = stack(assigned, "seeding").selectExpr("seeding", *IMAGE, "cluster", "sq_distance")
-    return store_and_score(workspace, result, ["seeding"])
+    endings = {seeding: {"n_rounds": fit.iterations, "settled": fit.settled} for seeding, fit in best.items()}
+    workspace.report("convergence", endings)
+    assigned = kmeans.assign_under_each(points, list(best.values()))
+    assigned = assigned.withColumn("seeding", F.lit(list(best))[F.col("run")])
+    return store_and_score(workspace, assigned.selectExpr("seeding", *IMAGE, "cluster", "sq_distance"), ["seeding"])
+
+
+def kmeans_seeding_benchmark(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS
+) -> DataFrame:
+    """Rounds, cost and quality of every start of the three k-means seedings, and a report on their times."""
+    workspace, images = _open(spark, input_dir, output_dir)
+    moments = scaling.measure_moments(images)
+    points, fits, rows, seconds = materialize(scaling.standardize(images, moments)), [], [], {}
+    with PointBlocks(points) as blocks:
+        # A first pass loads the cache, which is no seeding's time.
+        blocks.total(lambda vectors: vectors.sum(axis=0))
+        for seeding, draw in _seedings(blocks, moments, k).items():
+            began = time.monotonic()
+            starts = draw()
+            for start, (first, fit) in enumerate(zip(starts, kmeans.refine(blocks, starts))):
+                ending = fit.centres.tolist(), fit.iterations, fit.settled
+                rows.append((len(fits), seeding, start, first.tolist(), *ending))
+                fits.append(fit)
+            seconds[seeding] = time.monotonic() - began
+    centres = "first_centres array<array<double>>, centres array<array<double>>"
+    runs = local_frame(spark, rows, f"run int, seeding string, start int, {centres}, n_rounds int, settled boolean")
+    cells = kmeans.assign_under_each(points, fits).groupBy("run", "label", "cluster")
+    cells = materialize(cells.agg(F.count("*").alias("n"), F.sum("sq_distance").alias("inertia")))
+    scores = metrics.agreement_scores(cells.where("label IS NOT NULL").drop("inertia"), ["run"]).select("run", *QUALITY)
+    scored = runs.join(cells.groupBy("run").agg(F.sum("inertia").alias("inertia")), "run").join(scores, "run", "left")
+    is_best = F.row_number().over(Window.partitionBy("seeding").orderBy("inertia", "start")) == 1
+    table = workspace.write("starts", scored.withColumn("is_best", is_best).drop("run"))
+    best = table.where("is_best").select("seeding", "start", "inertia", *QUALITY).collect()
+    workspace.report("seedings", [row.asDict() | {"fitting_seconds": seconds[row.seeding]} for row in best])
+    return table
 
 
 def _grid_steps(low: float, high: float, step: float) -> int:
@@ -133,9 +180,10 @@ def digits_affinity_propagation(
     return store_and_score(workspace, _by_exemplars(workspace, _principal(images, 10), preference)).drop("cluster")
 
 
-def _by_modes(plane: DataFrame, quantile_percent: int = BANDWIDTH_PERCENT) -> DataFrame:
+def _by_modes(workspace: Workspace, plane: DataFrame, quantile_percent: int = BANDWIDTH_PERCENT) -> DataFrame:
     (bandwidth,), _ = estimate_bandwidths(plane, [quantile_percent])
-    assigned = mean_shift(plane, bandwidth.value).withColumn("bandwidth", F.lit(bandwidth.value))
+    assigned = mean_shift(plane, bandwidth.value, report=workspace.report)
+    assigned = assigned.withColumn("bandwidth", F.lit(bandwidth.value))
     return assigned.selectExpr(*IMAGE, *PLANE, "bandwidth", "cluster", "mode[0] AS mode_x", "mode[1] AS mode_y")
 
 
@@ -144,7 +192,7 @@ def digits_mean_shift(
 ) -> DataFrame:
     """Map the images to the plane with t-SNE and cluster them around its density modes."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_modes(map_to_plane(images), quantile_percent))
+    return store_and_score(workspace, _by_modes(workspace, map_to_plane(images), quantile_percent))
 
 
 def _by_spectrum(embedded: DataFrame, k: int = N_DIGITS) -> DataFrame:
@@ -156,11 +204,12 @@ def digits_spectral_clustering(
 ) -> DataFrame:
     """Embed the images through their neighbour graph, then cut them up by spectral clustering."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_spectrum(embed_by_neighbours(images, 10), k))
+    return store_and_score(workspace, _by_spectrum(embed_by_neighbours(workspace, images, 10), k))
 
 
-def _by_merging(plane: DataFrame, linkages: Sequence[str], k: int = N_DIGITS) -> DataFrame:
-    return agglomerate(plane, k, linkages).selectExpr("linkage", "image_id", "shifted", "label", *PLANE, "cluster")
+def _by_merging(workspace: Workspace, plane: DataFrame, linkages: Sequence[str], k: int = N_DIGITS) -> DataFrame:
+    merged = agglomerate(plane, k, linkages, workspace.report)
+    return merged.selectExpr("linkage", "image_id", "shifted", "label", *PLANE, "cluster")
 
 
 def digits_agglomerative(
@@ -172,7 +221,8 @@ def digits_agglomerative(
 ) -> DataFrame:
     """Double the images with shifted copies, embed them in the plane and merge them bottom-up."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_merging(_doubled_in_plane(images), linkages, k), ["linkage"])
+    plane = _doubled_in_plane(workspace, images)
+    return store_and_score(workspace, _by_merging(workspace, plane, linkages, k), ["linkage"])
 
 
 def _by_density(plane: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
@@ -207,6 +257,31 @@ def dbscan_cluster_summary(
     return assigned.groupBy("cluster").agg(*map(F.expr, summary))
 
 
+def dbscan_cluster_members(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    radius: float = RADIUS,
+    min_points: int = MIN_POINTS,
+) -> DataFrame:
+    """Store every image's density cluster, its role as core, border or noise, and its place in the plane."""
+    workspace, images = _open(spark, input_dir, output_dir)
+    role = F.when(F.col("is_core"), "core").when(F.col("cluster") == metrics.NOISE, "noise").otherwise("border")
+    assigned = _by_density(_principal(images, 2), radius, min_points).withColumn("role", role)
+    members = assigned.select("cluster", "role", "image_id", "label", "x", "y")
+    return workspace.write(DENSITY_CLUSTERS, members.sortWithinPartitions("cluster", "role"))
+
+
+def stored_cluster_members(
+    spark: SparkSession, output_dir: str, cluster: int = 0, role: str | None = None
+) -> DataFrame:
+    """The images of one density cluster that is stored in ``output_dir``, optionally those of one role."""
+    if role not in (None, *ROLES):
+        raise ValueError(f"role must be one of {ROLES}")
+    members = cluster_members(Workspace(spark, output_dir).read(DENSITY_CLUSTERS), cluster)
+    return members.where(F.col("role") == role) if role else members
+
+
 def _by_mixtures(plane: DataFrame, shapes: Sequence[str]) -> DataFrame:
     dealt = stratified_holdout(plane, "id", IMAGE_FOLDS)
     training = dealt.where("NOT held_out")
@@ -273,9 +348,9 @@ def digits_clusterer_comparison(
     clusterers = {
         "kmeans": Clusterer(lambda: materialize(scaling.standardize(images)), by_kmeans),
         "affinity": Clusterer(lambda: _principal(images, 10), lambda points, _: _by_exemplars(workspace, points)),
-        "mean_shift": Clusterer(lambda: map_to_plane(images), lambda plane, _: _by_modes(plane)),
-        "spectral": Clusterer(lambda: embed_by_neighbours(images, 10), lambda points, _: _by_spectrum(points)),
-        "agglomerative": Clusterer(lambda: _doubled_in_plane(images), _by_merging),
+        "mean_shift": Clusterer(lambda: map_to_plane(images), lambda plane, _: _by_modes(workspace, plane)),
+        "spectral": Clusterer(lambda: embed_by_neighbours(workspace, images, 10), lambda axes, _: _by_spectrum(axes)),
+        "agglomerative": Clusterer(lambda: _doubled_in_plane(workspace, images), partial(_by_merging, workspace)),
         "dbscan": Clusterer(lambda: _principal(images, 2), lambda plane, _: _by_density(plane)),
         "gmm": Clusterer(lambda: _principal(images, 2, standardized=False), held_out_by_mixtures),
     }
@@ -284,6 +359,7 @@ def digits_clusterer_comparison(
 
 JOBS = (
     digits_kmeans,
+    kmeans_seeding_benchmark,
     digits_kmeans_regions,
     kmeans_from_centres,
     digits_affinity_propagation,
@@ -292,6 +368,8 @@ JOBS = (
     digits_agglomerative,
     digits_dbscan,
     dbscan_cluster_summary,
+    dbscan_cluster_members,
+    stored_cluster_members,
     digits_gmm_classify,
     gmm_parameters,
     single_linkage_tree,

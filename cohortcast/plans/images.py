@@ -113,15 +113,18 @@ def pca_projection(spark: SparkSession, input_dir: str, dimensions: int = 10) ->
     return projected.selectExpr(*IMAGE, "features AS coords")
 
 
-def embed_by_neighbours(images: DataFrame, dimensions: int) -> DataFrame:
+def embed_by_neighbours(workspace: Workspace, images: DataFrame, dimensions: int) -> DataFrame:
     """The images in the Laplacian eigenmap of their standardised pixels."""
     standardized = materialize(scaling.standardize(images))
-    return with_embedding(standardized, spectral.spectral_embedding(standardized, dimensions))
+    return with_embedding(standardized, spectral.spectral_embedding(standardized, dimensions, report=workspace.report))
 
 
-def spectral_embedding(spark: SparkSession, input_dir: str, dimensions: int = 10) -> DataFrame:
+def spectral_embedding(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, dimensions: int = 10
+) -> DataFrame:
     """The Laplacian eigenmap of the standardised images' neighbour graph."""
-    return embed_by_neighbours(read_image_points(spark, input_dir), dimensions).selectExpr(*IMAGE, "features AS coords")
+    embedded = embed_by_neighbours(Workspace(spark, output_dir), read_image_points(spark, input_dir), dimensions)
+    return embedded.selectExpr(*IMAGE, "features AS coords")
 
 
 def map_to_plane(images: DataFrame, perplexity: float = 30.0) -> DataFrame:

@@ -87,3 +87,33 @@ def test_mixtures_classify_held_out_images(assignments, algorithm):
     found = assignments[algorithm]
     assert found.held_out.all() and found.posterior.between(0.1, 1).all()
     assert np.mean(found.cluster == found.label) >= 0.4
+
+
+def test_iterative_methods_report_how_they_ended(table, workspace):
+    assert workspace.read_report("eigenmap")["converged"]
+    assert workspace.read_report("modes")["n_unsettled"] == workspace.read_report("ward_merges")["n_unsure"] == 0
+
+
+def test_every_start_of_the_benchmark_can_be_replayed(spark, data_dir, standardized, tmp_path):
+    table = digits.kmeans_seeding_benchmark(spark, data_dir, tmp_path).toPandas()
+    assert table.seeding.value_counts().to_dict() == {"plusplus": 10, "random": 10, "pca": 1}
+    assert len({np.stack(first).tobytes() for first in table.first_centres}) == 21
+    for run in table.itertuples():
+        centres = np.stack(run.first_centres)
+        for _ in range(run.n_rounds):
+            own = exact.squared(centres, standardized).argmin(axis=0)
+            centres[np.unique(own)] = [standardized[own == cluster].mean(axis=0) for cluster in np.unique(own)]
+        np.testing.assert_allclose(np.stack(run.centres), centres, atol=1e-9)
+        assert run.settled and run.inertia == pytest.approx(exact.squared(centres, standardized).min(axis=0).sum())
+    reported = {row["seeding"]: row["inertia"] for row in Workspace(spark, tmp_path).read_report("seedings")}
+    assert reported == table.groupby("seeding").inertia.min().to_dict()
+
+
+def test_members_are_selected_from_the_stored_density_clusters(spark, data_dir, standardized, tmp_path):
+    found = digits.dbscan_cluster_members(spark, data_dir, tmp_path).toPandas().sort_values("image_id")
+    clusterings.check_dbscan(found.assign(is_core=found.role == "core"), exact.principal(standardized, 2), 0.4)
+    assert ((found.role == "noise") == (found.cluster == -1)).all()
+    for cluster, role in [(0, None), (0, "border"), (-1, "noise"), (-1, "core")]:
+        expected = found[(found.cluster == cluster) & (found.role == (role or found.role))]
+        selected = digits.stored_cluster_members(spark, tmp_path, cluster, role).collect()
+        assert sorted(row.image_id for row in selected) == expected.image_id.tolist()

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortcast.operators.clustering import agglomerative, kmeans, mean_shift, single_linkage
+from cohortcast.operators.clustering import affinity, agglomerative, kmeans, mean_shift, single_linkage
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.embedding import spectral, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
@@ -144,15 +144,35 @@ def test_dbscan_links_cells_that_touch_only_at_inner_points(spark):
 
 
 def test_merging_with_sketched_clusters_stays_close_to_exact(points, vectors, monkeypatch):
-    for name, value in {"EXACT_POINTS": 0, "FINAL_CLUSTERS": 300, "CELL_CLUSTERS": 200}.items():
+    for name, value in {"SKETCH_BUDGET": 0, "FINAL_CLUSTERS": 300, "CELL_CLUSTERS": 200}.items():
         monkeypatch.setattr(agglomerative, name, value)
     found = agglomerative.agglomerate(points, 14, ["ward", "average", "complete"]).toPandas().sort_values("id")
     for linkage, rows in found.groupby("linkage"):
         assert exact.nmi(rows.cluster, exact.agglomerate(vectors, 14, linkage)) >= 0.9
 
 
-def test_rehearsed_kmeans_settles_on_all_points(points, vectors, monkeypatch):
-    monkeypatch.setattr(kmeans, "REHEARSAL_POINTS", 500)
+def test_stalled_merging_reports_its_unsure_merges_and_stays_close(points, vectors, monkeypatch):
+    for name, value in {"STALLED": 0, "STALLS_WITH_WALLS": 1, "FINAL_CLUSTERS": 40, "CELL_CLUSTERS": 60}.items():
+        monkeypatch.setattr(agglomerative, name, value)
+    reports = {}
+    found = agglomerative.agglomerate(points, 14, ["ward"], reports.__setitem__).toPandas().sort_values("id")
+    assert 0 < reports["ward_merges"]["n_unsure"] < reports["ward_merges"]["n_merges"] == len(vectors) - 850
+    assert exact.nmi(found.cluster, exact.agglomerate(vectors, 14, "ward")) >= 0.7
+
+
+def test_an_election_over_many_cells_costs_little_more_than_the_best(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "FINAL_CELL_ROWS", 24)
+    vectors = np.random.default_rng(0).random((700, 2))
+    points = as_points(spark, vectors)
+    found = neighbours.nearest_join(points, affinity.elect_exemplars(points, -0.5).exemplars).toPandas()
+    found = found.sort_values("id").rename(columns={"cluster": "exemplar_id"})
+    clusterings.check_exemplars(found, found.id, vectors, 0.5)
+
+
+def test_kmeans_runs_ten_different_starts_and_settles(points, vectors):
+    with matrices.PointBlocks(points) as blocks:
+        starts = kmeans.distance_weighted_starts(blocks, 12, 10)
+    assert len({np.sort(start, axis=0).tobytes() for start in starts}) == 10
     found = kmeans.kmeans(points, 12).toPandas().sort_values("id")
     clusterings.check_kmeans(found, vectors)
     assert found.sq_distance.sum() <= 1.1 * exact.best_kmeans(vectors, 12)[1].sum()
