@@ -247,13 +247,17 @@ class EntityTables:
         return features.with_topic_overlap(attach_all(invitations, (self.questions, "qid"), (self.members, "uid")))
 
 
-def stage_topic_matrix(workspace: Workspace, input_dir: str) -> DataFrame:
-    """The stored input of the topic model; finished tables of an earlier run are reused."""
-    name = "features/invitations"
-    if workspace.has(name):
-        return workspace.read(name)
-    decoded = stage_decoded(workspace, input_dir, TOPIC_MODEL_SOURCES)
-    invitations = stack({"train": decoded["invites"], "test": decoded["invites_eval"]}).selectExpr(
+def stage_topic_matrix(workspace: Workspace, input_dir: str, with_evaluation: bool = True) -> DataFrame:
+    """The stored input of the topic model; finished tables of an earlier run are reused.
+
+    Unless ``with_evaluation``, the evaluation file is not read, and its rows may be absent.
+    """
+    prefix = "features/" if with_evaluation else "features/training_"
+    name, splits = f"{prefix}invitations", {"train": "invites"} | ({"test": "invites_eval"} if with_evaluation else {})
+    if stored := next(filter(workspace.has, ["features/invitations", name]), None):
+        return workspace.read(stored)
+    decoded = stage_decoded(workspace, input_dir, [*splits.values(), "members", "questions"])
+    invitations = stack({split: decoded[table] for split, table in splits.items()}).selectExpr(
         "split", "bigint(row_id) AS row_id", "qid", "uid", "dt", "int(label) AS label", "int(hour) AS hour"
     )
 
@@ -263,7 +267,7 @@ def stage_topic_matrix(workspace: Workspace, input_dir: str) -> DataFrame:
     entities, pairs = together(
         workspace.spark,
         lambda: EntityTables.stage(workspace, input_dir),
-        lambda: workspace.ensure("features/pairs", describe_pairs),
+        lambda: workspace.ensure(f"{prefix}pairs", describe_pairs),
     )
     matrix = attach_all(invitations, (pairs, ["uid", "qid"]), (entities.questions, "qid"), (entities.members, "uid"))
     columns = [*INVITATION_COLUMNS, *features.TOPIC_MODEL_FEATURES]

@@ -11,7 +11,7 @@ from cohortcast.operators.boosting import BoostingSettings, Training
 from cohortcast.operators.history import Timeline
 from cohortcast.operators.joins import unstack
 from cohortcast.operators.profiling import constant_columns
-from cohortcast.operators.ranking import stratified_folds, stratified_holdout
+from cohortcast.operators.ranking import stratified_folds, stratified_holdout, with_position
 from cohortcast.plans import features
 from cohortcast.plans.features import COUNT_MODEL_FEATURES, INVITATION_COLUMNS, HistoryRecipe
 from cohortcast.plans.history import time_window_extents
@@ -24,12 +24,12 @@ from cohortcast.sources.workspace import Workspace
 FOLDS = 5
 FOLD_SEED = 42
 
-# The defaults make a short run. The README lists the tree limits of a full one.
-SLOW_LEARNER = BoostingSettings(
-    max_trees=12, learning_rate=0.01, max_depth=5, patience=50, min_rows_per_leaf=10, row_share=0.8
+MAIN_LEARNER = BoostingSettings(
+    max_trees=3500, learning_rate=0.01, max_depth=6, patience=50, min_rows_per_leaf=10, row_share=0.8, max_bins=425
 )
-COUNT_LEARNER = replace(SLOW_LEARNER, patience=10)
-FAST_LEARNER = BoostingSettings(max_trees=12, learning_rate=0.1, max_depth=4, patience=50)
+HOLDOUT_LEARNER = replace(MAIN_LEARNER, max_trees=5000)
+COUNT_LEARNER = replace(MAIN_LEARNER, max_trees=2000, patience=10)
+FAST_LEARNER = BoostingSettings(max_trees=2000, learning_rate=0.1, max_depth=4, patience=50, max_bins=255)
 
 
 def stratified_folds_shuffled(
@@ -72,6 +72,8 @@ def train_and_submit(
         quality = {
             "rows": "held_out" if holdout else "training",
             "best_round": training.best_round,
+            "n_rounds": len(training.curve),
+            f"uncalibrated_{settings.metric}": training.best_value,
             "log_loss": metrics.log_loss(watched, "probability").first().log_loss,
             "auc": metrics.roc_auc(watched, "probability").first().auc,
         }
@@ -112,7 +114,7 @@ def predict_history(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: BoostingSettings = SLOW_LEARNER,
+    settings: BoostingSettings = MAIN_LEARNER,
     timeline: Timeline = Timeline(),
 ) -> DataFrame:
     """Learn from the whole last labelled week with history, member and count features: the main job."""
@@ -124,7 +126,7 @@ def predict_history_holdout(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: BoostingSettings = SLOW_LEARNER,
+    settings: BoostingSettings = HOLDOUT_LEARNER,
     timeline: Timeline = Timeline(),
 ) -> DataFrame:
     """The main job, stopping on the quality of a stratified fifth that is held out."""
@@ -136,7 +138,7 @@ def predict_history_overlap(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: BoostingSettings = SLOW_LEARNER,
+    settings: BoostingSettings = HOLDOUT_LEARNER,
     timeline: Timeline = Timeline(),
 ) -> DataFrame:
     """Score the second evaluation file from history and the topic overlap of member and question."""
@@ -168,17 +170,23 @@ def predict_counts(
     return train_and_submit(workspace, matrix, COUNT_MODEL_FEATURES, settings, n_evaluation_rows, holdout=False)
 
 
+def _fit_with_holdout(
+    spark: SparkSession, input_dir: str, settings: BoostingSettings, timeline: Timeline
+) -> tuple[DataFrame, Training]:
+    matrix = materialize(features.build_history_matrix(spark, input_dir, features.MAIN_RECIPE, timeline))
+    labelled = stratified_holdout(matrix, "row_id", FOLDS, FOLD_SEED)
+    return labelled, _fit(labelled, features.MAIN_RECIPE.features, settings)
+
+
 def boosting_learning_curve(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    settings: BoostingSettings = SLOW_LEARNER,
+    settings: BoostingSettings = HOLDOUT_LEARNER,
     timeline: Timeline = Timeline(),
 ) -> DataFrame:
-    """Log loss and AUC after every boosting round of the holdout job; the best model is stored."""
-    matrix = materialize(features.build_history_matrix(spark, input_dir, features.MAIN_RECIPE, timeline))
-    labelled = stratified_holdout(matrix, "row_id", FOLDS, FOLD_SEED)
-    training = _fit(labelled, features.MAIN_RECIPE.features, settings)
+    """Log loss and AUC after every boosting round of the holdout job; the best model is calibrated and stored."""
+    labelled, training = _fit_with_holdout(spark, input_dir, settings, timeline)
     grown, held_out, best_round = training.grown, labelled.where("held_out"), training.best_round
     *curves, _ = together(
         spark,
@@ -192,6 +200,37 @@ def boosting_learning_curve(
     return local_frame(spark, rows, schema)
 
 
+def calibration_table(scored: DataFrame) -> DataFrame:
+    """Predicted and observed answer rates in each tenth of the rows by ``probability``; early tenths are longer."""
+    ranked = with_position(scored, ["probability", "row_id"], size_name="total")
+    among_longer = "position DIV (total DIV 10 + 1)"
+    among_shorter = "(position - total % 10) DIV nullif(total DIV 10, 0)"
+    tenths = ranked.groupBy(F.expr(f"int(greatest({among_longer}, {among_shorter})) AS decile"))
+    summary = (
+        "count(*) AS n_rows",
+        "count_if(label = 1) AS n_positive",
+        "avg(label) AS answer_rate",
+        "min(probability) AS min_probability",
+        "avg(probability) AS mean_probability",
+        "max(probability) AS max_probability",
+        "avg(probability) - avg(label) AS gap",
+    )
+    return tenths.agg(*map(F.expr, summary))
+
+
+def holdout_calibration(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: BoostingSettings = HOLDOUT_LEARNER,
+    timeline: Timeline = Timeline(),
+) -> DataFrame:
+    """Check that the holdout job's probabilities are true chances, and store the held-out scores behind it."""
+    labelled, training = _fit_with_holdout(spark, input_dir, settings, timeline)
+    scored = training.model.score(labelled.where("held_out")).select(*INVITATION_COLUMNS, "probability")
+    return calibration_table(Workspace(spark, output_dir).write("held_out_scores", scored))
+
+
 JOBS = (
     stratified_folds_shuffled,
     predict_history,
@@ -200,4 +239,5 @@ JOBS = (
     predict_history_plain,
     predict_counts,
     boosting_learning_curve,
+    holdout_calibration,
 )

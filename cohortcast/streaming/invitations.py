@@ -11,7 +11,6 @@ from cohortcast.operators import boosting, decoding, history
 from cohortcast.operators.boosting import BoostingSettings
 from cohortcast.operators.features import TOPIC_MODEL_FEATURES
 from cohortcast.operators.joins import union_all
-from cohortcast.plans.cross_validation import TOPIC_LEARNER
 from cohortcast.plans.features import EntityTables
 from cohortcast.plans.ingest import read_decoded
 from cohortcast.runtime import in_parallel, local_frame, materialize
@@ -23,6 +22,8 @@ STATS = "label_stats"
 STATS_CHANGES = "label_stats_changes"
 MODEL = "models/stream"
 SCORES = "stream_scores"
+# Nothing is held out to stop on, so all of these trees are grown.
+STREAM_LEARNER = BoostingSettings(max_trees=200, learning_rate=0.1, max_depth=6, patience=200)
 
 _ENTITY = ["side", "entity_id"]
 _TOTALS_SCHEMA = "side string, entity_id string, inv_count bigint, inv_sum bigint"
@@ -97,7 +98,7 @@ def keep_label_stats(
 
 
 def train_stream_model(
-    spark: SparkSession, input_dir: str, output_dir: str, settings: BoostingSettings = TOPIC_LEARNER
+    spark: SparkSession, input_dir: str, output_dir: str, settings: BoostingSettings = STREAM_LEARNER
 ) -> DataFrame:
     """Store the member and question features and one model on all labelled invitations, unless they are stored.
 
@@ -107,7 +108,7 @@ def train_stream_model(
     entities = EntityTables.stage(workspace, input_dir)
     if not workspace.has(MODEL):
         labelled = materialize(entities.describe(read_decoded(spark, input_dir, "invites").where("label IS NOT NULL")))
-        model = boosting.grow(labelled, TOPIC_MODEL_FEATURES, settings)
+        model = boosting.grow(labelled, TOPIC_MODEL_FEATURES, settings).calibrated(labelled)
         save_model(workspace, MODEL, model, importances=model.importances())
     notes = workspace.notes(MODEL)
     return local_frame(spark, zip(notes["features"], notes["importances"]), "feature string, importance double")
