@@ -1,6 +1,6 @@
 """Jobs on the history of questions and members: what it holds and how well it predicts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators import decoding, history, metrics
 from cohortcast.operators.history import Timeline, on_days
-from cohortcast.operators.joins import attach_all
+from cohortcast.operators.joins import attach_all, union_all
 from cohortcast.plans.ingest import read_decoded
 from cohortcast.runtime import local_frame, materialize
 from cohortcast.sources.tables import read_table
@@ -101,34 +101,49 @@ def history_cutoff_backtest(
     return complete.fillna(0, ["n_targets", "n_scored"])
 
 
+def _daily_digests(answers: DataFrame) -> dict[int, str]:
+    """For each day, a value that changes whenever its answers do."""
+    content = F.sum(F.xxhash64(F.to_json(F.struct("uid", *history.ANSWER_MEASURES))).cast("decimal(38, 0)"))
+    return dict(answers.groupBy("a_day").agg(F.concat_ws("/", F.count("*"), content)).collect())
+
+
+def _stored_subtotals(spark: SparkSession, empty: DataFrame, folders: Mapping[int, str]) -> DataFrame:
+    """The subtotals of some days, each from the folder that it was last stored in."""
+    parts = [empty]
+    for folder in set(folders.values()):
+        days = [day for day in folders if folders[day] == folder]
+        parts.append(spark.read.schema(empty.schema).parquet(folder).where(F.col("a_day").isin(days)))
+    return union_all(parts)
+
+
 def advance_answer_history(workspace: Workspace, answers: DataFrame, last_day: int, window_days: int) -> DataFrame:
     """Bring the stored member statistics to the window that ends on ``last_day``, and return them.
 
-    Only days not seen before are aggregated from ``answers``. Their subtotals per member and day
-    are kept, because an expired maximum can only be undone from those. Members with neither a new
-    nor an expired day are carried over; the others are inserted, recomputed or dropped.
+    Only days that are new, or whose answers have changed since, are aggregated. Their subtotals per
+    member and day are kept, because an expired maximum can only be undone from those. Members with no
+    new, changed or expired day are carried over; the others are inserted, recomputed or dropped.
     """
-    previous_day = max(workspace.versions(MEMBER_STATS), default=None)
-    if previous_day is not None and last_day <= previous_day:
+    before = workspace.notes(MEMBER_STATS) if workspace.has(MEMBER_STATS) else {}
+    if last_day < before.get("last_day", last_day):
+        return workspace.read(MEMBER_STATS)
+    in_window = answers.where(on_days((last_day - window_days + 1, last_day), "a_day") & F.col("uid").isNotNull())
+    digests, stored = _daily_digests(in_window), before.get("days", [])
+    kept = {day: folder for day, digest, folder in stored if digests.get(day) == digest}
+    outdated = {day: folder for day, _, folder in stored if day not in kept}
+    unseen = [day for day in digests if day not in kept]
+    if last_day == before.get("last_day") and not outdated and not unseen:
         return workspace.read(MEMBER_STATS)
 
-    first_day = last_day - window_days + 1
-    first_unseen = max([first_day, *(day + 1 for day in workspace.versions(DAILY_SUBTOTALS))])
-    if first_unseen <= last_day:
-        unseen = answers.where(on_days((first_unseen, last_day), "a_day") & F.col("uid").isNotNull())
-        workspace.write(DAILY_SUBTOTALS, history.answer_subtotals(unseen, ["uid", "a_day"]), version=last_day)
-
-    def subtotals(first: int, last: int) -> DataFrame:
-        return workspace.read_appended(DAILY_SUBTOTALS, since=first).where(on_days((first, last), "a_day"))
-
-    window = subtotals(first_day, last_day)
-    if previous_day is None:
-        return workspace.write(MEMBER_STATS, history.combine_subtotals(window, ["uid"]), version=last_day)
-    expired = subtotals(previous_day - window_days + 1, first_day - 1)
-    touched = expired.union(subtotals(previous_day + 1, last_day)).select("uid").distinct()
-    recomputed = history.combine_subtotals(window.join(touched, "uid", "semi"), ["uid"])
-    carried_over = workspace.read(MEMBER_STATS).join(touched, "uid", "anti")
-    return workspace.write(MEMBER_STATS, carried_over.unionByName(recomputed), version=last_day)
+    added = history.answer_subtotals(in_window.where(F.col("a_day").isin(unseen)), ["uid", "a_day"])
+    added = workspace.write(DAILY_SUBTOTALS, added)
+    current = kept | dict.fromkeys(unseen, workspace.location(DAILY_SUBTOTALS))
+    window, gone = (_stored_subtotals(workspace.spark, added.limit(0), folders) for folders in (current, outdated))
+    touched = gone.union(added).select("uid").distinct()
+    stats = history.combine_subtotals(window.join(touched, "uid", "semi"), ["uid"])
+    if stored:
+        stats = workspace.read(MEMBER_STATS).join(touched, "uid", "anti").unionByName(stats)
+    days = [(day, digests[day], folder) for day, folder in current.items()]
+    return workspace.write(MEMBER_STATS, stats, last_day=last_day, days=days)
 
 
 def refresh_answer_history(
@@ -140,7 +155,7 @@ def refresh_answer_history(
 ) -> DataFrame:
     """Move the stored answer statistics of members forward to each of ``last_days`` in turn.
 
-    A day that the stored table has already reached is skipped, so reruns change nothing.
+    A day that the stored table has passed is skipped, and a rerun changes nothing unless answers came late.
     """
     workspace, answers = Workspace(spark, output_dir), read_answers(spark, input_dir)
     for last_day in sorted(last_days):

@@ -83,6 +83,24 @@ def test_answer_history_advances_in_any_steps_and_only_once(spark, small_dir, tm
     assert_matches_sql(repeated, history_sql.LATEST_MEMBER_ANSWER_STATS, small_dir)
 
 
+def test_answers_that_come_late_still_count(spark, small_dir):
+    workspace, answers = Workspace(spark), history.read_answers(spark, small_dir)
+    on_time = answers.where("NOT (a_day IN (3820, 3855, 3858) AND hash(aid) % 2 = 0)")
+    assert on_time.count() < answers.where("a_day IS NOT NULL").count()
+    history.advance_answer_history(workspace, on_time, 3860, 51)
+    advanced = history.advance_answer_history(workspace, answers, 3867, 51)
+    assert_matches_sql(advanced, history_sql.LATEST_MEMBER_ANSWER_STATS, small_dir)
+    rebuilt = {row.a_day for row in workspace.read(history.DAILY_SUBTOTALS).collect()}
+    assert rebuilt <= {3820, 3855, 3858, *range(3861, 3868)}
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, kept = runtime.materialize(spark.range(3)), Workspace(spark, tmp_path).write("kept", spark.range(3))
+    files = [table.inputFiles()[0] for table in (scratch, kept)]
+    runtime.release(scratch, kept)
+    assert [runtime.path_exists(spark, file) for file in files] == [False, True]
+
+
 def test_strict_id_codes_refuse_unknown_members(spark, awkward_dir, tmp_path):
     with pytest.raises(IntegrityError):
         features.shared_id_codes(spark, awkward_dir, tmp_path, strict=True)
