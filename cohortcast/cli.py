@@ -7,13 +7,25 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
-from cohortcast.plans import cross_validation, digits, features, history, images, ingest, posts, prediction, profiles
+from cohortcast.plans import (
+    cross_validation,
+    digits,
+    features,
+    history,
+    images,
+    ingest,
+    posts,
+    prediction,
+    profiles,
+    site_store,
+)
 from cohortcast.runtime import build_session
 from cohortcast.streaming import images as image_streams
 from cohortcast.streaming import invitations as invitation_streams
 
 JOB_MODULES = (
     ingest,
+    site_store,
     profiles,
     history,
     features,

@@ -1,5 +1,7 @@
 """Whole-table decoding of the site's sources. Every row stays; bad values become null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cohortcast.functions import coded
@@ -40,13 +42,14 @@ def members(raw: DataFrame) -> DataFrame:
     return _with_lists(raw, {"follow_topic": "T"}).withColumn("inter_topic", coded.weight_map("inter_topic"))
 
 
-def token_vectors(raw: DataFrame) -> DataFrame:
+def token_vectors(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The id's ``kind`` and ``token`` number, and the vector as an array."""
     return raw.select(
         "id",
         coded.token_kind("id").alias("kind"),
         coded.token_number("id").alias("token"),
         coded.vector("embed", TOKEN_VECTOR_WIDTH).alias("embed"),
+        *keep,
     )
 
 

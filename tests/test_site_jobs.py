@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from cohortcast.operators.joins import hot_keys
 from cohortcast.plans import features, features_sql, history, history_sql, ingest, ingest_sql, profiles, profiles_sql
+from cohortcast.sources.workspace import Workspace
 from tests.compare import assert_matches_sql
 
 JOBS_AND_SQL = {
@@ -70,3 +72,27 @@ def test_history_reads_no_texts_and_runs_no_python(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     for unwanted in ("ans_t1", "desc_t1", "Python", "Cartesian", "NestedLoop", "SinglePartition"):
         assert unwanted not in plan
+
+
+def test_only_frequent_keys_count_as_hot(spark, as_if_large):
+    assert hot_keys(spark.range(50_000), "id") == []
+    assert len(hot_keys(spark.range(50_000).selectExpr("IF(id % 3 = 0, 0, id) AS id"), "id")) == 1
+
+
+def test_stored_outputs_account_for_their_input(spark, small_dir, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    lines = ingest.validate_export_lines(spark, small_dir, tmp_path).toPandas()
+    accepted, rejected = lines[lines.status == "ok"], lines[lines.status != "ok"]
+    for file, own in accepted.groupby("file_name"):
+        assert sorted(workspace.read(f"loaded/{file}").toPandas().line_id) == sorted(own.line_id)
+    assert sorted(workspace.read("quarantine/lines").toPandas().line_id) == sorted(rejected.line_id)
+    ingest.upsert_members(spark, small_dir, tmp_path)
+    assert workspace.read("quarantine/member_lines").count() == (rejected.file_name == "members").sum()
+    for kind, count in ingest.decode_token_vectors(spark, small_dir, tmp_path).groupBy("kind").count().collect():
+        assert workspace.read(f"{kind or 'unknown'}_vectors").count() == count
+
+    members = pq.read_table(f"{small_dir}/members.parquet").to_pandas()
+    profiles.drop_constant_columns(spark, small_dir, tmp_path)
+    assert workspace.read("members_without_constants").columns == list(members.columns[members.nunique() != 1])
+    profiles.narrow_integer_columns(spark, small_dir, tmp_path)
+    assert dict(workspace.read("narrowed/members").dtypes)["uf_b1"] == "tinyint"
