@@ -93,15 +93,20 @@ def minimise_risk(
             values -= rate * (direction + training.weight_decay * values)
 
 
-def best_bin_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
+def score_histogram(cuts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """How many scores lie below the first of the rising ``cuts``, and from each cut up to the next."""
+    return np.bincount(np.searchsorted(cuts, scores, "right"), minlength=len(cuts) + 1)
+
+
+def best_bin_prior(cuts: np.ndarray, histogram: np.ndarray) -> float:
     """Estimate the positive share of the unlabelled data from scores that rank positives high.
 
+    The ``cuts`` are the sorted scores of the positives, and ``histogram`` counts the unlabelled data by them.
     Above a cut that few negatives pass, the unlabelled share is the prior times the positive share.
     The cut with the lowest upper confidence bound on that ratio is used (Garg et al., 2021).
     """
-    cuts = np.sort(positive_scores)
     of_positive = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    of_unlabelled = 1 - np.searchsorted(np.sort(unlabelled_scores), cuts) / len(unlabelled_scores)
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (positive_scores, unlabelled_scores))
+    of_unlabelled = 1 - np.cumsum(histogram[:-1]) / histogram.sum()
+    doubt = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(cuts), histogram.sum()))
     best = np.argmin((of_unlabelled + doubt) / of_positive)
     return float(min(of_unlabelled[best] / of_positive[best], 1.0))

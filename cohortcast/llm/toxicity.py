@@ -1,8 +1,8 @@
 """Toxicity scores learned from confirmed toxic documents and unlabelled text.
 
-A few words make a long text toxic, so the features are the presence of words and word stems. Spark
-finds the terms that are far more common among the confirmed examples than in the corpus, and a linear
-classifier over them is fitted by non-negative positive-unlabelled learning.
+A few words make a long text toxic, so the features are the presence of words and word stems. The terms
+of the confirmed examples are counted in every document of the corpus. Over those that are far more common
+among the examples, a linear classifier is fitted by non-negative positive-unlabelled learning.
 """
 
 from collections.abc import Iterator
@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.batches import contents, lists, map_slices, owners, slices
+from cohortcast.llm.batches import contents, lists, map_slices, owners, per_worker, slices
 from cohortcast.llm.corpus import whole_text
 from cohortcast.llm.pu_learning import Backward, Training, draw_examples, minimise_risk, sigmoid
 from cohortcast.llm.words import FIRST_BYTES, distinct_per_text, split_words
+from cohortcast.operators.geometry.matrices import sum_batches
 from cohortcast.runtime import materialize, release, short_lived_shuffles
 
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -66,41 +67,56 @@ class ToxicityModel:
         return pa.array(sigmoid(self.forward(self.describe(texts))[0]))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(contents(batch["text"])[1], COUNTING_BYTES):
-            terms, bounds = _terms(batch["text"][part])
-            codes, distinct = pd.factorize(terms)
-            counts = {"term": distinct}
-            for role in ("positive", "unlabelled"):
-                has_role = np.repeat(np.asarray(batch[role][part]), np.diff(bounds))
-                counts[role] = np.bincount(codes[has_role], minlength=len(distinct))
-            yield pa.record_batch(counts)
+def _sliced_terms(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (_terms(texts[part])[0] for part in slices(contents(texts)[1], COUNTING_BYTES))
 
 
-def _telling_terms(examples: DataFrame, size_ratio: float, prior: float, max_terms: int) -> np.ndarray:
-    """Terms whose holders are mostly toxic; ``size_ratio`` is positive over unlabelled examples."""
-    partial = examples.mapInArrow(_count_terms, "term long, positive long, unlabelled long")
-    counts = partial.groupBy("term").agg(F.sum("positive").alias("seen"), F.sum("unlabelled").alias("elsewhere"))
-    seen, expected = F.col("seen"), size_ratio * (F.col("elsewhere") + 1)
-    evidence = seen * F.log(seen / expected) - seen + expected
-    telling = counts.where((prior * seen >= (1 + prior) / 2 * expected) & (evidence >= LEAST_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
+def _common_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` common of the terms that several examples hold, and how many hold each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for terms in (terms for batch in batches for terms in _sliced_terms(batch["text"])):
+            yield pa.record_batch(list(np.unique(terms, return_counts=True)), ["term", "seen"])
+
+    counts = examples.mapInArrow(count, "term long, seen long").groupBy("term").agg(F.sum("seen").alias("seen"))
+    common = counts.where("seen > 1").orderBy(F.desc("seen"), "term").limit(most).toArrow()
+    return common["term"].to_numpy(), common["seen"].to_numpy()
+
+
+def count_holders(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """How many of all documents hold each hashed term. Every task yields one vector of counts."""
+    index = per_worker(docs.sparkSession, pd.Index, terms)
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        places = map(index().get_indexer, _sliced_terms(batch["text"]))
+        return sum(np.bincount(found[found >= 0], minlength=len(index())) for found in places)
+
+    return sum_batches(docs.select(whole_text().alias("text")), count)
+
+
+def _telling_terms(docs: DataFrame, toxic: DataFrame, prior: float, max_terms: int) -> np.ndarray:
+    """The terms of the ``toxic`` examples whose holders in the whole corpus are mostly toxic."""
+    terms, seen = _common_terms(toxic, max_terms)
+    if not len(terms):
+        return terms
+    expected = toxic.count() / docs.count() * (count_holders(docs, terms) + 1)
+    evidence = seen * np.log(seen / expected) - seen + expected
+    return terms[(prior * seen >= (1 + prior) / 2 * expected) & (evidence >= LEAST_EVIDENCE)]
 
 
 def fit_toxicity(
-    docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training(), max_terms: int = 20_000
+    docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training(), max_terms: int = 100_000
 ) -> ToxicityModel:
     """Learn from the documents that ``confirmed`` names by ``doc_id``, with all ``docs`` as unlabelled text.
 
     ``prior`` is the toxic share of the corpus. The fit sees at most ``training.max_examples`` documents
-    of each kind and keeps at most ``max_terms`` terms. With no confirmed example every text scores ``prior``.
+    of each kind. It chooses among the ``max_terms`` most common terms of the confirmed ones, by their counts
+    in all ``docs``. With no confirmed example every text scores ``prior``.
     """
     with short_lived_shuffles(docs.sparkSession):
         examples = materialize(draw_examples(docs, confirmed, training))
-        n_positive, n_unlabelled = examples.agg(F.count_if("positive"), F.count_if("unlabelled")).first()
-        terms = _telling_terms(examples, n_positive / n_unlabelled, prior, max_terms) if n_positive else []
-    model = ToxicityModel.untrained(np.asarray(terms, np.int64), prior)
+        terms = _telling_terms(docs, examples.where("positive").select("text"), prior, max_terms)
+    model = ToxicityModel.untrained(terms, prior)
     if len(terms):
         described = examples.withColumn("terms", map_slices(F.col("text"), model.describe, "array<int>"))
         sample = described.drop("text").toArrow().sort_by("doc_id")
