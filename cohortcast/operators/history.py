@@ -182,16 +182,23 @@ def history_feature_names(measures: Sequence[str] = ANSWER_MEASURES) -> list[str
 
 
 def entity_histories(
-    invites: DataFrame, answers: DataFrame, timeline: Timeline, measures: Sequence[str] = ANSWER_MEASURES
+    targets: DataFrame,
+    invites: DataFrame,
+    answers: DataFrame,
+    timeline: Timeline,
+    measures: Sequence[str] = ANSWER_MEASURES,
 ) -> dict[str, DataFrame]:
     """For ``qid`` and for ``uid``, a table with all that history says, unique on ``split`` and that key.
 
-    Each log is scanned and aggregated once for both splits and both keys.
+    Each log is scanned and aggregated once for both splits and both keys. Only the questions and
+    members that a split's ``targets`` name are kept.
     """
     keys = ["split", "side", "entity_id"]
     past_invites = once_per_side(_once_per_split(invites, timeline.invite_history, "day"))
     past_answers = once_per_side(_once_per_split(answers, timeline.answer_history, "a_day"))
-    both = materialize(label_stats(past_invites, keys).join(answer_stats(past_answers, keys, measures), keys, "full"))
+    named = once_per_side(targets.select("split", *SIDES.values())).select(*keys).distinct()
+    with_labels = named.join(label_stats(past_invites, keys), keys, "left")
+    both = materialize(with_labels.join(answer_stats(past_answers, keys, measures), keys, "left"))
     stats = both.columns[len(keys) :]
     return {
         key: unstack(both, side, "side").toDF("split", key, *[FEATURE_PREFIXES[key] + name for name in stats])
@@ -207,7 +214,7 @@ def with_history(
     measures: Sequence[str] = ANSWER_MEASURES,
 ) -> DataFrame:
     """Add the history of each target's question and member in two joins. No history gives nulls."""
-    histories = entity_histories(invites, answers, timeline, measures)
+    histories = entity_histories(targets, invites, answers, timeline, measures)
     return attach_all(targets, *[(table, ["split", key]) for key, table in histories.items()])
 
 

@@ -194,22 +194,19 @@ def build_history_matrix(spark: SparkSession, input_dir: str, recipe: HistoryRec
     (per_question, per_member), histories, topics = together(
         spark,
         lambda: _count_encoded_entities(targets, attributes, recipe.counted_attributes, code_all_members=True),
-        lambda: history.entity_histories(invites, read_answers(spark, input_dir), timeline, recipe.measures),
+        lambda: history.entity_histories(targets, invites, read_answers(spark, input_dir), timeline, recipe.measures),
         lambda: features.describe_members(members, attributes=()) if recipe.member_topics else None,
     )
     if recipe.member_topics:
         per_member = per_member.join(topics.select("uid", *features.MEMBER_TOPIC_FEATURES), "uid")
 
     # All that is known about an entity is gathered first, so the targets are joined once per key.
-    lookups = []
-    for key, entities in {"qid": per_question, "uid": per_member}.items():
-        per_split = entities.withColumn("split", F.explode(F.lit(list(timeline.cutoffs))))
-        lookups.append((per_split.join(histories[key], ["split", key], "full"), ["split", key]))
+    entities = {"qid": per_question, "uid": per_member}
+    lookups = [(histories[key].join(table, key, "left"), ["split", key]) for key, table in entities.items()]
     if recipe.topic_overlap:
         pairs = features.describe_pairs(targets, members, read_decoded(spark, input_dir, "questions"))
-        lookups.insert(0, (pairs, ["uid", "qid"]))
-    stored = in_parallel(spark, lambda lookup: (materialize(lookup[0]), lookup[1]), lookups)
-    return attach_all(targets, *stored).selectExpr(*INVITATION_COLUMNS, *recipe.features)
+        lookups.insert(0, (materialize(pairs), ["uid", "qid"]))
+    return attach_all(targets, *lookups).selectExpr(*INVITATION_COLUMNS, *recipe.features)
 
 
 def history_model_matrix(spark: SparkSession, input_dir: str, timeline: Timeline = Timeline()) -> DataFrame:
