@@ -1,4 +1,8 @@
-"""Jobs on the history of questions and members: what it holds and how well it predicts."""
+"""Jobs on the history of questions and members: what it holds and how well it predicts.
+
+Their input folder may also be the output folder of ``decode_source_files``. They then decode nothing, and
+read only the days that they need.
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import product
@@ -6,12 +10,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.operators import decoding, history, metrics
+from cohortcast.operators import history, metrics
 from cohortcast.operators.history import Timeline, on_days
 from cohortcast.operators.joins import attach_all, union_all
 from cohortcast.plans.ingest import read_decoded
 from cohortcast.runtime import local_frame, materialize
-from cohortcast.sources.tables import read_table
 from cohortcast.sources.workspace import Workspace
 
 MEMBER_STATS = "member_answer_stats"
@@ -20,7 +23,7 @@ DAILY_SUBTOTALS = "member_answer_days"
 
 def read_answers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The answers to known questions, with both times and the delay between them."""
-    asked = decoding.question_times(read_table(spark, input_dir, "questions"))
+    asked = read_decoded(spark, input_dir, "questions").select("qid", "q_day", "q_hour")
     return history.with_question_times(read_decoded(spark, input_dir, "answers"), asked)
 
 

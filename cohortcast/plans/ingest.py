@@ -10,10 +10,10 @@ from cohortcast.functions.members import top_interest
 from cohortcast.operators import decoding
 from cohortcast.operators.joins import latest_per_key, stack, union_all, upsert
 from cohortcast.operators.profiling import narrow_integers, require_row_count
-from cohortcast.runtime import in_parallel, materialize, spread
+from cohortcast.runtime import in_parallel, local_frame, materialize, spread
 from cohortcast.sources import delivery
-from cohortcast.sources.schemas import ANSWER_LISTS, QUESTION_LISTS
-from cohortcast.sources.tables import count_source_rows, read_table
+from cohortcast.sources.schemas import ANSWER_LISTS, QUESTION_LISTS, SCHEMAS
+from cohortcast.sources.tables import count_source_rows, has_source, read_table
 from cohortcast.sources.workspace import Workspace
 
 INVITATION_TABLES = {"train": "invites", "test": "invites_eval", "test2": "invites_eval2"}
@@ -26,15 +26,25 @@ DECODED_COLUMNS = {
     "members": ("follow_topic", "inter_topic"),
     "token_vectors": ("embed",),
 }
+DAY_OF_LOG = {"invites": "day", "answers": "a_day"}
 
 
 def read_decoded(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """A source table with its coded columns decoded on the fly."""
-    return decoding.DECODERS[table](read_table(spark, input_dir, table))
+    """A source table with its coded columns decoded: on the fly, unless the folder holds only its stored form."""
+    stored, name, decode = Workspace(spark, input_dir), f"decoded/{table}", decoding.DECODERS[table]
+    if has_source(spark, input_dir, table) or not stored.has(name):
+        return decode(read_table(spark, input_dir, table))
+    declared = decode(local_frame(spark, [], SCHEMAS[table])).dtypes
+    return stored.read(name).select(*[F.col(column).cast(kind) for column, kind in declared])
 
 
-def stage_decoded(workspace: Workspace, input_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:
-    """The stored decoded tables. Missing ones are made first, narrowed and checked for lost rows."""
+def stage_decoded(
+    workspace: Workspace, input_dir: str, tables: Sequence[str], by_day: bool = False
+) -> dict[str, DataFrame]:
+    """The stored decoded tables. Missing ones are made first, narrowed and checked for lost rows.
+
+    With ``by_day`` the logs get a folder per day, so that a filter on days skips the others.
+    """
     spark = workspace.spark
 
     def stage(table: str) -> DataFrame:
@@ -42,7 +52,9 @@ def stage_decoded(workspace: Workspace, input_dir: str, tables: Sequence[str]) -
         if workspace.has(name):
             return workspace.read(name)
         narrowed = narrow_integers(read_decoded(spark, input_dir, table))
-        return workspace.write(name, narrowed, expected_rows=count_source_rows(spark, input_dir, table))
+        if day := DAY_OF_LOG.get(table) if by_day else None:
+            narrowed = narrowed.hint("rebalance", day)
+        return workspace.write(name, narrowed, count_source_rows(spark, input_dir, table), partition_by=day)
 
     return dict(zip(tables, in_parallel(spark, stage, tables)))
 
@@ -61,11 +73,11 @@ def _decoding_summary(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def decode_source_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every source as a decoded, typed table and summarise each decoded column.
+    """Store every source as a decoded, typed table, the logs by day, and summarise each decoded column.
 
     ``total`` is the sum of a day or hour column, and otherwise the number of elements.
     """
-    stored = stage_decoded(Workspace(spark, output_dir), input_dir, list(DECODED_COLUMNS))
+    stored = stage_decoded(Workspace(spark, output_dir), input_dir, list(DECODED_COLUMNS), by_day=True)
     return stack({table: _decoding_summary(df, DECODED_COLUMNS[table]) for table, df in stored.items()}, "table_name")
 
 

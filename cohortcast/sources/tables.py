@@ -15,6 +15,11 @@ def _text_path(spark: SparkSession, input_dir: str, table: str) -> str | None:
     return path if path_exists(spark, path) else None
 
 
+def has_source(spark: SparkSession, input_dir: str, table: str) -> bool:
+    """Whether the folder holds the table in either format."""
+    return any(path_exists(spark, f"{input_dir}/{table}.{ending}") for ending in ("parquet", "tsv"))
+
+
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read ``<table>.tsv`` if the folder has it, otherwise ``<table>.parquet``."""
     schema = SCHEMAS[table]

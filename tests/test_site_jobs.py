@@ -1,5 +1,7 @@
 """The jobs on the site's tables agree with independent SQL, on tables full of awkward rows."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -74,6 +76,17 @@ def test_history_reads_no_texts_and_runs_no_python(spark, small_dir, capsys):
         assert unwanted not in plan
 
 
+def test_history_of_stored_tables_is_the_same_and_reads_only_its_days(spark, awkward_dir, tmp_path, capsys):
+    ingest.decode_source_files(spark, awkward_dir, tmp_path)
+    stats = history.answer_history_stats(spark, str(tmp_path))
+    assert_matches_sql(stats, history_sql.ANSWER_HISTORY_STATS, awkward_dir)
+    assert stats.dtypes == history.answer_history_stats(spark, awkward_dir).dtypes
+    assert_matches_sql(history.history_features(spark, str(tmp_path)), history_sql.HISTORY_FEATURES, awkward_dir)
+    stats.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "regexp" not in plan and re.search(r"PartitionFilters: .*a_day.* IN", plan)
+
+
 def test_only_frequent_keys_count_as_hot(spark, as_if_large):
     assert hot_keys(spark.range(50_000), "id") == []
     assert len(hot_keys(spark.range(50_000).selectExpr("IF(id % 3 = 0, 0, id) AS id"), "id")) == 1
