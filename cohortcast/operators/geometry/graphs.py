@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.operators.geometry.matrices import arrow_table
 from cohortcast.operators.joins import attach, attach_all, union_all
-from cohortcast.runtime import materialize
+from cohortcast.runtime import materialize, release
 
 FINISH_EDGES = 100_000
 EDGES_HELD = 1_000_000
@@ -89,6 +89,7 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     leaders = materialize(around.groupBy("id").agg(F.expr(f"min_by(other, xxhash64({depth}, other)) AS leader")))
     merged = _components(_contract(stars, leaders).distinct(), depth + 1).toDF("leader", "root")
     grouped = materialize(attach(leaders, merged, "leader").selectExpr("id", "coalesce(root, leader) AS root"))
+    release(stars, leaders)
     names = grouped.groupBy("root").agg(F.min("id").alias("component"))
     return attach(grouped, names, "root", "inner").select("id", "component")
 
@@ -102,13 +103,15 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     """The edges of a forest of least total ``distance`` that connects what ``edges`` connect."""
     columns = ["left_id", "right_id", "distance"]
     by_length = "distance, left_id, right_id"
-    pending, chosen = edges.selectExpr("left_id AS a", "right_id AS b", *columns), []
+    pending, chosen, outdated = edges.selectExpr("left_id AS a", "right_id AS b", *columns), [], []
     while True:
         pending = materialize(_shrink_in_tasks(pending, _forest))
+        release(*outdated)
         if pending.count() <= FINISH_EDGES:
             return union_all([*chosen, _shrink_in_tasks(pending.coalesce(1), _forest)]).select(*columns)
         at_each_end = pending.withColumn("vertex", F.explode(F.array("a", "b")))
         shortest = at_each_end.groupBy("vertex").agg(F.expr(f"min(struct({by_length}, a, b)) AS edge"))
         chosen.append(materialize(shortest.select("edge.*").distinct()))
-        merged = _contract(pending, materialize(_components(chosen[-1].select("a", "b"), depth=0)))
+        leaders = materialize(_components(chosen[-1].select("a", "b"), depth=0))
+        merged, outdated = _contract(pending, leaders), [pending, leaders]
         pending = merged.groupBy("a", "b").agg(F.expr(f"min(struct({by_length})) AS edge")).select("a", "b", "edge.*")
