@@ -192,7 +192,7 @@ def digits_mean_shift(
 ) -> DataFrame:
     """Map the images to the plane with t-SNE and cluster them around its density modes."""
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_modes(workspace, map_to_plane(images), quantile_percent))
+    return store_and_score(workspace, _by_modes(workspace, map_to_plane(workspace, images), quantile_percent))
 
 
 def _by_spectrum(embedded: DataFrame, k: int = N_DIGITS) -> DataFrame:
@@ -348,7 +348,7 @@ def digits_clusterer_comparison(
     clusterers = {
         "kmeans": Clusterer(lambda: materialize(scaling.standardize(images)), by_kmeans),
         "affinity": Clusterer(lambda: _principal(images, 10), lambda points, _: _by_exemplars(workspace, points)),
-        "mean_shift": Clusterer(lambda: map_to_plane(images), lambda plane, _: _by_modes(workspace, plane)),
+        "mean_shift": Clusterer(lambda: map_to_plane(workspace, images), lambda plane, _: _by_modes(workspace, plane)),
         "spectral": Clusterer(lambda: embed_by_neighbours(workspace, images, 10), lambda axes, _: _by_spectrum(axes)),
         "agglomerative": Clusterer(lambda: _doubled_in_plane(workspace, images), partial(_by_merging, workspace)),
         "dbscan": Clusterer(lambda: _principal(images, 2), lambda plane, _: _by_density(plane)),

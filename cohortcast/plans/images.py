@@ -127,15 +127,18 @@ def spectral_embedding(
     return embedded.selectExpr(*IMAGE, "features AS coords")
 
 
-def map_to_plane(images: DataFrame, perplexity: float = 30.0) -> DataFrame:
+def map_to_plane(workspace: Workspace, images: DataFrame, perplexity: float = 30.0) -> DataFrame:
     """The images in the t-SNE map of their standardised pixels."""
     standardized = materialize(scaling.standardize(images))
-    return with_embedding(standardized, tsne(standardized, perplexity))
+    return with_embedding(standardized, tsne(standardized, perplexity, report=workspace.report))
 
 
-def tsne_embedding(spark: SparkSession, input_dir: str, perplexity: float = 30.0) -> DataFrame:
+def tsne_embedding(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, perplexity: float = 30.0
+) -> DataFrame:
     """All images mapped to the plane by t-SNE, so that similar ones land together."""
-    return map_to_plane(read_image_points(spark, input_dir), perplexity).selectExpr(*IMAGE, *PLANE)
+    mapped = map_to_plane(Workspace(spark, output_dir), read_image_points(spark, input_dir), perplexity)
+    return mapped.selectExpr(*IMAGE, *PLANE)
 
 
 def radius_pairs(spark: SparkSession, input_dir: str, radius: float = 0.4, dimensions: int = 10) -> DataFrame:
