@@ -52,6 +52,11 @@ class Cells(NamedTuple):
     pieces: np.ndarray
     pivots: np.ndarray
 
+    def holding(self, block: str) -> int:
+        """The position of the cell that a block lies in, at whatever depth."""
+        number = block.removeprefix(f"{self.region}/").partition("#")[0].partition("/")[0]
+        return int(np.searchsorted(self.numbers, int(number)))
+
 
 _MEASURES = ("_cell", "_size", "_radius", "_divided", "_pieces")
 
@@ -78,6 +83,14 @@ class Partition:
         return self.points.repartition(self.tasks, "block").groupBy("block")
 
 
+def centred_pivots(sample: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Move pivots towards the middle of their cells by two rounds of k-means on a sample."""
+    for _ in range(2):
+        _, cell, sizes = np.unique(nearest(sample, pivots), return_inverse=True, return_counts=True)
+        pivots = np.unique(group_sums(cell, sample, len(sizes)) / sizes[:, None], axis=0)
+    return pivots
+
+
 @dataclass(frozen=True)
 class _Rules:
     cell_rows: int
@@ -93,10 +106,7 @@ class _Rules:
     def choose_pivots(self, shuffled: np.ndarray, region_size: int) -> np.ndarray:
         sample = shuffled[: self.sample_for(region_size)]
         pivots = np.unique(sample[: self.pivots_for(region_size)], axis=0)
-        for _ in range(2 if self.centred else 0):
-            _, cell, sizes = np.unique(nearest(sample, pivots), return_inverse=True, return_counts=True)
-            pivots = np.unique(group_sums(cell, sample, len(sizes)) / sizes[:, None], axis=0)
-        return pivots
+        return centred_pivots(sample, pivots) if self.centred else pivots
 
     def locate(self, vectors: np.ndarray, pivots: np.ndarray) -> dict[str, np.ndarray]:
         """Each vector's cell, its distance from the pivot and, if wanted, from the nearest wall."""

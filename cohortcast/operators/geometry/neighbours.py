@@ -153,7 +153,7 @@ def _nearest_lists(points: DataFrame, count: int, k: int, slack: float) -> DataF
 
     # An exact search visits many cells, so it shuffles less with few large ones.
     cell_rows = max(CELL_ROWS, 5 * k, min(4 * math.isqrt(count), 8 * CELL_ROWS) if slack == 1 else 0)
-    packed = pack_points(points, count, cell_rows, centred=True)
+    packed = pack_points(points, count, cell_rows, centred=True, outlined=slack == 1)
     found = meet(packed, packed, _neighbour_search(k, slack), candidates, "home string, found binary")
     return found.repartition(packed.partition.tasks, "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
 

@@ -2,9 +2,10 @@
 
 Blocks of points descend through another table's cells. A point enters only those whose wall and
 bounding ball both lie within its reach (Lu et al., 2012), and what arrives at a block is joined to
-it by name.
+it by name. A block that draws more than one task's share of the visitors is copied to several tasks.
 """
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortcast.operators.geometry.cells import Cells, Partition, partition_points, read_cells
 from cohortcast.operators.geometry.matrices import (
@@ -23,8 +25,9 @@ from cohortcast.operators.geometry.matrices import (
     squared_lengths,
     to_matrix,
 )
+from cohortcast.operators.geometry.outlines import Outlines
 from cohortcast.operators.joins import union_all
-from cohortcast.runtime import materialize
+from cohortcast.runtime import local_frame, materialize
 
 ROUNDING = 1e-12
 PARCELS_PER_BATCH = 32
@@ -43,10 +46,11 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class PackedPoints:
-    """A stored table with one row per block, and the partition that made the blocks."""
+    """A stored table with one row per block, the partition that made the blocks, and any outlines of its top cells."""
 
     blocks: DataFrame
     partition: Partition
+    outlines: Outlines | None = None
 
 
 @dataclass(frozen=True)
@@ -66,16 +70,21 @@ class Search:
     shortfall: float = 1.0
 
 
-def pack_points(points: DataFrame, count: int, cell_rows: int, centred: bool = False) -> PackedPoints:
-    """Partition ``count`` points, at least one, and store them as one row per block."""
+def pack_points(
+    points: DataFrame, count: int, cell_rows: int, centred: bool = False, outlined: bool = False
+) -> PackedPoints:
+    """Partition ``count`` points, at least one, and store them as one row per block.
+
+    Having them ``outlined`` takes another pass, and in many dimensions spares most visits.
+    """
 
     def pack(members: pa.Table) -> pa.Table:
         ids, vectors = members["id"].to_numpy(), to_matrix(members["features"])
         return arrow_table(block=[members["block"][0].as_py()], ids=[ids.tobytes()], vectors=[vectors.tobytes()])
 
     partition = partition_points(points.select("id", "features"), count, cell_rows, centred=centred)
-    blocks = partition.by_block().applyInArrow(pack, "block string, ids binary, vectors binary")
-    return PackedPoints(materialize(blocks), partition)
+    blocks = materialize(partition.by_block().applyInArrow(pack, "block string, ids binary, vectors binary"))
+    return PackedPoints(blocks, partition, Outlines.measure(points, count, blocks, partition.top) if outlined else None)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -114,12 +123,14 @@ def _addresses(cells: Cells, cell: int, sender: str, unordered: bool) -> list[st
     return [block for block in blocks if not unordered or block >= sender]
 
 
-def _router(search: Search, cells: Cells) -> Callable[[Block], Iterator[dict]]:
+def _router(search: Search, cells: Cells, outlines: Outlines | None = None) -> Callable[[Block], Iterator[dict]]:
     """A function that splits visitors into parcels for the blocks and regions among ``cells``."""
     bound = search.bound_in(cells) if search.bound_in else lambda _: np.inf
 
     def route(visitors: Block) -> Iterator[dict]:
         to_pivots, to_points = _distances_to_cells(visitors.vectors, cells)
+        if outlines:
+            to_points = np.maximum(to_points, outlines.least_distances(visitors.vectors))
         going = to_points <= np.minimum(visitors.reach[:, None] / search.shortfall, bound(to_pivots)) * (1 + ROUNDING)
         contents = {"visitor_ids": visitors.ids, "visitor_vectors": visitors.vectors, "reach": visitors.reach}
         for cell in np.flatnonzero(going.any(axis=0)):
@@ -134,6 +145,24 @@ def _in_batches(parcels: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     return (pa.RecordBatch.from_pylist(list(some)) for some in batched(parcels, PARCELS_PER_BATCH))
 
 
+def _lanes(parcels: DataFrame, tasks: int) -> DataFrame:
+    """The blocks with more than a task's share of all visitors, fewer than ``tasks``, and the ``lanes`` each needs."""
+    loads = parcels.rollup("block").agg(F.sum(F.length("visitor_ids")).alias("load"))
+    heaviest = dict(loads.orderBy(F.desc("load")).limit(tasks + 1).collect())
+    total = heaviest.pop(None, 0)
+    popular = [(block, math.ceil(load * tasks / total)) for block, load in heaviest.items() if load * tasks > total]
+    return F.broadcast(local_frame(parcels.sparkSession, popular, "block string, lanes int"))
+
+
+def _deliver(parcels: DataFrame, addressees: DataFrame, tasks: int) -> DataFrame:
+    """Join stored parcels to the rows that they are addressed to, dealing those of a popular one by sender."""
+    lanes, count = _lanes(parcels, tasks), F.coalesce("lanes", F.lit(1))
+    dealt = parcels.join(lanes, "block", "left").withColumn("lane", F.pmod(F.hash("home"), count))
+    copied = addressees.join(lanes, "block", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt, copied = (side.drop("lanes").repartition(tasks, "block", "lane") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), ["block", "lane"])
+
+
 def meet(
     travellers: PackedPoints,
     residents: PackedPoints,
@@ -143,9 +172,10 @@ def meet(
 ) -> DataFrame:
     """Send points to every resident block within their reach, and ``compare(visitors, hosts)`` there."""
     top, tasks = residents.partition.top, max(travellers.partition.tasks, residents.partition.tasks)
+    outlines = residents.outlines
 
     def depart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        route = _router(search, top)
+        route = _router(search, top, outlines)
         for block in map(_hosts, _rows(batches)):
             reach = np.full(len(block.ids), search.reach(block) if search.reach else np.inf, dtype=float)
             yield from _in_batches(route(block._replace(reach=reach)))
@@ -162,12 +192,8 @@ def meet(
     def arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return filter(len, (compare(_visitors(row), _hosts(row)) for row in _rows(batches)))
 
-    def deliver(parcels: DataFrame, addressees: DataFrame) -> DataFrame:
-        return parcels.repartition(tasks, "block").join(addressees.repartition(tasks, "block").hint("merge"), "block")
-
-    on_the_way, arrived = travellers.blocks.mapInArrow(depart, _PARCEL), []
+    stages = [materialize(travellers.blocks.mapInArrow(depart, _PARCEL))]
     for regions in residents.partition.below:
-        stored = materialize(on_the_way)
-        arrived.append(stored.where("arrived"))
-        on_the_way = deliver(stored.where("NOT arrived"), regions).mapInArrow(descend, _PARCEL)
-    return deliver(union_all([*arrived, on_the_way]), residents.blocks).mapInArrow(arrive, schema)
+        entering = _deliver(stages[-1].where("NOT arrived"), regions, tasks)
+        stages.append(materialize(entering.mapInArrow(descend, _PARCEL)))
+    return _deliver(union_all(stages).where("arrived"), residents.blocks, tasks).mapInArrow(arrive, schema)

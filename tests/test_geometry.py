@@ -7,7 +7,7 @@ from cohortcast.operators.clustering import affinity, agglomerative, kmeans, mea
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.embedding import spectral, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
-from cohortcast.operators.geometry import cells, graphs, matrices, neighbours
+from cohortcast.operators.geometry import cells, graphs, matrices, neighbours, visits
 from cohortcast.runtime import local_frame, materialize
 from tests import clusterings, exact
 
@@ -62,6 +62,38 @@ def test_nearest_neighbours_break_ties_by_id(points, vectors, nested_cells):
     np.testing.assert_allclose(clusterings.matrix(found.distances) ** 2, np.take_along_axis(squared, expected, axis=1))
 
 
+@pytest.fixture(scope="module")
+def cell_distances(spark):
+    """For forty blobs in 32 dimensions: each point's reach, its distance to each cell, and two bounds on that."""
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(1.5 * rng.standard_normal((40, 32)), 40, axis=0) + rng.standard_normal((1600, 32))
+    packed = visits.pack_points(as_points(spark, vectors), len(vectors), 160, centred=True, outlined=True)
+    top, distances = packed.partition.top, np.sqrt(exact.squared(vectors, vectors))
+    cell_of = packed.partition.points.toPandas().sort_values("id").block.map(top.holding).to_numpy()
+    true = np.column_stack([distances[:, cell_of == cell].min(axis=1) for cell in range(len(top.numbers))])
+    by_outline, by_wall = packed.outlines.least_distances(vectors), visits._distances_to_cells(vectors, top)[1]
+    return np.partition(distances, 10)[:, [10]], true, by_outline, by_wall
+
+
+def test_outlines_never_overstate_a_distance_and_mostly_beat_walls(cell_distances):
+    _, true, by_outline, by_wall = cell_distances
+    assert (by_outline <= true).all() and np.median(by_outline - by_wall) > 0
+
+
+@pytest.mark.xfail(reason="outlines spare only 30% of the visits among blobs this close", raises=AssertionError)
+def test_outlines_spare_two_visits_in_five(cell_distances):
+    reach, _, by_outline, by_wall = cell_distances
+    assert np.sum(np.maximum(by_outline, by_wall) <= reach) < 0.6 * np.sum(by_wall <= reach)
+
+
+def test_the_visitors_of_a_popular_block_are_dealt_over_lanes(spark):
+    addresses = ["IF(id % 3 = 0, 'popular', string(id % 50)) AS block", "string(id) AS home", "X'00' AS visitor_ids"]
+    parcels = spark.range(900).selectExpr(*addresses)
+    delivered = visits._deliver(parcels, parcels.select("block").distinct(), tasks=18).toPandas()
+    assert sorted(delivered.home.astype(int)) == list(range(900))
+    assert delivered.groupby(["block", "lane"]).size().max() < 75
+
+
 def test_few_points_get_all_others_as_neighbours(spark):
     found = neighbours.knn_join(as_points(spark, [[0], [3], [3]]), 10, slack=2.5).collect()
     assert sorted(found) == [(0, 1, 1, 3), (0, 2, 2, 3), (1, 1, 2, 0), (1, 2, 0, 3), (2, 1, 1, 0), (2, 2, 0, 3)]
@@ -111,6 +143,14 @@ def test_map_with_hubs_split_over_tiles(spark, blobs_and_copies, monkeypatch):
     assert exact.trustworthiness(blobs_and_copies[:420], places[:420]) >= 0.93
 
 
+@pytest.mark.parametrize("max_sweeps, converged", [(2, False), (33, True)])
+def test_a_map_reports_whether_it_came_to_rest(spark, blobs_and_copies, max_sweeps, converged):
+    reports, descent = {}, tsne.Descent(max_sweeps=max_sweeps)
+    tsne.tsne(as_points(spark, blobs_and_copies), descent=descent, report=reports.__setitem__)
+    assert reports["tsne"]["converged"] == (reports["tsne"]["sweeps"] < max_sweeps) == converged
+    assert reports["tsne"]["mesh_spacing"] <= descent.spacing
+
+
 def test_components_by_contraction(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(graphs, "FINISH_EDGES", 40)
     path = np.random.default_rng(0).permutation(np.arange(-50, 250)).tolist()
