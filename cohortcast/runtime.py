@@ -4,6 +4,7 @@ import logging
 import math
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -89,6 +90,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _open_steps() -> list[list[DataFrame]]:
+    """The scratch tables of each step that this thread is in, the innermost last."""
+    # A thread-local global would keep Spark from pickling the classes whose methods store tables.
+    return vars(threading.current_thread()).setdefault("_cohortcast_steps", [])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder and read it back.
 
@@ -102,9 +109,26 @@ def materialize(df: DataFrame) -> DataFrame:
     file_system.deleteOnExit(located)
     table = spark.read.schema(df.schema).parquet(folder)
     table._scratch_folder = folder
+    if steps := _open_steps():
+        steps[-1].append(table)
     return table
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Store the result of ``step(*arguments)``, and free the scratch tables that its thread made on the way.
+
+    A loop of such steps holds one step's intermediate tables at a time, however deep down they were made.
+    """
+    _open_steps().append([])
+    try:
+        plan = step(*arguments)
+    finally:
+        intermediate = _open_steps().pop()
+    result = materialize(plan)
+    release(*intermediate)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that :func:`materialize` returned and nothing will read again; any other is left alone."""
     for table in tables:
