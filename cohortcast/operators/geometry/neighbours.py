@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.operators.geometry.cells import Cells
@@ -30,6 +30,7 @@ LIST_SCHEMA = "id bigint, neighbours array<bigint>, distances array<double>"
 
 CELL_ROWS = 256
 BROADCAST_TARGETS = 20_000
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 _CANDIDATE = np.dtype([("id", np.int64), ("neighbour", np.int64), ("squared", np.float64)])
 _CANDIDATES_HELD = 1 << 20
@@ -158,6 +159,24 @@ def _nearest_lists(points: DataFrame, count: int, k: int, slack: float) -> DataF
     return found.repartition(packed.partition.tasks, "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
 
 
+def _first_copies(points: DataFrame, most: int) -> DataFrame:
+    """The ``most`` lowest ids of each group of equal points, numbered from 1 as ``copy``.
+
+    No task receives a whole group. Spark thins groups out before the shuffle, but only for limits
+    up to a threshold; for a higher one they are first thinned in salted parts.
+    """
+
+    def thinned(rows: DataFrame, *salt: Column) -> DataFrame:
+        # Leading with a hash spares the sort from comparing whole vectors.
+        group = Window.partitionBy(F.xxhash64("features"), *salt, "features").orderBy("id")
+        return rows.withColumn("copy", F.row_number().over(group)).where(F.col("copy") <= most)
+
+    settings = points.sparkSession.conf
+    if most > int(settings.get(GROUP_LIMIT_SETTING)):
+        points = thinned(points, F.xxhash64("id") % int(settings.get("spark.sql.shuffle.partitions")))
+    return thinned(points)
+
+
 def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     """Each point's ``k`` nearest other ``neighbours`` and their ``distances``, ties to the lower id.
 
@@ -168,9 +187,7 @@ def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     searched, and the other copies are given the first ``k`` of them.
     """
     points = points.select("id", "features")
-    # Leading with a hash spares the sort from comparing whole vectors.
-    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("id"))
-    searched = materialize(points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1))
+    searched = materialize(_first_copies(points, k + 1))
     count, most_copies = searched.selectExpr("count(*)", "max(copy)").first()
     if not count:
         return local_frame(points.sparkSession, [], LIST_SCHEMA)

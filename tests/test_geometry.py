@@ -94,6 +94,14 @@ def test_the_visitors_of_a_popular_block_are_dealt_over_lanes(spark):
     assert delivered.groupby(["block", "lane"]).size().max() < 75
 
 
+@pytest.mark.parametrize("most, thinning", [(1000, "1000, Partial"), (1001, "xxhash64(id")])
+def test_equal_points_are_thinned_before_they_meet_in_one_task(spark, capsys, most, thinning):
+    first = neighbours._first_copies(spark.range(4500).selectExpr("id", "array(double(id % 3)) AS features"), most)
+    assert sorted((row.id, row["copy"]) for row in first.collect()) == [(n, n // 3 + 1) for n in range(3 * most)]
+    first.explain()
+    assert thinning in capsys.readouterr().out
+
+
 def test_few_points_get_all_others_as_neighbours(spark):
     found = neighbours.knn_join(as_points(spark, [[0], [3], [3]]), 10, slack=2.5).collect()
     assert sorted(found) == [(0, 1, 1, 3), (0, 2, 2, 3), (1, 1, 2, 0), (1, 2, 0, 3), (2, 1, 1, 0), (2, 2, 0, 3)]
