@@ -16,7 +16,7 @@ from cohortcast.operators.clustering import kmeans, mixtures
 from cohortcast.operators.clustering.agglomerative import LINKAGES, agglomerate, single_linkage_edges
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.clustering.mean_shift import estimate_bandwidths, mean_shift
-from cohortcast.operators.clustering.spectral import spectral_clusters
+from cohortcast.operators.clustering.spectral import LANDMARKS, spectral_clusters
 from cohortcast.operators.embedding import pca
 from cohortcast.operators.embedding.spectral import spectral_embedding
 from cohortcast.operators.geometry.centres import (
@@ -195,16 +195,19 @@ def digits_mean_shift(
     return store_and_score(workspace, _by_modes(workspace, map_to_plane(workspace, images), quantile_percent))
 
 
-def _by_spectrum(embedded: DataFrame, k: int = N_DIGITS) -> DataFrame:
-    return spectral_clusters(embedded, k).selectExpr(*IMAGE, "features AS coords", "cluster")
+def _by_spectrum(embedded: DataFrame, k: int = N_DIGITS, landmarks: int = LANDMARKS) -> DataFrame:
+    return spectral_clusters(embedded, k, landmarks=landmarks).selectExpr(*IMAGE, "features AS coords", "cluster")
 
 
 def digits_spectral_clustering(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS, landmarks: int = LANDMARKS
 ) -> DataFrame:
-    """Embed the images through their neighbour graph, then cut them up by spectral clustering."""
+    """Embed the images through their neighbour graph, then cut them up by spectral clustering.
+
+    Affinities are factored through about ``landmarks`` points; more are closer to exact, and slower.
+    """
     workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_spectrum(embed_by_neighbours(workspace, images, 10), k))
+    return store_and_score(workspace, _by_spectrum(embed_by_neighbours(workspace, images, 10), k, landmarks))
 
 
 def _by_merging(workspace: Workspace, plane: DataFrame, linkages: Sequence[str], k: int = N_DIGITS) -> DataFrame:
