@@ -1,9 +1,15 @@
 """Column expressions and small steps that the corpus operators share."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast.runtime import materialize, release
+
 DIGEST_BYTES = 16
+ROW_BYTES = 32
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -54,3 +60,22 @@ def bounded_sample(rows: DataFrame, key: str, most: int, seed: int = 0) -> DataF
     # Only the rows that can be among the lowest go on to the final selection.
     share = (2 * most + 100) / max(rows.count(), 1)
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(most)
+
+
+def item_blocks(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
+    """All rows of ``item_id`` and ``text`` as blocks that are small enough to broadcast, one at a time.
+
+    Each block is measured before it is collected, and halved while it exceeds ``max_bytes``; only a single row
+    can be larger. An empty table is one empty block.
+    """
+    rows = items.select("item_id", whole_text().alias("text"), F.monotonically_increasing_id().alias("n"))
+    numbered, waiting = materialize(rows), [F.lit(True)]
+    while waiting:
+        block = numbered.where(waiting.pop())
+        size, first, last = block.selectExpr(f"sum(octet_length(text) + {ROW_BYTES})", "min(n)", "max(n)").first()
+        if first == last or size <= max_bytes:
+            yield block.drop("n").toArrow()
+        else:
+            middle = (first + last) // 2
+            waiting += [F.col("n").between(middle + 1, last), F.col("n").between(first, middle)]
+    release(numbered)

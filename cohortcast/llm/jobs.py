@@ -1,6 +1,6 @@
 """Jobs that apply one operator to a whole table of a folder and report on every row.
 
-The folder holds ``documents.parquet``, and for some jobs ``labels.parquet`` or ``embeddings.parquet``.
+The folder holds ``documents.parquet``, and for some jobs ``labels``, ``benchmark`` or ``embeddings``.
 Results name long texts and token sequences by their digests, so that two runs are cheap to compare.
 """
 
@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.llm import bpe, exact_dedup, licenses, line_dedup, packing, quality, substring_dedup, toxicity
+from cohortcast.llm.decontamination import Limits, find_contamination
+from cohortcast.llm.fill_in_middle import Infilling, fill_in_middle, restore
 from cohortcast.llm.jaccard_join import JaccardJoin
+from cohortcast.llm.lexical_search import Bm25, search
 from cohortcast.llm.license_templates import BASE_PHRASES
 from cohortcast.llm.pu_learning import Training
 from cohortcast.llm.tokens import ID_TYPE, tokenize, tokenizer_file
@@ -126,6 +129,40 @@ def shared_lines(spark: SparkSession, input_dir: str, min_length: int = 10, min_
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _benchmark(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{input_dir}/benchmark.parquet")
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str, limits: Limits = Limits()) -> DataFrame:
+    """Tell how many words of every document lie in passages of benchmark items, and of which items."""
+    return find_contamination(read_documents(spark, input_dir), _benchmark(spark, input_dir), limits).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def ranked_documents(spark: SparkSession, input_dir: str, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
+    """Find the documents that match each benchmark item best by BM25."""
+    return search(read_documents(spark, input_dir), _benchmark(spark, input_dir), k, scoring)
+
+
+def infilling_examples(spark: SparkSession, input_dir: str, infilling: Infilling = Infilling()) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and rebuild its text from the result."""
+    return fill_in_middle(read_documents(spark, input_dir), infilling).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form"), infilling), 256).alias("restored_sha256"),
+    )
+
+
 JOBS = (
     toxicity_scores,
     quality_scores,
@@ -137,4 +174,7 @@ JOBS = (
     embedding_neighbours,
     token_round_trip,
     packed_pieces,
+    benchmark_contamination,
+    ranked_documents,
+    infilling_examples,
 )

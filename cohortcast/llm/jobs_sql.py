@@ -50,3 +50,66 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(pla
 FROM parted LEFT JOIN found USING (doc_id)
 GROUP BY doc_id
 """
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH parted AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark WHERE width > 0),
+windows AS (
+    SELECT item_id, width, unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS run FROM items
+),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parted),
+runs AS (
+    SELECT doc_id, place, word,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+    FROM placed
+),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS hit
+    FROM runs JOIN windows ON word = run[1] AND ahead[:width] = run
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM parted LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id
+"""
+
+RANKED_DOCUMENTS = f"""
+WITH terms AS (SELECT doc_id, unnest({_WORDS}) AS term FROM documents),
+totals AS (SELECT count(DISTINCT doc_id) AS n_documents, count(*) AS n_terms FROM terms),
+norms AS (SELECT doc_id, 25 + 75 * count(*) * n_documents // n_terms AS m FROM terms, totals
+          GROUP BY doc_id, n_documents, n_terms),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+weights AS (SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM postings, totals
+            GROUP BY term, n_documents),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 8 * place + 1, 8))::BIGINT FOR place IN range(4)] AS h
+    FROM documents
+),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || whole[:a] AS p, '<S>' || whole[b + 1:] AS s, '<M>' || whole[a + 1:b] AS m
+    FROM drawn
+)
+SELECT doc_id, n, form, IF(form = 'plain', NULL, a) AS prefix_chars, IF(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

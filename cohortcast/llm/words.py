@@ -1,4 +1,4 @@
-"""Hashed words and word n-grams of many texts at once.
+"""Words, hashed or numbered, and word n-grams of many texts at once.
 
 A word is a run of ASCII letters, ASCII digits and characters beyond ASCII, in lower case.
 """
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortcast.llm.batches import bounds_of, contents, owners, ranges, run_bounds
+from cohortcast.llm.batches import binaries, bounds_of, contents, owners, ranges, run_bounds
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -29,6 +29,26 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class SpelledWords(NamedTuple):
+    """Each word with only A to Z lower-cased, its first byte in its text, and the bounds of each text's words."""
+
+    spellings: pa.Array
+    starts: np.ndarray
+    bounds: np.ndarray
+
+    def numbers(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place in a ``vocabulary``, or -1. Spellings are compared, so no two words are confused."""
+        return pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy()
+
+
+def spell_words(texts: pa.Array) -> SpelledWords:
+    data, text_bounds = contents(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), " ", ""))
+    inside = IN_WORD.take(data)
+    starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+    bounds = np.searchsorted(starts, text_bounds)
+    return SpelledWords(binaries(data[inside], bounds_of(ends - starts)), starts - text_bounds[owners(bounds)], bounds)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
     values = (values ^ (values >> 30)) * MIXERS[0]

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ SYLLABLES = "ka lo mi ren tu sa vé do ni ßa pe gor".split()
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = (
     "key others score ids words lines dropped count ranges result both data page rank text_sha256 length size id "
-    "labels first kept _salt odd.name"
+    "labels first kept _salt odd.name found spans cuts digest form query terms counted item_id original"
 ).split()
 
 
@@ -67,3 +68,14 @@ def id_order(doc_id: int | None) -> tuple:
 
 def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
+
+
+def plain_words(text: str | None) -> list[re.Match]:
+    """The words of a text in UTF-8, with only A to Z in lower case."""
+    return list(re.finditer(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+
+def benchmark(spark: SparkSession, rows: list[tuple], id_type: str = "long") -> DataFrame:
+    """Rows of item id and text as a table that also has columns with clashing names."""
+    table = local_frame(spark, rows, f"item_id {id_type}, text string")
+    return table.withColumns({name: F.lit("extra") for name in ("doc_id", "n", "query", "score")})
