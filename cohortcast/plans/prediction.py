@@ -25,7 +25,14 @@ FOLDS = 5
 FOLD_SEED = 42
 
 MAIN_LEARNER = BoostingSettings(
-    max_trees=3500, learning_rate=0.01, max_depth=6, patience=50, min_rows_per_leaf=10, row_share=0.8, max_bins=425
+    max_trees=3500,
+    learning_rate=0.01,
+    max_depth=6,
+    patience=50,
+    min_rows_per_leaf=10,
+    row_share=0.8,
+    max_bins=425,
+    trees_per_step=10,
 )
 HOLDOUT_LEARNER = replace(MAIN_LEARNER, max_trees=5000)
 COUNT_LEARNER = replace(MAIN_LEARNER, max_trees=2000, patience=10)
@@ -39,11 +46,12 @@ def stratified_folds_shuffled(
     return stratified_folds(read_table(spark, input_dir, "invites").select("row_id", "label"), "row_id", folds, seed)
 
 
-def _fit(labelled: DataFrame, feature_names: Sequence[str], settings: BoostingSettings) -> Training:
+def fit(labelled: DataFrame, feature_names: Sequence[str], settings: BoostingSettings, **options) -> Training:
     """Watch the held-out rows if some are marked, and otherwise the training rows themselves."""
-    if "held_out" not in labelled.columns:
-        return boosting.train(labelled, labelled, feature_names, settings)
-    return boosting.train(labelled.where("NOT held_out"), labelled.where("held_out"), feature_names, settings)
+    rows = watched = labelled
+    if "held_out" in labelled.columns:
+        rows, watched = labelled.where("NOT held_out"), labelled.where("held_out")
+    return boosting.train(rows, watched, feature_names, settings, **options)
 
 
 def train_and_submit(
@@ -63,7 +71,7 @@ def train_and_submit(
     if holdout:
         labelled = stratified_holdout(labelled, "row_id", FOLDS, FOLD_SEED).drop("fold")
         test = test.withColumn("held_out", F.lit(False))
-    training = _fit(labelled, feature_names, settings)
+    training = fit(labelled, feature_names, settings)
     columns = [*INVITATION_COLUMNS, *(["held_out"] if holdout else []), "probability"]
     scores = workspace.write("scores", training.model.score(labelled.unionByName(test)).select(*columns))
 
@@ -72,8 +80,8 @@ def train_and_submit(
         quality = {
             "rows": "held_out" if holdout else "training",
             "best_round": training.best_round,
-            "n_rounds": len(training.curve),
-            f"uncalibrated_{settings.metric}": training.best_value,
+            "n_rounds": len(training.rounds),
+            "ended_by": training.ended_by,
             "log_loss": metrics.log_loss(watched, "probability").first().log_loss,
             "auc": metrics.roc_auc(watched, "probability").first().auc,
         }
@@ -171,11 +179,11 @@ def predict_counts(
 
 
 def _fit_with_holdout(
-    spark: SparkSession, input_dir: str, settings: BoostingSettings, timeline: Timeline
+    spark: SparkSession, input_dir: str, settings: BoostingSettings, timeline: Timeline, with_auc: bool = False
 ) -> tuple[DataFrame, Training]:
     matrix = materialize(features.build_history_matrix(spark, input_dir, features.MAIN_RECIPE, timeline))
     labelled = stratified_holdout(matrix, "row_id", FOLDS, FOLD_SEED)
-    return labelled, _fit(labelled, features.MAIN_RECIPE.features, settings)
+    return labelled, fit(labelled, features.MAIN_RECIPE.features, settings, with_auc=with_auc)
 
 
 def boosting_learning_curve(
@@ -185,17 +193,10 @@ def boosting_learning_curve(
     settings: BoostingSettings = HOLDOUT_LEARNER,
     timeline: Timeline = Timeline(),
 ) -> DataFrame:
-    """Log loss and AUC after every boosting round of the holdout job; the best model is calibrated and stored."""
-    labelled, training = _fit_with_holdout(spark, input_dir, settings, timeline)
-    grown, held_out, best_round = training.grown, labelled.where("held_out"), training.best_round
-    *curves, _ = together(
-        spark,
-        lambda: grown.log_loss_by_round(labelled.where("NOT held_out")),
-        lambda: grown.log_loss_by_round(held_out),
-        lambda: grown.auc_by_round(held_out),
-        lambda: save_model(Workspace(spark, output_dir), "model", training.model),
-    )
-    rows = [(n_trees, *values, n_trees == best_round) for n_trees, values in enumerate(zip(*curves), start=1)]
+    """Log loss and AUC after every boosting round of the holdout job; the best model is stored."""
+    _, training = _fit_with_holdout(spark, input_dir, settings, timeline, with_auc=True)
+    save_model(Workspace(spark, output_dir), "model", training.model)
+    rows = [(n, *judged, n == training.best_round) for n, judged in enumerate(training.rounds, start=1)]
     schema = "n_trees int, train_log_loss double, valid_log_loss double, valid_auc double, is_best boolean"
     return local_frame(spark, rows, schema)
 

@@ -51,12 +51,12 @@ class Workspace:
     def has(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def location(self, name: str) -> str:
-        """The folder of an output's newest finished version."""
+    def location(self, name: str, version: int | None = None) -> str:
+        """The folder of a finished version of an output, by default the newest."""
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"{self.folder} holds no finished {name}")
-        return versions[max(versions)]
+        return versions[max(versions) if version is None else version]
 
     def publish(
         self, name: str, write: Callable[[str], None] | None, notes: object = None, version: int | None = None
@@ -78,9 +78,9 @@ class Workspace:
         file_system.create(made.suffix(f"/{_FINISHED}"), False).close()
         return folder
 
-    def notes(self, name: str):
-        """What was published as ``notes`` with the newest version."""
-        file_system, path = hadoop_path(self.spark, f"{self.location(name)}/{_NOTES}")
+    def notes(self, name: str, version: int | None = None):
+        """What was published as ``notes`` with a version, by default the newest."""
+        file_system, path = hadoop_path(self.spark, f"{self.location(name, version)}/{_NOTES}")
         stream = file_system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
