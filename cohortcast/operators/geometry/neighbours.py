@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortcast.operators.geometry.cells import Cells
 from cohortcast.operators.geometry.centres import Centres, assign_nearest
+from cohortcast.operators.geometry.leaves import leaf_centres, leaves_in_reach
 from cohortcast.operators.geometry.matrices import (
     nearest,
     paired_squared_distances,
@@ -29,6 +31,7 @@ EDGE_SCHEMA = "left_id bigint, right_id bigint, distance double"
 LIST_SCHEMA = "id bigint, neighbours array<bigint>, distances array<double>"
 
 CELL_ROWS = 256
+LEAF_ROWS = 20
 BROADCAST_TARGETS = 20_000
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -66,7 +69,7 @@ def _within(sides: list[DataFrame], radius: float) -> DataFrame:
             a, b = np.minimum(a, b), np.maximum(a, b)
         return record_batch(left_id=a, right_id=b, distance=distances[kept])
 
-    packed = [pack_points(side, count, CELL_ROWS) for side, count in zip(sides, counts)]
+    packed = [pack_points(side.select("id", "features"), count, CELL_ROWS) for side, count in zip(sides, counts)]
     return meet(packed[0], packed[-1], Search(lambda _: radius, unordered=unordered), close_pairs, EDGE_SCHEMA)
 
 
@@ -101,18 +104,20 @@ def nearest_join(points: DataFrame, targets: DataFrame) -> DataFrame:
 
     # Pivots are targets, so nothing beyond the nearest pivot can win.
     search = Search(bound_in=lambda _: lambda to_pivots: to_pivots.min(axis=1, keepdims=True))
-    packed = pack_points(points, count, CELL_ROWS), pack_points(targets, targets.count(), CELL_ROWS)
+    sides = (points, count), (targets, targets.count())
+    packed = [pack_points(side.select("id", "features"), size, CELL_ROWS) for side, size in sides]
     offers = meet(*packed, search, best_host, "id bigint, sq_distance double, cluster bigint")
     best = offers.groupBy("id").agg(F.min(F.struct("sq_distance", "cluster")).alias("_best"))
     return points.join(best, "id").select(*points.columns, "_best.cluster", "_best.sq_distance")
 
 
-def _neighbour_search(k: int, slack: float) -> Search:
+def _neighbour_search(k: int, slack: float, compared: Accumulator) -> Search:
     """Points look as far as their ``k``-th neighbour in their own block, or the far side of a cell with as many."""
 
     def kth_at_home(block: Block) -> np.ndarray | float:
         if len(block.ids) <= k:
             return np.inf
+        compared.add(len(block.ids) ** 2)
         offsets = block.vectors - block.vectors[0]
         chunks = row_chunks(len(offsets), len(offsets))
         kth = [np.partition(squared_distances(offsets[chunk], offsets), k)[:, k].copy() for chunk in chunks]
@@ -132,13 +137,26 @@ def _keep_nearest(candidates: np.ndarray, k: int) -> np.ndarray:
     return ranked[among_first]
 
 
-def _nearest_lists(points: DataFrame, count: int, k: int, slack: float) -> DataFrame:
+def _leaf_numbers(members: pa.Table) -> np.ndarray:
+    vectors = to_matrix(members["features"])
+    return nearest(vectors, leaf_centres(vectors, math.ceil(len(vectors) / LEAF_ROWS)))
+
+
+def _nearest_lists(points: DataFrame, count: int, k: int, slack: float, compared: Accumulator) -> DataFrame:
     def candidates(visitors: Block, hosts: Block) -> pa.RecordBatch:
-        rows, columns = _pairs_within(visitors.vectors, hosts.vectors, visitors.reach, k + 1)
+        pairs = [np.empty((2, 0), dtype=np.intp)]
+        sides = visitors.vectors, visitors.cargo[:, 0], visitors.reach, hosts.vectors, hosts.cargo[:, 0]
+        for going, leaf in leaves_in_reach(*sides):
+            compared.add(len(going) * len(leaf))
+            rows, columns = _pairs_within(visitors.vectors[going], hosts.vectors[leaf], visitors.reach[going], k + 1)
+            pairs.append([going[rows], leaf[columns]])
+        rows, columns = np.hstack(pairs)
         found = np.empty(len(rows), dtype=_CANDIDATE)
         found["id"], found["neighbour"] = visitors.ids[rows], hosts.ids[columns]
         found["squared"] = paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns)
-        return record_batch(home=[visitors.name], found=[found[found["id"] != found["neighbour"]].tobytes()])
+        found = found[found["id"] != found["neighbour"]]
+        crowded = np.bincount(rows).max(initial=0) > 2 * k
+        return record_batch(home=[visitors.name], found=[(_keep_nearest(found, k) if crowded else found).tobytes()])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, added = [], 0
@@ -154,8 +172,8 @@ def _nearest_lists(points: DataFrame, count: int, k: int, slack: float) -> DataF
 
     # An exact search visits many cells, so it shuffles less with few large ones.
     cell_rows = max(CELL_ROWS, 5 * k, min(4 * math.isqrt(count), 8 * CELL_ROWS) if slack == 1 else 0)
-    packed = pack_points(points, count, cell_rows, centred=True, outlined=slack == 1)
-    found = meet(packed, packed, _neighbour_search(k, slack), candidates, "home string, found binary")
+    packed = pack_points(points, count, cell_rows, centred=True, outlined=slack == 1, cargo=_leaf_numbers)
+    found = meet(packed, packed, _neighbour_search(k, slack, compared), candidates, "home string, found binary")
     return found.repartition(packed.partition.tasks, "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
 
 
@@ -177,11 +195,11 @@ def _first_copies(points: DataFrame, most: int) -> DataFrame:
     return thinned(points)
 
 
-def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
+def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0, compared: Accumulator | None = None) -> DataFrame:
     """Each point's ``k`` nearest other ``neighbours`` and their ``distances``, ties to the lower id.
 
     The search is exact. A ``slack`` above 1 makes it visit fewer cells; a neighbour is then at
-    most that many times as far away as the true one.
+    most that many times as far away as the true one. ``compared`` counts the pairs of points that are measured.
 
     Of equal points only the ``k + 1`` lowest ids can be anyone's neighbour, so only they are
     searched, and the other copies are given the first ``k`` of them.
@@ -191,7 +209,8 @@ def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
     count, most_copies = searched.selectExpr("count(*)", "max(copy)").first()
     if not count:
         return local_frame(points.sparkSession, [], LIST_SCHEMA)
-    lists = _nearest_lists(searched, count, k, slack)
+    compared = compared or points.sparkSession.sparkContext.accumulator(0)
+    lists = _nearest_lists(searched.drop("copy"), count, k, slack, compared)
     if most_copies <= k:
         return lists
     crowds = searched.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(f"size(ids) > {k}")

@@ -6,6 +6,7 @@ how far the one extends along the line towards the other. No point of a clump is
 than the gap between them on such a line.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,17 +15,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.operators.geometry.cells import FAN_OUT, SAMPLE_PER_CENTRED_PIVOT, Cells, centred_pivots
+from cohortcast.operators.geometry.cells import FAN_OUT, Cells, Partition
+from cohortcast.operators.geometry.leaves import leaf_centres
 from cohortcast.operators.geometry.matrices import (
-    draw_points,
+    arrow_table,
     exact_squared_distances,
-    nearest,
     record_batch,
     rounding_allowance,
     squared_distances,
+    to_matrix,
 )
 
 CLUMP_ROWS = 32
+SAMPLE_PER_CLUMP = 64
+
+
+def _by_top_cell(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[tuple[int, np.ndarray]]:
+    """The vectors of each packed block, with the top cell that it lies in."""
+    for batch in batches:
+        for name, packed in zip(batch["block"].to_pylist(), batch["vectors"]):
+            yield cells.holding(name), np.frombuffer(packed.as_py()).reshape(-1, cells.pivots.shape[1])
+
+
+def _clump_centres(blocks: DataFrame, cells: Cells, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of all clumps and the bounds of each cell's, chosen cell by cell from a bounded sample."""
+    clump_rows = max(CLUMP_ROWS, cells.sizes.sum() / FAN_OUT)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, vectors in _by_top_cell(batches, cells):
+            drawn = vectors[:: math.ceil(clump_rows / SAMPLE_PER_CLUMP)]
+            yield record_batch(cell=np.full(len(drawn), cell), vector=drawn)
+
+    def choose(drawn: pa.Table) -> pa.Table:
+        cell = drawn["cell"][0].as_py()
+        centres = leaf_centres(np.unique(to_matrix(drawn["vector"]), axis=0), math.ceil(cells.sizes[cell] / clump_rows))
+        return arrow_table(cell=np.full(len(centres), cell), vector=centres)
+
+    schema = "cell bigint, vector array<double>"
+    by_cell = blocks.mapInArrow(sample, schema).repartition(tasks, "cell").groupBy("cell")
+    chosen = by_cell.applyInArrow(choose, schema).toArrow().sort_by("cell")
+    return to_matrix(chosen["vector"]), np.searchsorted(chosen["cell"].to_numpy(), np.arange(len(cells.sizes) + 1))
 
 
 def _squared_with_doubt(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
@@ -46,26 +76,19 @@ class Outlines:
     leads: np.ndarray
 
     @classmethod
-    def measure(cls, points: DataFrame, count: int, blocks: DataFrame, cells: Cells) -> "Outlines":
-        """Outline the top ``cells`` from all their ``blocks``, in at most twice ``FAN_OUT`` clumps."""
-        wanted = min(count // CLUMP_ROWS + 1, FAN_OUT)
-        sample = draw_points(points, wanted * SAMPLE_PER_CENTRED_PIVOT, count, "clumps")[1]
-        cell_of, per_cell = nearest(sample, cells.pivots), []
-        for cell, pivot in enumerate(cells.pivots):
-            own = np.vstack([sample[cell_of == cell], pivot])
-            per_cell.append(centred_pivots(own, own[: max(len(own) // SAMPLE_PER_CENTRED_PIVOT, 1)]))
-        centres, bounds = np.vstack(per_cell), np.cumsum([0, *map(len, per_cell)])
+    def measure(cls, blocks: DataFrame, partition: Partition) -> "Outlines":
+        """Outline a partition's top cells from all their ``blocks``, in at most twice ``FAN_OUT`` clumps."""
+        cells = partition.top
+        centres, bounds = _clump_centres(blocks, cells, partition.tasks)
 
         def least_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for name, packed in zip(batch["block"].to_pylist(), batch["vectors"]):
-                    vectors, cell = np.frombuffer(packed.as_py()).reshape(-1, centres.shape[1]), cells.holding(name)
-                    squared, doubt = _squared_with_doubt(vectors, centres)
-                    clump_of = bounds[cell] + squared[:, bounds[cell] : bounds[cell + 1]].argmin(axis=1)
-                    squared -= squared[np.arange(len(vectors)), clump_of][:, None] + doubt
-                    clumps = np.unique(clump_of)
-                    leads = np.array([squared[clump_of == clump].min(axis=0) for clump in clumps])
-                    yield record_batch(clump=clumps, leads=leads)
+            for cell, vectors in _by_top_cell(batches, cells):
+                squared, doubt = _squared_with_doubt(vectors, centres)
+                clump_of = bounds[cell] + squared[:, bounds[cell] : bounds[cell + 1]].argmin(axis=1)
+                squared -= squared[np.arange(len(vectors)), clump_of][:, None] + doubt
+                clumps = np.unique(clump_of)
+                leads = np.array([squared[clump_of == clump].min(axis=0) for clump in clumps])
+                yield record_batch(clump=clumps, leads=leads)
 
         by_block = blocks.mapInArrow(least_leads, "clump bigint, leads array<double>")
         pairs = by_block.select("clump", F.posexplode("leads").alias("other", "lead")).groupBy("other", "clump")

@@ -32,15 +32,23 @@ from cohortcast.runtime import local_frame, materialize
 ROUNDING = 1e-12
 PARCELS_PER_BATCH = 32
 
-_PARCEL = "block string, arrived boolean, home string, visitor_ids binary, visitor_vectors binary, reach binary"
+_BLOCK = "block string, ids binary, vectors binary, cargo binary"
+_PARCEL = (
+    "block string, arrived boolean, home string, "
+    "visitor_ids binary, visitor_vectors binary, visitor_cargo binary, visitor_reach binary"
+)
 
 
 class Block(NamedTuple):
-    """The points of a block, or those of them that are on a visit, with how far each must look."""
+    """The points of a block, or those of them that are on a visit, with how far each must look.
+
+    ``cargo`` is a row of further numbers for each point, which play no part in where it goes.
+    """
 
     name: str
     ids: np.ndarray
     vectors: np.ndarray
+    cargo: np.ndarray
     reach: np.ndarray | None = None
 
 
@@ -71,35 +79,44 @@ class Search:
 
 
 def pack_points(
-    points: DataFrame, count: int, cell_rows: int, centred: bool = False, outlined: bool = False
+    points: DataFrame,
+    count: int,
+    cell_rows: int,
+    centred: bool = False,
+    outlined: bool = False,
+    cargo: Callable[[pa.Table], np.ndarray] = lambda _: np.empty(0),
 ) -> PackedPoints:
-    """Partition ``count`` points, at least one, and store them as one row per block.
+    """Partition ``count`` points, at least one, and store them as one row per block, with the ``cargo`` of its rows.
 
-    Having them ``outlined`` takes another pass, and in many dimensions spares most visits.
+    Having them ``outlined`` takes two more passes, and in many dimensions spares most visits.
     """
 
     def pack(members: pa.Table) -> pa.Table:
-        ids, vectors = members["id"].to_numpy(), to_matrix(members["features"])
-        return arrow_table(block=[members["block"][0].as_py()], ids=[ids.tobytes()], vectors=[vectors.tobytes()])
+        members = members.sort_by("id")
+        contents = members["id"].to_numpy(), to_matrix(members["features"]), cargo(members).astype(float)
+        ids, vectors, load = ([values.tobytes()] for values in contents)
+        return arrow_table(block=[members["block"][0].as_py()], ids=ids, vectors=vectors, cargo=load)
 
-    partition = partition_points(points.select("id", "features"), count, cell_rows, centred=centred)
-    blocks = materialize(partition.by_block().applyInArrow(pack, "block string, ids binary, vectors binary"))
-    return PackedPoints(blocks, partition, Outlines.measure(points, count, blocks, partition.top) if outlined else None)
+    partition = partition_points(points, count, cell_rows, centred=centred)
+    blocks = materialize(partition.by_block().applyInArrow(pack, _BLOCK))
+    return PackedPoints(blocks, partition, Outlines.measure(blocks, partition) if outlined else None)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 
 
+def _unpacked(row: pa.StructScalar, prefix: str) -> list[np.ndarray]:
+    ids = np.frombuffer(row[f"{prefix}ids"].as_py(), dtype=np.int64)
+    return [ids, *(np.frombuffer(row[prefix + name].as_py()).reshape(len(ids), -1) for name in ("vectors", "cargo"))]
+
+
 def _hosts(row: pa.StructScalar) -> Block:
-    ids = np.frombuffer(row["ids"].as_py(), dtype=np.int64)
-    return Block(row["block"].as_py(), ids, np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1))
+    return Block(row["block"].as_py(), *_unpacked(row, ""))
 
 
 def _visitors(row: pa.StructScalar) -> Block:
-    ids = np.frombuffer(row["visitor_ids"].as_py(), dtype=np.int64)
-    vectors = np.frombuffer(row["visitor_vectors"].as_py()).reshape(len(ids), -1)
-    return Block(row["home"].as_py(), ids, vectors, np.frombuffer(row["reach"].as_py()))
+    return Block(row["home"].as_py(), *_unpacked(row, "visitor_"), np.frombuffer(row["visitor_reach"].as_py()))
 
 
 def _distances_to_cells(vectors: np.ndarray, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +149,7 @@ def _router(search: Search, cells: Cells, outlines: Outlines | None = None) -> C
         if outlines:
             to_points = np.maximum(to_points, outlines.least_distances(visitors.vectors))
         going = to_points <= np.minimum(visitors.reach[:, None] / search.shortfall, bound(to_pivots)) * (1 + ROUNDING)
-        contents = {"visitor_ids": visitors.ids, "visitor_vectors": visitors.vectors, "reach": visitors.reach}
+        contents = {f"visitor_{name}": values for name, values in zip(Block._fields[1:], visitors[1:])}
         for cell in np.flatnonzero(going.any(axis=0)):
             parcel = {name: values[going[:, cell]].tobytes() for name, values in contents.items()}
             for address in _addresses(cells, cell, visitors.name, search.unordered):

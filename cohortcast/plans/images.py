@@ -9,7 +9,7 @@ from cohortcast.operators import metrics, scaling
 from cohortcast.operators.augmentation import add_shifted_copies
 from cohortcast.operators.clustering.mean_shift import estimate_bandwidths
 from cohortcast.operators.embedding import pca, spectral
-from cohortcast.operators.embedding.tsne import tsne
+from cohortcast.operators.embedding.tsne import Descent, tsne
 from cohortcast.operators.geometry import centres, neighbours
 from cohortcast.operators.ranking import stratified_holdout
 from cohortcast.runtime import local_frame, materialize
@@ -127,17 +127,23 @@ def spectral_embedding(
     return embedded.selectExpr(*IMAGE, "features AS coords")
 
 
-def map_to_plane(workspace: Workspace, images: DataFrame, perplexity: float = 30.0) -> DataFrame:
+def map_to_plane(
+    workspace: Workspace, images: DataFrame, perplexity: float = 30.0, descent: Descent = Descent()
+) -> DataFrame:
     """The images in the t-SNE map of their standardised pixels."""
     standardized = materialize(scaling.standardize(images))
-    return with_embedding(standardized, tsne(standardized, perplexity, report=workspace.report))
+    return with_embedding(standardized, tsne(standardized, perplexity, descent, report=workspace.report))
 
 
 def tsne_embedding(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, perplexity: float = 30.0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    perplexity: float = 30.0,
+    descent: Descent = Descent(),
 ) -> DataFrame:
     """All images mapped to the plane by t-SNE, so that similar ones land together."""
-    mapped = map_to_plane(Workspace(spark, output_dir), read_image_points(spark, input_dir), perplexity)
+    mapped = map_to_plane(Workspace(spark, output_dir), read_image_points(spark, input_dir), perplexity, descent)
     return mapped.selectExpr(*IMAGE, *PLANE)
 
 

@@ -1,5 +1,8 @@
 """Slow, plain versions of the numerical methods, written from their definitions."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 
 
@@ -91,29 +94,37 @@ def spanning_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.sort(lengths))
 
 
-def agglomerate(vectors: np.ndarray, k: int, linkage: str) -> list[int]:
-    """Merge the closest two clusters, one pair at a time, until ``k`` remain."""
+def merges(vectors: np.ndarray, linkage: str) -> Iterator[tuple[int, int, float, int]]:
+    """Merge the closest two clusters, one pair at a time: their least positions, their gap and their joint size."""
     count = len(vectors)
     gaps = squared(vectors, vectors) / 2 if linkage == "ward" else np.sqrt(squared(vectors, vectors))
     np.fill_diagonal(gaps, np.inf)
-    clusters, sizes, means = np.arange(count), np.ones(count), vectors.copy()
+    sizes, means = np.ones(count), vectors.copy()
     partners, closest = gaps.argmin(axis=1), gaps.min(axis=1)
-    for _ in range(count - k):
+    for _ in range(count - 1):
         a = closest.argmin()
         b = partners[a]
         size = sizes[a] + sizes[b]
-        means[a] = (sizes[a] * means[a] + sizes[b] * means[b]) / size
+        yield a, b, closest[a], int(size)
+        means[a] += sizes[b] / size * (means[b] - means[a])
         if linkage == "ward":
             row = size * sizes / (size + sizes) * squared(means[[a]], means)[0]
         elif linkage == "average":
             row = (sizes[a] * gaps[a] + sizes[b] * gaps[b]) / size
         else:
             row = {"single": np.minimum, "complete": np.maximum}[linkage](gaps[a], gaps[b])
-        clusters[clusters == b], sizes[a], sizes[b], closest[b] = a, size, 0, np.inf
+        sizes[a], sizes[b], closest[b] = size, 0, np.inf
         row[sizes == 0] = row[a] = np.inf
         gaps[a], gaps[:, a], gaps[:, b] = row, row, np.inf
         for stale in {a, *np.flatnonzero(((partners == a) | (partners == b)) & (sizes > 0))}:
             partners[stale], closest[stale] = gaps[stale].argmin(), gaps[stale].min()
+
+
+def agglomerate(vectors: np.ndarray, k: int, linkage: str) -> list[int]:
+    """The clusters once only ``k`` remain."""
+    clusters = np.arange(len(vectors))
+    for a, b, _, _ in islice(merges(vectors, linkage), len(vectors) - k):
+        clusters[clusters == b] = a
     return in_order_of_appearance(clusters)
 
 
@@ -150,14 +161,26 @@ def neighbour_graph(vectors: np.ndarray, others: int) -> np.ndarray:
     return links + links.T
 
 
-def tsne(vectors: np.ndarray, perplexity: float = 30.0) -> np.ndarray:
+def joint_affinities(vectors: np.ndarray, perplexity: float = 30.0) -> np.ndarray:
     count = len(vectors)
     others, joint = ~np.eye(count, dtype=bool), np.zeros((count, count))
     for row, gaps, other in zip(joint, squared(vectors, vectors), others):
-        odds = np.exp(-np.outer(np.geomspace(1e-4, 10, 2000), gaps[other] - gaps[other].min())) + 1e-300
-        shares = odds / odds.sum(axis=1, keepdims=True)
-        row[other] = shares[np.abs((shares * np.log(shares)).sum(axis=1) + np.log(perplexity)).argmin()]
-    joint = (joint + joint.T) / (2 * count)
+        low, high = 1e-4, 10.0
+        for _ in range(30):
+            odds = np.exp(-(middle := np.sqrt(low * high)) * (gaps[other] - gaps[other].min())) + 1e-300
+            row[other] = shares = odds / odds.sum()
+            low, high = (middle, high) if -shares @ np.log(shares) > np.log(perplexity) else (low, middle)
+    return (joint + joint.T) / (2 * count)
+
+
+def divergence(joint: np.ndarray, places: np.ndarray) -> float:
+    """The Kullback-Leibler divergence that t-SNE minimises."""
+    closeness, linked = 1 / (1 + squared(places, places)), joint > 0
+    return float(joint[linked] @ np.log(joint[linked] / closeness[linked] * (closeness.sum() - len(places))))
+
+
+def tsne(vectors: np.ndarray, perplexity: float = 30.0) -> np.ndarray:
+    count, joint = len(vectors), joint_affinities(vectors, perplexity)
     places, velocity = 0.01 * np.random.default_rng(0).standard_normal((count, 2)), 0
     for exaggeration in [4] * 250 + [1] * 750:
         closeness = others / (1 + squared(places, places))
