@@ -2,6 +2,8 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -58,45 +60,58 @@ class Clusterer(NamedTuple):
     fit: Callable[[DataFrame, list[str]], DataFrame]
 
 
-class _Run(NamedTuple):
+class Run(NamedTuple):
+    """An algorithm's stored ``label`` and ``cluster`` for each point, and how long fitting and storing took."""
+
     algorithm: str
     assignments: DataFrame
     seconds: float
 
 
-def _quality_table(assignments: DataFrame) -> DataFrame:
-    cells = materialize(metrics.contingency(assignments, ["algorithm"]))
-    listed = cells.groupBy("algorithm").agg(
+def quality_table(assignments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of labelled assignments: its size, its clusters, their ``cells`` by label, and three scores."""
+    cells = materialize(metrics.contingency(assignments, by))
+    listed = cells.groupBy(*by).agg(
         F.expr(f"count(DISTINCT nullif(cluster, {metrics.NOISE})) AS n_clusters"),
         F.expr("sort_array(collect_list(struct(label, cluster, n))) AS cells"),
     )
-    scores = metrics.agreement_scores(cells, ["algorithm"]).drop("n_clusters")
-    return scores.join(listed, "algorithm").select("algorithm", "n_rows", "n_clusters", "cells", *QUALITY)
+    scores = metrics.agreement_scores(cells, by).drop("n_clusters")
+    return scores.join(listed, list(by)).select(*by, "n_rows", "n_clusters", "cells", *QUALITY)
 
 
-def compare_clusterers(
-    workspace: Workspace, clusterers: Mapping[str, Clusterer], algorithms: Sequence[str]
-) -> DataFrame:
-    """Run the ``algorithms`` side by side, store their assignments and score them against the labels.
+def run_clusterers(
+    workspace: Workspace, clusterers: Mapping[str, Clusterer], algorithms: Sequence[str], one_at_a_time: bool = False
+) -> list[Run]:
+    """Fit the ``algorithms``, store their assignments and time each, not counting the preparation of its points.
 
-    Each is fitted and timed on its own, not counting the preparation of its points.
+    They run side by side, or ``one_at_a_time`` after all points are prepared, which makes their times comparable.
     """
     if not algorithms or not set(algorithms) <= set(ALGORITHMS):
         raise ValueError(f"algorithms must be among {ALGORITHMS}")
     wanted = {family: [name for name in members if name in algorithms] for family, members in FAMILIES.items()}
+    spark, families = workspace.spark, [family for family in FAMILIES if wanted[family]]
 
-    def run_family(family: str) -> list[_Run]:
-        points = clusterers[family].prepare()
+    def run(family: str, points: DataFrame, algorithm: str) -> Run:
+        started = time.monotonic()
+        assigned = clusterers[family].fit(points, [algorithm.removeprefix("gmm_")])
+        stored = workspace.write(f"assignments/{algorithm}", assigned)
+        return Run(algorithm, stored.selectExpr("label", "bigint(cluster) AS cluster"), time.monotonic() - started)
 
-        def run(algorithm: str) -> _Run:
-            started = time.monotonic()
-            assigned = clusterers[family].fit(points, [algorithm.removeprefix("gmm_")])
-            stored = workspace.write(f"assignments/{algorithm}", assigned)
-            return _Run(algorithm, stored.selectExpr("label", "bigint(cluster) AS cluster"), time.monotonic() - started)
+    def run_family(family: str) -> list[Run]:
+        return in_parallel(spark, partial(run, family, clusterers[family].prepare()), wanted[family])
 
-        return in_parallel(workspace.spark, run, wanted[family])
+    if one_at_a_time:
+        prepared = zip(families, in_parallel(spark, lambda family: clusterers[family].prepare(), families))
+        runs = [run(family, points, algorithm) for family, points in prepared for algorithm in wanted[family]]
+    else:
+        runs = list(chain.from_iterable(in_parallel(spark, run_family, families)))
+    workspace.report("fitting_seconds", {algorithm: seconds for algorithm, _, seconds in runs})
+    return runs
 
-    families = [family for family in FAMILIES if wanted[family]]
-    runs = [run for family_runs in in_parallel(workspace.spark, run_family, families) for run in family_runs]
-    workspace.report("fitting_seconds", {run.algorithm: run.seconds for run in runs})
-    return _quality_table(stack({run.algorithm: run.assignments for run in runs}, "algorithm"))
+
+def compare_clusterers(
+    workspace: Workspace, clusterers: Mapping[str, Clusterer], algorithms: Sequence[str]
+) -> DataFrame:
+    """Run the ``algorithms`` side by side and score them against the labels."""
+    runs = run_clusterers(workspace, clusterers, algorithms)
+    return quality_table(stack({run.algorithm: run.assignments for run in runs}, "algorithm"), ["algorithm"])

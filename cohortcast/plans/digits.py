@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from cohortcast.operators import metrics, scaling
 from cohortcast.operators.augmentation import add_shifted_copies
 from cohortcast.operators.clustering import kmeans, mixtures
-from cohortcast.operators.clustering.agglomerative import LINKAGES, agglomerate, single_linkage_edges
+from cohortcast.operators.clustering.agglomerative import LINKAGES, Shortcuts, agglomerate, single_linkage_edges
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.clustering.mean_shift import estimate_bandwidths, mean_shift
 from cohortcast.operators.clustering.spectral import LANDMARKS, spectral_clusters
 from cohortcast.operators.embedding import pca
 from cohortcast.operators.embedding.spectral import spectral_embedding
+from cohortcast.operators.embedding.tsne import Descent
 from cohortcast.operators.geometry.centres import (
     assign_nearest,
     attach_centres,
@@ -61,7 +62,7 @@ DENSITY_CLUSTERS = "density_clusters"
 ROLES = ("core", "border", "noise")
 
 
-def _open(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[Workspace, DataFrame]:
+def open_images(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[Workspace, DataFrame]:
     """The output folder and the usable images, after a report on what was read and rejected."""
     workspace = Workspace(spark, output_dir)
     workspace.report("images", summarise_images(read_table(spark, input_dir, "digit_images")))
@@ -89,7 +90,7 @@ def _seedings(blocks: PointBlocks, moments: scaling.Moments, k: int) -> dict[str
 
 def digits_kmeans(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS) -> DataFrame:
     """k-means on the standardised images, seeded by distance, at random and from the principal axes."""
-    workspace, images = _open(spark, input_dir, output_dir)
+    workspace, images = open_images(spark, input_dir, output_dir)
     moments = scaling.measure_moments(images)
     points = materialize(scaling.standardize(images, moments))
     with PointBlocks(points) as blocks:
@@ -107,7 +108,7 @@ def kmeans_seeding_benchmark(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = N_DIGITS
 ) -> DataFrame:
     """Rounds, cost and quality of every start of the three k-means seedings, and a report on their times."""
-    workspace, images = _open(spark, input_dir, output_dir)
+    workspace, images = open_images(spark, input_dir, output_dir)
     moments = scaling.measure_moments(images)
     points, fits, rows, seconds = materialize(scaling.standardize(images, moments)), [], [], {}
     with PointBlocks(points) as blocks:
@@ -168,7 +169,8 @@ def kmeans_from_centres(spark: SparkSession, input_dir: str, output_dir: str | N
     return assigned.join(F.broadcast(one_row_per_centre), "cluster", "left").select(*assigned.columns, "cluster_size")
 
 
-def _by_exemplars(workspace: Workspace, points: DataFrame, preference: float = PREFERENCE) -> DataFrame:
+def by_exemplars(workspace: Workspace, points: DataFrame, preference: float = PREFERENCE) -> DataFrame:
+    """The images with their cluster and exemplar under affinity propagation."""
     return around_exemplars(workspace, points, preference).selectExpr(*IMAGE, "cluster", "exemplar_id", "sq_distance")
 
 
@@ -176,11 +178,12 @@ def digits_affinity_propagation(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, preference: float = PREFERENCE
 ) -> DataFrame:
     """Elect exemplar images on ten principal coordinates, without fixing their number."""
-    workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_exemplars(workspace, _principal(images, 10), preference)).drop("cluster")
+    workspace, images = open_images(spark, input_dir, output_dir)
+    return store_and_score(workspace, by_exemplars(workspace, _principal(images, 10), preference)).drop("cluster")
 
 
-def _by_modes(workspace: Workspace, plane: DataFrame, quantile_percent: int = BANDWIDTH_PERCENT) -> DataFrame:
+def by_modes(workspace: Workspace, plane: DataFrame, quantile_percent: float = BANDWIDTH_PERCENT) -> DataFrame:
+    """The images of a map with their mean-shift cluster, at the bandwidth of a quantile."""
     (bandwidth,), _ = estimate_bandwidths(plane, [quantile_percent])
     assigned = mean_shift(plane, bandwidth.value, report=workspace.report)
     assigned = assigned.withColumn("bandwidth", F.lit(bandwidth.value))
@@ -188,11 +191,16 @@ def _by_modes(workspace: Workspace, plane: DataFrame, quantile_percent: int = BA
 
 
 def digits_mean_shift(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, quantile_percent: int = BANDWIDTH_PERCENT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    quantile_percent: float = BANDWIDTH_PERCENT,
+    descent: Descent = Descent(),
 ) -> DataFrame:
     """Map the images to the plane with t-SNE and cluster them around its density modes."""
-    workspace, images = _open(spark, input_dir, output_dir)
-    return store_and_score(workspace, _by_modes(workspace, map_to_plane(workspace, images), quantile_percent))
+    workspace, images = open_images(spark, input_dir, output_dir)
+    plane = map_to_plane(workspace, images, descent=descent)
+    return store_and_score(workspace, by_modes(workspace, plane, quantile_percent))
 
 
 def _by_spectrum(embedded: DataFrame, k: int = N_DIGITS, landmarks: int = LANDMARKS) -> DataFrame:
@@ -206,12 +214,14 @@ def digits_spectral_clustering(
 
     Affinities are factored through about ``landmarks`` points; more are closer to exact, and slower.
     """
-    workspace, images = _open(spark, input_dir, output_dir)
+    workspace, images = open_images(spark, input_dir, output_dir)
     return store_and_score(workspace, _by_spectrum(embed_by_neighbours(workspace, images, 10), k, landmarks))
 
 
-def _by_merging(workspace: Workspace, plane: DataFrame, linkages: Sequence[str], k: int = N_DIGITS) -> DataFrame:
-    merged = agglomerate(plane, k, linkages, workspace.report)
+def _by_merging(
+    workspace: Workspace, plane: DataFrame, linkages: Sequence[str], k: int = N_DIGITS, exact: bool = True
+) -> DataFrame:
+    merged = agglomerate(plane, k, linkages, workspace.report, None if exact else Shortcuts())
     return merged.selectExpr("linkage", "image_id", "shifted", "label", *PLANE, "cluster")
 
 
@@ -221,11 +231,15 @@ def digits_agglomerative(
     output_dir: str | None = None,
     k: int = N_DIGITS,
     linkages: Sequence[str] = LINKAGES,
+    exact: bool = True,
 ) -> DataFrame:
-    """Double the images with shifted copies, embed them in the plane and merge them bottom-up."""
-    workspace, images = _open(spark, input_dir, output_dir)
+    """Double the images with shifted copies, embed them in the plane and merge them bottom-up.
+
+    Unless ``exact``, large clusters are sketched, which spares average linkage its quadratic cost.
+    """
+    workspace, images = open_images(spark, input_dir, output_dir)
     plane = _doubled_in_plane(workspace, images)
-    return store_and_score(workspace, _by_merging(workspace, plane, linkages, k), ["linkage"])
+    return store_and_score(workspace, _by_merging(workspace, plane, linkages, k, exact), ["linkage"])
 
 
 def _by_density(plane: DataFrame, radius: float = RADIUS, min_points: int = MIN_POINTS) -> DataFrame:
@@ -240,7 +254,7 @@ def digits_dbscan(
     min_points: int = MIN_POINTS,
 ) -> DataFrame:
     """Density-connected clusters, core points and noise on the two leading principal coordinates."""
-    workspace, images = _open(spark, input_dir, output_dir)
+    workspace, images = open_images(spark, input_dir, output_dir)
     return store_and_score(workspace, _by_density(_principal(images, 2), radius, min_points).drop("x", "y"))
 
 
@@ -268,7 +282,7 @@ def dbscan_cluster_members(
     min_points: int = MIN_POINTS,
 ) -> DataFrame:
     """Store every image's density cluster, its role as core, border or noise, and its place in the plane."""
-    workspace, images = _open(spark, input_dir, output_dir)
+    workspace, images = open_images(spark, input_dir, output_dir)
     role = F.when(F.col("is_core"), "core").when(F.col("cluster") == metrics.NOISE, "noise").otherwise("border")
     assigned = _by_density(_principal(images, 2), radius, min_points).withColumn("role", role)
     members = assigned.select("cluster", "role", "image_id", "label", "x", "y")
@@ -301,7 +315,7 @@ def digits_gmm_classify(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, shapes: Sequence[str] = mixtures.SHAPES
 ) -> DataFrame:
     """Classify the images with mixtures that start at the class means, tested on a held-out quarter."""
-    workspace, images = _open(spark, input_dir, output_dir)
+    workspace, images = open_images(spark, input_dir, output_dir)
     classified = _by_mixtures(_principal(images, 2, standardized=False), shapes)
     stored = store_and_score(workspace, classified, ["covariance"], scored_rows="held_out")
     workspace.report("accuracy", metrics.accuracy(stored, "cluster", ["covariance", "held_out"]))
@@ -336,11 +350,9 @@ def single_linkage_tree(spark: SparkSession, input_dir: str) -> DataFrame:
     return steps.select("step", "left_id", "right_id", "distance")
 
 
-def digits_clusterer_comparison(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, algorithms: Sequence[str] = ALGORITHMS
-) -> DataFrame:
-    """The quality of up to thirteen clusterers on the images, each with its own preparation."""
-    workspace, images = _open(spark, input_dir, output_dir)
+def image_clusterers(workspace: Workspace, images: DataFrame, exact: bool = True) -> dict[str, Clusterer]:
+    """Every family of clusterers with its own preparation of the images; ``exact`` concerns the linkages."""
+    by_merging = partial(_by_merging, workspace, exact=exact)
 
     def by_kmeans(points: DataFrame, _) -> DataFrame:
         return kmeans.kmeans(points, N_DIGITS, STARTS).selectExpr(*IMAGE, "cluster")
@@ -348,16 +360,27 @@ def digits_clusterer_comparison(
     def held_out_by_mixtures(plane: DataFrame, shapes: Sequence[str]) -> DataFrame:
         return _by_mixtures(plane, shapes).where("held_out")
 
-    clusterers = {
+    return {
         "kmeans": Clusterer(lambda: materialize(scaling.standardize(images)), by_kmeans),
-        "affinity": Clusterer(lambda: _principal(images, 10), lambda points, _: _by_exemplars(workspace, points)),
-        "mean_shift": Clusterer(lambda: map_to_plane(workspace, images), lambda plane, _: _by_modes(workspace, plane)),
+        "affinity": Clusterer(lambda: _principal(images, 10), lambda points, _: by_exemplars(workspace, points)),
+        "mean_shift": Clusterer(lambda: map_to_plane(workspace, images), lambda plane, _: by_modes(workspace, plane)),
         "spectral": Clusterer(lambda: embed_by_neighbours(workspace, images, 10), lambda axes, _: _by_spectrum(axes)),
-        "agglomerative": Clusterer(lambda: _doubled_in_plane(workspace, images), partial(_by_merging, workspace)),
+        "agglomerative": Clusterer(lambda: _doubled_in_plane(workspace, images), by_merging),
         "dbscan": Clusterer(lambda: _principal(images, 2), lambda plane, _: _by_density(plane)),
         "gmm": Clusterer(lambda: _principal(images, 2, standardized=False), held_out_by_mixtures),
     }
-    return compare_clusterers(workspace, clusterers, algorithms)
+
+
+def digits_clusterer_comparison(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    algorithms: Sequence[str] = ALGORITHMS,
+    exact_linkage: bool = True,
+) -> DataFrame:
+    """The quality of up to thirteen clusterers on the images, each with its own preparation."""
+    workspace, images = open_images(spark, input_dir, output_dir)
+    return compare_clusterers(workspace, image_clusterers(workspace, images, exact_linkage), algorithms)
 
 
 JOBS = (

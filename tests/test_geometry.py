@@ -80,7 +80,6 @@ def test_outlines_never_overstate_a_distance_and_mostly_beat_walls(cell_distance
     assert (by_outline <= true).all() and np.median(by_outline - by_wall) > 0
 
 
-@pytest.mark.xfail(reason="outlines spare only 30% of the visits among blobs this close", raises=AssertionError)
 def test_outlines_spare_two_visits_in_five(cell_distances):
     reach, _, by_outline, by_wall = cell_distances
     assert np.sum(np.maximum(by_outline, by_wall) <= reach) < 0.6 * np.sum(by_wall <= reach)
@@ -192,18 +191,19 @@ def test_dbscan_links_cells_that_touch_only_at_inner_points(spark):
 
 
 def test_merging_with_sketched_clusters_stays_close_to_exact(points, vectors, monkeypatch):
-    for name, value in {"SKETCH_BUDGET": 0, "FINAL_CLUSTERS": 300, "CELL_CLUSTERS": 200}.items():
+    for name, value in {"FINAL_CLUSTERS": 300, "CELL_CLUSTERS": 200}.items():
         monkeypatch.setattr(agglomerative, name, value)
-    found = agglomerative.agglomerate(points, 14, ["ward", "average", "complete"]).toPandas().sort_values("id")
+    linkages, shortcuts = ["ward", "average", "complete"], agglomerative.Shortcuts(sketch_budget=0)
+    found = agglomerative.agglomerate(points, 14, linkages, shortcuts=shortcuts).toPandas().sort_values("id")
     for linkage, rows in found.groupby("linkage"):
         assert exact.nmi(rows.cluster, exact.agglomerate(vectors, 14, linkage)) >= 0.9
 
 
 def test_stalled_merging_reports_its_unsure_merges_and_stays_close(points, vectors, monkeypatch):
-    for name, value in {"STALLED": 0, "STALLS_WITH_WALLS": 1, "FINAL_CLUSTERS": 40, "CELL_CLUSTERS": 60}.items():
+    for name, value in {"STALLED": 0, "FINAL_CLUSTERS": 40, "CELL_CLUSTERS": 60}.items():
         monkeypatch.setattr(agglomerative, name, value)
-    reports = {}
-    found = agglomerative.agglomerate(points, 14, ["ward"], reports.__setitem__).toPandas().sort_values("id")
+    reports, shortcuts = {}, agglomerative.Shortcuts(stalls_with_walls=1)
+    found = agglomerative.agglomerate(points, 14, ["ward"], reports.__setitem__, shortcuts).toPandas().sort_values("id")
     assert 0 < reports["ward_merges"]["n_unsure"] < reports["ward_merges"]["n_merges"] == len(vectors) - 850
     assert exact.nmi(found.cluster, exact.agglomerate(vectors, 14, "ward")) >= 0.7
 
