@@ -11,13 +11,18 @@ from cohortcast.plans import (
     cross_validation,
     digits,
     features,
+    full_training,
     history,
     images,
     ingest,
+    matching,
+    merge_trees,
+    next_delivery,
     posts,
     prediction,
     profiles,
     site_store,
+    tuning,
 )
 from cohortcast.runtime import build_session
 from cohortcast.streaming import images as image_streams
@@ -29,11 +34,16 @@ JOB_MODULES = (
     profiles,
     history,
     features,
+    matching,
     prediction,
     cross_validation,
+    full_training,
+    next_delivery,
     images,
     digits,
+    merge_trees,
     posts,
+    tuning,
     invitation_streams,
     image_streams,
 )

@@ -68,7 +68,7 @@ def on_days(days: DayRange, column: str = "day") -> Column:
     return day.between(first, last)
 
 
-def _once_per_split(df: DataFrame, ranges: Mapping[str, DayRange], day: str) -> DataFrame:
+def once_per_split(df: DataFrame, ranges: Mapping[str, DayRange], day: str) -> DataFrame:
     """Repeat each row for every split whose range holds it, so one scan serves all splits."""
     splits = F.array(*[F.when(on_days(days, day), split) for split, days in ranges.items()])
     firsts, lasts = zip(*ranges.values())
@@ -194,8 +194,8 @@ def entity_histories(
     members that a split's ``targets`` name are kept.
     """
     keys = ["split", "side", "entity_id"]
-    past_invites = once_per_side(_once_per_split(invites, timeline.invite_history, "day"))
-    past_answers = once_per_side(_once_per_split(answers, timeline.answer_history, "a_day"))
+    past_invites = once_per_side(once_per_split(invites, timeline.invite_history, "day"))
+    past_answers = once_per_side(once_per_split(answers, timeline.answer_history, "a_day"))
     named = once_per_side(targets.select("split", *SIDES.values())).select(*keys).distinct()
     with_labels = named.join(label_stats(past_invites, keys), keys, "left")
     both = materialize(with_labels.join(answer_stats(past_answers, keys, measures), keys, "left"))

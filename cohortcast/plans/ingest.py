@@ -31,8 +31,8 @@ DAY_OF_LOG = {"invites": "day", "answers": "a_day"}
 
 def read_decoded(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """A source table with its coded columns decoded: on the fly, unless the folder holds only its stored form."""
-    stored, name, decode = Workspace(spark, input_dir), f"decoded/{table}", decoding.DECODERS[table]
-    if has_source(spark, input_dir, table) or not stored.has(name):
+    name, decode = f"decoded/{table}", decoding.DECODERS[table]
+    if has_source(spark, input_dir, table) or not (stored := Workspace(spark, input_dir)).has(name):
         return decode(read_table(spark, input_dir, table))
     declared = decode(local_frame(spark, [], SCHEMAS[table])).dtypes
     return stored.read(name).select(*[F.col(column).cast(kind) for column, kind in declared])

@@ -70,25 +70,30 @@ def _load_source(spark: SparkSession, source: str, lines: DataFrame, folders: li
     elif "row_id" in stored.columns:
         highest = stored.agg(F.max("row_id")).first()[0] or 0
         rows = with_position(rows, ["line_id"], name="row_id", start=highest + 1)
+        rows.select("row_id", "line_id").write.parquet(f"{folder}_lines")
     rows.select(*stored.columns).write.parquet(folder)
     nulls = sum(F.count_if(F.isnull(name)) for name in stored.columns)
     n_after, n_null = spark.read.parquet(*folders, folder).agg(F.count("*"), nulls).first()
     return [*folders, folder], (source, n_lines, n_lines - n_accepted, n_replaced, n_before, n_after, n_null)
 
 
-def load_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files: DeliveryFiles = DeliveryFiles()
-) -> DataFrame:
-    """Load a delivery into the stored tables, and account for every line of each of its files.
+def read_delivery(spark: SparkSession, files: DeliveryFiles) -> DataFrame:
+    """The lines of all files: their source as ``file_name``, the ``line``, and its number as ``line_id``."""
+    paths = asdict(files)
+    numbered = in_parallel(spark, lambda path: _numbered_lines(spark, path), paths.values())
+    return stack(dict(zip(paths, numbered)), "file_name")
 
-    The first run starts from the input's tables. Invitations and answers are appended, the former under new
-    row ids; of questions, members and vectors the last line per id wins. Rejected lines are quarantined.
-    A delivery is known by its content, so loading it again changes nothing.
-    """
-    workspace, paths = Workspace(spark, output_dir), asdict(files)
+
+def delivered_invitations(workspace: Workspace, delivery_id: str, source: str) -> DataFrame:
+    """The stored rows that a delivery added to either invitation log, each with its ``line_id``."""
+    folder, read = f"{workspace.notes(STORE)['deliveries'][delivery_id]}/{source}", workspace.spark.read
+    return read.parquet(folder).join(read.parquet(f"{folder}_lines"), "row_id")
+
+
+def load_lines(workspace: Workspace, input_dir: str, lines: DataFrame) -> str:
+    """Load the lines of a delivery unless the store already holds them, and give the id that it has there."""
+    spark, lines = workspace.spark, lines.select("file_name", "line", "line_id")
     store = workspace.notes(STORE) if workspace.has(STORE) else {"folders": {QUARANTINE: []}, "accounts": {}}
-    numbered = in_parallel(spark, lambda path: _numbered_lines(spark, path), paths.values())
-    lines = stack(dict(zip(paths, numbered)), "file_name")
     content = str(lines.agg(F.sum(F.xxhash64(*lines.columns).cast("decimal(38, 0)"))).first()[0])
 
     def load_all(version: str) -> None:
@@ -101,15 +106,30 @@ def load_delivery(
             store["folders"][source], account = _load_source(spark, source, own, folders, f"{version}/{source}")
             return account
 
-        store["accounts"][content] = in_parallel(spark, load, paths)
+        store["accounts"][content] = in_parallel(spark, load, asdict(DeliveryFiles()))
+        store.setdefault("deliveries", {})[content] = version
         checked = delivery.check_lines(lines.where(~F.col("file_name").isin(*VECTOR_SOURCES)))
         store["folders"][QUARANTINE].append(f"{version}/{QUARANTINE}")
         delivery.rejected_lines(checked).write.parquet(store["folders"][QUARANTINE][-1])
 
     if content not in store["accounts"]:
         workspace.publish(STORE, load_all, store)
+    return content
+
+
+def load_delivery(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, files: DeliveryFiles = DeliveryFiles()
+) -> DataFrame:
+    """Load a delivery into the stored tables, and account for every line of each of its files.
+
+    The first run starts from the input's tables. Invitations and answers are appended, the former under new
+    row ids; of questions, members and vectors the last line per id wins. Rejected lines are quarantined.
+    A delivery is known by its content, so loading it again changes nothing.
+    """
+    workspace = Workspace(spark, output_dir)
+    delivery_id = load_lines(workspace, input_dir, read_delivery(spark, files))
     schema = ", ".join(["source string", *(f"{name} bigint" for name in ACCOUNT_COLUMNS)])
-    return local_frame(spark, store["accounts"][content], schema)
+    return local_frame(spark, workspace.notes(STORE)["accounts"][delivery_id], schema)
 
 
 JOBS = (load_delivery,)

@@ -1,6 +1,9 @@
-"""The input tables, read with their declared schemas."""
+"""The input tables, read with their declared schemas.
 
-from collections.abc import Sequence
+Wherever a job takes an input folder, a caller in Python may pass a mapping from table names to DataFrames instead.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +12,34 @@ from cohortcast.runtime import path_exists
 from cohortcast.sources.schemas import IMAGE_WIDTH, SCHEMAS, file_schema
 from cohortcast.sources.text_files import read_tsv
 
+Inputs = str | Mapping[str, DataFrame]
+
 
-def _text_path(spark: SparkSession, input_dir: str, table: str) -> str | None:
+def _text_path(spark: SparkSession, input_dir: Inputs, table: str) -> str | None:
+    if isinstance(input_dir, Mapping):
+        return None
     path = f"{input_dir}/{table}.tsv"
     return path if path_exists(spark, path) else None
 
 
-def has_source(spark: SparkSession, input_dir: str, table: str) -> bool:
+def has_source(spark: SparkSession, input_dir: Inputs, table: str) -> bool:
     """Whether the folder holds the table in either format."""
+    if isinstance(input_dir, Mapping):
+        return table in input_dir
     return any(path_exists(spark, f"{input_dir}/{table}.{ending}") for ending in ("parquet", "tsv"))
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, input_dir: Inputs, table: str) -> DataFrame:
     """Read ``<table>.tsv`` if the folder has it, otherwise ``<table>.parquet``."""
     schema = SCHEMAS[table]
+    if isinstance(input_dir, Mapping):
+        return input_dir[table].to(schema)
     if path := _text_path(spark, input_dir, table):
         return read_tsv(spark, path, file_schema(table), "row_id" if "row_id" in schema.names else None)
     return spark.read.schema(schema).parquet(f"{input_dir}/{table}.parquet")
 
 
-def count_source_rows(spark: SparkSession, input_dir: str, table: str) -> int:
+def count_source_rows(spark: SparkSession, input_dir: Inputs, table: str) -> int:
     """The lines or rows that a source holds, counted without parsing them."""
     path = _text_path(spark, input_dir, table)
     return (spark.read.text(path) if path else read_table(spark, input_dir, table)).count()

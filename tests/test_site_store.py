@@ -1,10 +1,15 @@
 """Loading a delivery. Its lines, the damaged ones included, are made up for the test."""
 
+from dataclasses import replace
+from functools import partial
+
 import pandas as pd
 import pytest
 
-from cohortcast.plans import site_store
+from cohortcast.plans import next_delivery, next_delivery_sql, prediction, site_store
+from cohortcast.sources.submission import read_submission
 from cohortcast.sources.workspace import Workspace
+from tests.compare import assert_matches_sql
 
 
 def test_a_delivery_is_loaded_whole_and_once(spark, small_dir, tmp_path, monkeypatch):
@@ -38,3 +43,17 @@ def test_a_delivery_is_loaded_whole_and_once(spark, small_dir, tmp_path, monkeyp
     with pytest.raises(TypeError):
         site_store.load_delivery(spark, small_dir, workspace.folder, site_store.DeliveryFiles(word=files.word))
     assert workspace.versions(site_store.STORE) == versions
+
+
+def test_delivered_invitations_are_scored_from_the_moved_windows(spark, data_dir, monkeypatch):
+    hasty = partial(prediction.predict_history_plain, settings=replace(prediction.FAST_LEARNER, max_trees=2))
+    monkeypatch.setitem(next_delivery.PREDICTION_JOBS, "predict_history_plain", hasty)
+    workspace = Workspace(spark)
+    scored = next_delivery.predict_next_delivery(spark, data_dir, workspace.folder)
+    assert_matches_sql(scored.drop("held_out", "probability"), next_delivery_sql.DELIVERED_INVITATIONS, data_dir)
+    test = scored.where("split = 'test' AND NOT held_out").orderBy("line_id").select("qid", "uid", "dt", "probability")
+    assert read_submission(workspace).orderBy("line_no").drop("line_no").collect() == test.collect()
+
+    monkeypatch.setitem(next_delivery.PREDICTION_JOBS, "predict_history_plain", None)
+    assert next_delivery.predict_next_delivery(spark, data_dir, workspace.folder).collect() == scored.collect()
+    assert len(workspace.versions(site_store.STORE)) == 1
