@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from cohortcast.llm.corpus import fold_ascii_case, keyed, unkeyed, whole_text
 from cohortcast.llm.license_templates import BASE_PHRASES, NOTICES, Template
 
-ANCHORS = 4
+# Two anchors must agree. A notice that may vary has spare ones, since it may lack some of its words.
+ANCHORS, ANCHORS_IF_FIXED = 4, 2
+# A claim is a start and a template's number in one integer, which Spark's set functions hash and need not compare.
+TEMPLATE_BITS = 24
 # How many words a notice that may vary can reach beyond either end of its template.
 SLACK_WORDS = 4
 # Every ASCII character but letters and digits. Listed one by one, they are matched by table lookup.
@@ -59,19 +62,19 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[s
         words = _words_of(template.wording)
         if len(words) < 2:
             raise ValueError(f"a template needs two words or more: {template.wording!r}")
-        rarest = sorted(enumerate(words), key=lambda placed: -idf[placed[1]])[:ANCHORS]
-        for anchor, (offset, word) in enumerate(rarest):
+        rarest = sorted(enumerate(words), key=lambda placed: -idf[placed[1]])
+        for anchor, (offset, word) in enumerate(rarest[: ANCHORS if template.key_phrases else ANCHORS_IF_FIXED]):
             postings[word].append(f"struct({number} AS template, {offset} AS offset, {anchor} AS anchor)")
     return {word: F.expr(f"array({', '.join(entries)})") for word, entries in postings.items()}
 
 
 def _candidates(words: Column, postings: Mapping[str, Column]) -> Column:
-    """The templates, with their starts, on which the postings of any two anchors agree."""
+    """The claims on which the postings of any two anchors agree."""
     index = F.map_from_arrays(_word_array(postings), F.array(*postings.values()))
 
     def votes_of(word: Column, place: Column) -> Column:
         def vote(posting: Column) -> Column:
-            claim = F.struct((place - posting.offset).alias("start"), posting.template.alias("template"))
+            claim = F.shiftleft((place - posting.offset).cast("long"), TEMPLATE_BITS) + posting.template
             return F.struct(posting.anchor.alias("anchor"), claim.alias("claim"))
 
         return F.when(word.isin(list(postings)), F.transform(index[word], vote))
@@ -97,19 +100,21 @@ def _catalogue_entry(template: Template, idf: Mapping[str, float]) -> Column:
 
 
 def _verified(words: Column, candidates: Column, catalogue: Column, min_score: float) -> Column:
-    def verify(candidate: Column) -> Column:
-        entry, start = catalogue[candidate.template], candidate.start
+    def verify(claim: Column) -> Column:
+        number, start = F.pmod(claim, 1 << TEMPLATE_BITS).cast("int"), F.shiftright(claim, TEMPLATE_BITS).cast("int")
+        entry = catalogue[number]
         first, end = F.greatest(start - entry.slack, F.lit(0)), start + F.size(entry.words) + entry.slack
 
         def judge(near: Column) -> Column:
             passage = F.concat(F.lit(" "), F.array_join(near, " "), F.lit(" "))
             lost = F.zip_with(entry.words, entry.weights, lambda word, idf: F.when(~F.array_contains(near, word), idf))
             score = F.aggregate(F.array_compact(lost), F.lit(1.0), lambda rest, weight: rest - weight)
-            place, template = F.greatest(start, F.lit(0)).alias("start"), candidate.template.alias("template")
+            place, template = F.greatest(start, F.lit(0)).alias("start"), number.alias("template")
             match = F.struct(place, template, entry.label.alias("label"), score.alias("score"))
             return F.when(F.forall(entry.phrases, lambda key: passage.contains(key)) & (score >= min_score), match)
 
-        return _let(F.slice(words, first + 1, end - first), judge)
+        # Slicing would copy all words of the text for every claim.
+        return _let(F.array_compact(F.transform(F.sequence(first, end - 1), lambda at: F.get(words, at))), judge)
 
     return F.sort_array(F.array_compact(F.transform(candidates, verify)))
 
@@ -121,7 +126,8 @@ def scan_licenses(
 
     A match has the word at which it would ``start``, counted from 0, the number and ``label`` of its
     ``template``, and as ``score`` the share of the template's weight that is present. Null and empty
-    texts have no words and no matches, and repeated rows each get their own result.
+    texts have no words and no matches, and repeated rows each get their own result. Other columns pass through.
+    Time is linear in a text's length, and a long text needs about twenty times its size in the executor's heap.
     """
     idf = inverse_frequencies(docs, templates)
     catalogue = F.array(*[_catalogue_entry(template, idf) for template in templates])

@@ -1,10 +1,13 @@
+import random
 import re
+import time
 
 from cohortcast.llm import jobs, jobs_sql
 from cohortcast.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from cohortcast.llm.licenses import inverse_frequencies, scan_licenses
+from cohortcast.runtime import materialize
 from tests.compare import assert_matches_sql
-from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_of
+from tests.llm.corpora import ODD_ROWS, documents, in_order, plain_words, prose, rows_of
 
 # The notices are made up for the test, some with deliberate damage.
 NOTICES_FOUND = {
@@ -49,6 +52,27 @@ def test_rarity_comes_from_the_corpus_and_templates_may_be_in_any_script(spark):
     assert rows_of(scan_licenses(docs, templates), "doc_id", "matches.label") == [(1, ["x"]), (2, [])]
 
 
+def test_base_phrases_match_brute_force_on_random_texts(spark):
+    draw, phrases = random.Random(0), [[word[0] for word in plain_words(phrase.wording)] for phrase in BASE_PHRASES]
+    parts = ["under the", "MIT", "license", "Apache License", "version 2", "cc", "by", "NC", "by-nc", "mit license"]
+    rows = [(n, "".join(draw.choice(parts) + draw.choice(["", *"  \n_."]) for _ in range(n))) for n in range(300)]
+
+    def places(text):
+        words = [word[0] for word in plain_words(text)]
+        starts = range(len(words))
+        return [(at, n) for at in starts for n, phrase in enumerate(phrases) if words[at : at + len(phrase)] == phrase]
+
+    scanned = scan_licenses(documents(spark, rows), BASE_PHRASES).collect()
+    assert all([(match.start, match.template) for match in row.matches] == places(row.text) for row in scanned)
+    assert len(scanned) == len(rows) and sum(len(row.matches) for row in scanned) > 500
+
+
+def test_one_text_of_very_many_notices_is_scanned_in_seconds(spark):
+    began, docs = time.monotonic(), materialize(documents(spark, [(1, "under the MIT license " * 100_000)]))
+    assert scan_licenses(docs).selectExpr("matches.start").first()[0] == list(range(0, 400_000, 4))
+    assert time.monotonic() - began < 60
+
+
 def test_job_matches_sql(spark, data_dir):
     result = jobs.license_notices(spark, data_dir)
     assert_matches_sql(result.drop("labels", "score"), jobs_sql.BASE_LICENSE_PHRASES, data_dir)
