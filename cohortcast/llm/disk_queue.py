@@ -17,7 +17,7 @@ from numpy.typing import DTypeLike
 
 @dataclass(frozen=True)
 class Spill:
-    """Each structure keeps at most ``memory_bytes`` and the rest in ``folder``; None keeps all in memory.
+    """Each structure keeps at most ``memory_bytes`` and the rest in ``folder``; without one, more is an error.
 
     ``block`` is the number of items that are worked on at a time, a power of two.
     """
@@ -27,10 +27,12 @@ class Spill:
     block: int = 1 << 16
 
     def new_file(self) -> BinaryIO:
+        if self.folder is None:
+            raise MemoryError(f"a shard needs more than {self.memory_bytes} bytes; name a mounted folder to spill to")
         return tempfile.TemporaryFile(dir=self.folder)
 
     def is_exceeded_by(self, size: int) -> bool:
-        return self.folder is not None and size > self.memory_bytes
+        return size > self.memory_bytes
 
     def blocks(self, count: int) -> Iterator[slice]:
         return (slice(start, min(start + self.block, count)) for start in range(0, count, self.block))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.llm import bpe, exact_dedup, licenses, line_dedup, packing, quality, substring_dedup, toxicity
 from cohortcast.llm.decontamination import Limits, find_contamination
+from cohortcast.llm.disk_queue import Spill
 from cohortcast.llm.fill_in_middle import Infilling, fill_in_middle, restore
 from cohortcast.llm.jaccard_join import JaccardJoin
 from cohortcast.llm.lexical_search import Bm25, search
@@ -97,9 +98,9 @@ def token_round_trip(spark: SparkSession, input_dir: str, tokenizer: str | None
     )
 
 
-def repeated_substrings(spark: SparkSession, input_dir: str, min_bytes: int = 200) -> DataFrame:
+def repeated_substrings(spark: SparkSession, input_dir: str, min_bytes: int = 200, spill: Spill = Spill()) -> DataFrame:
     """Tell how much every document loses when all long repeated strings are removed."""
-    return substring_dedup.find_repeats(read_documents(spark, input_dir), min_bytes).selectExpr(
+    return substring_dedup.find_repeats(read_documents(spark, input_dir), min_bytes, spill=spill).selectExpr(
         "doc_id",
         "bigint(octet_length(text)) AS n_bytes",
         "bigint(octet_length(text) - length(kept)) AS n_removed",

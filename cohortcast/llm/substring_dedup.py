@@ -12,7 +12,7 @@ If an anchor still draws too many different passages, they are sharded anew by l
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from cohortcast.llm.words import GOLDEN, mix
 from cohortcast.operators.joins import attach_groups, union_all
 from cohortcast.runtime import hadoop_path, materialize, release, shared_folder, short_lived_shuffles, task_count
 
+SPILL_FOLDER_SETTING = "spark.cohortcast.spill.dir"
 RARE_ANCHOR = 8
 LEAST_SHARD_BYTES = 256 << 10
 MOST_TASKS = 100_000
@@ -195,24 +196,29 @@ class _Search:
         return structs(spans=spans, kept=binaries(kept, kept_bounds), kept_text=readable)
 
 
-def _default_spill(spark: SparkSession) -> Spill:
-    """Spill into the shared folder if it is a mounted file system; an object store cannot be mapped."""
-    file_system, folder = hadoop_path(spark, shared_folder(spark))
-    return Spill(folder.toUri().getPath() if file_system.getScheme() == "file" else None)
+def _with_folder(spark: SparkSession, spill: Spill) -> Spill:
+    """Unless a folder is named or set, spill into the shared one if it is mounted; an object store cannot be mapped."""
+    file_system, shared = hadoop_path(spark, shared_folder(spark))
+    mounted = shared.toUri().getPath() if file_system.getScheme() == "file" else None
+    return replace(spill, folder=spill.folder or spark.conf.get(SPILL_FOLDER_SETTING, None) or mounted)
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 3 << 20, spill: Spill | None = None
+    docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 3 << 20, spill: Spill = Spill()
 ) -> DataFrame:
     """Add to every row the maximal ``spans`` of repeated UTF-8 bytes, and the bytes ``kept`` outside them.
 
     ``kept_text`` is those bytes as text, without the characters that a span has split.
     A byte is repeated if a string of ``min_bytes`` that covers it also starts anywhere else, in the same
     document or another; every occurrence goes. Null, empty and shorter texts have no spans. Rows that repeat
-    each other are repeats like any others. ``shard_bytes`` is the size aimed at for a suffix array; a larger
-    shard moves to the folder of ``spill``, which must be given for that if the shared folder is not mounted.
+    each other are repeats like any others, and other columns pass through. A long text needs about forty times its
+    size in memory while its anchors are chosen.
+
+    ``shard_bytes`` is the size aimed at for a suffix array. What outgrows the memory of ``spill`` moves to its
+    folder, to the one set as ``spark.cohortcast.spill.dir``, or to the shared folder if that is mounted. With none
+    of these such a shard fails; it is never kept in memory instead.
     """
-    search, rows = _Search(min_bytes, shard_bytes, spill or _default_spill(docs.sparkSession)), keyed(docs)
+    search, rows = _Search(min_bytes, shard_bytes, _with_folder(docs.sparkSession, spill)), keyed(docs)
     data = F.col("text").cast("binary").alias("data")
     with short_lived_shuffles(docs.sparkSession):
         texts = rows.select("key", F.lit(1).cast("long").alias("copies"), data)

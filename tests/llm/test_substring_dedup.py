@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from cohortcast.llm import jobs, substring_dedup
 from cohortcast.llm.disk_queue import DiskQueue, Spill, Tape
@@ -95,9 +96,24 @@ def test_common_passages_are_resharded_and_spilled_without_loss(spark, as_if_lar
     assert_cut_right(spark, rows, width, shard_bytes=4000, spill=Spill(str(tmp_path), 2000, 1024))
 
 
-def test_job_matches_brute_force(spark, small_dir):
+def test_a_full_queue_without_a_folder_fails_and_does_not_grow():
+    with pytest.raises(MemoryError, match="mounted folder"):
+        DiskQueue(Spill(memory_bytes=200)).push(0, np.arange(26))
+
+
+def test_a_job_spills_into_the_folder_that_is_set(spark, small_dir, tmp_path):
+    spark.conf.set(substring_dedup.SPILL_FOLDER_SETTING, str(tmp_path / "not-mounted"))
+    try:
+        with pytest.raises(PySparkException, match="not-mounted"):
+            jobs.repeated_substrings(spark, small_dir, spill=Spill(memory_bytes=4000))
+    finally:
+        spark.conf.unset(substring_dedup.SPILL_FOLDER_SETTING)
+
+
+@pytest.mark.parametrize("spill", [Spill(), Spill(memory_bytes=4000)], ids=["in memory", "on disk"])
+def test_job_matches_brute_force(spark, small_dir, spill):
     table = pq.read_table(f"{small_dir}/documents.parquet").to_pydict()
     rows, sizes = list(zip(table["doc_id"], table["text"])), [len(text.encode()) for text in table["text"]]
     cut = zip(sizes, cut_by_brute_force(rows, 200))
     expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept)) for size, (doc_id, spans, kept, _) in cut]
-    assert rows_of(jobs.repeated_substrings(spark, small_dir), "*") == in_order(expected)
+    assert rows_of(jobs.repeated_substrings(spark, small_dir, spill=spill), "*") == in_order(expected)
