@@ -1,11 +1,12 @@
 """Toxicity scores learned from confirmed toxic documents and unlabelled text.
 
 A few words make a long text toxic, so the features are the presence of words and word stems. The terms
-of the confirmed examples are counted in every document of the corpus. Over those that are far more common
-among the examples, a linear classifier is fitted by non-negative positive-unlabelled learning.
+that confirmed examples share are all counted in every document of the corpus, and those whose holders are mostly
+toxic are suspects. A suspect is kept if its counts alone are convincing, or if it recurs among the examples that no
+convincing term explains. Over these a linear classifier is fitted by non-negative positive-unlabelled learning.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,15 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.batches import contents, lists, map_slices, owners, per_worker, slices
+from cohortcast.llm.batches import contents, lists, map_slices, owners, slices
 from cohortcast.llm.corpus import whole_text
 from cohortcast.llm.pu_learning import Backward, Training, draw_examples, minimise_risk, sigmoid
-from cohortcast.llm.words import FIRST_BYTES, distinct_per_text, split_words
-from cohortcast.operators.geometry.matrices import sum_batches
-from cohortcast.runtime import materialize, release, short_lived_shuffles
+from cohortcast.llm.words import FIRST_BYTES, distinct_per_text, mix, split_words
+from cohortcast.runtime import collect_model, materialize, release, short_lived_shuffles
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 COUNTING_BYTES = 2 << 20
+TERMS_HELD = 4 << 20
+SIEVE_BITS = 25
+# A model that would be larger is refused, not cut.
+MAX_SUSPECTS = 10_000_000
 # The log likelihood ratio by which a term must be more common in toxic texts than chance allows.
 LEAST_EVIDENCE = 5.0
 
@@ -67,59 +71,90 @@ class ToxicityModel:
         return pa.array(sigmoid(self.forward(self.describe(texts))[0]))
 
 
-def _sliced_terms(texts: pa.Array) -> Iterator[np.ndarray]:
-    return (_terms(texts[part])[0] for part in slices(contents(texts)[1], COUNTING_BYTES))
+def _holder_counts(docs: DataFrame, keep: Callable[[np.ndarray], np.ndarray] = lambda terms: terms) -> DataFrame:
+    """Each ``term`` that passes ``keep``, with the number of its ``holders``. Tasks count before they shuffle."""
 
-
-def _common_terms(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` common of the terms that several examples hold, and how many hold each."""
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        terms, holders = np.unique(np.concatenate(parts), return_counts=True)
+        kept = keep(terms)
+        return pa.record_batch({"term": kept, "holders": holders[np.searchsorted(terms, kept)]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for terms in (terms for batch in batches for terms in _sliced_terms(batch["text"])):
-            yield pa.record_batch(list(np.unique(terms, return_counts=True)), ["term", "seen"])
+        held = []
+        for texts in (batch["text"] for batch in batches):
+            for part in slices(contents(texts)[1], COUNTING_BYTES):
+                held.append(_terms(texts[part])[0])
+                if sum(map(len, held)) > TERMS_HELD:
+                    yield counted(held)
+                    held = []
+        if held:
+            yield counted(held)
+
+    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "term long, holders long")
+    return partial_counts.groupBy("term").agg(F.sum("holders").alias("holders"))
+
 
-    counts = examples.mapInArrow(count, "term long, seen long").groupBy("term").agg(F.sum("seen").alias("seen"))
-    common = counts.where("seen > 1").orderBy(F.desc("seen"), "term").limit(most).toArrow()
-    return common["term"].to_numpy(), common["seen"].to_numpy()
+def _sieve_bits(terms: np.ndarray) -> np.ndarray:
+    return (mix(terms.view(np.uint64)) >> 64 - SIEVE_BITS).view(np.int64)
 
 
-def count_holders(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """How many of all documents hold each hashed term. Every task yields one vector of counts."""
-    index = per_worker(docs.sparkSession, pd.Index, terms)
+def count_holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add to each hashed ``term`` how many of all documents are its ``holders``.
+
+    A bitmap of fixed size keeps most other terms out of the shuffle, however many are asked for.
+    """
+    bit = F.arrow_udf(lambda column: pa.array(_sieve_bits(column.to_numpy())), "long")("term")
+    set_bits = terms.select(bit.alias("bit")).groupBy(F.expr("bit DIV 64 AS word"))
+    words = set_bits.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")).toArrow()
+    sieve = np.zeros(1 << SIEVE_BITS - 6, dtype=np.int64)
+    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        places = map(index().get_indexer, _sliced_terms(batch["text"]))
-        return sum(np.bincount(found[found >= 0], minlength=len(index())) for found in places)
+    def maybe_asked(found: np.ndarray) -> np.ndarray:
+        bits = _sieve_bits(found)
+        return found[sieve[bits >> 6] >> (bits & 63) & 1 == 1]
 
-    return sum_batches(docs.select(whole_text().alias("text")), count)
+    return terms.join(_holder_counts(docs, maybe_asked), "term", "left").fillna(0, "holders")
 
 
-def _telling_terms(docs: DataFrame, toxic: DataFrame, prior: float, max_terms: int) -> np.ndarray:
-    """The terms of the ``toxic`` examples whose holders in the whole corpus are mostly toxic."""
-    terms, seen = _common_terms(toxic, max_terms)
-    if not len(terms):
-        return terms
-    expected = toxic.count() / docs.count() * (count_holders(docs, terms) + 1)
-    evidence = seen * np.log(seen / expected) - seen + expected
-    return terms[(prior * seen >= (1 + prior) / 2 * expected) & (evidence >= LEAST_EVIDENCE)]
+def _suspects(docs: DataFrame, toxic: DataFrame, prior: float) -> pa.Table:
+    """Each ``term`` that ``toxic`` examples share and whose holders are mostly toxic, and if it is ``convincing``."""
+    shared = materialize(_holder_counts(toxic).where("holders > 1").withColumnRenamed("holders", "seen"))
+    rate, seen = toxic.count() / max(docs.count(), 1), F.col("seen")
+    expected = rate * (F.col("holders") + 1)
+    evidence = seen * F.log(seen / expected) - seen + expected
+    convincing = (prior * seen >= (1 + prior) / 2 * expected) & (evidence >= LEAST_EVIDENCE)
+    mostly_toxic = count_holders(docs, shared).where(prior * seen >= (1 + prior) / 2 * rate * F.col("holders"))
+    suspects = collect_model(mostly_toxic.select("term", convincing.alias("convincing")), MAX_SUSPECTS, "suspect terms")
+    release(shared)
+    return suspects.sort_by("term")
 
 
-def fit_toxicity(
-    docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training(), max_terms: int = 100_000
-) -> ToxicityModel:
+def _telling(held: pa.Array, convincing: np.ndarray) -> np.ndarray:
+    """Which suspects are convincing or recur among unexplained examples, given those ``held`` by each example."""
+    example, term = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+    explained = np.bincount(example, convincing[term], len(held)) > 0
+    return convincing | (np.bincount(term[~explained[example]], minlength=len(convincing)) > 1)
+
+
+def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``confirmed`` names by ``doc_id``, with all ``docs`` as unlabelled text.
 
     ``prior`` is the toxic share of the corpus. The fit sees at most ``training.max_examples`` documents
-    of each kind. It chooses among the ``max_terms`` most common terms of the confirmed ones, by their counts
-    in all ``docs``. With no confirmed example every text scores ``prior``.
+    of each kind, but terms are counted in all ``docs``. With no confirmed example every text scores ``prior``.
     """
+
+    def described(rows: DataFrame, model: ToxicityModel) -> pa.Table:
+        terms = map_slices(F.col("text"), model.describe, "array<int>")
+        return rows.withColumn("terms", terms).drop("text").toArrow().sort_by("doc_id")
+
     with short_lived_shuffles(docs.sparkSession):
         examples = materialize(draw_examples(docs, confirmed, training))
-        terms = _telling_terms(docs, examples.where("positive").select("text"), prior, max_terms)
-    model = ToxicityModel.untrained(terms, prior)
+        suspects = _suspects(docs, examples.where("positive"), prior)
+    model = ToxicityModel.untrained(terms := suspects["term"].to_numpy(), prior)
     if len(terms):
-        described = examples.withColumn("terms", map_slices(F.col("text"), model.describe, "array<int>"))
-        sample = described.drop("text").toArrow().sort_by("doc_id")
+        held = described(examples.where("positive"), model)["terms"].combine_chunks()
+        model = ToxicityModel.untrained(terms[_telling(held, suspects["convincing"].to_numpy())], prior)
+        sample = described(examples, model)
         positive, unlabelled = sample["positive"].to_numpy(), sample["unlabelled"].to_numpy()
         minimise_risk(model, sample["terms"].combine_chunks(), positive, unlabelled, prior, training)
     release(examples)
@@ -129,6 +164,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score``, from 0 to 1, with no shuffle.
 
-    Equal texts score the same. Null and empty texts score like any text without a telling term.
+    Equal texts and repeated rows score the same. Null and empty texts score like any text without a telling term.
+    Other columns pass through. A long text needs about fifty times its size in memory.
     """
     return docs.withColumn("score", map_slices(whole_text(), model.score, "double"))
