@@ -193,7 +193,11 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:
-    """:func:`encode` and :func:`decode` in one pass, which shows what a model will see of each text."""
+    """:func:`encode` and :func:`decode` in one pass, which shows what a model will see of each text.
+
+    Null is the empty text, repeated rows each get their result, and other columns pass through. A long text is held
+    whole, and needs some 100 bytes of memory for each word.
+    """
     codec, fields = _codec(docs, path), "ids binary, decoded string"
     both = map_slices(F.col("text"), lambda texts: codec().round_trip(texts), fields, TEXT_SLICE_BYTES)
     return unkeyed(keyed(docs).withColumn("both", both), docs, ids=F.col("both.ids"), decoded=F.col("both.decoded"))

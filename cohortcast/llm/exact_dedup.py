@@ -75,7 +75,8 @@ class RepeatFilter:
 def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Exactly one row of each group is kept, also among rows that repeat in every column.
+    Exactly one row of each group is kept, also among rows that repeat in every column. Other columns are dropped.
+    A long text needs a few times its size in the executor's heap while it is hashed.
     """
     hashed = docs.select("doc_id", _fingerprint().alias("text_sha256"), _precedence("doc_id").alias("rank"))
     hashed = materialize(hashed.withColumn("rank", F.col("rank").withField("row", F.monotonically_increasing_id())))

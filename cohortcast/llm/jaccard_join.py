@@ -6,7 +6,8 @@ the search is likely to have missed, and the matched prefixes are shortened unti
 
 A text of fewer words than the n-gram width has one n-gram made of all its words, so null, empty and other
 wordless texts are copies of one another. A link joins two rows of at least the threshold similarity, and a
-class is a connected group of them. Repeated rows are linked like any other copies.
+class is a connected group of them. Repeated rows are linked like any other copies. A long text needs about twenty
+times its size in memory while its n-grams are hashed.
 """
 
 import logging

@@ -31,7 +31,8 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 10, min_documents: int
     Lines end at a line feed and are compared with ASCII white space trimmed and A to Z in lower case.
     One of at least ``min_length`` characters that ``min_documents`` or more documents hold stays only in
     the smallest ``doc_id``, as often as it occurs there. A null or empty text is one empty line. Rows that
-    share a ``doc_id`` count as one document, and so do rows without one, which come last.
+    share a ``doc_id`` count as one document, and so do rows without one, which come last. A long text needs a few times
+    its size in the executor's heap, and some 100 bytes for each line.
     """
     rows = keyed(docs)
     with short_lived_shuffles(docs.sparkSession):

@@ -137,7 +137,9 @@ def pack(encoded: DataFrame, capacity: int = 1024, end_id: int = 0, max_slack: i
     One row per piece: ``doc_id``, its ``start`` in the document, ``length``, ``ids``, ``doc_tokens``,
     ``sequence_id`` and ``offset``. Sequence ids are distinct but not consecutive. All sequences but one
     lack at most ``max_slack`` tokens; set it to ``capacity`` to cut no document that fits a window.
-    Null ids are empty, so they yield the end marker alone. Repeated rows are each packed.
+    Null ids are empty, so they yield the end marker alone. Repeated rows are each packed, remainders of equal
+    length are interchangeable, and other columns are dropped. A long document needs about three times the size of
+    its ids in memory.
     """
     pieces = materialize(_pieces(encoded, capacity, end_id).withColumn("serial", F.monotonically_increasing_id()))
     remainders = pieces.where(F.col("length") < capacity).withColumnRenamed("length", "remainder")

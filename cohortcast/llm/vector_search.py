@@ -171,6 +171,7 @@ def nearest_neighbours(
     Rows take no part if they are not :func:`usable_vectors`, or not of the most common length. Repeated rows
     count once, and of queries that share an id the least is answered. The tree is fitted to at most
     ``sample_rows`` vectors, and the ``recall`` is calibrated on at most ``trial_queries`` queries.
+    Other columns of either table are dropped.
     """
     vectors = usable_vectors(vectors)
     of_width = F.size("embedding") == F.lit(vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0])

@@ -1,11 +1,17 @@
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortcast.llm import jobs
+from cohortcast.llm.tokens import tokenizer_file
 from cohortcast.runtime import materialize
-from tests.llm.corpora import ODD_ROWS, documents, rows_of
-from tests.llm.test_jaccard_join import classes_by_brute_force
+from tests.llm.corpora import ODD_ROWS, documents, in_order, rows_of
+from tests.llm.test_jaccard_join import classes_by_brute_force, links_by_brute_force
 from tests.llm.test_line_dedup import cleaned
 from tests.llm.test_packing import sequence_sizes
 from tests.llm.test_substring_dedup import cut_by_brute_force
@@ -33,9 +39,27 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, data_dir):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, small_dir, name, stage):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "CAST(NULL AS long) AS n_chars", "CAST(NULL AS string) AS lang")
-    result = stage(spark, docs, small_dir)
+    result = materialize(stage(spark, docs, small_dir))
     assert result.dtypes == docs.dtypes
-    assert set(rows_of(result, "score", "kept", "key", "lang")) == {("extra", "extra", "extra", None)}
+    assert set(rows_of(result, "score", "kept", "key", "original", "lang")) == {(*["extra"] * 4, None)}
+    found, whole = rows_of(result, "doc_id", "text"), [(doc_id, text or "") for doc_id, text in ODD_ROWS]
+    if name == "quality_classifier":
+        assert found == rows_of(jobs.with_quality(spark, docs, small_dir).where("score >= 0.3"), "doc_id", "text")
+    elif name == "line_dedup":
+        assert found == in_order(row[:2] for row in cleaned(ODD_ROWS, 2))
+    elif name == "ngram_jaccard_join":
+        n_classes = sum(1 / size for *_, size in classes_by_brute_force(ODD_ROWS))
+        assert set(found) <= set(whole) and not links_by_brute_force(found) and len(found) == round(n_classes)
+    else:
+        assert found == in_order((doc_id, text) for doc_id, _, _, text in cut_by_brute_force(ODD_ROWS, 200))
+
+
+def test_odd_rows_are_packed_whole(spark, small_dir):
+    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
+    encoded = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ODD_ROWS]
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, ODD_ROWS), small_dir).collect()
+    found = Counter((piece.doc_id, token) for piece in pieces for token in np.frombuffer(piece.ids, "<u4").tolist())
+    assert found == Counter((doc_id, token) for doc_id, ids in encoded for token in [*ids, 0])
 
 
 def test_empty_tables_give_no_pieces(spark, small_dir, tmp_path):
