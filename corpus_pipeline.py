@@ -3,7 +3,9 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of the input tables.
 All but the last return the columns of ``documents``. A text that a stage has emptied stays, as an empty text.
 Null texts count as empty, nulls elsewhere and extra columns pass through, repeated rows are copies of one
-another, and an empty table gives an empty result.
+another, and an empty table gives an empty result. Where documents tie for a line or a group, the least id keeps it.
+A very long text is held whole by one task, which needs up to fifty times its size. If the shared folder is not a
+mounted file system, set ``spark.cohortcast.spill.dir`` to one, for suffix arrays that outgrow their memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
