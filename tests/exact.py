@@ -181,6 +181,7 @@ def divergence(joint: np.ndarray, places: np.ndarray) -> float:
 
 def tsne(vectors: np.ndarray, perplexity: float = 30.0) -> np.ndarray:
     count, joint = len(vectors), joint_affinities(vectors, perplexity)
+    others = ~np.eye(count, dtype=bool)
     places, velocity = 0.01 * np.random.default_rng(0).standard_normal((count, 2)), 0
     for exaggeration in [4] * 250 + [1] * 750:
         closeness = others / (1 + squared(places, places))
