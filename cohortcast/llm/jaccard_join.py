@@ -3,6 +3,8 @@
 Texts with the same n-grams are joined as one set. An LSH forest proposes pairs, first those whose labels match
 in full. Every proposed pair is verified on the n-grams themselves. The similarities found then show how much
 the search is likely to have missed, and the matched prefixes are shortened until the target recall is reached.
+In a crowd of near copies, each is first compared with the crowd's consensus. The links which that proves are only
+counted, so such a crowd costs time in proportion to its size.
 
 A text of fewer words than the n-gram width has one n-gram made of all its words, so null, empty and other
 wordless texts are copies of one another. A link joins two rows of at least the threshold similarity, and a
@@ -22,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.batches import bounds_of, lists, map_slices, owners, run_bounds, structs, whole_groups
+from cohortcast.llm.cores import CORE_TYPE, find_cores
 from cohortcast.llm.corpus import keyed, unkeyed
-from cohortcast.llm.lsh_forest import DEPTH, TILE, Forest
+from cohortcast.llm.lsh_forest import DEPTH, NO_CORE, TILE, Forest
 from cohortcast.llm.words import distinct_per_text, mix, ngrams, split_words
 from cohortcast.operators.geometry.graphs import connected_components, lowest_reachable
 from cohortcast.operators.geometry.matrices import row_chunks
 from cohortcast.operators.joins import attach_groups, union_all
-from cohortcast.runtime import materialize, release, short_lived_shuffles
+from cohortcast.runtime import local_frame, materialize, materialize_step, release, short_lived_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -57,17 +60,23 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "side")
 
 
+def _with_core(rows: DataFrame, cores: DataFrame) -> DataFrame:
+    return rows.join(cores.select("id", "core"), "id", "left").fillna({"core": NO_CORE})
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links texts whose sets of ``width``-word n-grams have a similarity of ``threshold`` or more.
 
     The search ends once it has, by its own estimate, found a share ``recall`` of each text's weakest links.
+    From ``crowd_sets`` different texts under one label on, a consensus is tried.
     """
 
     width: int = 5
     threshold: float = 0.8
     recall: float = 0.99999
     forest: Forest = Forest()
+    crowd_sets: int = 128
 
     def _shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return distinct_per_text(*ngrams(split_words(texts), self.width))
@@ -106,15 +115,15 @@ class JaccardJoin:
                 findings = {"id": ids, "root": root, "n_links": n_links, "weakest": weakest, "links": links}
                 yield pa.record_batch(findings).filter(n_links > 0)
 
-    def _search_depth(self, leaves: DataFrame, crowd: DataFrame, depths: tuple, with_links: bool) -> DataFrame:
+    def _search_depth(self, leaves: DataFrame, texts: DataFrame, depths: tuple, with_links: bool) -> DataFrame:
         """Signatures alone decide which sets a tile needs; only then do their texts travel."""
         members = self.forest.cut(leaves, depths[0])
         nodes = materialize(self.forest.nodes(members))
         tiles = self.forest.tiles(members, nodes)
-        signed = _by_tile(tiles.join(crowd.select("id", "size", "labels"), "id"))
+        signed = _by_tile(tiles.join(texts.select("id", "size", "labels", "core"), "id"))
         needed = materialize(signed.mapInArrow(partial(self._with_candidates, depths), tiles.schema.toNullable()))
         verify = partial(self._verify, depths, with_links)
-        findings = materialize(_by_tile(needed.join(crowd, "id")).mapInArrow(verify, FINDING_TYPE))
+        findings = materialize(_by_tile(needed.join(texts, "id")).mapInArrow(verify, FINDING_TYPE))
         release(nodes, needed)
         return findings
 
@@ -125,10 +134,10 @@ class JaccardJoin:
                 return depth
         raise ValueError(f"{self.forest.trees} trees cannot reach a recall of {self.recall} at {self.threshold}")
 
-    def _ascend(self, leaves: DataFrame, crowd: DataFrame, with_links: bool) -> DataFrame:
+    def _ascend(self, leaves: DataFrame, texts: DataFrame, with_links: bool) -> DataFrame:
         findings, depth, searched = [], DEPTH, None
         while searched is None or depth < searched:
-            findings.append(self._search_depth(leaves, crowd, (depth, searched), with_links))
+            findings.append(self._search_depth(leaves, texts, (depth, searched), with_links))
             weakest = union_all(findings).groupBy("id").agg(F.floor(100 * F.min("weakest")).alias("percent"))
             # One supposed link at the very threshold keeps a search that has found little from ending early.
             found = [(0, 1), *weakest.groupBy("percent").count().collect()]
@@ -138,6 +147,10 @@ class JaccardJoin:
             log.info("searched prefixes of %d digits; the target recall needs %d", searched, depth)
         return union_all(findings)
 
+    def _cores(self, leaves: DataFrame, texts: DataFrame) -> DataFrame:
+        members = self.forest.cut(leaves, DEPTH)
+        return materialize_step(find_cores, members, texts, self._shingles, self.threshold, self.crowd_sets)
+
     def _search(self, docs: DataFrame, with_links: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Each row's fingerprint, the distinct sets, and the findings about those sets."""
         least_depth, rows = self._depth_for([self.threshold]), keyed(docs).select("key", "text")
@@ -147,10 +160,12 @@ class JaccardJoin:
         sets = copies.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
         leaves = materialize(self.forest.grow(sets, least_depth))
-        crowd = sets.join(leaves.select("id").distinct(), "id").join(rows, "key").dropDuplicates(["key"])
-        crowd = materialize(crowd.select("id", "size", "labels", "copies", "text"))
-        findings = self._ascend(leaves, crowd, with_links)
-        release(leaves, crowd)
+        texts = sets.join(leaves.select("id").distinct(), "id").join(rows, "key").dropDuplicates(["key"])
+        texts = materialize(texts.select("id", "size", "labels", "copies", "text"))
+        cores = local_frame(docs.sparkSession, [], CORE_TYPE) if with_links else self._cores(leaves, texts)
+        verified = self._ascend(_with_core(leaves, cores), _with_core(texts, cores), with_links)
+        findings = verified.unionByName(cores.withColumnRenamed("core", "root"), allowMissingColumns=True)
+        release(leaves, texts)
         return signed.select("key", "fingerprint"), sets.select("id", "key", "fingerprint", "copies"), findings
 
     def _classes(self, docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.batches import bounds_of, ranges, run_bounds, slices
@@ -20,6 +20,7 @@ from cohortcast.operators.joins import attach_groups
 
 DEPTH = 8
 TILE = ["tree", "prefix", "tile"]
+NO_CORE = -1
 PAIRS_AT_A_TIME = 1 << 16
 # How many standard deviations two signatures may fall short of the threshold and still be verified.
 SIGNATURE_MARGIN = 6
@@ -70,19 +71,37 @@ class Forest:
     def cut(self, leaves: DataFrame, depth: int) -> DataFrame:
         """The leaves that may have company at ``depth``, each with the ``prefix`` of its node."""
         prefix = F.col("label").bitwiseAND(F.lit(_prefix_mask(depth))).alias("prefix")
-        return leaves.where(F.col("depth") >= depth).select("tree", prefix, "id", "size")
+        return leaves.where(F.col("depth") >= depth).select(prefix, "*").drop("label", "depth")
 
     def nodes(self, members: DataFrame) -> DataFrame:
-        """The nodes with more than one leaf, and into how many ``blocks`` each is divided."""
-        load = F.greatest(F.count("*") / self.block_sets, F.sum("size") / self.block_items)
-        blocks = F.least(F.ceil(load), F.count("*")).alias("blocks")
-        return members.groupBy("tree", "prefix").agg(F.count("*").alias("leaves"), blocks).where("leaves > 1")
+        """The nodes that have pairs to search, and into how many ``blocks`` each is divided.
+
+        Leaves with the same ``core`` are known to be linked. Those of a node's largest, its ``main_core``, get blocks
+        of their own, after the ``outer_blocks`` of all other leaves.
+        """
+
+        def blocks(leaves: Column, items: Column) -> Column:
+            return F.least(F.ceil(F.greatest(leaves / self.block_sets, items / self.block_items)), leaves)
+
+        parts = members.groupBy("tree", "prefix", "core").agg(F.count("*").alias("sets"), F.sum("size").alias("items"))
+        main = F.max(F.when(F.col("core") != NO_CORE, F.struct("sets", "items", "core"))).alias("main")
+        nodes = parts.groupBy("tree", "prefix").agg(F.sum("sets").alias("leaves"), F.sum("items").alias("items"), main)
+        inner_sets, inner_items = F.zeroifnull("main.sets"), F.zeroifnull("main.items")
+        outer = blocks(F.col("leaves") - inner_sets, F.col("items") - inner_items)
+        counts = {"outer_blocks": outer, "blocks": outer + blocks(inner_sets, inner_items)}
+        divided = nodes.withColumns({"main_core": F.col("main.core"), **counts}).drop("main", "items")
+        return divided.where("leaves > 1 AND outer_blocks > 0")
 
     def tiles(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Each leaf once for every ``tile``, a pair of blocks, that its own ``block`` belongs to."""
+        """Each leaf once for every ``tile``, a pair of blocks, that its own ``block`` belongs to.
+
+        Two blocks of the main core make no tile.
+        """
         placed = attach_groups(members, nodes, ["tree", "prefix"], "leaves")
-        placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        is_inner, outer, draw = F.col("core") == F.col("main_core"), F.col("outer_blocks"), F.xxhash64("id")
+        block = F.when(is_inner, outer + F.pmod(draw, F.col("blocks") - outer)).otherwise(F.pmod(draw, outer))
+        others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(F.col("blocks")) - 1)
+        paired = placed.withColumn("block", block).withColumn("other", F.explode(others))
         tile = "least(block, other) * blocks + greatest(block, other) AS tile"
         return paired.selectExpr("tree", "prefix", tile, "int(sign(block - other)) AS side", "id")
 
@@ -92,10 +111,10 @@ class Forest:
         """The pairs of rows to verify, among whole tiles that are sorted by ``side``.
 
         A pair belongs to the first tree in which it meets at ``depth``, unless it met at the depth ``searched``
-        before, so it comes up once in the whole search.
+        before, so it comes up once in the whole search. Pairs within a ``core`` never come up.
         """
         tile, side = [rows[name].to_numpy() for name in TILE], rows["side"].to_numpy()
-        labels, size = to_matrix(rows["labels"]), rows["size"].to_numpy()
+        labels, size, core = to_matrix(rows["labels"]), rows["size"].to_numpy(), rows["core"].to_numpy()
         tile_end, side_end = (np.repeat(b[1:], np.diff(b)) for b in (run_bounds(*tile), run_bounds(*tile, side)))
         first_partner = np.where(side == 0, np.arange(len(rows)) + 1, side_end)
         partners, digits = tile_end - first_partner, self.trees * DEPTH
@@ -103,6 +122,8 @@ class Forest:
         for part in slices(bounds_of(partners), PAIRS_AT_A_TIME):
             a = np.repeat(np.arange(part.start, part.stop), partners[part])
             b = ranges(first_partner[part], partners[part])
+            unproven = (core[a] != core[b]) | (core[a] == NO_CORE)
+            a, b = a[unproven], b[unproven]
             for tree, label in enumerate(labels.T):
                 difference = label[a] ^ label[b]
                 is_new = (tile[0][a] <= tree) | (difference & _prefix_mask(depth) != 0)

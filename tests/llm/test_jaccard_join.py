@@ -5,8 +5,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from cohortcast.llm import jobs
+from cohortcast.llm.cores import is_in_core
 from cohortcast.llm.jaccard_join import JaccardJoin
 from cohortcast.llm.lsh_forest import Forest
 from cohortcast.llm.words import mix
@@ -50,6 +53,35 @@ def test_classes_and_link_counts_match_brute_force_when_nodes_are_tiled(spark, a
     assert rows_of(join.classes(documents(spark, rows)), "*") == in_order(classes_by_brute_force(rows))
 
 
+@given(st.lists(st.sets(st.integers(0, 79), max_size=8), min_size=2, max_size=8), st.sampled_from([0.5, 0.8, 1.0]))
+def test_any_two_sets_of_a_core_reach_the_threshold(changes, threshold):
+    consensus = set(range(60))
+    sets = [consensus ^ change for change in changes]
+    core = [items for items in sets if is_in_core(len(items & consensus), len(items), len(consensus), threshold)]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(core, 2))
+
+
+def test_counted_and_verified_links_add_up_to_brute_force(spark, as_if_large):
+    second = [(300 + n, edited(prose(7, 400), n, 1 + n % 5)) for n in range(50)]
+    rows = ODD_ROWS + BORDERLINE + CROWD + second + second[:5]
+    join = JaccardJoin(forest=Forest(block_sets=8), crowd_sets=4)
+    assert rows_of(join.classes(documents(spark, rows)), "*") == in_order(classes_by_brute_force(rows))
+
+
+def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark):
+    searched, words, count = spark.sparkContext.accumulator(0), prose(0, 150).split(), 5000
+
+    class CountingForest(Forest):
+        def candidates(self, rows, *settings):
+            searched.add(len(rows))
+            return Forest.candidates(self, rows, *settings)
+
+    rows = [(n, " ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]])) for n in range(count)]
+    classes = JaccardJoin(forest=CountingForest()).classes(documents(spark, rows))
+    assert rows_of(classes, "*") == in_order((n, 0, count - 1, count) for n in range(count))
+    assert searched.value == 0
+
+
 def test_prefixes_are_shortened_until_each_link_is_found_exactly_once(spark, caplog):
     rows = [(2 * n + edits // 2, edited(prose(n, 95), n, edits)) for n in range(150) for edits in (0, 2)]
     with caplog.at_level(logging.INFO):
