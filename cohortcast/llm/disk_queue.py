@@ -23,7 +23,7 @@ class Spill:
     """
 
     folder: str | None = None
-    memory_bytes: int = 24 << 20
+    memory_bytes: int = 48 << 20
     block: int = 1 << 16
 
     def new_file(self) -> BinaryIO:
@@ -38,6 +38,11 @@ class Spill:
         return (slice(start, min(start + self.block, count)) for start in range(0, count, self.block))
 
 
+def opaque(records: np.ndarray) -> np.ndarray:
+    """The records as plain bytes, which NumPy copies whole and not field by field."""
+    return records.view(f"V{records.itemsize}")
+
+
 class Tape:
     """An array that is written from front to back and then mapped into memory."""
 
@@ -61,10 +66,10 @@ class Tape:
 
 
 class DiskQueue:
-    """A priority queue of 64-bit records, first in first out within each priority."""
+    """A priority queue of records of one ``dtype``, first in first out within each priority."""
 
-    def __init__(self, spill: Spill):
-        self.spill, self.file, self.held = spill, None, 0
+    def __init__(self, spill: Spill, dtype: DTypeLike = np.int64):
+        self.spill, self.dtype, self.file, self.held = spill, dtype, None, 0
         self.priorities: list[int] = []
         # Each priority's records, in runs: an array in memory, or the range of the file that holds them.
         self.runs: dict[int, deque[np.ndarray | range]] = {}
@@ -73,7 +78,7 @@ class DiskQueue:
         if priority not in self.runs:
             self.runs[priority] = deque()
             heapq.heappush(self.priorities, priority)
-        self.runs[priority].append(records.copy())
+        self.runs[priority].append(opaque(records).copy())
         self.held += records.nbytes
         if self.spill.is_exceeded_by(self.held):
             self._write_out()
@@ -98,7 +103,7 @@ class DiskQueue:
             self.held -= run.nbytes
             return run
         self.file.seek(run.start)
-        return np.frombuffer(self.file.read(run.stop - run.start), np.int64)
+        return np.frombuffer(self.file.read(run.stop - run.start), f"V{run.step}")
 
     def drain(self) -> Iterator[tuple[int, np.ndarray]]:
         """The lowest priority and up to a block of its records, again and again. Pushing may go on meanwhile."""
@@ -113,6 +118,6 @@ class DiskQueue:
                 room -= len(parts[-1])
             if not runs:
                 del self.runs[heapq.heappop(self.priorities)]
-            yield priority, np.concatenate(parts)
+            yield priority, np.concatenate(parts).view(self.dtype)
         if self.file:
             self.file.close()

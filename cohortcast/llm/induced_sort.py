@@ -5,6 +5,9 @@ are in order, an upward sweep places every L suffix from its successor, and a do
 (Nong, Zhang and Chan, 2009). The valleys get their order from the same procedure, run on the names of the
 stretches between them. As in Bingmann, Fischer and Osipov (2013), no sweep writes into an array: suffixes
 wait in a priority queue on disk, each with the length of the prefix that it shares with the one before.
+
+A tuple also carries its first symbol and those that precede it, and hands them on to the tuple that it induces.
+A sweep therefore goes back to the text only where a stretch outlasts them, or where induction gives no prefix value.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,10 +17,11 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from cohortcast.llm.batches import run_bounds
-from cohortcast.llm.disk_queue import DiskQueue, Spill, Tape
+from cohortcast.llm.disk_queue import DiskQueue, Spill, Tape, opaque
 
-# A suffix tuple is one integer: its position, whether it seeds the sweep, and its common-prefix value.
-POSITION_SHIFT, SEED, LCP_MASK = 17, 1 << 16, (1 << 16) - 1
+LONGEST_PREFIX = (1 << 16) - 2
+# How many symbols a tuple carries in a text of bytes, and in one of names.
+CARRIED_BYTES, CARRIED_NAMES = 8, 6
 # Texts are compared this many symbols at a time, and end in as many spare ones.
 PADDING = 16
 UP, DOWN = 1, -1
@@ -78,6 +82,11 @@ class _Level:
         self.text, self.top, self.shift, self.cap, self.spill = text, top, shift, cap, spill
         self.size, self.windows = len(text) - PADDING, sliding_window_view(text, PADDING)
         self.index_type = np.int32 if len(text) < 2**31 else np.int64
+        self.carried = CARRIED_BYTES if text.itemsize == 1 else CARRIED_NAMES
+        # The symbols run backwards from the suffix's own; the first ``known`` of them are valid.
+        fields = [("position", self.index_type), ("shared", np.uint16), ("seed", bool), ("known", np.uint8)]
+        self.tuple_type = np.dtype([*fields, ("symbols", text.dtype, self.carried)])
+        self.last_suffix = self._tuples(np.array([self.size - 1]))
 
     def _zeros(self, count: int) -> np.ndarray:
         parts = (np.zeros(part.stop - part.start) for part in self.spill.blocks(count))
@@ -105,36 +114,53 @@ class _Level:
             rises = np.concatenate([rises[-1:], (here < after)[changes]])
             yield turn.take(np.flatnonzero(~rises[:-1] & rises[1:]))
 
-    def _push(self, queue: DiskQueue, tuples: np.ndarray, symbols: np.ndarray, way: int, seeds: bool = False) -> None:
+    def _symbols_back_from(self, positions: np.ndarray) -> np.ndarray:
+        return self.text.take(positions - np.arange(self.carried)[:, None]).T
+
+    def _tuples(self, positions: np.ndarray, shared: np.ndarray | int = 0) -> np.ndarray:
+        tuples = np.zeros(len(positions), self.tuple_type)
+        tuples["position"], tuples["shared"], tuples["known"] = positions, shared, self.carried
+        tuples["symbols"] = self._symbols_back_from(positions)
+        return tuples
+
+    def _predecessors(self, successors: np.ndarray) -> np.ndarray:
+        """The tuples of the suffixes that start one symbol earlier."""
+        tuples = np.roll(successors.view(successors["symbols"].dtype), -1).view(self.tuple_type)
+        tuples["position"], tuples["known"] = successors["position"] - 1, successors["known"] - 1
+        tuples["shared"], tuples["seed"] = 0, False
+        if len(spent := np.flatnonzero(tuples["known"] < 2)):
+            tuples["symbols"][spent] = self._symbols_back_from(tuples["position"][spent])
+            tuples["known"][spent] = self.carried
+        return tuples
+
+    def _push(self, queue: DiskQueue, tuples: np.ndarray, way: int, seeds: bool = False) -> None:
         """Queue tuples that are in the order of their symbols. Under each symbol, seeds come last."""
-        bounds = run_bounds(symbols)
-        band = symbols[bounds[:-1]].astype(np.int64) >> self.shift
-        priorities = 4 * way * band + np.where(symbols[bounds[:-1]] == self.top[band], 1 + seeds, 0 if way == UP else 3)
+        bounds = run_bounds(tuples["symbols"][:, 0])
+        symbols, records = tuples["symbols"][bounds[:-1], 0], opaque(tuples)
+        band = symbols.astype(np.int64) >> self.shift
+        priorities = 4 * way * band + np.where(symbols == self.top[band], 1 + seeds, 0 if way == UP else 3)
         for first, end in pairwise(run_bounds(priorities).tolist()):
-            queue.push(int(priorities[first]), tuples[bounds[first] : bounds[end]])
+            queue.push(int(priorities[first]), records[bounds[first] : bounds[end]])
 
-    def _inducers(self, tuples: np.ndarray, symbols: np.ndarray, way: int) -> tuple[np.ndarray, np.ndarray]:
+    def _inducers(self, tuples: np.ndarray, way: int) -> tuple[np.ndarray, np.ndarray]:
         """Which tuples induce their predecessor in this sweep, and the symbols of those predecessors."""
-        positions = tuples >> POSITION_SHIFT
-        before = self.text.take(positions - 1)
-        beyond = before > symbols if way == UP else before < symbols
-        inducers = np.flatnonzero((positions > 0) & (beyond | (before == symbols) & (tuples & SEED == 0)))
+        own, before = (tuples["symbols"][:, back].copy() for back in (0, 1))
+        beyond = before > own if way == UP else before < own
+        inducers = np.flatnonzero((tuples["position"] > 0) & (beyond | (before == own) & ~tuples["seed"]))
         return inducers, before.take(inducers)
 
     def _settle(self, tuples: np.ndarray, band: int, way: int) -> tuple[np.ndarray, np.ndarray]:
         """Add what a band induces within itself and sort it all; also flag the additions."""
-        parts, successors, queued = [tuples], [np.arange(len(tuples))], len(tuples)
-        symbols, start = [self.text.take(tuples >> POSITION_SHIFT)], 0
+        parts, successors, queued, start = [tuples], [np.arange(len(tuples))], len(tuples), 0
         while len(parts[-1]):
-            inducers, before = self._inducers(parts[-1], symbols[-1], way)
-            stays = (before >> self.shift == band) & (before != self.top[band])
-            successors.append(start + inducers[stays])
+            inducers, before = self._inducers(parts[-1], way)
+            inducers = inducers[(before >> self.shift == band) & (before != self.top[band])]
+            successors.append(start + inducers)
             start += len(parts[-1])
-            parts.append(((parts[-1][inducers[stays]] >> POSITION_SHIFT) - 1) << POSITION_SHIFT)
-            symbols.append(before[stays])
-        tuples, successor = np.concatenate(parts), np.concatenate(successors)
+            parts.append(self._predecessors(parts[-1].take(inducers)))
+        tuples, successor = np.concatenate(list(map(opaque, parts))).view(self.tuple_type), np.concatenate(successors)
         added = np.arange(len(tuples)) >= queued
-        keys = 3 * way * (np.concatenate(symbols) - (band << self.shift)) + added + 2 * (tuples & SEED != 0)
+        keys = 3 * way * (tuples["symbols"][:, 0] - (band << self.shift)) + added + 2 * tuples["seed"]
         # Only additions can tie; their successors decide, twice as far along in each step.
         rank, tied = np.zeros(len(tuples), np.int64), _stable_order(keys)
         bounds = run_bounds(keys[tied], np.minimum(tied, queued))
@@ -147,54 +173,50 @@ class _Level:
             tied, bounds = tied[np.argsort(keys)], run_bounds(np.sort(keys))
         order = np.empty_like(rank)
         order[rank] = np.arange(len(rank))
-        return tuples[order], added[order]
+        return tuples.take(order), added[order]
 
     def _sweep(self, seeds: Iterable[np.ndarray], way: int, with_prefixes: bool) -> Iterator[np.ndarray]:
         """The seeds and all that they induce, in rising or falling order."""
-        queue = DiskQueue(self.spill)
+        queue = DiskQueue(self.spill, self.tuple_type)
         prefixes = _PrefixInducer(self._zeros(int(self.top.max()) + 1), self.cap) if with_prefixes else None
         for tuples in seeds:
-            symbols = self.text.take(tuples >> POSITION_SHIFT)
-            order = slice(None) if with_prefixes or way == DOWN else _stable_order(symbols)
-            self._push(queue, tuples[order] | SEED, symbols[order], way, seeds=True)
+            tuples["seed"], in_order = True, with_prefixes or way == DOWN
+            self._push(queue, tuples if in_order else tuples.take(_stable_order(tuples["symbols"][:, 0])), way, True)
         if way == UP:
-            last = np.array([self.size - 1])
-            self._push(queue, last << POSITION_SHIFT, self.text[last], way)
+            self._push(queue, self.last_suffix, way)
             if prefixes:
-                prefixes.last_induced[self.text[last]] = 1
+                prefixes.last_induced[self.last_suffix["symbols"][0, 0]] = 1
         previous = self.size
         for priority, tuples in queue.drain():
             band, is_mixed = abs(priority // 4), priority % 4 in (0, 3)
             tuples, added = self._settle(tuples, band, way) if is_mixed else (tuples, False)
-            positions = tuples >> POSITION_SHIFT
-            symbols = self.text.take(positions if is_mixed else positions[:1])
-            inducers, before = self._inducers(tuples, symbols, way)
+            positions, (inducers, before) = tuples["position"], self._inducers(tuples, way)
             if is_mixed:
                 leaves = (before >> self.shift != band) | (before == self.top[band])
                 inducers, before = inducers[leaves], before[leaves]
             order = _stable_order(before)
             inducers, before = inducers.take(order), before.take(order)
-            induced = (positions.take(inducers) - 1) << POSITION_SHIFT
+            induced = self._predecessors(tuples.take(inducers))
             if prefixes:
                 # Induction gives no value where the seeds of a symbol begin, nor for additions.
-                seams = np.flatnonzero((np.diff(tuples & SEED, prepend=0) > 0) | added)
+                seams = np.flatnonzero(np.diff(tuples["seed"], prepend=False) & tuples["seed"] | added)
                 neighbours = np.where(seams > 0, positions[seams - 1], previous)
-                tuples[seams] = tuples[seams] & ~LCP_MASK | self._compare(positions[seams], neighbours, self.cap)
-                induced |= prefixes.advance(tuples & LCP_MASK, inducers, before)
-            self._push(queue, induced, before, way)
+                tuples["shared"][seams] = self._compare(positions[seams], neighbours, self.cap)
+                induced["shared"] = prefixes.advance(tuples["shared"], inducers, before)
+            self._push(queue, induced, way)
             previous = positions[-1]
             yield tuples
 
     def _turned(self, stream: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Sorted tuples in the opposite order, each with the value for its new predecessor."""
-        tuples, carried = Tape(self.spill, np.int64, stream).finish()[::-1], 0
-        for part in self.spill.blocks(len(tuples)):
-            shared = tuples[part] & LCP_MASK
-            yield tuples[part] & ~LCP_MASK | np.append(carried, shared[:-1])
-            carried = shared[-1]
+        records, carried = Tape(self.spill, f"V{self.tuple_type.itemsize}", map(opaque, stream)).finish()[::-1], 0
+        for part in self.spill.blocks(len(records)):
+            tuples = records[part].copy().view(self.tuple_type)
+            tuples["shared"], carried = np.append(carried, tuples["shared"][:-1]), tuples["shared"][-1]
+            yield tuples
 
     def _induce(self, valleys: Iterable[np.ndarray], with_prefixes: bool) -> Iterator[np.ndarray]:
-        larger = (tuples[tuples & SEED == 0] for tuples in self._sweep(valleys, UP, with_prefixes))
+        larger = (tuples.compress(~tuples["seed"]) for tuples in self._sweep(valleys, UP, with_prefixes))
         return self._sweep(self._turned(larger), DOWN, with_prefixes)
 
     def _reduced(self, ends: np.ndarray) -> "_Level":
@@ -203,8 +225,8 @@ class _Level:
         number_at, names, top = self._zeros(self.size), self._zeros(count + PADDING), np.full((count >> shift) + 1, -1)
         for part in self.spill.blocks(count):
             number_at[ends[part]] = np.arange(part.start, part.stop) + 1
-        unordered = (ends[part].astype(np.int64) << POSITION_SHIFT for part in self.spill.blocks(count))
-        smaller = (tuples[tuples & SEED == 0] >> POSITION_SHIFT for tuples in self._induce(unordered, False))
+        unordered = (self._tuples(ends[part]) for part in self.spill.blocks(count))
+        smaller = (tuples["position"].compress(~tuples["seed"]) for tuples in self._induce(unordered, False))
         found = (numbers[numbers > 0] - 1 for numbers in map(number_at.take, smaller))
         rising, name = Tape(self.spill, self.index_type, found).finish()[::-1], 0
         for part in self.spill.blocks(count - 1):
@@ -221,26 +243,29 @@ class _Level:
         ends = Tape(self.spill, self.index_type, self._valleys())
         ends.append(np.array([self.size]))
         ends, previous = ends.finish(), 0
-        for tuples in self._turned(self._reduced(ends).descending()) if len(ends) > 1 else ():
-            numbers, equal_names = tuples >> POSITION_SHIFT, tuples & LCP_MASK
+        for tuples in self._reduced(ends).ascending() if len(ends) > 1 else ():
+            numbers, equal_names = tuples["position"].astype(np.int64), tuples["shared"]
             positions, parting = ends.take(numbers).astype(np.int64), ends.take(numbers + equal_names)
             neighbours = ends.take(np.append(previous, numbers[:-1]) + equal_names)
             known = np.minimum(parting - positions, self.cap)
-            yield positions << POSITION_SHIFT | known + self._compare(parting, neighbours, self.cap - known)
+            yield self._tuples(positions, known + self._compare(parting, neighbours, self.cap - known))
             previous = numbers[-1]
 
     def descending(self) -> Iterator[np.ndarray]:
         return self._induce(self._sorted_valleys(), with_prefixes=True)
 
+    def ascending(self) -> Iterator[np.ndarray]:
+        return self._turned(self.descending())
+
 
 def sorted_suffixes(shard: Tape, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffixes of a tape of bytes from the greatest to the least, a block at a time.
 
     Each block gives their positions, and how many bytes, up to ``longest``, each shares with the one before.
     """
-    if not 0 < longest < LCP_MASK:
-        raise ValueError(f"prefixes of 1 to {LCP_MASK - 1} bytes can be measured")
+    if not 0 < longest <= LONGEST_PREFIX:
+        raise ValueError(f"prefixes of 1 to {LONGEST_PREFIX} bytes can be measured")
     shard.append(np.zeros(PADDING))
     level = _Level(shard.finish(), np.arange(256), 0, longest, shard.spill)
     for tuples in level.descending() if level.size else ():
-        yield tuples >> POSITION_SHIFT, tuples & LCP_MASK
+        yield tuples["position"].astype(np.int64), tuples["shared"].astype(np.int64)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from cohortcast.llm import jobs, substring_dedup
+from cohortcast.llm import induced_sort, jobs, substring_dedup
 from cohortcast.llm.disk_queue import DiskQueue, Spill, Tape
 from cohortcast.llm.induced_sort import sorted_suffixes
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose, rows_of, sha256
@@ -57,6 +57,22 @@ def test_suffix_order_and_prefixes_match_plain_sorting(tmp_path):
         assert [pair for block in blocks for pair in zip(*block)] == list(zip(order, shared))
 
 
+def test_stretches_longer_than_a_tuple_carries_are_sorted_too(tmp_path):
+    text = b"".join(bytes([*range(peak), *range(peak, 0, -1)]) + b"a" * peak for peak in (30, 7, 8, 9, 30, 120))
+    shard = Tape(Spill(str(tmp_path), 64, 16), np.uint8, [np.frombuffer(text, np.uint8)])
+    found = np.concatenate([positions for positions, _ in sorted_suffixes(shard, 200)])
+    assert found.tolist() == sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
+
+
+def test_sweeps_take_their_symbols_from_the_tuples():
+    words = random.Random(0).choices(["to", "be", "or", "not", "that", "is", "it"], k=400)
+    text = np.frombuffer(" ".join(words).encode() + bytes(induced_sort.PADDING), np.uint8)
+    level = induced_sort._Level(text, np.arange(256), 0, 200, Spill())
+    valleys, level.text = list(level._sorted_valleys()), None
+    found = np.concatenate([tuples["position"] for tuples in level._induce(valleys, with_prefixes=False)])
+    assert found.tolist() == sorted(range(level.size), key=lambda start: text[start:].tobytes(), reverse=True)
+
+
 def test_a_shard_is_sorted_in_less_memory_than_its_text_takes(tmp_path):
     half = np.random.default_rng(0).integers(4, size=1_500_000, dtype=np.uint8)
     shard = Tape(Spill(str(tmp_path), memory_bytes=1 << 17, block=1 << 12), np.uint8, [half, half])
