@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from cohortcast.operators.geometry.matrices import (
     to_lists,
     to_matrix,
 )
-from cohortcast.operators.geometry.visits import Block, Search, meet, pack_points
+from cohortcast.operators.geometry.visits import Block, PackedPoints, Search, meet, pack_points, read_blocks
 from cohortcast.operators.joins import attach
 from cohortcast.runtime import collect_if_small, local_frame, materialize
 
@@ -32,11 +34,16 @@ LIST_SCHEMA = "id bigint, neighbours array<bigint>, distances array<double>"
 
 CELL_ROWS = 256
 LEAF_ROWS = 20
+ADJACENT_CELLS = 3
+REACH_MARGIN = 1 + 1e-9
 BROADCAST_TARGETS = 20_000
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 _CANDIDATE = np.dtype([("id", np.int64), ("neighbour", np.int64), ("squared", np.float64)])
 _CANDIDATES_HELD = 1 << 20
+_FOUND_SCHEMA = "home string, found binary"
+# The columns of a point's cargo. Only a refined search has the last two.
+_LEAF, _REACH, _ADJACENT = 0, 1, slice(2, None)
 
 
 def _pairs_within(left: np.ndarray, right: np.ndarray, reach: np.ndarray, closest: int | None = None) -> np.ndarray:
@@ -142,30 +149,94 @@ def _leaf_numbers(members: pa.Table) -> np.ndarray:
     return nearest(vectors, leaf_centres(vectors, math.ceil(len(vectors) / LEAF_ROWS)))
 
 
-def _nearest_lists(points: DataFrame, count: int, k: int, slack: float, compared: Accumulator) -> DataFrame:
-    def candidates(visitors: Block, hosts: Block) -> pa.RecordBatch:
-        pairs = [np.empty((2, 0), dtype=np.intp)]
-        sides = visitors.vectors, visitors.cargo[:, 0], visitors.reach, hosts.vectors, hosts.cargo[:, 0]
-        for going, leaf in leaves_in_reach(*sides):
-            compared.add(len(going) * len(leaf))
-            rows, columns = _pairs_within(visitors.vectors[going], hosts.vectors[leaf], visitors.reach[going], k + 1)
-            pairs.append([going[rows], leaf[columns]])
-        rows, columns = np.hstack(pairs)
-        found = np.empty(len(rows), dtype=_CANDIDATE)
-        found["id"], found["neighbour"] = visitors.ids[rows], hosts.ids[columns]
-        found["squared"] = paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns)
-        found = found[found["id"] != found["neighbour"]]
-        crowded = np.bincount(rows).max(initial=0) > 2 * k
-        return record_batch(home=[visitors.name], found=[(_keep_nearest(found, k) if crowded else found).tobytes()])
+def _measured(visitors: Block, hosts: Block, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    found = np.empty(len(rows), dtype=_CANDIDATE)
+    found["id"], found["neighbour"] = visitors.ids[rows], hosts.ids[columns]
+    found["squared"] = paired_squared_distances(visitors.vectors, rows, hosts.vectors, columns)
+    return found[found["id"] != found["neighbour"]]
 
+
+def _candidates(k: int, compared: Accumulator, visitors: Block, hosts: Block) -> pa.RecordBatch:
+    pairs = [np.empty((2, 0), dtype=np.intp)]
+    sides = visitors.vectors, visitors.cargo[:, _LEAF], visitors.reach, hosts.vectors, hosts.cargo[:, _LEAF]
+    for going, leaf in leaves_in_reach(*sides):
+        compared.add(len(going) * len(leaf))
+        rows, columns = _pairs_within(visitors.vectors[going], hosts.vectors[leaf], visitors.reach[going], k + 1)
+        pairs.append([going[rows], leaf[columns]])
+    rows, columns = np.hstack(pairs)
+    found, crowded = _measured(visitors, hosts, rows, columns), np.bincount(rows).max(initial=0) > 2 * k
+    return record_batch(home=[visitors.name], found=[(_keep_nearest(found, k) if crowded else found).tobytes()])
+
+
+def _best_found(batches: Iterator[pa.RecordBatch], k: int) -> np.ndarray:
+    held, added = [], 0
+    for parcel in (parcel for batch in batches for parcel in batch["found"]):
+        held.append(np.frombuffer(parcel.as_py(), dtype=_CANDIDATE))
+        added += len(held[-1])
+        if added > _CANDIDATES_HELD:
+            held, added = [_keep_nearest(np.concatenate(held), k)], 0
+    return _keep_nearest(np.concatenate(held), k)
+
+
+def _with_findings(block: Block, best: np.ndarray, k: int) -> pa.RecordBatch:
+    """A packed block with the ``best`` candidates so far; a point that has ``k`` need look no farther than those."""
+    first, end = (np.searchsorted(best["id"], block.ids, side) for side in ("left", "right"))
+    cargo, full = block.cargo.copy(), end - first == k
+    cargo[full, _REACH] = np.sqrt(best["squared"][end[full] - 1]) * REACH_MARGIN
+    contents = {"ids": block.ids, "vectors": block.vectors, "cargo": cargo, "found": best}
+    return record_batch(block=[block.name], **{name: [values.tobytes()] for name, values in contents.items()})
+
+
+def _found_in_waves(packed: PackedPoints, search: Search, k: int, compared: Accumulator) -> DataFrame:
+    """Search each point's own block, then the cells next to it, then all others that are still within reach.
+
+    Most neighbours turn up in the first two waves, so the last and widest starts from nearly the true reach.
+    What a wave finds is kept with the block, and no pair is measured in two waves.
+    """
+    pivots, tasks = packed.partition.top.pivots, packed.partition.tasks
+    schema = "block string, ids binary, vectors binary, cargo binary, found binary"
+
+    def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in read_blocks(batch)):
+            compared.add(len(block.ids) ** 2)
+            unlimited = np.full(len(block.ids), np.inf)
+            found = _measured(block, block, *_pairs_within(block.vectors, block.vectors, unlimited, k + 1))
+            adjacent = np.argsort(squared_distances(block.vectors - pivots[0], pivots - pivots[0]))[:, :ADJACENT_CELLS]
+            cargo = np.column_stack([block.cargo, unlimited, adjacent])
+            yield _with_findings(block._replace(cargo=cargo), _keep_nearest(found, k), k)
+
+    def away(visitors: Block, hosts: Block) -> pa.RecordBatch:
+        if visitors.name == hosts.name:
+            return record_batch(home=[visitors.name], found=[b""])
+        return _candidates(k, compared, visitors, hosts)
+
+    def wave(blocks: DataFrame, adjacent: bool) -> DataFrame:
+        def admitted(block: Block) -> np.ndarray:
+            return (block.cargo[:, _ADJACENT, None] == np.arange(len(pivots))).any(axis=1) == adjacent
+
+        limited = replace(search, reach=lambda block: block.cargo[:, _REACH], admitted=admitted)
+        found = meet(replace(packed, blocks=blocks.drop("found")), packed, limited, away, _FOUND_SCHEMA)
+        return found.union(blocks.select("block", "found"))
+
+    def thin(home: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield record_batch(block=[home[0].as_py()], found=[_best_found(batches, k).tobytes()])
+
+    def tighten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, found in zip(read_blocks(batch), batch["found"]):
+                yield _with_findings(block, np.frombuffer(found.as_py(), dtype=_CANDIDATE), k)
+
+    started = materialize(packed.blocks.mapInArrow(at_home, schema))
+    nearby = wave(started, adjacent=True).repartition(tasks, "home").groupBy("home")
+    informed = nearby.applyInArrow(thin, "block string, found binary").join(started.drop("found"), "block")
+    return wave(materialize(informed.mapInArrow(tighten, schema)), adjacent=False)
+
+
+def _nearest_lists(
+    points: DataFrame, count: int, k: int, slack: float, compared: Accumulator, refined: bool
+) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, added = [], 0
-        for parcel in (parcel for batch in batches for parcel in batch["found"]):
-            held.append(np.frombuffer(parcel.as_py(), dtype=_CANDIDATE))
-            added += len(held[-1])
-            if added > _CANDIDATES_HELD:
-                held, added = [_keep_nearest(np.concatenate(held), k)], 0
-        best = _keep_nearest(np.concatenate(held), k)
+        best = _best_found(batches, k)
         ids, lengths = np.unique(best["id"], return_counts=True)
         neighbours, distances = to_lists(best["neighbour"].copy(), lengths), to_lists(np.sqrt(best["squared"]), lengths)
         yield record_batch(id=ids, neighbours=neighbours, distances=distances)
@@ -173,7 +244,11 @@ def _nearest_lists(points: DataFrame, count: int, k: int, slack: float, compared
     # An exact search visits many cells, so it shuffles less with few large ones.
     cell_rows = max(CELL_ROWS, 5 * k, min(4 * math.isqrt(count), 8 * CELL_ROWS) if slack == 1 else 0)
     packed = pack_points(points, count, cell_rows, centred=True, outlined=slack == 1, cargo=_leaf_numbers)
-    found = meet(packed, packed, _neighbour_search(k, slack, compared), candidates, "home string, found binary")
+    search = _neighbour_search(k, slack, compared)
+    if refined:
+        found = _found_in_waves(packed, search, k, compared)
+    else:
+        found = meet(packed, packed, search, partial(_candidates, k, compared), _FOUND_SCHEMA)
     return found.repartition(packed.partition.tasks, "home").groupBy("home").applyInArrow(gather, LIST_SCHEMA)
 
 
@@ -195,11 +270,15 @@ def _first_copies(points: DataFrame, most: int) -> DataFrame:
     return thinned(points)
 
 
-def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0, compared: Accumulator | None = None) -> DataFrame:
+def neighbour_lists(
+    points: DataFrame, k: int, slack: float = 1.0, compared: Accumulator | None = None, refined: bool = False
+) -> DataFrame:
     """Each point's ``k`` nearest other ``neighbours`` and their ``distances``, ties to the lower id.
 
     The search is exact. A ``slack`` above 1 makes it visit fewer cells; a neighbour is then at
     most that many times as far away as the true one. ``compared`` counts the pairs of points that are measured.
+    A ``refined`` search tightens each point's reach in the adjacent cells before it visits the others. That takes
+    one more exchange and measures fewer pairs, above all when ``k`` is large.
 
     Of equal points only the ``k + 1`` lowest ids can be anyone's neighbour, so only they are
     searched, and the other copies are given the first ``k`` of them.
@@ -210,7 +289,7 @@ def neighbour_lists(points: DataFrame, k: int, slack: float = 1.0, compared: Acc
     if not count:
         return local_frame(points.sparkSession, [], LIST_SCHEMA)
     compared = compared or points.sparkSession.sparkContext.accumulator(0)
-    lists = _nearest_lists(searched.drop("copy"), count, k, slack, compared)
+    lists = _nearest_lists(searched.drop("copy"), count, k, slack, compared, refined)
     if most_copies <= k:
         return lists
     crowds = searched.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("ids")).where(f"size(ids) > {k}")

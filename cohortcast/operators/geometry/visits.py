@@ -69,13 +69,15 @@ class Search:
     inside a region: given the cells, it returns a function from the points' distances to the pivots
     to a distance per point, or per point and cell. With ``unordered``, the points of a table visit
     only their own and later blocks of it, so each pair meets once. A ``shortfall`` above 1 divides
-    the reach on the way, which makes a search approximate.
+    the reach on the way, which makes a search approximate. ``admitted`` tells, for each point of a
+    departing block, which top cells it may enter at all.
     """
 
     reach: Callable[[Block], np.ndarray | float] | None = None
     bound_in: Callable[[Cells], Callable[[np.ndarray], np.ndarray]] | None = None
     unordered: bool = False
     shortfall: float = 1.0
+    admitted: Callable[[Block], np.ndarray] | None = None
 
 
 def pack_points(
@@ -115,6 +117,11 @@ def _hosts(row: pa.StructScalar) -> Block:
     return Block(row["block"].as_py(), *_unpacked(row, ""))
 
 
+def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
+    """The blocks in some rows of a packed table."""
+    return map(_hosts, batch.to_struct_array())
+
+
 def _visitors(row: pa.StructScalar) -> Block:
     return Block(row["home"].as_py(), *_unpacked(row, "visitor_"), np.frombuffer(row["visitor_reach"].as_py()))
 
@@ -140,15 +147,16 @@ def _addresses(cells: Cells, cell: int, sender: str, unordered: bool) -> list[st
     return [block for block in blocks if not unordered or block >= sender]
 
 
-def _router(search: Search, cells: Cells, outlines: Outlines | None = None) -> Callable[[Block], Iterator[dict]]:
+def _router(search: Search, cells: Cells, outlines: Outlines | None = None) -> Callable[..., Iterator[dict]]:
     """A function that splits visitors into parcels for the blocks and regions among ``cells``."""
     bound = search.bound_in(cells) if search.bound_in else lambda _: np.inf
 
-    def route(visitors: Block) -> Iterator[dict]:
+    def route(visitors: Block, admitted: np.ndarray | bool = True) -> Iterator[dict]:
         to_pivots, to_points = _distances_to_cells(visitors.vectors, cells)
         if outlines:
             to_points = np.maximum(to_points, outlines.least_distances(visitors.vectors))
         going = to_points <= np.minimum(visitors.reach[:, None] / search.shortfall, bound(to_pivots)) * (1 + ROUNDING)
+        going &= admitted
         contents = {f"visitor_{name}": values for name, values in zip(Block._fields[1:], visitors[1:])}
         for cell in np.flatnonzero(going.any(axis=0)):
             parcel = {name: values[going[:, cell]].tobytes() for name, values in contents.items()}
@@ -195,7 +203,8 @@ def meet(
         route = _router(search, top, outlines)
         for block in map(_hosts, _rows(batches)):
             reach = np.full(len(block.ids), search.reach(block) if search.reach else np.inf, dtype=float)
-            yield from _in_batches(route(block._replace(reach=reach)))
+            admitted = search.admitted(block) if search.admitted else True
+            yield from _in_batches(route(block._replace(reach=reach), admitted))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = route = None

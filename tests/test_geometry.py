@@ -53,15 +53,21 @@ def test_blocks_are_small_and_clear_of_each_other(points, vectors, nested_cells)
     assert np.mean(found.clearance[without_copy_outside] > 0) > 0.5
 
 
-def test_nearest_neighbours_break_ties_by_id(points, vectors, nested_cells):
+@pytest.mark.parametrize("refined", [False, True], ids=["one wave", "refined"])
+def test_nearest_neighbours_break_ties_by_id(points, vectors, nested_cells, refined):
     squared = exact.squared(vectors, vectors)
     np.fill_diagonal(squared, np.inf)
     expected = np.argsort(squared, axis=1, kind="stable")[:, :7]
-    found = neighbours.neighbour_lists(points, 7).toPandas().sort_values("id")
+    found = neighbours.neighbour_lists(points, 7, refined=refined).toPandas().sort_values("id")
     np.testing.assert_array_equal(clusterings.matrix(found.neighbours), expected)
     np.testing.assert_allclose(clusterings.matrix(found.distances) ** 2, np.take_along_axis(squared, expected, axis=1))
 
 
+def test_a_refined_search_among_too_few_points_lists_them_all(spark):
+    found = neighbours.neighbour_lists(as_points(spark, [[0], [3], [3]]), 10, refined=True).collect()
+    assert sorted(map(tuple, found)) == [(0, [1, 2], [3, 3]), (1, [2, 0], [0, 3]), (2, [1, 0], [0, 3])]
+
+
 @pytest.fixture(scope="module")
 def cell_distances(spark):
     """For forty blobs in 32 dimensions: each point's reach, its distance to each cell, and two bounds on that."""

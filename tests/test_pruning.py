@@ -59,17 +59,19 @@ def test_no_leaf_with_a_point_in_reach_is_skipped(seed, count, width, values, of
     assert (met[distances <= reach[:, None]] == 1).all()
 
 
-def test_the_exact_search_compares_few_of_all_pairs(spark, large_dir):
+@pytest.mark.parametrize("k, refined, share", [(10, False, 0.15), (99, True, 0.18)])
+def test_the_exact_search_compares_few_of_all_pairs(spark, large_dir, k, refined, share):
     images, compared = clusterings.usable_images(large_dir), spark.sparkContext.accumulator(0)
-    found = neighbours.neighbour_lists(read_image_points(spark, large_dir), 10, compared=compared).toPandas()
+    points = read_image_points(spark, large_dir)
+    found = neighbours.neighbour_lists(points, k, compared=compared, refined=refined).toPandas()
     pixels, ids = clusterings.matrix(images.pixels), images.image_id.to_numpy()
     # Pixels are small whole numbers, so these distances are exact, and the position can break their ties.
     squared = (matrices.squared_distances(part, pixels) for part in np.array_split(pixels, 20))
     keys = (part * len(ids) + np.arange(len(ids)) for part in squared)
-    nearest = np.vstack([np.sort(np.partition(part, 11)[:, :11]) % len(ids) for part in keys]).astype(int)
-    expected = [ids[row[row != own][:10]] for own, row in enumerate(nearest)]
+    nearest = np.vstack([np.sort(np.partition(part, k + 1)[:, : k + 1]) % len(ids) for part in keys]).astype(int)
+    expected = [ids[row[row != own][:k]] for own, row in enumerate(nearest)]
     np.testing.assert_array_equal(clusterings.matrix(found.sort_values("id").neighbours), expected)
-    assert compared.value < 0.15 * len(ids) ** 2
+    assert compared.value < share * len(ids) ** 2
 
 
 @pytest.mark.parametrize("half_width, levels", [(30, 1), (200, 2), (3000, 4)])
