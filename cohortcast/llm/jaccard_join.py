@@ -4,7 +4,7 @@ Texts with the same n-grams are joined as one set. An LSH forest proposes pairs,
 in full. Every proposed pair is verified on the n-grams themselves. The similarities found then show how much
 the search is likely to have missed, and the matched prefixes are shortened until the target recall is reached.
 In a crowd of near copies, each is first compared with the crowd's consensus. The links which that proves are only
-counted, so such a crowd costs time in proportion to its size.
+counted, so a crowd of close copies costs time in proportion to its size.
 
 A text of fewer words than the n-gram width has one n-gram made of all its words, so null, empty and other
 wordless texts are copies of one another. A link joins two rows of at least the threshold similarity, and a
