@@ -125,10 +125,12 @@ class _Level:
 
     def _predecessors(self, successors: np.ndarray) -> np.ndarray:
         """The tuples of the suffixes that start one symbol earlier."""
-        tuples = np.roll(successors.view(successors["symbols"].dtype), -1).view(self.tuple_type)
+        tuples, symbol = np.empty_like(successors), successors["symbols"].dtype
+        # One move of the whole buffer shifts the symbols of all tuples; the other fields are then set anew.
+        tuples.view(symbol)[:-1] = successors.view(symbol)[1:]
         tuples["position"], tuples["known"] = successors["position"] - 1, successors["known"] - 1
         tuples["shared"], tuples["seed"] = 0, False
-        if len(spent := np.flatnonzero(tuples["known"] < 2)):
+        if len(spent := (tuples["known"] < 2).nonzero()[0]):
             tuples["symbols"][spent] = self._symbols_back_from(tuples["position"][spent])
             tuples["known"][spent] = self.carried
         return tuples
@@ -144,9 +146,9 @@ class _Level:
 
     def _inducers(self, tuples: np.ndarray, way: int) -> tuple[np.ndarray, np.ndarray]:
         """Which tuples induce their predecessor in this sweep, and the symbols of those predecessors."""
-        own, before = (tuples["symbols"][:, back].copy() for back in (0, 1))
+        own, before = tuples["symbols"][:, 0].copy(), tuples["symbols"][:, 1].copy()
         beyond = before > own if way == UP else before < own
-        inducers = np.flatnonzero((tuples["position"] > 0) & (beyond | (before == own) & ~tuples["seed"]))
+        inducers = ((tuples["position"] > 0) & (beyond | (before == own) & ~tuples["seed"])).nonzero()[0]
         return inducers, before.take(inducers)
 
     def _settle(self, tuples: np.ndarray, band: int, way: int) -> tuple[np.ndarray, np.ndarray]:
