@@ -5,14 +5,16 @@ through it, which gives at every word the length of the longest item passage tha
 it reaches the length limit, or covers enough of an item that is too short for that limit.
 
 The automaton travels to the documents, which are never shuffled. A benchmark too large for one automaton is
-taken in blocks of bounded size, with one pass over the corpus for each.
+taken in blocks of bounded size. The whole corpus meets only the first; the others meet just the documents that
+a filter of all windows cannot clear. So the corpus is read at most twice, however many blocks there are.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from cohortcast.functions.arrays import bind
 from cohortcast.llm.batches import bounds_of, lists, map_slices, owners, per_worker, run_bounds, structs
 from cohortcast.llm.corpus import item_blocks, keyed, unkeyed
 from cohortcast.llm.suffix_automaton import ROOT, SuffixAutomaton
+from cohortcast.llm.window_screen import may_hold_window
 from cohortcast.llm.words import SpelledWords, spell_words
 from cohortcast.runtime import materialize, release
 
@@ -82,15 +85,19 @@ class ItemMatcher:
 
         # The least length at which a match in each state ends with a window, its own or one along its links.
         self.needed = [math.inf] * len(self.automaton.links)
+        # The first state on that way that has a window. In a repetitive item it lies many links away.
+        self.next_window = [ROOT] * len(self.automaton.links)
         for state in self.automaton.shortest_first():
-            self.needed[state] = min([self.needed[self.automaton.links[state]], *self.windows.get(state, ())])
+            link = self.automaton.links[state]
+            self.needed[state] = min([self.needed[link], *self.windows.get(state, ())])
+            self.next_window[state] = state if state in self.windows else self.next_window[link]
         self.shortest = min(self.needed)
 
     def _windows_ending(self, state: int, length: int) -> list[tuple[int, int]]:
         """The width and state of every window that a match ends with."""
         found = []
-        while state != ROOT and self.needed[state] <= length:
-            found += [(width, state) for width in self.windows.get(state, ()) if width <= length]
+        while (state := self.next_window[state]) != ROOT:
+            found += [(width, state) for width in self.windows[state] if width <= length]
             state = self.automaton.links[state]
         return found
 
@@ -145,6 +152,15 @@ def _scan_for_block(rows: DataFrame, block: pa.Table, limits: Limits) -> DataFra
     return rows.withColumn("found", found).withColumns(merged).drop("found")
 
 
+def _scan_suspects(rows: DataFrame, suspect: Column, blocks: Iterable[pa.Table], limits: Limits) -> DataFrame:
+    """All ``rows``, of which only the ``suspect`` ones are stored and scanned for each of the ``blocks``."""
+    stored = materialize(rows.where(suspect))
+    for block in blocks:
+        outdated, stored = stored, materialize(_scan_for_block(stored, block, limits))
+        release(outdated)
+    return rows.where(~suspect).unionByName(stored)
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     def between_spans(data: Column) -> Column:
         starts, ends = F.array_prepend(spans.end_byte, 0), F.array_append(spans.first_byte, F.length(data))
@@ -175,15 +191,14 @@ def find_contamination(
         "item_ids": F.array().cast(f"array<{items.schema['item_id'].dataType.simpleString()}>"),
         "spans": F.array().cast(f"array<struct<{span}>>"),
     }
-    stored = rows = keyed(docs).drop("key").withColumns(nothing_yet)
-    for number, block in enumerate(item_blocks(items, block_bytes)):
-        if number:
-            outdated, stored = stored, materialize(rows)
-            release(outdated)
-        rows = _scan_for_block(stored, block, limits)
+    rows, blocks = keyed(docs).drop("key").withColumns(nothing_yet), item_blocks(items, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is not None:
+        suspect = may_hold_window(F.col("text"), items, limits.window)
+        rows = _scan_suspects(rows, suspect, chain([second], blocks), limits)
     spans = F.col("spans")
     return unkeyed(
-        rows,
+        _scan_for_block(rows, first, limits),
         docs,
         n_words=F.col("n_words"),
         spans=spans,

@@ -1,3 +1,4 @@
+import time
 from collections import defaultdict
 from itertools import groupby
 
@@ -6,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortcast.llm import jobs, jobs_sql
-from cohortcast.llm.corpus import item_blocks
+from cohortcast.llm import decontamination, jobs, jobs_sql
+from cohortcast.llm.corpus import item_blocks, whole_text
 from cohortcast.llm.decontamination import ItemMatcher, Limits, decontaminate, find_contamination
 from cohortcast.llm.suffix_automaton import SuffixAutomaton
+from cohortcast.llm.window_screen import may_hold_window
+from cohortcast.runtime import materialize
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_ROWS, benchmark, documents, in_order, plain_words, prose, rows_of
 
@@ -92,9 +95,11 @@ def test_windows_of_mixed_widths_match_brute_force(texts, text, min_words, min_c
         (ROWS, ITEMS, Limits(), 1 << 20),
         (ROWS, ITEMS, Limits(13, 0.5), 1200),
         (ROWS, [], Limits(), 1 << 20),
+        (ROWS, [(1, None), (2, " ,. ")], Limits(), 1),
         ([], ITEMS, Limits(), 1 << 20),
+        ([], ITEMS[:2], Limits(), 1),
     ],
-    ids=["odd rows", "coverage in blocks", "no items", "no documents"],
+    ids=["odd rows", "coverage in blocks", "no items", "wordless blocks", "no documents", "no documents for blocks"],
 )
 def test_matches_brute_force(spark, rows, items, limits, block_bytes):
     found = find_contamination(documents(spark, rows), benchmark(spark, items), limits, block_bytes)
@@ -102,6 +107,39 @@ def test_matches_brute_force(spark, rows, items, limits, block_bytes):
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids", "clean_text", "found") == in_order(expected)
 
 
+def test_a_repetitive_item_is_matched_in_linear_time():
+    matcher = ItemMatcher(pa.table({"item_id": [1], "text": ["ha " * 20_000]}), Limits())
+    began = time.process_time()
+    (found,) = matcher.scan(pa.array([{"text": "ha " * 40_000, "spans": []}])).to_pylist()
+    assert time.process_time() - began < 10
+    assert (found["longest_match"], [span["end_word"] for span in found["spans"]]) == (20_000, [40_000])
+
+
+@pytest.mark.parametrize("max_bytes", [8, 1 << 20], ids=["crowded", "roomy"])
+def test_the_screen_turns_no_contaminated_text_away(spark, max_bytes):
+    limits = Limits(6, 0.7)
+    suspect = may_hold_window(whole_text(), benchmark(spark, ITEMS), limits.window, max_bytes)
+    cleared = [row.text for row in documents(spark, ROWS).where(~suspect).select("text").collect()]
+    assert not any(contamination(text, ITEMS, limits)[1] for text in cleared)
+    assert bool(cleared) == (max_bytes > 8)
+
+
+def test_further_blocks_meet_hardly_any_clean_document(spark, data_dir, monkeypatch):
+    docs, items = (spark.read.parquet(f"{data_dir}/{table}.parquet") for table in ("documents", "benchmark"))
+    columns, stored_rows = ("doc_id", "n_hit", "n_words", "longest_match", "item_ids", "clean_text"), []
+    at_once = rows_of(find_contamination(docs, items), *columns)
+
+    def store_and_count(rows):
+        stored_rows.append((table := materialize(rows)).count())
+        return table
+
+    monkeypatch.setattr(decontamination, "materialize", store_and_count)
+    half = items.selectExpr("sum(octet_length(text)) div 2").first()[0]
+    assert rows_of(find_contamination(docs, items, block_bytes=half), *columns) == at_once
+    n_contaminated = sum(n_hit > 0 for _, n_hit, *_ in at_once)
+    assert len(stored_rows) > 2 and 0 < n_contaminated <= max(stored_rows) < n_contaminated + 0.01 * len(at_once)
+
+
 def test_the_longest_match_and_text_ids_are_reported(spark):
     items = benchmark(spark, [("b", QUESTION), ("a", QUESTION[6:])], "string")
     found = find_contamination(documents(spark, ROWS[-5:-3]), items)
