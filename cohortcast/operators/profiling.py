@@ -78,12 +78,10 @@ def constant_columns(df: DataFrame) -> list[str]:
     return [name for name, is_constant in zip(df.columns, constant) if is_constant]
 
 
-def integer_ranges(df: DataFrame) -> list[IntegerRange]:
-    """Each integer column's range and the smallest type whose own limits lie strictly outside it."""
+def count_with_ranges(df: DataFrame) -> tuple[int, list[IntegerRange]]:
+    """The number of rows and the :func:`integer_ranges`, from one pass."""
     columns = {name: kind for name, kind in df.dtypes if kind in INTEGER_BITS}
-    if not columns:
-        return []
-    extremes = df.selectExpr(*[f"array(min(`{name}`), max(`{name}`))" for name in columns]).first()
+    n_rows, *extremes = df.selectExpr("count(*)", *[f"array(min(`{name}`), max(`{name}`))" for name in columns]).first()
 
     def narrowest(low: int | None, high: int | None, present: str) -> str:
         for kind, bits in INTEGER_BITS.items():
@@ -91,12 +89,17 @@ def integer_ranges(df: DataFrame) -> list[IntegerRange]:
                 return kind
         return present
 
-    return [
+    return n_rows, [
         IntegerRange(name, low, high, narrowest(low, high, kind))
         for (name, kind), (low, high) in zip(columns.items(), extremes)
     ]
 
 
+def integer_ranges(df: DataFrame) -> list[IntegerRange]:
+    """Each integer column's range and the smallest type whose own limits lie strictly outside it."""
+    return count_with_ranges(df)[1]
+
+
 def narrow_integers(df: DataFrame, ranges: Sequence[IntegerRange] | None = None) -> DataFrame:
     """Cast every integer column to its narrow type."""
     ranges = integer_ranges(df) if ranges is None else ranges

@@ -9,11 +9,11 @@ from cohortcast.functions.coded import TOKEN_KINDS, week_phase
 from cohortcast.functions.members import top_interest
 from cohortcast.operators import decoding
 from cohortcast.operators.joins import latest_per_key, stack, union_all, upsert
-from cohortcast.operators.profiling import narrow_integers, require_row_count
+from cohortcast.operators.profiling import count_with_ranges, narrow_integers, require_row_count
 from cohortcast.runtime import in_parallel, local_frame, materialize, spread
 from cohortcast.sources import delivery
 from cohortcast.sources.schemas import ANSWER_LISTS, QUESTION_LISTS, SCHEMAS
-from cohortcast.sources.tables import count_source_rows, has_source, read_table
+from cohortcast.sources.tables import has_source, read_table
 from cohortcast.sources.workspace import Workspace
 
 INVITATION_TABLES = {"train": "invites", "test": "invites_eval", "test2": "invites_eval2"}
@@ -51,10 +51,12 @@ def stage_decoded(
         name = f"decoded/{table}"
         if workspace.has(name):
             return workspace.read(name)
-        narrowed = narrow_integers(read_decoded(spark, input_dir, table))
+        decoded = read_decoded(spark, input_dir, table)
+        n_rows, ranges = count_with_ranges(decoded)
+        narrowed = narrow_integers(decoded, ranges)
         if day := DAY_OF_LOG.get(table) if by_day else None:
             narrowed = narrowed.hint("rebalance", day)
-        return workspace.write(name, narrowed, count_source_rows(spark, input_dir, table), partition_by=day)
+        return workspace.write(name, narrowed, n_rows, partition_by=day)
 
     return dict(zip(tables, in_parallel(spark, stage, tables)))
 
