@@ -257,3 +257,39 @@ def test_an_id_has_one_code_in_both_splits(check):
 def test_values_seen_once_are_pooled_before_they_are_counted(check):
     expected = [(7, 3, 1 / 3, 3, 0.5), (8, 1, 1, 0, 0), (9, 2, 0, 1, 1), (10, 4, 0, 0, 0)]
     check(features.count_model_matrix, "row_id uid_enc uid_enc_count qid_enc qid_enc_count", expected, "row_id >= 7")
+
+
+def test_shared_topics_are_listed_once_with_their_last_weights(check):
+    expected = [("M1", "Q1", [1, 2], [1, 2], [3, 1]), ("M10", "Q1", None, [3], [2])]
+    expected += [("M2", "Q1", [], [], []), ("M2", "Q2", [0], [], [])]
+    columns = "uid qid shared_followed shared_interests shared_weights"
+    check(features.pair_shared_topics, columns, expected, where="qid = 'Q1' OR uid = 'M2'")
+
+
+def test_features_are_halved_but_the_row_id_is_not(check):
+    columns = "typeof(row_id) typeof(uid_enc) typeof(uid_enc_count) uid_enc uid_enc_count"
+    check(features.compact_count_matrix, columns, [("bigint", "int", "float", 3, 1 / 3)], where="row_id = 7")
+
+
+def test_the_main_matrix_counts_over_both_splits_and_looks_back_from_each(check):
+    expected = [
+        ("train", 6, 4, 2, 2, 1, 1, 1),
+        ("train", 7, 4, 1, 0, 3, 3, 0.5),
+        ("train", 8, 3, None, 2, 1, 0, 0),
+        ("train", 9, 3, 2, 2, 0, 1, 1),
+        ("test", 1, 4, 1, 0, 3, 1, 1),
+        ("test", 2, None, 1, None, None, 3, 0.5),
+    ]
+    columns = "split row_id wk q_ans_count num_inter_topic uid_enc qid_enc qid_enc_count"
+    check(features.history_model_matrix, columns, expected)
+
+
+def test_an_invitation_of_strangers_keeps_its_row_without_features(check):
+    expected = [(6, 5, 1, 4, 2, 3), (7, 6, 0, 1, 0, 0), (9, 8, 1, 4, 1, 2), (10, *[None] * 5)]
+    columns = "row_id hour gender num_topic num_inter_shared shared_max"
+    check(features.build_feature_tables, columns, expected, where="row_id IN (6, 7, 9, 10)")
+
+
+def test_a_week_later_one_answer_has_expired_and_one_has_come(check):
+    columns = "uid ans_count word_count_sum word_count_max diff_qa_days_mean"
+    check(history.refresh_answer_history, columns, [("M1", 1, 30, 30, 60), ("M2", 1, 7, 7, None)])
