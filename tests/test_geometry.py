@@ -1,5 +1,7 @@
 """Neighbour joins, graphs and clusterers against brute force, on points that fill many cells."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -7,8 +9,8 @@ from cohortcast.operators.clustering import affinity, agglomerative, kmeans, mea
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
 from cohortcast.operators.embedding import spectral, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
-from cohortcast.operators.geometry import cells, graphs, matrices, neighbours, visits
-from cohortcast.runtime import local_frame, materialize
+from cohortcast.operators.geometry import cells, districts, graphs, matrices, neighbours, visits
+from cohortcast.runtime import local_frame, materialize, shared_folder
 from tests import clusterings, exact
 
 
@@ -63,6 +65,24 @@ def test_nearest_neighbours_break_ties_by_id(points, vectors, nested_cells, refi
     np.testing.assert_allclose(clusterings.matrix(found.distances) ** 2, np.take_along_axis(squared, expected, axis=1))
 
 
+def test_neighbours_in_many_dimensions_are_exact_across_districts(spark, vectors, nested_cells, monkeypatch):
+    monkeypatch.setattr(districts, "DISTRICT_ROWS", 300)
+    wide = np.tile(vectors, 4)
+    squared = exact.squared(wide, wide)
+    np.fill_diagonal(squared, np.inf)
+    expected = np.argsort(squared, axis=1, kind="stable")[:, :7]
+    found = neighbours.neighbour_lists(as_points(spark, wide), 7).toPandas().sort_values("id")
+    np.testing.assert_array_equal(clusterings.matrix(found.neighbours), expected)
+    np.testing.assert_allclose(clusterings.matrix(found.distances) ** 2, np.take_along_axis(squared, expected, axis=1))
+
+
+def test_a_search_in_many_dimensions_stores_no_copy_of_a_point_per_cell(spark):
+    vectors, folder = np.random.default_rng(0).standard_normal((5000, 64)), Path(shared_folder(spark))
+    before = set(folder.rglob("*.parquet"))
+    assert neighbours.neighbour_lists(as_points(spark, vectors), 10).count() == len(vectors)
+    assert sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before) < 5 * vectors.nbytes
+
+
 def test_a_refined_search_among_too_few_points_lists_them_all(spark):
     found = neighbours.neighbour_lists(as_points(spark, [[0], [3], [3]]), 10, refined=True).collect()
     assert sorted(map(tuple, found)) == [(0, [1, 2], [3, 3]), (1, [2, 0], [0, 3]), (2, [1, 0], [0, 3])]
