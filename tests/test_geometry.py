@@ -7,7 +7,7 @@ import pytest
 
 from cohortcast.operators.clustering import affinity, agglomerative, kmeans, mean_shift, single_linkage
 from cohortcast.operators.clustering.dbscan import cluster_members, dbscan
-from cohortcast.operators.embedding import spectral, tsne
+from cohortcast.operators.embedding import coarsening, spectral, stripes, tsne
 from cohortcast.operators.embedding.lsa import leading_eigenvectors
 from cohortcast.operators.geometry import cells, districts, graphs, matrices, neighbours, visits
 from cohortcast.runtime import local_frame, materialize, shared_folder
@@ -166,6 +166,18 @@ def test_eigenmap_by_salted_joins(spark, blobs_and_copies, as_if_large, monkeypa
     clusterings.check_eigenmap(clusterings.matrix(found.features), blobs_and_copies)
 
 
+def test_stripes_multiply_a_graph_in_far_fewer_rows_than_it_has_edges(spark, blobs_and_copies, monkeypatch):
+    monkeypatch.setattr(stripes, "LEAST_EDGES_PER_STRIPE", 10_000)
+    points, count = as_points(spark, blobs_and_copies), len(blobs_and_copies)
+    edges = spectral._neighbour_graph(points, count, 50, 1.0)
+    parts = stripes.Stripes(edges, coarsening.coarsen(points, count, edges, 64)).partial_sums(points).toPandas()
+    listed, weights = edges.toPandas(), np.zeros((count, count))
+    weights[listed.id, listed.other] = listed.weight
+    summed = matrices.group_sums(parts.id.to_numpy(), clusterings.matrix(parts.sums), count)
+    np.testing.assert_allclose(summed, weights @ blobs_and_copies, atol=1e-9)
+    assert len(parts) < len(listed) / 10
+
+
 def test_map_with_hubs_split_over_tiles(spark, blobs_and_copies, monkeypatch):
     monkeypatch.setattr(tsne, "HUB_EDGES", 200)
     monkeypatch.setattr(tsne, "MAX_TILE_POINTS", 220)
