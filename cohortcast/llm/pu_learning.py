@@ -6,17 +6,23 @@ A flexible model can push that estimate below zero by memorising; the non-negati
 it (Kiryo et al., 2017).
 """
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.corpus import bounded_sample, whole_text
+from cohortcast.operators.geometry.matrices import arrow_table, sum_batches, to_matrix
+from cohortcast.runtime import materialize, release, short_lived_shuffles
 
 HIGHEST_PRIOR = 0.999
+STEPS_BETWEEN_AVERAGES = 30
+LEAST_POSITIVES_PER_SHARD = 1000
 
 Backward = Callable[[np.ndarray], list[np.ndarray]]
 
@@ -30,7 +36,7 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class Training:
-    """``max_examples`` bounds the positive and the unlabelled sample alike; the rest sets the descent."""
+    """``max_examples`` bounds the examples of a kind in one shard or sample; the rest sets the descent."""
 
     max_examples: int = 30_000
     steps: int = 300
@@ -77,12 +83,21 @@ def non_negative_risk(
 
 
 def minimise_risk(
-    model: Classifier, features, positive: np.ndarray, unlabelled: np.ndarray, prior: float, training: Training
+    model: Classifier,
+    features,
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    training: Training,
+    steps: range | None = None,
+    moments: list[list[np.ndarray]] | None = None,
 ) -> None:
-    """Fit ``model`` in place by Adam with decoupled weight decay."""
-    means = [np.zeros_like(values) for values in model.parameters]
-    squares = [np.zeros_like(values) for values in model.parameters]
-    for step in range(1, training.steps + 1):
+    """Fit ``model`` in place by Adam with decoupled weight decay.
+
+    To take only some ``steps``, pass the two ``moments`` of the slopes so far, which are also updated in place.
+    """
+    means, squares = moments or ([np.zeros_like(values) for values in model.parameters] for _ in range(2))
+    for step in steps or range(1, training.steps + 1):
         margins, backward = model.forward(features)
         slopes = backward(non_negative_risk(margins, positive, unlabelled, prior)[1])
         rate = training.learning_rate * min(1.0, 2 - 2 * step / training.steps)
@@ -93,20 +108,78 @@ def minimise_risk(
             values -= rate * (direction + training.weight_decay * values)
 
 
+def _shards(examples: DataFrame, training: Training) -> tuple[DataFrame, int]:
+    """All examples, dealt at random into stored rows of about ``max_examples``, and the number of these shards.
+
+    An example is unlabelled in exactly one shard. Positives too few to go round also join other shards.
+    """
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        flags = [shard[name].to_numpy() for name in ("positive", "unlabelled")]
+        return arrow_table(size=[len(shard)], rows=[np.column_stack([*flags, to_matrix(shard["features"])]).tobytes()])
+
+    count, positives = examples.selectExpr("count(*)", "count_if(positive)").first()
+    needed = math.ceil(count / training.max_examples)
+    hands = min(max(positives // LEAST_POSITIVES_PER_SHARD, 1), needed)
+    n_shards = hands * math.ceil(needed / hands)
+    own = f"pmod(lot, {n_shards})"
+    joined = f"IF(positive, sequence(pmod(lot, {hands}), {n_shards - 1}, {hands}), array({own}))"
+    dealt = examples.selectExpr("lot", "positive", "features", f"explode({joined}) AS shard")
+    by_shard = dealt.withColumn("unlabelled", F.expr(f"shard = {own}")).repartition(n_shards, "shard").groupBy("shard")
+    with short_lived_shuffles(examples.sparkSession):
+        return materialize(by_shard.applyInArrow(pack, "size long, rows binary"), bulky=True), n_shards
+
+
+def minimise_risk_in_shards(model: Classifier, examples: DataFrame, prior: float, training: Training) -> None:
+    """:func:`minimise_risk` on a table of any size, with ``features``, a random ``lot`` and the flag ``positive``.
+
+    Every example counts as unlabelled, and at least one must be positive. All shards take a few steps from the same
+    state, and the next steps start from the mean of their states (McMahan et al., 2017). Only states are collected.
+    """
+    shapes = [values.shape for values in model.parameters]
+    ends = np.cumsum([values.size for values in model.parameters])
+
+    def views(flat: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+
+    def advanced(shard: dict) -> np.ndarray:
+        rows, own = np.frombuffer(shard["rows"]).reshape(shard["size"], -1), state.copy()
+        (parameters, *moments), (positive, unlabelled) = map(views, own), rows[:, :2].T > 0
+        if unlabelled.any():
+            local = replace(model, parameters=parameters)
+            minimise_risk(local, rows[:, 2:], positive, unlabelled, prior, training, steps, moments)
+        return unlabelled.sum() * np.append(own, 1)
+
+    shards, n_shards = _shards(examples, training)
+    state = np.zeros((3, ends[-1]))
+    state[0] = np.concatenate(model.parameters, axis=None)
+    stride = STEPS_BETWEEN_AVERAGES if n_shards > 1 else max(training.steps, 1)
+    for first in range(0, training.steps, stride):
+        steps = range(first + 1, min(first + stride, training.steps) + 1)
+        total = sum_batches(shards, lambda batch: sum(advanced(shard.as_py()) for shard in batch.to_struct_array()))
+        state = total[:-1].reshape(state.shape) / total[-1]
+    release(shards)
+    model.parameters[:] = views(state[0])
+
+
 def score_histogram(cuts: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """How many scores lie below the first of the rising ``cuts``, and from each cut up to the next."""
     return np.bincount(np.searchsorted(cuts, scores, "right"), minlength=len(cuts) + 1)
 
 
-def best_bin_prior(cuts: np.ndarray, histogram: np.ndarray) -> float:
+def best_bin_prior(cuts: np.ndarray, histogram: np.ndarray, positives: np.ndarray | None = None) -> float:
     """Estimate the positive share of the unlabelled data from scores that rank positives high.
 
-    The ``cuts`` are the sorted scores of the positives, and ``histogram`` counts the unlabelled data by them.
+    ``histogram`` counts the unlabelled data by the rising ``cuts``, and ``positives`` the positive data. Without
+    the latter, the cuts are the scores of the positives.
     Above a cut that few negatives pass, the unlabelled share is the prior times the positive share.
     The cut with the lowest upper confidence bound on that ratio is used (Garg et al., 2021).
     """
-    of_positive = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    of_unlabelled = 1 - np.cumsum(histogram[:-1]) / histogram.sum()
-    doubt = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(cuts), histogram.sum()))
+    if positives is None:
+        positives = score_histogram(cuts, cuts)
+    reached = np.flatnonzero(positives)[-1]
+    of_positive, of_unlabelled = (1 - np.cumsum(counts[:reached]) / counts.sum() for counts in (positives, histogram))
+    doubt = sum(np.sqrt(np.log(40) / (2 * count)) for count in (positives.sum(), histogram.sum()))
     best = np.argmin((of_unlabelled + doubt) / of_positive)
     return float(min(of_unlabelled[best] / of_positive[best], 1.0))

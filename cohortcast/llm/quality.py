@@ -6,7 +6,9 @@ texts, and its scores of all documents yield the share of good texts in the corp
 minimises the non-negative positive-unlabelled risk.
 
 That risk rejects only what occurs among the unlabelled texts. So garbled copies of some of them join the unlabelled
-sample, and the prior is lowered by their share.
+examples, and the prior is lowered by their share.
+
+Counts, prior and network all come from the whole corpus. Its texts are described once, into a stored table.
 """
 
 import string
@@ -17,24 +19,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortcast.llm.batches import SLICE_BYTES, contents, lists, map_slices, owners, run_bounds, slices
+from cohortcast.llm.batches import contents, lists, map_slices, owners, run_bounds
 from cohortcast.llm.corpus import whole_text
 from cohortcast.llm.familiarity import Familiarity, garble
 from cohortcast.llm.pu_learning import (
     Backward,
     Training,
     best_bin_prior,
-    draw_examples,
     minimise_risk,
+    minimise_risk_in_shards,
     score_histogram,
     sigmoid,
 )
 from cohortcast.llm.words import distinct_per_text, ngrams, split_words
 from cohortcast.operators.geometry.matrices import sum_batches, to_matrix
-from cohortcast.runtime import materialize, release, short_lived_shuffles
+from cohortcast.runtime import in_parallel, materialize, release, short_lived_shuffles
 
 HIDDEN_UNITS = 16
 RANKING_DECAY = 1.0
+# The margins by which documents are counted for the prior: closest around zero, and the same for any corpus.
+MARGIN_CUTS = np.append(-np.inf, np.sinh(np.linspace(-8, 8, 1 << 13)))
 # One unlabelled example in this many also comes as a garbled copy.
 GARBLE_EVERY = 6
 # Kinds of bytes: letters (with all beyond ASCII), capitals, digits, blanks, line ends, stops, other marks, the rest.
@@ -80,15 +84,33 @@ class Network:
     centre: np.ndarray
     parameters: list[np.ndarray]
 
+    @classmethod
+    def untrained(cls, centre: np.ndarray, training: Training) -> "Network":
+        inner = np.random.default_rng(training.seed).normal(size=(len(centre), HIDDEN_UNITS))
+        return cls(centre, [inner, np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), np.zeros(1)])
+
     @classmethod
     def fit(
         cls, features: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, training: Training
     ) -> "Network":
-        inner = np.random.default_rng(training.seed).normal(size=(features.shape[1], HIDDEN_UNITS))
-        model = cls(features.mean(axis=0), [inner, np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), np.zeros(1)])
+        """Learn from examples that are at hand."""
+        model = cls.untrained(features.mean(axis=0), training)
         minimise_risk(model, features, positive, unlabelled, prior, training)
         return model
 
+    @classmethod
+    def fit_table(cls, examples: DataFrame, prior: float, training: Training) -> "Network":
+        """Learn from every row of a stored table: all are unlabelled, and some also ``positive``."""
+
+        def totals(batch: pa.RecordBatch) -> np.ndarray:
+            return np.append(to_matrix(batch["features"]).sum(axis=0), len(batch))
+
+        summed = sum_batches(examples.select("features"), totals)
+        # Rounding keeps the order of the additions from changing the model.
+        model = cls.untrained((summed[:-1] / summed[-1]).round(6), training)
+        minimise_risk_in_shards(model, examples, prior, training)
+        return model
+
     def forward(self, features: np.ndarray) -> tuple[np.ndarray, Backward]:
         inner, inner_bias, outer, outer_bias = self.parameters
         centred = features - self.centre
@@ -117,72 +139,67 @@ def _half(training: Training) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(2)).alias("half")
 
 
-def estimate_prior(docs: DataFrame, sample: pa.Table, familiarity: Familiarity, training: Training) -> float:
-    """The good share of all ``docs``: each half is ranked by a model fitted to the other half's ``sample``.
+def estimate_prior(examples: DataFrame, training: Training) -> float:
+    """The good share of all described documents: each half is ranked by a model fitted to the other half.
 
     With too few examples to split there is no sign of any bad text, and the estimate is 1.
     """
-    features = to_matrix(sample["features"])
-    positive, unlabelled, halves = (sample[name].to_numpy() for name in ("positive", "unlabelled", "half"))
-    if any(len(np.unique(halves[role])) < 2 for role in (positive, unlabelled)):
+    if examples.where("positive").select("half").distinct().count() < 2:
         return 1.0
-    smooth = replace(training, weight_decay=RANKING_DECAY)
-    others = [halves != half for half in range(2)]
-    rankers = [Network.fit(features[rows], positive[rows], unlabelled[rows], 0.0, smooth) for rows in others]
-
-    def margins(half: int, statistics: np.ndarray) -> np.ndarray:
-        # Rounding lets equal texts tie in whatever batch they come.
-        return rankers[half].forward(statistics)[0].round(9)
-
-    cuts = [np.sort(margins(half, features[positive & (halves == half)])) for half in range(2)]
+    smooth, others = replace(training, weight_decay=RANKING_DECAY), [examples.where(f"half <> {n}") for n in range(2)]
+    rankers = in_parallel(examples.sparkSession, lambda rows: Network.fit_table(rows, 0.0, smooth), others)
 
     def histograms(batch: pa.RecordBatch) -> np.ndarray:
-        texts, half_of = batch["text"], batch["half"].to_numpy()
-        parts = slices(contents(texts)[1], SLICE_BYTES)
-        described = np.vstack([text_statistics(texts[part], familiarity) for part in parts])
-        return np.hstack([score_histogram(cuts[half], margins(half, described[half_of == half])) for half in range(2)])
+        features, halves = to_matrix(batch["features"]), batch["half"].to_numpy()
+        # Rounding lets equal texts tie in whatever batch they come.
+        margins = np.choose(halves, [ranker.forward(features)[0] for ranker in rankers]).round(9)
+        roles = True, batch["positive"].to_numpy(zero_copy_only=False) & (batch["copy"].to_numpy() == 1)
+        return np.array([score_histogram(MARGIN_CUTS, margins[(halves == n) & role]) for n in (0, 1) for role in roles])
 
-    counted = sum_batches(docs.select(whole_text().alias("text"), _half(training)), histograms)
-    return float(np.mean(list(map(best_bin_prior, cuts, np.split(counted, [len(cuts[0]) + 1])))))
+    rows = examples.selectExpr("features", "half", "positive", "explode(sequence(1, copies)) AS copy")
+    counted = sum_batches(rows, histograms).reshape(2, 2, -1)
+    return float(np.mean([best_bin_prior(MARGIN_CUTS, *half) for half in counted]))
 
 
-def _described_sample(examples: DataFrame, familiarity: Familiarity, training: Training) -> pa.Table:
-    """The ``features`` of the examples, and of ``garbled`` copies of some unlabelled ones."""
+def _examples(texts: DataFrame, trusted: DataFrame, familiarity: Familiarity, training: Training) -> DataFrame:
+    """The ``features`` of every document, and of ``garbled`` copies of some. A repeated row is one example."""
 
     def describe(rows: pa.StructArray) -> pa.Array:
         texts = [garble(row["text"]) if row["garbled"] else row["text"] for row in rows.to_pylist()]
         statistics = text_statistics(pa.array(texts), familiarity)
         return lists(statistics.ravel(), np.arange(len(texts) + 1) * statistics.shape[1])
 
-    chosen = F.col("unlabelled") & (F.xxhash64("doc_id", F.lit("garbled")) % GARBLE_EVERY == 0)
-    both = examples.withColumn("garbled", F.explode(F.array_distinct(F.array(F.lit(False), chosen))))
+    chosen = F.xxhash64("doc_id", F.lit("garbled")) % GARBLE_EVERY == 0
+    both = texts.withColumn("garbled", F.explode(F.array_distinct(F.array(F.lit(False), chosen))))
     features = map_slices(F.struct("text", "garbled"), describe, "array<double>").alias("features")
-    roles = F.expr("positive AND NOT garbled AS positive"), "unlabelled", "garbled", _half(training)
-    sample = both.select("doc_id", *roles, features).toArrow()
-    return sample.sort_by([("doc_id", "ascending"), ("garbled", "ascending")])
+    lot = F.xxhash64(F.lit(training.seed), "doc_id", "text", "garbled").alias("lot")
+    described = both.select("doc_id", "garbled", lot, features).groupBy("doc_id", "garbled", "lot")
+    distinct = described.agg(F.first("features").alias("features"), F.count("*").alias("copies"))
+    marked = distinct.join(trusted.withColumn("positive", F.lit(True)), "doc_id", "left")
+    return marked.withColumn("positive", F.expr("positive IS NOT NULL AND NOT garbled")).select("*", _half(training))
 
 
 def fit_quality(
     docs: DataFrame, trusted: DataFrame, prior: float | None = None, training: Training = Training()
 ) -> QualityModel:
-    """Learn from the documents that ``trusted`` names by ``doc_id``, with all ``docs`` as unlabelled text.
+    """Learn from all documents that ``trusted`` names by ``doc_id``, with all ``docs`` as unlabelled text.
 
-    ``prior``, the good share of the corpus, is estimated on all of it unless given. The fit sees at most
-    ``training.max_examples`` documents of each kind. With no trusted example every text scores one half.
+    ``prior``, the good share of the corpus, is estimated on all of it unless given. A task works on about
+    ``training.max_examples`` documents at a time. With no trusted example every text scores one half.
     """
+    texts, trusted = docs.select("doc_id", whole_text().alias("text")), trusted.select("doc_id").distinct()
     with short_lived_shuffles(docs.sparkSession):
-        examples = materialize(draw_examples(docs, trusted, training))
-        familiarity = Familiarity.measure(examples.where("positive"))
-    sample = _described_sample(examples, familiarity, training)
-    release(examples)
-    positive, unlabelled, garbled = (sample[name].to_numpy() for name in ("positive", "unlabelled", "garbled"))
-    if not positive.any():
-        nothing, untrained = text_statistics(pa.array([""]), familiarity), replace(training, steps=0)
-        return QualityModel(familiarity, Network.fit(nothing, positive, unlabelled, 0.5, untrained), 0.5)
-    if prior is None:
-        prior = estimate_prior(docs, sample.filter(~garbled), familiarity, training)
-    diluted = prior * (1 - garbled.sum() / unlabelled.sum())
-    network = Network.fit(to_matrix(sample["features"]), positive, unlabelled, diluted, training)
+        trusted = materialize(trusted)
+        familiarity = Familiarity.measure(texts.join(trusted, "doc_id", "semi").distinct())
+        examples = materialize(_examples(texts, trusted, familiarity, training))
+        positives, genuine = examples.selectExpr("count_if(positive)", "avg(int(NOT garbled))").first()
+        if positives:
+            if prior is None:
+                prior = estimate_prior(examples.where("NOT garbled"), training)
+            network = Network.fit_table(examples, prior * genuine, training)
+        else:
+            prior, network = 0.5, Network.untrained(text_statistics(pa.array([""]), familiarity)[0], training)
+    release(trusted, examples)
     return QualityModel(familiarity, network, prior)
 
 

@@ -169,6 +169,17 @@ def test_the_prior_is_that_of_the_corpus_and_not_of_the_sample(spark):
     assert quality.fit_quality(docs, trusted, training=training).prior == pytest.approx(1 - len(junk) / 4000, abs=0.05)
 
 
+def test_counts_and_network_come_from_all_documents_however_small_the_shards(spark):
+    training, trusted = Training(max_examples=200), range(1, 2000, 2)
+    drawn = draw_examples(documents(spark, [(n, "") for n in range(2000)]), ids(spark, trusted), training)
+    junk = set(range(0, 2000, 4)) - {row.doc_id for row in drawn.collect()}
+    # The junk is made up for the test. A sample as large as a shard would hold none of it.
+    docs = documents(spark, [(n, prose(n).upper() if n in junk else prose(n)) for n in range(2000)])
+    model = quality.fit_quality(docs, ids(spark, trusted), training=training)
+    assert (model.familiarity.counts == familiarity.count_cells(pa.array(map(prose, trusted)))).all()
+    assert {row.doc_id for row in quality.score_quality(docs, model).where("score < 0.3").collect()} == junk
+
+
 def test_junk_is_rejected_without_a_single_bad_label(spark):
     # The junk is made up for the test.
     rows = [(100 + n, prose(n).replace(" ", " | ") if n % 4 == 0 else prose(n)) for n in range(1200)]
