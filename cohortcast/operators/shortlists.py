@@ -11,32 +11,39 @@ Questions have a ``qid`` and members a ``uid``. Both have rising distinct ``topi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortcast.operators.joins import attach, union_all
+from cohortcast.operators.joins import attach, hot_keys, union_all
 from cohortcast.runtime import materialize, materialize_step, release
 
 DECIMALS = 6
+# Lists are first read to this many times the length of a shortlist, and then that many times deeper.
+FIRST_DEPTH = 2
 DEEPENING = 8
 # With more topics there would be too many subsets. Such pairs meet in lists per topic, under an upper bound.
 WIDE_QUESTION = 24
 WIDE_MEMBER = 12
+# The most that an entry's member can score with a question whose first shared topics are those of the list.
+_HOPE = "aggregate(weights, value, (total, w) -> total + greatest(w, 0))"
 
 
 def _with_one_more_topic(rows: DataFrame) -> DataFrame:
-    """Extend each row's ``list``, a set of its topics, by each topic after the ``last`` one in it."""
-    longer = rows.where("last + 1 < size(topics)")
-    longer = longer.withColumn("last", F.expr("explode(sequence(last + 1, size(topics) - 1))"))
-    longer = longer.withColumn("list", F.expr("concat(list, ' ', topics[last])"))
-    return longer.withColumn("value", F.expr("value + weights[last]")) if "weights" in rows.columns else longer
+    """Extend each row's ``list`` by each of its remaining ``topics``, and keep only those after that one."""
+    longer = rows.select("*", F.posexplode("topics").alias("last", "topic"))
+    after = {name: f"slice({name}, last + 2, size({name}))" for name in ("topics", "weights")}
+    after |= {"list": "concat(list, ' ', topic)", "value": "value + weights[last]"}
+    return longer.selectExpr(*[f"{after.get(name, name)} AS {name}" for name in rows.columns])
 
 
 def _subset_lists(questions: DataFrame, members: DataFrame, depth: int) -> list[tuple[DataFrame, DataFrame]]:
     """Per size of topic set, the lists that questions read and the entries of those lists."""
-    start = "*", "'' AS list", "-1 AS last"
+    start = "*", "'' AS list"
     readers, entries, levels = questions.selectExpr(*start), members.selectExpr(*start, "0D AS value"), []
     while True:
         readers = materialize(_with_one_more_topic(readers))
-        entries = materialize(attach(_with_one_more_topic(entries), readers.select("list").distinct(), "list", "semi"))
-        levels.append((readers, entries))
+        # Once stored, the names have a known size, so Spark can broadcast them and need not shuffle every subset.
+        names = materialize(readers.select("list").distinct())
+        entries = materialize(attach(_with_one_more_topic(entries), names, "list", "semi"))
+        release(names)
+        levels.append((readers, entries.withColumn("hope", F.expr(_HOPE))))
         long_lists = materialize(entries.groupBy("list").count().where(F.col("count") > depth))
         if long_lists.isEmpty():
             return levels
@@ -47,7 +54,7 @@ def _topic_lists(questions: DataFrame, members: DataFrame, name: str) -> tuple[D
     """A list per topic, in which a member's value is the most that any question could give them."""
     lists = F.expr(f"explode(transform(topics, topic -> concat('{name} ', topic)))")
     hopeful = members.withColumn("value", F.expr("aggregate(weights, 0D, (total, w) -> total + greatest(w, 0))"))
-    readers = questions.withColumn("list", lists)
+    readers, hopeful = questions.withColumn("list", lists), hopeful.withColumn("hope", F.col("value"))
     return readers, attach(hopeful.withColumn("list", lists), readers.select("list").distinct(), "list", "semi")
 
 
@@ -57,10 +64,17 @@ def _read_heads(
     """Per question, its ``choices`` among the first ``depth`` entries of its lists, and whether they are ``final``."""
     place = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("value"), "uid"))
     heads = entries.withColumn("place", place).where(F.col("place") <= depth + 1)
-    read = materialize(attach(readers, heads, "list", "inner"))
-    unread = read.where(F.col("place") > depth).groupBy("qid").agg(F.expr("min((-value AS loss, uid)) AS to_beat"))
-
-    met = read.select("qid", "uid", "asked").distinct().join(excluded, ["qid", "uid"], "anti")
+    # Whoever shares more than the topics of a refined list is also found in a longer one.
+    refined = F.count("*").over(Window.partitionBy("list")) > FIRST_DEPTH * length
+    heads = materialize(heads.withColumn("hope", F.when(refined, F.col("value")).otherwise(F.col("hope"))))
+    beyond = attach(readers.drop("asked"), heads.where(F.col("place") > depth), "list", "inner")
+    unread = materialize(beyond.groupBy("qid").agg(F.expr("min((-value AS loss, uid)) AS to_beat")))
+
+    # A member who cannot even equal the best unread entry is in no final answer, and is not worth scoring.
+    barred = readers.join(unread.selectExpr("qid", "-to_beat.loss AS bar"), "qid", "left")
+    read = attach(barred, heads.where(F.col("place") <= depth), "list", "inner", hot_keys(readers, "list"))
+    read = read.where("bar IS NULL OR hope >= bar")
+    met = materialize(read.select("qid", "uid", "asked").distinct().join(excluded, ["qid", "uid"], "anti"))
     weights = "array_compact(zip_with(topics, weights, (topic, w) -> IF(array_contains(asked, topic), w, NULL)))"
     loss = f"-round(aggregate(shared, 0D, (total, w) -> total + w), {DECIMALS}) AS loss"
     scored = attach(met, members, "uid", "inner").selectExpr("qid", "uid", f"{weights} AS shared")
@@ -81,12 +95,14 @@ def most_interested(questions: DataFrame, members: DataFrame, excluded: DataFram
     """
     if length < 1:
         raise ValueError("length must be positive")
-    wide_question, wide_member, depth = F.size("topics") > WIDE_QUESTION, F.size("topics") > WIDE_MEMBER, 2 * length
+    wide_question, wide_member = F.size("topics") > WIDE_QUESTION, F.size("topics") > WIDE_MEMBER
+    questions, depth = questions.withColumn("asked", F.col("topics")), FIRST_DEPTH * length
     lists = _subset_lists(questions.where(~wide_question), members.where(~wide_member), depth)
     lists.append(_topic_lists(questions.where(wide_question), members, "all members"))
     lists.append(_topic_lists(questions.where(~wide_question), members.where(wide_member), "wide members"))
-    readers = union_all(side.selectExpr("list", "qid", "topics AS asked") for side, _ in lists)
-    entries = union_all(side.select("list", "uid", F.round("value", DECIMALS).alias("value")) for _, side in lists)
+    readers = union_all(side.select("list", "qid", "asked") for side, _ in lists)
+    rounded = [F.round(name, DECIMALS).alias(name) for name in ("value", "hope")]
+    entries = union_all(side.select("list", "uid", *rounded) for _, side in lists)
     excluded, finished = materialize(attach(excluded.select("qid", "uid"), questions, "qid", "semi").distinct()), []
     while True:
         outcome = materialize_step(_read_heads, readers, entries, members, excluded, length, depth)

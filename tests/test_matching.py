@@ -9,6 +9,7 @@ from cohortcast.plans import matching, matching_sql
 from cohortcast.runtime import local_frame
 from cohortcast.sources.schemas import SCHEMAS
 from tests.compare import assert_matches_sql
+from tests.traffic import stages_of
 
 
 def tables(spark, **rows):
@@ -49,6 +50,18 @@ def test_popular_topics_wide_lists_negative_weights_and_many_invitations(spark,
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_members_who_cannot_beat_an_unread_entry_are_never_paired_with_questions(spark):
+    questions = spark.range(500).selectExpr("string(id) AS qid", "sequence(0, 9) AS topics")
+    weight = "array(IF(id % 10 = 0, 1000D + id, 1D)) AS weights"
+    members = spark.range(200).union(spark.range(200, 400, 10))
+    members = members.selectExpr("string(id) AS uid", "array(int(id % 10)) AS topics", weight)
+    nobody, found = local_frame(spark, [], "qid string, uid string"), []
+    stages = stages_of(spark, lambda: found.append(shortlists.most_interested(questions, members, nobody, 10)))
+    best = [(place, str(400 - 10 * place), 500) for place in range(1, 11)]
+    assert sorted(found[0].groupBy("place", "uid").count().collect()) == best
+    assert max(max(stage.outputRecords(), stage.shuffleWriteRecords()) for stage in stages) <= 500 * 21
+
+
 def test_cosines_by_hand_with_vectors_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(token_sums, "BROADCAST_ROWS", 0)
     vectors = {"T0": "1 1", "T01": "1 0", "T1": "0 7", "T2": "0 1", "T3": "-1 0", "W1": "1e-99 0", "W2": "0 1e-99"}
