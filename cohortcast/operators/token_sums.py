@@ -3,12 +3,18 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.functions.arrays import array_sum, bind, norm
-from cohortcast.operators.joins import attach, union_all
-from cohortcast.runtime import BROADCAST_ROWS, materialize
+from cohortcast.operators.geometry.matrices import row_chunks, to_lists, to_matrix
+from cohortcast.operators.joins import attach, hot_keys, union_all
+from cohortcast.runtime import BROADCAST_ROWS, input_bytes, materialize, task_count
+
+LEAST_BYTES_PER_TASK = 128 << 10
 
 
 class Bag(NamedTuple):
@@ -19,12 +25,10 @@ class Bag(NamedTuple):
     tokens: Column
     weights: Column | None = None
 
-    def entries(self, keys: Sequence[str]) -> DataFrame:
-        if self.weights is None:
-            listed = F.explode(self.tokens).alias("token"), F.lit(1.0).alias("weight")
-        else:
-            listed = (F.inline(F.arrays_zip(self.tokens, self.weights)).alias("token", "weight"),)
-        return self.rows.select(*keys, F.lit(self.kind).alias("kind"), *listed)
+    def lists(self, keys: Sequence[str]) -> DataFrame:
+        weights = F.lit(None).cast("array<double>") if self.weights is None else self.weights
+        listed = F.lit(self.kind).alias("kind"), self.tokens.alias("tokens"), weights.alias("weights")
+        return self.rows.select(*keys, *listed)
 
 
 class TokenSpace:
@@ -38,9 +42,43 @@ class TokenSpace:
     def directions(self, keys: Sequence[str], bags: Mapping[str, Bag]) -> DataFrame:
         """Per key, a column for each bag with the unit vector of its weighted sum; null if that is zero or missing.
 
-        Sums are combined on the map side, so a key with very many tokens stays one row per task.
+        Tokens are far smaller than vectors, so a key's lists are brought together before they are summed. Only those of
+        a hot key are summed where they lie, into one row per task.
         """
-        entries = union_all(bag.entries(keys).withColumn("bag", F.lit(name)) for name, bag in bags.items())
+        lists = materialize(union_all(bag.lists(keys).withColumn("bag", F.lit(name)) for name, bag in bags.items()))
+        tasks, hot = task_count(lists.sparkSession, input_bytes(lists), LEAST_BYTES_PER_TASK), hot_keys(lists, keys)
+        is_hot = F.xxhash64(*keys).isin(hot)
+        parts = [lists.where(~is_hot).repartition(tasks, *keys), *([lists.where(is_hot)] if hot else [])]
+        return union_all(self._summed(keys, list(bags), part) for part in parts)
+
+    def shorthands(self, rows: DataFrame, key: str, kinds: Mapping[str, str]) -> DataFrame:
+        """Make the named token lists of stored ``rows``, one per ``key``, cheap to join onto many other rows.
+
+        A list stays as it is if that takes less room than its direction. :meth:`spell_out` gives the latter.
+        """
+        short = {name: F.lit(self.is_small) & (F.size(name) <= 2 * self.width) for name in kinds}
+        long = {name: Bag(rows.where(~short[name]), kind, F.col(name)) for name, kind in kinds.items()}
+        kept = rows.select(key, *[F.when(short[name], F.col(name)).alias(f"_{name}") for name in kinds])
+        either = [f"named_struct('tokens', _{name}, 'unit', {name}) AS {name}" for name in kinds]
+        return kept.join(materialize(self.directions([key], long)), key, "left").selectExpr(key, *either)
+
+    def spell_out(self, shorthand: Column, kind: str) -> Column:
+        """The direction that a column of :meth:`shorthands` stands for."""
+        if not self.is_small:
+            return shorthand["unit"]
+        known, width = self.vectors.where(F.col("kind") == kind).toArrow().sort_by("token"), self.width
+        shared = self.vectors.sparkSession.sparkContext.broadcast(
+            (pd.Index(known["token"].to_numpy()), to_matrix(known["embed"]).reshape(-1, width))
+        )
+
+        def directions(lists: pa.Array) -> pa.Array:
+            return _unit_sums(lists, *shared.value)
+
+        return F.coalesce(shorthand["unit"], F.arrow_udf(directions, "array<double>")(shorthand["tokens"]))
+
+    def _summed(self, keys: Sequence[str], bags: Sequence[str], lists: DataFrame) -> DataFrame:
+        each = "inline(arrays_zip(tokens, coalesce(weights, array_repeat(1D, size(tokens))))) AS (token, weight)"
+        entries = lists.selectExpr(*keys, "bag", "kind", each)
         if self.is_small:
             met = entries.join(F.broadcast(self.vectors), ["kind", "token"])
         else:
@@ -54,6 +92,22 @@ class TokenSpace:
         return units.groupBy(*keys).agg(*[F.expr(f"max(IF(bag = '{name}', unit, NULL)) AS {name}") for name in bags])
 
 
+def _unit_sums(lists: pa.Array, tokens: pd.Index, vectors: np.ndarray) -> pa.Array:
+    """The direction of each short list, given the known ``tokens`` and their ``vectors``."""
+    listed, sums = tokens.get_indexer(lists.flatten()), np.zeros((len(lists), vectors.shape[1]))
+    lengths, padded = lists.value_lengths().fill_null(0).to_numpy(), np.pad(vectors, [(0, 1), (0, 0)])
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in (alike[chunk] for chunk in row_chunks(len(alike), 8 * int(length) * vectors.shape[1])):
+            sums[rows] = padded[listed[np.arange(length)[:, None] + starts[rows]]].sum(axis=0)
+    peaks = np.abs(sums).max(axis=1)
+    scaled = sums[peaks > 0] / peaks[peaks > 0, None]
+    units = scaled / np.sqrt(np.cumsum(scaled**2, axis=1)[:, -1:])
+    places = pa.array(np.cumsum(peaks > 0) - 1, mask=~(peaks > 0))
+    return to_lists(units.ravel(), np.full(len(units), vectors.shape[1])).take(places)
+
+
 def _divided(vector: Column, divisor: Column) -> Column:
     return bind(divisor, lambda amount: F.when(amount > 0, F.transform(vector, lambda x: x / amount)))
 

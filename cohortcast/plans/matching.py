@@ -54,7 +54,8 @@ def _bags(rows: DataFrame, **prefixes: str) -> dict[str, Bag]:
 def embedding_features(spark: SparkSession, input_dir: str, timeline: Timeline = Timeline()) -> DataFrame:
     """Per target invitation, the cosines between the question and the member's topics, interests and past answers.
 
-    Every list is the sum of its tokens' vectors, formed once per member and per question. Answers count only within
+    Every list is the sum of its tokens' vectors. A member's are formed once; a question's short lists are summed only
+    where they meet the member, so that no invitation is shuffled with vectors. Answers count only within
     the split's history. A cosine is null where either side has no vector.
     """
     questions, members, answers, vectors = (
@@ -66,7 +67,10 @@ def embedding_features(spark: SparkSession, input_dir: str, timeline: Timeline =
     targets, member_key = materialize(targets), ["split", "uid"]
 
     asked = questions.join(targets.select("qid").distinct(), "qid", "semi")
-    of_questions = space.directions(["qid"], _bags(asked, topic="T", title_t1="SW", title_t2="W"))
+    question_bags = _bags(asked, topic="T", title_t1="SW", title_t2="W")
+    listed = materialize(asked.select("qid", *[bag.tokens.alias(name) for name, bag in question_bags.items()]))
+    kinds = {name: bag.kind for name, bag in question_bags.items()}
+    of_questions = space.shorthands(listed, "qid", kinds)
 
     invited = materialize(targets.select(*member_key).distinct())
     profiles, interests = invited.join(members, "uid"), coded.weight_map("inter_topic")
@@ -76,6 +80,7 @@ def embedding_features(spark: SparkSession, input_dir: str, timeline: Timeline =
     member_bags = _bags(profiles, follow_topic="T") | weighted | _bags(past, ans_t1="SW", ans_t2="W")
 
     paired = attach_all(targets, (of_questions, "qid"), (space.directions(member_key, member_bags), member_key))
+    paired = paired.withColumns({name: space.spell_out(F.col(name), kind) for name, kind in kinds.items()})
     return paired.select(*targets.columns, *[cosine(*lists).alias(name) for name, lists in COSINES.items()])
 
 

@@ -82,3 +82,20 @@ def test_cosines_by_hand_with_vectors_too_many_to_broadcast(spark, monkeypatch):
     found = {row.row_id: row[4:] for row in matching.embedding_features(spark, inputs).collect()}
     known = {0: (0.6, -0.8, None, None), 2: (None, None, None, 0.6), 7: (None, None, None, 1)}
     assert found == {row_id: pytest.approx(known.get(row_id, (None,) * 4)) for row_id in (0, 1, 2, 3, 4, 7)}
+
+
+def test_invitations_are_not_shuffled_with_vectors_unless_a_list_is_long(spark, as_if_large):
+    draw = random.Random(0)
+    vectors = [{"id": f"T{n}", "embed": " ".join(f"{draw.random():.6f}" for _ in range(64))} for n in range(30)]
+    topics = [",".join(f"T{draw.randrange(30)}" for _ in range(5 if n else 300)) for n in range(3000)]
+    inputs = tables(
+        spark,
+        token_vectors=vectors,
+        questions=[{"qid": f"Q{n}", "topic": listed} for n, listed in enumerate(topics)],
+        members=[{"uid": f"M{n}", "follow_topic": topics[n]} for n in range(2)],
+        invites_eval=[{"row_id": n, "qid": f"Q{n}", "uid": f"M{n % 2}"} for n in range(3000)],
+    )
+    found = []
+    stages = stages_of(spark, lambda: found.extend(matching.embedding_features(spark, inputs).collect()))
+    assert len(found) == 3000 and {row.row_id for row in found if row.follow_cosine > 1 - 1e-9} == {0, 1}
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 3000 * 64 * 8 / 2
