@@ -60,8 +60,10 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "side")
 
 
-def _with_core(rows: DataFrame, cores: DataFrame) -> DataFrame:
-    return rows.join(cores.select("id", "core"), "id", "left").fillna({"core": NO_CORE})
+def _with_cores(leaves: DataFrame, texts: DataFrame, cores: DataFrame) -> DataFrame:
+    """One row per set, with its ``core`` and its ``leaves``. The core is looked up once, not for each leaf."""
+    own = leaves.groupBy("id").agg(F.collect_list(F.struct("tree", "label", "depth")).alias("leaves"))
+    return texts.join(cores.select("id", "core"), "id", "left").fillna({"core": NO_CORE}).join(own, "id")
 
 
 @dataclass(frozen=True)
@@ -163,9 +165,12 @@ class JaccardJoin:
         texts = sets.join(leaves.select("id").distinct(), "id").join(rows, "key").dropDuplicates(["key"])
         texts = materialize(texts.select("id", "size", "labels", "copies", "text"))
         cores = local_frame(docs.sparkSession, [], CORE_TYPE) if with_links else self._cores(leaves, texts)
-        verified = self._ascend(_with_core(leaves, cores), _with_core(texts, cores), with_links)
-        findings = verified.unionByName(cores.withColumnRenamed("core", "root"), allowMissingColumns=True)
+        searched = materialize(_with_cores(leaves, texts, cores))
         release(leaves, texts)
+        leaves = searched.select("id", "size", "core", F.inline("leaves"))
+        verified = self._ascend(leaves, searched.drop("leaves"), with_links)
+        findings = verified.unionByName(cores.withColumnRenamed("core", "root"), allowMissingColumns=True)
+        release(searched)
         return signed.select("key", "fingerprint"), sets.select("id", "key", "fingerprint", "copies"), findings
 
     def _classes(self, docs: DataFrame) -> DataFrame:

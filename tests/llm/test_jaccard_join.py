@@ -82,6 +82,18 @@ def test_a_crowd_of_near_copies_is_linked_without_listing_its_pairs(spark):
     assert searched.value == 0
 
 
+def test_the_search_reads_leaves_that_need_no_join_to_know_their_core(spark, capsys):
+    class ExplainingForest(Forest):
+        def nodes(self, members):
+            members.explain()
+            return Forest.nodes(self, members)
+
+    classes = JaccardJoin(forest=ExplainingForest(), crowd_sets=4).classes(documents(spark, CROWD))
+    assert rows_of(classes, "*") == in_order(classes_by_brute_force(CROWD))
+    plans = capsys.readouterr().out
+    assert "core" in plans and "Join" not in plans
+
+
 def test_prefixes_are_shortened_until_each_link_is_found_exactly_once(spark, caplog):
     rows = [(2 * n + edits // 2, edited(prose(n, 95), n, edits)) for n in range(150) for edits in (0, 2)]
     with caplog.at_level(logging.INFO):
