@@ -1,6 +1,7 @@
 """Column expressions and small steps that the corpus operators share."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from cohortcast.runtime import materialize, release
 
 DIGEST_BYTES = 16
 ROW_BYTES = 32
+IDS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 1 << 20
+FILTER_PROBES = 3
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -62,6 +66,22 @@ def bounded_sample(rows: DataFrame, key: str, most: int, seed: int = 0) -> DataF
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(most)
 
 
+def named_by(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among some stored ``ids``.
+
+    A broadcast Bloom filter of bounded size keeps nearly all other rows, and their texts, out of the join's shuffle.
+    A crowded filter lets more of them through but changes no result.
+    """
+    common_type = rows.select("doc_id").union(ids.select("doc_id")).schema[0].dataType
+    place, *probes = (F.xxhash64(F.lit(n), F.col("doc_id").cast(common_type)) for n in range(FILTER_PROBES + 1))
+    word = F.pmod(place, F.lit(min(ids.count() // IDS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)))
+    bits = (F.call_function("shiftleft", F.expr("1L"), F.pmod(probe, F.lit(64)).cast("int")) for probe in probes)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "semi").join(ids, "doc_id", "semi")
+
+
 def item_blocks(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
     """All rows of ``item_id`` and ``text`` as blocks that are small enough to broadcast, one at a time.
 

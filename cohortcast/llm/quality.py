@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortcast.llm.batches import contents, lists, map_slices, owners, run_bounds
-from cohortcast.llm.corpus import whole_text
+from cohortcast.llm.corpus import named_by, whole_text
 from cohortcast.llm.familiarity import Familiarity, garble
 from cohortcast.llm.pu_learning import (
     Backward,
@@ -190,7 +190,7 @@ def fit_quality(
     texts, trusted = docs.select("doc_id", whole_text().alias("text")), trusted.select("doc_id").distinct()
     with short_lived_shuffles(docs.sparkSession):
         trusted = materialize(trusted)
-        familiarity = Familiarity.measure(texts.join(trusted, "doc_id", "semi").distinct())
+        familiarity = Familiarity.measure(named_by(texts, trusted).distinct())
         examples = materialize(_examples(texts, trusted, familiarity, training))
         positives, genuine = examples.selectExpr("count_if(positive)", "avg(int(NOT garbled))").first()
         if positives:
