@@ -17,4 +17,6 @@ def stages_of(spark: SparkSession, step: Callable[[], object]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+    # A long session forgets skipped stages first, which moved nothing, and keeps the latest 900 or more that ran.
+    assert len(stages) < 900
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
